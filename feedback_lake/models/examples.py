@@ -1,0 +1,62 @@
+"""Class-weighted training examples in the shape that Spark ML's linear solvers handle best."""
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedback_lake.models.features import feature_count, feature_vectors
+from feedback_lake.operators.frames import named
+
+# Every solver pass returns one dense gradient per task, which a smaller task does not repay.
+_MIN_ROWS_PER_TASK = 20_000
+
+_NEGLIGIBLE_WEIGHT = 1e-12
+
+
+@contextmanager
+def balanced_examples(
+    reviews: DataFrame,
+    vocabulary: pa.Table,
+    label: Column,
+    class_rows: Sequence[int],
+    class_count: int,
+    variance_floor: float,
+) -> Iterator[DataFrame]:
+    """Rows (label, weight, features), cached for the length of the block.
+
+    `label` numbers the classes from 0 and `class_rows` gives their sizes. A row weighs
+    rows / (class_count * rows of its class), so that every class counts equally.
+    """
+    rows = sum(class_rows)
+    weights = F.lit([rows / (class_count * size) for size in class_rows])
+    labelled = reviews.select("review_text", *named(label=label.cast("double"), weight=weights[label]))
+    examples = feature_vectors(labelled, vocabulary, ["label", "weight"]).persist()
+    try:
+        examples.count()
+        tasks = math.ceil(rows / _MIN_ROWS_PER_TASK)
+        ballast = _ballast(reviews, feature_count(vocabulary), variance_floor)
+        yield examples.unionByName(ballast).coalesce(tasks)
+    finally:
+        examples.unpersist()
+
+
+def _ballast(reviews: DataFrame, features: int, variance_floor: float) -> DataFrame:
+    """One extra row that adds `variance_floor` to every feature's weighted sum of squares.
+
+    Spark ML divides features by their standard deviation even when it is told not to standardise.
+    That magnifies rare terms, and the solver then needs about ten times as many passes over the
+    data. The row's weight is so small that it shapes this scaling without moving the optimum.
+    """
+    value = F.lit(math.sqrt(variance_floor / _NEGLIGIBLE_WEIGHT))
+    return reviews.sparkSession.range(1, numPartitions=1).select(
+        *named(
+            label=F.lit(0.0),
+            weight=F.lit(_NEGLIGIBLE_WEIGHT),
+            features=array_to_vector(F.array_repeat(value, features)),
+        )
+    )

@@ -1,0 +1,38 @@
+-- uses: low_review_term_usage, silver_dim_product
+WITH tested AS (
+    SELECT parent_asin, term, product_size,
+        product_reviews / product_size AS here,
+        all_reviews / corpus_size AS usual,
+        round(2 * product_size * (here * ln(here / usual)
+            + CASE WHEN here < 1 THEN (1 - here) * ln((1 - here) / (1 - usual)) ELSE 0 END), 6)
+            AS strength
+    FROM low_review_term_usage
+    WHERE product_size >= 5 AND product_reviews >= 3
+), candidates AS (
+    SELECT *, row_number() OVER (PARTITION BY parent_asin ORDER BY strength DESC, term) AS priority
+    FROM tested
+    WHERE here > usual AND strength >= 15
+    QUALIFY priority <= 20
+), assigned AS (
+    SELECT *
+    FROM silver_fact_review
+    JOIN review_terms USING (review_id)
+    JOIN candidates USING (parent_asin, term)
+    WHERE rating <= 2
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY priority) = 1
+)
+SELECT parent_asin, product_title,
+    (row_number() OVER (PARTITION BY parent_asin ORDER BY count(*) DESC, priority))::INT
+        AS theme_rank,
+    term AS theme,
+    count(*) AS review_count,
+    count(*) / product_size AS share_of_low_reviews,
+    here / usual AS lift,
+    min(review_ts) AS first_review_ts,
+    max(review_ts) AS last_review_ts,
+    first(review_id ORDER BY helpful_vote DESC, review_id) AS example_review_id,
+    first(review_text ORDER BY helpful_vote DESC, review_id) AS example_review_text
+FROM assigned
+LEFT JOIN silver_dim_product USING (parent_asin)
+GROUP BY parent_asin, product_title, term, priority, product_size, here, usual
+HAVING count(*) >= 3
