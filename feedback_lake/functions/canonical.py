@@ -65,9 +65,10 @@ def json_safe(value: Column, kind: T.DataType) -> Column:
 
 
 def row_as_json(fields: T.StructType) -> Column:
-    """The given columns of a row as one canonical JSON object, null fields included."""
+    """The column `line`: some fields of a row as one canonical JSON object, nulls included."""
     values = [json_safe(F.col(field.name), field.dataType).alias(field.name) for field in fields]
-    return canonical_json(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}))
+    loose = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+    return canonical_json(loose).alias("line")
 
 
 def fingerprint(text: Column | str) -> Column:

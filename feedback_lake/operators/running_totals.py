@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from feedback_lake.operators.scratch import materialize
 
+_PART_BITS = 14
+
 
 def running_totals(
     frame: DataFrame,
@@ -17,16 +19,17 @@ def running_totals(
     """Add, per named amount, its sum up to and including each row, and `<name>_total` overall.
 
     Sums restart for each value of `within`, and `order` must leave no ties inside such a group.
-    An amount of 1 gives a rank. Rows are cut into ranges of similar size; every range sums its own
-    rows and adds the totals of the ranges before it, so even one huge group is shared out.
+    An amount of 1 gives a rank. The sorted rows are cut into parts of at most 2**14. Every part
+    sums its own rows and adds the totals of the parts before it, so a huge group is shared out.
     """
-    # Range boundaries come from a sample. Storing the assignment makes both passes agree on it.
-    ranged = frame.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    rows = materialize(ranged).withColumn("_part", F.struct("_range", *within))
+    # The sort samples its range boundaries. Storing the parts makes both passes agree on them.
+    position = F.shiftright(F.monotonically_increasing_id(), _PART_BITS)
+    rows = materialize(frame.orderBy(*within, *order).withColumn("_position", position))
+    rows = rows.withColumn("_part", F.struct("_position", *within))
 
     parts = rows.groupBy("_part").agg(*[F.sum(a).alias(name) for name, a in amounts.items()])
     group = Window.partitionBy(*[f"_part.{name}" for name in within])
-    earlier = group.orderBy("_part._range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy("_part._position").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(
         "_part",
         *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in amounts],
@@ -35,5 +38,5 @@ def running_totals(
 
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(a).over(so_far) + F.col(f"_{name}") for name, a in amounts.items()}
-    helpers = ["_part", "_range", *[f"_{name}" for name in amounts]]
+    helpers = ["_part", "_position", *[f"_{name}" for name in amounts]]
     return rows.join(offsets, "_part", "left").withColumns(sums).drop(*helpers)

@@ -49,7 +49,7 @@ def kept_records(demand: DataFrame, crawl: DataFrame) -> DataFrame:
 
 def with_line(records: DataFrame) -> DataFrame:
     """Add `line`: the record's product fields as one canonical JSON object."""
-    return records.withColumn("line", row_as_json(PRODUCT_RECORD))
+    return records.select("*", row_as_json(PRODUCT_RECORD))
 
 
 def coverage(demand: DataFrame, crawl: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def _entries(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     return (
         offered.join(counted.selectExpr("review_id", "copy AS counted"), "review_id", "left")
         .where("counted IS NULL OR copy.source_row < counted.source_row")
-        .selectExpr("review_id", "stack(2, copy, 1, counted, -1) AS (entry, weight)")
+        .selectExpr("review_id", "explode(map(1, copy, -1, counted)) AS (weight, entry)")
         .where("entry IS NOT NULL")
         .withColumnRenamed("entry", "copy")
     )

@@ -1,0 +1 @@
+"""Tests of the library. They read their data from the folder named by TEST_DATA_DIR."""
