@@ -18,6 +18,7 @@ from feedback_lake.jobs import (
     incremental,
     metadata_subset,
     raw_to_risk,
+    reports,
     samples,
     scoring,
     silver,
@@ -37,10 +38,14 @@ JOBS = (
     silver.register_silver,
     silver.check_silver,
     transform.transform_reviews,
+    reports.export_analysis,
     gold.silver_to_gold,
+    gold.check_gold,
+    training.check_splits,
     training.train_low_rating,
     training.train_star_rating,
     scoring.score_reviews,
+    reports.export_product_risk,
     checkpoint_run.checkpoint_run,
     checkpoint_run.gather_evidence,
     raw_to_risk.raw_to_risk,
@@ -67,7 +72,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument(
+            flag, type=kind, default=parameter.default, help="default: %(default)s"
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -78,7 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
         )
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()

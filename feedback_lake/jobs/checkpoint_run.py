@@ -1,13 +1,13 @@
 """The quick end-to-end check, on a head sample of the source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from feedback_lake.jobs import Report, samples, training, transform
+from feedback_lake.jobs.reports import export_rating_distribution
 from feedback_lake.operators.frames import as_dict, settle
-from feedback_lake.plans import analysis, quality, sampling
+from feedback_lake.plans import quality, sampling
 from feedback_lake.schemas import FACT_REVIEW
 from feedback_lake.session import run_together
-from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.sinks import read_parquet, write_csv_report
 from feedback_lake.sources.storage import Location
 
@@ -25,10 +25,10 @@ def checkpoint_run(
     budget defaults to 16 MiB or half of the source, whichever is less.
     """
     bronze = f"{data_root}/bronze/reviews"
-    index = sampling.ByteIndex(read_lines(spark, source))
+    lines = sampling.ByteSource(spark, source)
     if byte_budget is None:
-        byte_budget = sampling.fitted_head_bytes(index)
-    samples.land_head(index, bronze, byte_budget)
+        byte_budget = sampling.fitted_head_bytes(lines)
+    samples.land_head(lines, bronze, byte_budget)
     transform.transform_reviews(spark, bronze, data_root)
     features_path = transform.model_features_path(data_root)
     training.train_star_rating(spark, features_path, _baseline_path(artifact_root))
@@ -63,10 +63,3 @@ def gather_evidence(spark: SparkSession, data_root: str, artifact_root: str) ->
     }
     (evidence / "run_summary.json").write_json(summary)
     return summary
-
-
-def export_rating_distribution(facts: DataFrame, output: str) -> DataFrame:
-    """Store the class balance as CSV, and return it."""
-    distribution = settle(analysis.rating_distribution(facts))
-    write_csv_report(distribution, f"{output}/rating_distribution_csv", ["rating"])
-    return distribution

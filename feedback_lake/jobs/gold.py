@@ -13,6 +13,8 @@ from feedback_lake.plans import gold, quality
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY, in_category
 from feedback_lake.session import run_together
 from feedback_lake.sources.catalog import Namespace
+from feedback_lake.sources.sinks import read_parquet
+from feedback_lake.sources.storage import Location
 
 RATING_MONTHLY = "agg_rating_monthly"
 PRODUCT_MONTHLY = "agg_product_monthly"
@@ -55,29 +57,49 @@ def create_table(tables: Namespace, gold_root: str, name: str, rows: DataFrame)
 def create_and_reconcile(
     tables: Namespace, gold_root: str, facts: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Create all three tables from one stored state of Silver and measure them against it."""
+    """Create all three tables from one stored state of Silver and measure them against it.
+
+    The figures and every broken invariant are also stored, as `reconciliation.json`.
+    """
     rows = gold_rows(facts, products)
     for name in rows:
         tables.require_unused(name, f"{gold_root}/{name}")
     creations = [partial(create_table, tables, gold_root, *table) for table in rows.items()]
-    return reconcile(facts, dict(zip(rows, run_together(tables.spark, *creations))))
+    reconciliation = reconcile(facts, dict(zip(rows, run_together(tables.spark, *creations))))
+    report = as_dict(reconciliation) | {"broken_invariants": _findings(reconciliation)}
+    Location(tables.spark, f"{gold_root}/reconciliation.json").write_json(report)
+    return reconciliation
+
+
+def check_gold(
+    spark: SparkSession, silver_root: str, gold_root: str, category: str = DEFAULT_CATEGORY
+) -> Report:
+    """Reconcile stored Gold tables with stored Silver again, changing nothing."""
+    facts, products = read_silver(spark, silver_root)
+    stored = {
+        name: read_parquet(spark, f"{gold_root}/{name}", rows.schema)
+        for name, rows in gold_rows(facts, products).items()
+    }
+    return require_reconciled(reconcile(in_category(facts, category), stored))
 
 
 def reconcile(facts: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """The reconciliation row of stored Gold tables."""
-    return quality.gold_reconciliation(
-        facts, stored[RATING_MONTHLY], stored[PRODUCT_MONTHLY], stored[MODEL_TRAINING]
-    )
+    """Compute the reconciliation row of stored Gold tables."""
+    tables = [stored[name] for name in (RATING_MONTHLY, PRODUCT_MONTHLY, MODEL_TRAINING)]
+    return settle(quality.gold_reconciliation(facts, *tables))
+
+
+def _findings(reconciliation: DataFrame) -> list[str]:
+    return [
+        f"{check.invariant} is {check.actual}, expected {check.relation} {check.expected}"
+        for check in quality.gold_invariants(reconciliation).where("NOT passed").collect()
+    ]
 
 
 def require_reconciled(reconciliation: DataFrame) -> Report:
     """Return the figures, or fail with the expected and actual value of each broken invariant."""
-    reconciliation = settle(reconciliation)
-    broken = quality.gold_invariants(reconciliation).where("NOT passed").collect()
-    if broken:
-        findings = [
-            f"{check.invariant} is {check.actual}, expected {check.relation} {check.expected}"
-            for check in broken
-        ]
-        raise ReconciliationError(f"Gold does not reconcile with Silver: {'; '.join(findings)}")
-    return as_dict(reconciliation)
+    report = as_dict(reconciliation)
+    if not report["passed"]:
+        findings = "; ".join(_findings(reconciliation))
+        raise ReconciliationError(f"Gold does not reconcile with Silver: {findings}")
+    return report

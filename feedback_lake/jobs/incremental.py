@@ -60,7 +60,7 @@ class FactStore:
             )
         )
         winners = merged.select("review_id", "winner.*", *_ARRIVALS)
-        self.table.replace_partitions(self._as_stored(winners))
+        self.table.replace(self._as_stored(winners), only=[(self.category, y) for y in years])
         return years
 
     def in_years(self, years: list[int]) -> Column:
@@ -99,12 +99,13 @@ class ProductMonthlyStore:
         facts = lookup_join(facts, touched, keys, "left_semi", stored=True)
         restated = gold.product_monthly(facts, dimension)
         stored = self.table.read_or_empty(restated.schema).where(F.col("review_year").isin(years))
-        self.table.replace_partitions(stack(restated, stored.join(touched, keys, "left_anti")))
+        untouched = stored.join(touched, keys, "left_anti")
+        self.table.replace(stack(restated, untouched), only=[(year,) for year in years])
         return years
 
 
 def upsert_products(table: VersionedTable, update: DataFrame) -> DataFrame:
-    """Replace or insert whole product rows. Returns the new table with what happened to each row."""
+    """Replace or insert whole product rows. Returns the new table with each row's change."""
     changes = materialize(products.upserted(table.read_or_empty(DIM_PRODUCT), update))
     table.replace(changes.select(*DIM_PRODUCT.names))
     return changes

@@ -13,7 +13,9 @@ from feedback_lake.sources.storage import Location
 from feedback_lake.sources.versions import Versions
 
 
-def metadata_subset(spark: SparkSession, reviews_path: str, shards_path: str, output: str) -> Report:
+def metadata_subset(
+    spark: SparkSession, reviews_path: str, shards_path: str, output: str
+) -> Report:
     """Cut the product crawl down to the reviewed products and land them as canonical JSONL.
 
     The previous output stays in force until the new one is complete.

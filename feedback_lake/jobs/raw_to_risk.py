@@ -52,7 +52,11 @@ class LakeRun:
         self, reviews_path: str, metadata_path: str, category: str = DEFAULT_CATEGORY
     ) -> DataFrame:
         """Bring the run to its end and return the dashboard rows."""
-        inputs = {"reviews_path": reviews_path, "metadata_path": metadata_path, "category": category}
+        inputs = {
+            "reviews_path": reviews_path,
+            "metadata_path": metadata_path,
+            "category": category,
+        }
         silver_root = str(self.root / "silver")
         build = partial(silver.bronze_to_silver, self.spark, silver_root=silver_root, **inputs)
         if self._once("silver", lambda: {"inputs": inputs, **build()})["inputs"] != inputs:

@@ -8,8 +8,8 @@ from feedback_lake.errors import SampleError
 from feedback_lake.jobs import Report
 from feedback_lake.operators.scratch import materialize
 from feedback_lake.plans import sampling
-from feedback_lake.plans.sampling import ByteIndex
-from feedback_lake.sources.lines import land_lines, read_lines
+from feedback_lake.plans.sampling import ByteSource
+from feedback_lake.sources.lines import land_lines
 
 
 class Sample(NamedTuple):
@@ -30,14 +30,14 @@ def head_sample(
 
     With `strict`, a malformed line among them fails the job before anything is landed.
     """
-    return land_head(ByteIndex(read_lines(spark, source)), output, byte_budget, strict).manifest
+    return land_head(ByteSource(spark, source), output, byte_budget, strict).manifest
 
 
-def land_head(index: ByteIndex, output: str, byte_budget: int, strict: bool = False) -> Sample:
-    """The head sample of a source that is indexed already."""
+def land_head(source: ByteSource, output: str, byte_budget: int, strict: bool = False) -> Sample:
+    """Land the head sample, and return its lines as well as its manifest."""
     if byte_budget < 1:
         raise SampleError("the byte budget must be at least 1")
-    lines = materialize(index.head(byte_budget))
+    lines = materialize(source.head(byte_budget))
     rows, malformed = _validate(lines, strict)
     if not rows:
         raise SampleError(f"the first {byte_budget} bytes hold no whole line")
@@ -63,21 +63,26 @@ def segment_sample(
     This follows the source's order less than the head does, but short lines remain a little more
     likely to be caught than long ones. With `strict`, a malformed caught line fails the job.
     """
-    index = ByteIndex(read_lines(spark, source))
-    return land_segments(index, output, segments, window_bytes, seed, strict).manifest
+    sample = land_segments(ByteSource(spark, source), output, segments, window_bytes, seed, strict)
+    return sample.manifest
 
 
 def land_segments(
-    index: ByteIndex, output: str, segments: int, window_bytes: int, seed: int, strict: bool = False
+    source: ByteSource,
+    output: str,
+    segments: int,
+    window_bytes: int,
+    seed: int,
+    strict: bool = False,
 ) -> Sample:
-    """The segment sample of a source that is indexed already."""
-    starts = index.window_starts(segments, window_bytes, seed)
-    caught = materialize(index.caught(starts, window_bytes))
+    """Land the segment sample, and return its lines as well as its manifest."""
+    starts = source.window_starts(segments, window_bytes, seed)
+    caught = materialize(source.caught(starts, window_bytes))
     rows, malformed = _validate(caught, strict)
     lines = materialize(sampling.first_of_each_record(caught))
     manifest = {
         "method": "one seeded byte window in each equal segment of the source",
-        "source_bytes": index.source_bytes,
+        "source_bytes": source.size,
         "seed": seed,
         "window_bytes": window_bytes,
         "window_starts": starts,

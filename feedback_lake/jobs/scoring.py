@@ -32,7 +32,9 @@ def score_reviews(
     """
     facts = read_current(spark, facts_path, FACT_REVIEW)
     scores = write_scores(facts, TextModel.load(spark, model_path, model_version), output)
-    counts = scores.selectExpr("count(*) AS scored", "count_if(predicted_low_rating = 1) AS flagged")
+    counts = scores.selectExpr(
+        "count(*) AS scored", "count_if(predicted_low_rating = 1) AS flagged"
+    )
     return {**as_dict(counts), "scores_path": _scores_path(output)}
 
 

@@ -10,6 +10,7 @@ from feedback_lake.models.low_rating import in_split
 from feedback_lake.operators.frames import as_dict, require_columns, settle
 from feedback_lake.operators.scratch import materialize
 from feedback_lake.plans import metrics
+from feedback_lake.plans.quality import training_input_checks
 from feedback_lake.session import run_together
 from feedback_lake.sources.predictions import predictions_path, write_predictions
 from feedback_lake.sources.sinks import write_csv_report
@@ -25,6 +26,13 @@ def split_folders(training_path: str) -> list[str]:
     return [f"{training_path}/split_name={split}" for split in SPLITS]
 
 
+def check_splits(spark: SparkSession, train: str, validation: str, test: str) -> Report:
+    """Report size, class balance, defects and class weights of three stored split folders."""
+    training = read_splits(spark, dict(zip(SPLITS, (train, validation, test))))
+    checks = training_input_checks(training).toArrow().to_pylist()
+    return {check.pop("split_name"): check for check in checks}
+
+
 def train_low_rating(
     spark: SparkSession,
     train: str,
@@ -50,7 +58,8 @@ def train_low_rating(
 
     def evaluate() -> Report:
         quality = settle(metrics.binary_metrics(scores, model.settings["threshold"]))
-        write_csv_report(metrics.labelled_matrix(quality), str(run / "confusion_matrix"), ["actual"])
+        matrix = metrics.labelled_matrix(quality)
+        write_csv_report(matrix, str(run / "confusion_matrix"), ["actual"])
         return as_dict(quality)
 
     predictions = low_rating.as_predictions(scores, model)

@@ -4,18 +4,21 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from feedback_lake.models.features import feature_count, feature_vectors
-from feedback_lake.operators.frames import named
+from feedback_lake.functions.terms import tfidf
+from feedback_lake.models.features import broadcast_vocabulary
+from feedback_lake.schemas import DOUBLE, struct
+
+_EXAMPLE = struct(label=DOUBLE, weight=DOUBLE, features=VectorUDT())
 
 # Every solver pass returns one dense gradient per task, which a smaller task does not repay.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 15_000
 
-_NEGLIGIBLE_WEIGHT = 1e-12
+_BALLAST_VALUE = 1e7
 
 
 @contextmanager
@@ -31,32 +34,55 @@ def balanced_examples(
 
     `label` numbers the classes from 0 and `class_rows` gives their sizes. A row weighs
     rows / (class_count * rows of its class), so that every class counts equally.
+
+    Spark ML divides features by their standard deviation even when told not to standardise. That
+    magnifies rare terms, and the solver then needs about ten times as many passes over the data.
+    Each task therefore ends with a ballast row that is huge in every feature and all but
+    weightless. Together these rows add `variance_floor` to every feature's weighted sum of squares,
+    which evens out the scaling, and move the optimum by no more than 1e-5 per coefficient.
     """
     rows = sum(class_rows)
-    weights = F.lit([rows / (class_count * size) for size in class_rows])
-    labelled = reviews.select("review_text", *named(label=label.cast("double"), weight=weights[label]))
-    examples = feature_vectors(labelled, vocabulary, ["label", "weight"]).persist()
+    class_weights = rows / (class_count * np.array(class_rows))
+    ballast_per_row = variance_floor / _BALLAST_VALUE**2 / rows
+    width = max(len(vocabulary), 1)
+    shared = broadcast_vocabulary(reviews.sparkSession, vocabulary)
+
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            labels = batch["label"].to_numpy()
+            cells = tfidf(batch["review_text"], *shared.value)
+            yield _example_batch(labels, class_weights[labels], width, *cells)
+            seen += len(batch)
+        if seen:
+            cells = np.zeros(width, np.int64), np.arange(width), np.full(width, _BALLAST_VALUE)
+            yield _example_batch(np.zeros(1), np.array([seen * ballast_per_row]), width, *cells)
+
+    labelled = reviews.select(label.alias("label"), "review_text")
+    examples = labelled.mapInArrow(vectorize, _EXAMPLE).persist()
     try:
-        examples.count()
-        tasks = math.ceil(rows / _MIN_ROWS_PER_TASK)
-        ballast = _ballast(reviews, feature_count(vocabulary), variance_floor)
-        yield examples.unionByName(ballast).coalesce(tasks)
+        examples.write.format("noop").mode("append").save()
+        yield examples.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
     finally:
         examples.unpersist()
 
 
-def _ballast(reviews: DataFrame, features: int, variance_floor: float) -> DataFrame:
-    """One extra row that adds `variance_floor` to every feature's weighted sum of squares.
-
-    Spark ML divides features by their standard deviation even when it is told not to standardise.
-    That magnifies rare terms, and the solver then needs about ten times as many passes over the
-    data. The row's weight is so small that it shapes this scaling without moving the optimum.
-    """
-    value = F.lit(math.sqrt(variance_floor / _NEGLIGIBLE_WEIGHT))
-    return reviews.sparkSession.range(1, numPartitions=1).select(
-        *named(
-            label=F.lit(0.0),
-            weight=F.lit(_NEGLIGIBLE_WEIGHT),
-            features=array_to_vector(F.array_repeat(value, features)),
-        )
-    )
+def _example_batch(
+    labels: np.ndarray,
+    weights: np.ndarray,
+    width: int,
+    row: np.ndarray,
+    index: np.ndarray,
+    value: np.ndarray,
+) -> pa.RecordBatch:
+    """Examples whose features are the given cells, laid out as Spark ML's sparse vectors."""
+    order = np.argsort(row << 32 | index)
+    offsets = np.searchsorted(row, np.arange(len(labels) + 1)).astype(np.int32)
+    vectors = {
+        "type": np.zeros(len(labels), np.int8),
+        "size": np.full(len(labels), width, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, index[order].astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, value[order]),
+    }
+    features = pa.record_batch(vectors).to_struct_array()
+    return pa.record_batch({"label": labels.astype(float), "weight": weights, "features": features})

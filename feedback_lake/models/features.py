@@ -6,10 +6,9 @@ capped by a parameter and not by the data, and so can be sent to every task.
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +65,15 @@ def collect_vocabulary(vocabulary: DataFrame) -> pa.Table:
     return vocabulary.toArrow().sort_by("term_index").select(["term", "document_count", "idf"])
 
 
-def _broadcast(reviews: DataFrame, vocabulary: pa.Table):
+def broadcast_vocabulary(spark: SparkSession, vocabulary: pa.Table) -> Broadcast:
+    """Send a collected vocabulary to the tasks, as the pair (terms, idf)."""
     lookup = vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy()
-    return reviews.sparkSession.sparkContext.broadcast(lookup)
+    return spark.sparkContext.broadcast(lookup)
 
 
 def weight_rows(reviews: DataFrame, vocabulary: pa.Table, keep: Sequence[str]) -> DataFrame:
     """One row per review and vocabulary term in it, with `term_index` and `weight`."""
-    shared = _broadcast(reviews, vocabulary)
+    shared = broadcast_vocabulary(reviews.sparkSession, vocabulary)
     added = struct(term=STRING, term_index=INT, weight=DOUBLE)
     schema = T.StructType([*reviews.select(*keep).schema, *added])
     names = schema.names
@@ -86,33 +86,3 @@ def weight_rows(reviews: DataFrame, vocabulary: pa.Table, keep: Sequence[str]) -
             yield pa.record_batch([*kept, terms.take(index), index, weight], names)
 
     return reviews.select(*keep, "review_text").mapInArrow(weigh, schema)
-
-
-def feature_count(vocabulary: pa.Table) -> int:
-    """The length of the feature vectors. Spark ML needs at least one feature."""
-    return max(len(vocabulary), 1)
-
-
-def feature_vectors(reviews: DataFrame, vocabulary: pa.Table, keep: Sequence[str]) -> DataFrame:
-    """One row per review, with its weights as the sparse Spark ML vector `features`."""
-    shared = _broadcast(reviews, vocabulary)
-    size = feature_count(vocabulary)
-    schema = T.StructType([*reviews.select(*keep).schema, *struct(features=VectorUDT())])
-    names, vector_fields = schema.names, VectorUDT.sqlType().names
-
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, index, weight = tfidf(batch["review_text"], *shared.value)
-            order = np.argsort(row << 32 | index)
-            offsets = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
-            sparse_kind = np.zeros(len(batch), np.int8)
-            parts = [
-                sparse_kind,
-                np.full(len(batch), size, np.int32),
-                pa.ListArray.from_arrays(offsets, index[order]),
-                pa.ListArray.from_arrays(offsets, weight[order]),
-            ]
-            vectors = pa.StructArray.from_arrays(parts, vector_fields)
-            yield pa.record_batch([*[batch[name] for name in keep], vectors], names)
-
-    return reviews.select(*keep, "review_text").mapInArrow(vectorize, schema)

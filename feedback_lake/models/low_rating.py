@@ -27,6 +27,7 @@ from feedback_lake.sources.predictions import PROBABILITY_DIGITS
 
 TARGET = "low_rating: 1 for one or two stars, else 0"
 MAX_ITERATIONS = 300
+DEVELOPMENT_SPLITS = ("train", "validation")
 
 # At this tolerance the coefficients are within about 1% of the optimum.
 _TOLERANCE = 5e-4
@@ -83,7 +84,8 @@ def fit(train: DataFrame, size: SplitSize, vocabulary: pa.Table) -> TextModel:
         fitted = solver.fit(examples)
     coefficients = pa.array(fitted.coefficients.toArray()[: len(vocabulary)])
     terms = vocabulary.append_column("coefficient", coefficients)
-    return TextModel(terms, {"coefficient": fitted.intercept}, {"target": TARGET})
+    settings = {"target": TARGET, "threshold": metrics.NEUTRAL_THRESHOLD / 100}
+    return TextModel(terms, {"coefficient": fitted.intercept}, settings)
 
 
 def with_probabilities(reviews: DataFrame, model: TextModel) -> DataFrame:
@@ -148,7 +150,7 @@ def temporal_holdout(facts: DataFrame, validation_year: int = VALIDATION_YEAR) -
     label = is_low_rating().cast("int").alias("low_rating")
     columns = ["review_id", "user_id", "review_text", label, "review_month", split_name]
     training = materialize(facts.select(*columns), partition_by=["split_name"])
-    size = require_usable_splits(training, ("train", "validation"))["train"]
+    size = require_usable_splits(training, DEVELOPMENT_SPLITS)["train"]
     model = train(training, size)
     threshold = model.settings["threshold"]
     test_scores = with_probabilities(in_split(training, "test"), model)
@@ -181,7 +183,7 @@ def parameter_search(
     columns = ["review_id", "user_id", "review_text", "low_rating", "split_name"]
     training = training.where("split_name <> 'test'").select(*columns)
     training = materialize(training, partition_by=["split_name"])
-    size = require_usable_splits(training, ("train", "validation"))["train"]
+    size = require_usable_splits(training, DEVELOPMENT_SPLITS)["train"]
     train_rows, validation_rows = in_split(training, "train"), in_split(training, "validation")
     totals = materialize(term_totals(train_rows))
 

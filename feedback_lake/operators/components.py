@@ -6,6 +6,7 @@ logarithm of a chain's length.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from feedback_lake.operators.frames import named
 from feedback_lake.operators.joins import lookup_join
 from feedback_lake.operators.scratch import materialize
 
+# About a million links at Spark's default batch size.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Rows (node, root), where root is the least node of the component. Roots have no row."""
@@ -25,17 +29,18 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     ).where("node <> root")
     while True:
         links = links.distinct().sortWithinPartitions("root")
-        links = materialize(links.mapInArrow(_shortcut_within_batches, links.schema))
+        links = materialize(links.mapInArrow(_shortcut_locally, links.schema))
         if _is_forest_of_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
 
 
-def _shortcut_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each node at the least node it reaches inside its batch, which saves whole passes."""
-    for batch in batches:
-        nodes = pa.concat_arrays(batch.columns).unique().sort()
-        upper, lower = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
+def _shortcut_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node at the least node it reaches inside a chunk, which saves whole passes."""
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        links = pa.Table.from_batches(chunk)
+        nodes = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
+        upper, lower = (pc.index_in(ends, nodes).to_numpy() for ends in links.columns)
         root = np.arange(len(nodes))
         while (root[upper] != root[lower]).any():
             ends = root[upper], root[lower]
@@ -43,7 +48,7 @@ def _shortcut_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             while (root[root] != root).any():
                 root = root[root]
         linked = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(linked), nodes.take(root[linked])], batch.schema)
+        yield pa.record_batch([nodes.take(linked), nodes.take(root[linked])], links.schema)
 
 
 def _both_directions(links: DataFrame) -> DataFrame:

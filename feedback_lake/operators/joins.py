@@ -50,10 +50,12 @@ class HotKeys:
     ) -> DataFrame:
         """Join with each hot key's rows sliced by a hash of `spread_by`.
 
-        Only the lookup rows of hot keys are repeated, once per slice.
+        Only the lookup rows of hot keys are repeated, once per slice. The input partition joins
+        the hash to part exact copies; unlike a random number it is the same when a task is retried.
         """
         hot = F.col(self.key).isin(self.values)
-        own_slice = F.when(hot, F.pmod(F.hash(spread_by), F.lit(self.slices))).otherwise(0)
+        salt = F.hash(spread_by, F.spark_partition_id())
+        own_slice = F.when(hot, F.pmod(salt, F.lit(self.slices))).otherwise(0)
         every_slice = F.explode(F.sequence(F.lit(0), F.when(hot, self.slices - 1).otherwise(0)))
         sliced = rows.withColumn("_slice", own_slice)
         repeated = lookup.withColumn("_slice", every_slice)

@@ -72,7 +72,8 @@ def product_summary(facts: DataFrame, products: DataFrame, min_reviews: int = 5)
 def dataset_profile(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The headline figures, from one pass that groups facts by product and by reviewer."""
     known = products.select("parent_asin", F.lit(True).alias("known"))
-    groups = stack(facts, known).groupingSets([["parent_asin"], ["user_id"]], "parent_asin", "user_id")
+    keys = ("parent_asin", "user_id")
+    groups = stack(facts, known).groupingSets([[key] for key in keys], *keys)
     groups = groups.agg(
         *named(
             reviews=F.count("rating"),

@@ -20,6 +20,19 @@ STAR_COUNTS = (
     "five_star_count",
 )
 
+RATING_MONTHLY_COLUMNS = (
+    "review_month",
+    "review_year",
+    "review_count",
+    "average_rating",
+    "low_rating_count",
+    "low_rating_pct",
+    *STAR_COUNTS,
+    "verified_purchase_count",
+    "verified_purchase_pct",
+    "helpful_vote_count",
+)
+
 
 def tallies(facts: DataFrame, *keys: Column | str, weight: Column | None = None) -> DataFrame:
     """The counts and sums per group from which every rating figure follows.
@@ -37,7 +50,7 @@ def tallies(facts: DataFrame, *keys: Column | str, weight: Column | None = None)
             verified_purchase_count=total_if(F.col("verified_purchase"), weight),
             vote_sum=F.sum(wide("helpful_vote") * weight),
         ),
-        *[total_if(rating == stars, weight).alias(name) for stars, name in zip(RATINGS, STAR_COUNTS)],
+        *[total_if(rating == r, weight).alias(name) for r, name in zip(RATINGS, STAR_COUNTS)],
     )
 
 
@@ -52,25 +65,10 @@ def rating_figures(digits: int) -> dict[str, Column]:
     }
 
 
-def rating_monthly_from_tallies(months: DataFrame) -> DataFrame:
-    """The monthly Gold columns, given `tallies` by month and year."""
-    return months.withColumns(rating_figures(4)).select(
-        "review_month",
-        "review_year",
-        "review_count",
-        "average_rating",
-        "low_rating_count",
-        "low_rating_pct",
-        *STAR_COUNTS,
-        "verified_purchase_count",
-        "verified_purchase_pct",
-        "helpful_vote_count",
-    )
-
-
 def rating_monthly(facts: DataFrame) -> DataFrame:
     """Rating metrics per month, for the trend dashboard."""
-    return rating_monthly_from_tallies(tallies(facts, "review_month", "review_year"))
+    months = tallies(facts, "review_month", "review_year")
+    return months.withColumns(rating_figures(4)).select(*RATING_MONTHLY_COLUMNS)
 
 
 def product_monthly(facts: DataFrame, products: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from feedback_lake.plans.metrics import with_probability
 from feedback_lake.plans.reviews import clean, is_valid
 
 
-def load_quality_alarms(raw: DataFrame, max_reject_pct: int = 10, late_hours: int = 72) -> DataFrame:
+def load_quality_alarms(
+    raw: DataFrame, max_reject_pct: int = 10, late_hours: int = 72
+) -> DataFrame:
     """Per month of arrival: rejected, accepted, repeated and late rows, and an alarm on rejects."""
     load_month = utc_month("ingested_at").alias("load_month")
     arrivals = raw.groupBy(load_month).agg(

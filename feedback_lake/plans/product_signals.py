@@ -66,7 +66,7 @@ def low_rating_concentration(facts: DataFrame) -> DataFrame:
 
 
 def risk_confidence(facts: DataFrame, products: DataFrame, z: float = Z_95) -> DataFrame:
-    """Wilson bounds of each product's low-rating rate, and its rank in its category by the lower."""
+    """Wilson bounds of each product's low-rating rate, and its category rank by the lower one."""
     n, k = F.col("review_count").cast("double"), F.col("low_rating_count").cast("double")
     centre, margin = k + z * z / 2, z * F.sqrt(k * (n - k) / n + z * z / 4)
     bounded = (
@@ -122,7 +122,7 @@ def reviewer_adjusted_ratings(facts: DataFrame, sweeps: int = 10, damping: int =
 
 
 def bought_together_families(crawl: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each product with the family that bought-together links chain it to, and its pooled counts."""
+    """Each product's family, as chained by bought-together links, with its pooled counts."""
     products = first_records(crawl).selectExpr("product_key AS parent_asin", "bought_together")
     keys = products.select("parent_asin")
     mentions = products.select(

@@ -151,7 +151,7 @@ def _invariants() -> list[tuple[str, str, Column, Column]]:
 def gold_reconciliation(
     facts: DataFrame, rating_monthly: DataFrame, product_monthly: DataFrame, training: DataFrame
 ) -> DataFrame:
-    """One row of totals, label checks and reviewer isolation, and whether all are as they must be."""
+    """One row of totals, label checks and reviewer isolation, and whether all of them pass."""
     defects = [
         *[is_empty(name) for name in ("review_id", "user_id", "parent_asin", "review_text")],
         _outside("rating", RATINGS),

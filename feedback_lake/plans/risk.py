@@ -42,7 +42,10 @@ def risk_dashboard(
 
 
 def riskiest_products(
-    predictions: DataFrame, products: DataFrame, limit: int = 25, min_reviews: int = MIN_TEST_REVIEWS
+    predictions: DataFrame,
+    products: DataFrame,
+    limit: int = 25,
+    min_reviews: int = MIN_TEST_REVIEWS,
 ) -> DataFrame:
     """The `limit` products with the highest mean probability of a low rating, ranked."""
     top = risk_dashboard(predictions, products, min_reviews).limit(limit)
@@ -78,7 +81,8 @@ def follow_up_queue(scored: DataFrame, products: DataFrame, length: int = 10) ->
     )
     urgency = [F.desc("probability_low_rating"), F.desc("helpful_vote"), "review_id"]
     detailed = with_product_details(flagged, products)
-    return top_per_key(detailed, ["store", "review_month"], urgency, length, "queue_position").select(
+    queues = top_per_key(detailed, ["store", "review_month"], urgency, length, "queue_position")
+    return queues.select(
         "review_id",
         "store",
         "review_month",

@@ -2,8 +2,10 @@
 
 import hashlib
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedback_lake.errors import SampleError
@@ -15,7 +17,13 @@ from feedback_lake.operators.frames import named, spine, stack
 from feedback_lake.operators.running_totals import running_totals
 from feedback_lake.operators.scratch import materialize
 from feedback_lake.sources.jsonl import parse_reviews, with_record
-from feedback_lake.sources.lines import line_bytes
+from feedback_lake.sources.lines import (
+    data_file_extents,
+    is_line_table,
+    line_bytes,
+    read_lines,
+    read_some_files,
+)
 
 # Default sizes and seed of the two samples.
 HEAD_BYTES = 16_777_216
@@ -23,45 +31,69 @@ SEGMENTS = 32
 WINDOW_BYTES = 1_048_576
 SEED = 59990
 
-# Line numbers are unique, so a block holds at most 2**12 lines whatever the data.
-_BLOCK_BITS = 12
+# Line numbers are unique, so a block holds at most 2**10 lines whatever the data.
+_BLOCK_BITS = 10
 _MAX_SCAN_RANGES = 64
 
 
-class ByteIndex:
-    """The byte position of every block of consecutive lines in a source.
+@dataclass(frozen=True)
+class _Windows:
+    """Byte ranges of one size, each inside its own segment of `width` bytes."""
 
-    Building it scans the source once and shuffles one number per block. A sample then reads and
-    orders only the blocks that it touches; the source itself is never shuffled.
+    starts: Sequence[int]
+    size: int
+    width: int
+
+    def segment_at(self, position: str) -> Column:
+        return F.expr(f"int(least(({position}) DIV {max(self.width, 1)}, {len(self.starts) - 1}))")
+
+    def start_of(self, segment: Column) -> Column:
+        return F.expr(f"array({', '.join(f'{start}L' for start in self.starts)})")[segment]
+
+    def overlap(self, first_byte: str, end_byte: str) -> Column:
+        """True if any window shares a byte with the given range."""
+
+        def overlaps(segment: Column) -> Column:
+            start = self.start_of(segment)
+            return (F.expr(end_byte) > start) & (F.expr(first_byte) < start + self.size)
+
+        spanned = F.sequence(self.segment_at(first_byte), self.segment_at(end_byte))
+        return F.exists(spanned, overlaps)
+
+
+class ByteSource:
+    """A JSONL source whose lines can be taken by byte position, without shuffling the source.
+
+    Of a folder, only the files that hold the wanted bytes are opened. A table of lines has no file
+    sizes to go by, so it is scanned once for the size of each block of consecutive lines.
     """
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines.select(
-            "line_no", "line", F.shiftright("line_no", _BLOCK_BITS).alias("block")
-        )
-        sizes = self._lines.groupBy("block").agg(F.sum(line_bytes()).alias("block_bytes"))
-        ends = running_totals(sizes, ["block"], {"block_end": "block_bytes"})
-        self._blocks = materialize(
-            ends.selectExpr("block", "block_end - block_bytes AS block_start", "block_end")
-        )
-        self.source_bytes: int = self._blocks.agg(F.max("block_end")).first()[0] or 0
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = self._table = None
+        if is_line_table(path):
+            self._table = _BlockIndex(read_lines(spark, path).withColumn("skipped_bytes", F.lit(0)))
+            size = self._table.blocks.agg(F.max("block_end"))
+        else:
+            self._files = data_file_extents(spark, path)
+            size = self._files.agg(F.sum("extent"))
+        self.size: int = size.first()[0] or 0
 
     def head(self, budget: int) -> DataFrame:
         """The lines that lie wholly within the first `budget` bytes, flagged if malformed."""
-        blocks = self._blocks.where(F.col("block_start") < budget).withColumn("scan", F.lit(0))
-        return _validated(self._positioned(blocks).where(F.col("byte_end") <= budget))
+        lines = self._lines_near(_Windows([0], budget, self.size))
+        return _validated(lines.where(F.col("byte_end") <= budget))
 
     def window_starts(self, segments: int, window_bytes: int, seed: int) -> list[int]:
         """One seeded offset in each of `segments` equal parts; the last part takes the rest."""
         if segments < 1 or window_bytes < 1:
             raise SampleError("segment count and window bytes must be at least 1")
-        width = self.source_bytes // segments
+        width = self.size // segments
         if window_bytes >= width:
             raise SampleError(f"a window must be smaller than a segment ({width} bytes)")
-        bounds = [*range(0, width * segments, width), self.source_bytes]
+        bounds = [*range(0, width * segments, width), self.size]
         return [
             start + _draw(seed, number) % (end - start - window_bytes + 1)
-            for number, (start, end) in enumerate(zip(bounds, bounds[1:]))
+            for number, (start, end) in enumerate(pairwise(bounds))
         ]
 
     def caught(self, starts: Sequence[int], window_bytes: int) -> DataFrame:
@@ -70,38 +102,48 @@ class ByteIndex:
         A line that begins exactly at a window's start is left out: a reader of that byte range
         could not tell it from the tail of a longer line.
         """
-        width = max(self.source_bytes // len(starts), 1)
-        start_of = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-
-        def segment(position: str) -> Column:
-            return F.expr(f"CAST(least({position} DIV {width}, {len(starts) - 1}) AS INT)")
-
-        def touches(number: Column) -> Column:
-            start = start_of[number]
-            return (F.col("block_end") > start) & (F.col("block_start") < start + window_bytes)
-
-        spanned = F.sequence(segment("block_start"), segment("block_end"))
-        scan = F.floor(segment("block_end") / len(starts) * _MAX_SCAN_RANGES)
-        blocks = self._blocks.where(F.exists(spanned, touches)).withColumn("scan", scan)
-        lines = (
-            self._positioned(blocks)
-            .withColumn("segment_no", segment("byte_start"))
-            .withColumn("window_start", start_of[F.col("segment_no")])
+        windows = _Windows(starts, window_bytes, self.size // len(starts))
+        return _validated(
+            self._lines_near(windows)
+            .withColumn("segment_no", windows.segment_at("byte_start"))
+            .withColumn("window_start", windows.start_of(F.col("segment_no")))
             .where(f"byte_start > window_start AND byte_end <= window_start + {window_bytes}")
         )
-        return _validated(lines)
 
-    def _positioned(self, blocks: DataFrame) -> DataFrame:
-        """The lines of some blocks with their byte offsets.
+    def _lines_near(self, windows: _Windows) -> DataFrame:
+        if self._table:
+            return self._table.lines_near(windows)
+        files = self._files.where(windows.overlap("file_offset", "file_offset + extent"))
+        return _BlockIndex(read_some_files(files)).lines_near(windows)
+
+
+class _BlockIndex:
+    """Lines, and the byte range of each of their blocks."""
+
+    def __init__(self, lines: DataFrame):
+        self.lines = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
+        sizes = self.lines.groupBy("block", "skipped_bytes").agg(F.sum(line_bytes()).alias("bytes"))
+        self.blocks = materialize(
+            running_totals(sizes, ["block"], {"so_far": "bytes"}).selectExpr(
+                "block",
+                "skipped_bytes + so_far - bytes AS block_start",
+                "skipped_bytes + so_far AS block_end",
+            )
+        )
+
+    def lines_near(self, windows: _Windows) -> DataFrame:
+        """The lines of the blocks that overlap a window, with their byte offsets.
 
-        Each `scan` group of blocks becomes one range of line numbers in the scan's filter.
+        Those blocks are summed up as a few ranges of line numbers, which the scan can skip to.
         """
-        spans = blocks.groupBy("scan").agg(F.min("block"), F.max("block")).collect()
+        blocks = self.blocks.where(windows.overlap("block_start", "block_end"))
+        scan = F.floor(windows.segment_at("block_end") / len(windows.starts) * _MAX_SCAN_RANGES)
+        spans = blocks.groupBy(scan).agg(F.min("block"), F.max("block")).collect()
         ranges = [
             f"line_no BETWEEN {first << _BLOCK_BITS} AND {((last + 1) << _BLOCK_BITS) - 1}"
             for _, first, last in spans
         ]
-        lines = self._lines.where(" OR ".join(ranges) or "false").join(blocks, "block")
+        lines = self.lines.where(" OR ".join(ranges) or "false").join(blocks, "block")
         so_far = Window.partitionBy("block").orderBy("line_no")
         byte_end = F.col("block_start") + F.sum(line_bytes()).over(so_far)
         return lines.withColumn("byte_end", byte_end).select(
@@ -117,14 +159,14 @@ def _validated(lines: DataFrame) -> DataFrame:
     return with_record(lines).drop("record")
 
 
-def fitted_head_bytes(index: ByteIndex) -> int:
+def fitted_head_bytes(source: ByteSource) -> int:
     """The default budget, or half of a source that is too small for it."""
-    return min(HEAD_BYTES, index.source_bytes // 2)
+    return min(HEAD_BYTES, source.size // 2)
 
 
-def fitted_window_bytes(index: ByteIndex, segments: int = SEGMENTS) -> int:
+def fitted_window_bytes(source: ByteSource, segments: int = SEGMENTS) -> int:
     """The default window, or half a segment of a source that is too small for it."""
-    return min(WINDOW_BYTES, index.source_bytes // segments // 2)
+    return min(WINDOW_BYTES, source.size // segments // 2)
 
 
 def first_of_each_record(caught: DataFrame) -> DataFrame:
@@ -135,11 +177,11 @@ def first_of_each_record(caught: DataFrame) -> DataFrame:
     )
 
 
-def default_segment_sample(index: ByteIndex) -> DataFrame:
+def default_segment_sample(source: ByteSource) -> DataFrame:
     """The segment sample with its default settings. A source too small for a window gives none."""
-    window = fitted_window_bytes(index)
-    starts = index.window_starts(SEGMENTS, window, SEED) if window else [0]
-    return first_of_each_record(index.caught(starts, window))
+    window = fitted_window_bytes(source)
+    starts = source.window_starts(SEGMENTS, window, SEED) if window else [0]
+    return first_of_each_record(source.caught(starts, window))
 
 
 def bias_report(source: DataFrame, samples: Mapping[str, DataFrame]) -> DataFrame:

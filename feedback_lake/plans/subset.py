@@ -15,7 +15,7 @@ from feedback_lake.sources.jsonl import with_record
 
 
 def key_demand(review_lines: DataFrame) -> DataFrame:
-    """Review lines per `parent_asin` and `malformed`. Lines without a usable key have a null one."""
+    """Review lines per `parent_asin` and `malformed`. The key is null where a line has none."""
     key = F.nullif(strip(string_only("record", "parent_asin")), F.lit(""))
     keyed = with_record(review_lines).select(key.alias("parent_asin"), "malformed")
     return keyed.groupBy("parent_asin", "malformed").agg(F.count("*").alias("review_count"))

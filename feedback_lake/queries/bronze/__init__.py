@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedback_lake.errors import SampleError
 from feedback_lake.jobs import metadata_subset, samples
 from feedback_lake.operators.scratch import materialize, scratch_path
 from feedback_lake.plans import landed, products, sampling, subset
@@ -16,7 +17,8 @@ from feedback_lake.sources.tables import table_path
 def read_review_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed review line with its typed fields. Malformed lines stay visible."""
     fields = [name for name in RAW_REVIEWS.names if name not in ("source_row", "ingested_at")]
-    return parse_reviews(inputs.review_lines(spark, data_dir)).select("line_no", "malformed", *fields)
+    parsed = parse_reviews(inputs.review_lines(spark, data_dir))
+    return parsed.select("line_no", "malformed", *fields)
 
 
 def read_product_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,8 @@ def read_product_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonl_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, checksum and defects of every file in the review landing folder."""
-    return landed.file_audit(read_lines(spark, table_path(data_dir, "review_lines"), data_only=False))
+    lines = read_lines(spark, table_path(data_dir, "review_lines"), data_only=False)
+    return landed.file_audit(lines)
 
 
 def raw_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,30 +52,44 @@ def raw_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.distinct_records(inputs.review_lines(spark, data_dir))
 
 
+def _source(spark: SparkSession, data_dir: str) -> sampling.ByteSource:
+    return sampling.ByteSource(spark, table_path(data_dir, "review_lines"))
+
+
 def head_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the first 16 MiB of the review source, or its first half, and list the lines kept."""
-    index = sampling.ByteIndex(inputs.review_lines(spark, data_dir))
-    output = scratch_path(spark, "head-sample")
-    return samples.land_head(index, output, sampling.fitted_head_bytes(index)).lines
+    """Land the first 16 MiB of the review source, or its first half, and list the lines kept.
+
+    A source too small to yield a whole line lands nothing and gives no rows.
+    """
+    source = _source(spark, data_dir)
+    budget = sampling.fitted_head_bytes(source)
+    try:
+        return samples.land_head(source, scratch_path(spark, "head-sample"), budget).lines
+    except SampleError:
+        return source.head(budget)
 
 
 def segment_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land one seeded window from each of 32 segments of the source, and list the lines kept."""
-    index = sampling.ByteIndex(inputs.review_lines(spark, data_dir))
-    window = sampling.fitted_window_bytes(index)
+    """Land one seeded window from each of 32 segments of the source, and list the lines kept.
+
+    A source too small to hold the windows lands nothing and gives no rows.
+    """
+    source = _source(spark, data_dir)
+    window = sampling.fitted_window_bytes(source)
     if not window:
-        return sampling.default_segment_sample(index)
+        return sampling.default_segment_sample(source)
     output = scratch_path(spark, "segment-sample")
-    return samples.land_segments(index, output, sampling.SEGMENTS, window, sampling.SEED).lines
+    return samples.land_segments(source, output, sampling.SEGMENTS, window, sampling.SEED).lines
 
 
 def sample_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the head and segment samples stray from the source in ratings and text length."""
-    source = inputs.review_lines(spark, data_dir)
-    index = sampling.ByteIndex(source)
-    head = index.head(sampling.fitted_head_bytes(index))
-    segment = sampling.default_segment_sample(index)
-    return sampling.bias_report(source, {"head": head, "segment": segment})
+    source = _source(spark, data_dir)
+    drawn = {
+        "head": source.head(sampling.fitted_head_bytes(source)),
+        "segment": sampling.default_segment_sample(source),
+    }
+    return sampling.bias_report(inputs.review_lines(spark, data_dir), drawn)
 
 
 def _demand(spark: SparkSession, data_dir: str) -> DataFrame:

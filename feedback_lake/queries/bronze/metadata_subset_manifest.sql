@@ -14,6 +14,7 @@ SELECT
     coalesce(sum(duplicate_rows), 0)::BIGINT AS duplicate_metadata_rows,
     coalesce(sum(conflicting_rows), 0)::BIGINT AS conflicting_metadata_rows,
     matched_parent_asins / greatest(count(*), 1) AS parent_asin_coverage,
-    reviews_matched_to_metadata / greatest(reviews_with_parent_asin, 1) AS review_level_join_coverage
+    reviews_matched_to_metadata / greatest(reviews_with_parent_asin, 1)
+        AS review_level_join_coverage
 FROM reviewed_product_keys
 LEFT JOIN product_key_conflicts USING (parent_asin)

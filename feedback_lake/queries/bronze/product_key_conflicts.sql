@@ -2,7 +2,8 @@
 WITH repeats AS (
     SELECT product_key, kept.source_row AS kept_source_row,
         list_filter([
-            CASE WHEN kept.average_rating IS DISTINCT FROM r.average_rating THEN 'average_rating' END,
+            CASE WHEN kept.average_rating IS DISTINCT FROM r.average_rating
+                THEN 'average_rating' END,
             CASE WHEN kept.bought_together IS DISTINCT FROM r.bought_together
                 THEN 'bought_together' END,
             CASE WHEN kept.categories IS DISTINCT FROM r.categories THEN 'categories' END,

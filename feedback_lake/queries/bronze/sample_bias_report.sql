@@ -11,7 +11,8 @@ WITH members AS (
         count(line_no) AS review_count,
         count(DISTINCT user_id) AS reviewer_count,
         avg(length(text)) AS average_text_length,
-        review_count / greatest(sum(review_count) OVER (PARTITION BY labels.sample_name), 1) AS share
+        review_count / greatest(sum(review_count) OVER (PARTITION BY labels.sample_name), 1)
+            AS share
     FROM labels
     LEFT JOIN (members JOIN read_review_jsonl USING (line_no))
         ON members.sample_name = labels.sample_name AND rating = stars

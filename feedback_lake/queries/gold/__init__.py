@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedback_lake.jobs import checkpoint_run, transform
 from feedback_lake.jobs import gold as gold_job
+from feedback_lake.jobs import reports, transform
 from feedback_lake.operators.scratch import materialize, scratch_path
 from feedback_lake.plans import analysis, gold, quality
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY, in_category
@@ -64,7 +64,7 @@ def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export and return count, share, text length and verified share per star rating."""
     output = scratch_path(spark, "evidence")
-    return checkpoint_run.export_rating_distribution(inputs.facts(spark, data_dir), output)
+    return reports.export_rating_distribution(inputs.facts(spark, data_dir), output)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

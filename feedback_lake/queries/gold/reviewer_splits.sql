@@ -13,5 +13,6 @@ SELECT user_id,
     (xor(4294967295, list_reduce(
         message, lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295
     )) % 10)::INT AS user_split_bucket,
-    CASE user_split_bucket WHEN 9 THEN 'test' WHEN 8 THEN 'validation' ELSE 'train' END AS split_name
+    CASE user_split_bucket WHEN 9 THEN 'test' WHEN 8 THEN 'validation' ELSE 'train' END
+        AS split_name
 FROM bits

@@ -44,7 +44,8 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product months as of mid-2023, refreshed with all later arrivals, beside their old counts."""
-    raw, products = inputs.raw_reviews(spark, data_dir), materialize(inputs.products(spark, data_dir))
+    raw = inputs.raw_reviews(spark, data_dir)
+    products = materialize(inputs.products(spark, data_dir))
     store = ProductMonthlyStore(spark, scratch_path(spark, "product-monthly"))
     keys = ["parent_asin", "review_month"]
     store.refresh(arrived(raw, before="2023-07-01"), products)

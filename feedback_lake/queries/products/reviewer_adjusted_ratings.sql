@@ -3,7 +3,8 @@
 WITH RECURSIVE ratings AS (
     SELECT parent_asin, user_id, rating, avg(rating) OVER () AS mean FROM silver_fact_review
 ), links AS (
-    SELECT 0 AS parity, user_id AS source, parent_asin AS target, rating - mean AS excess FROM ratings
+    SELECT 0 AS parity, user_id AS source, parent_asin AS target, rating - mean AS excess
+    FROM ratings
     UNION ALL
     SELECT 1, parent_asin, user_id, rating - mean FROM ratings
 ), effects AS (

@@ -91,7 +91,8 @@ def silver_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace, root = inputs.scratch_namespace(spark)
     silver.write_silver(inputs.facts(spark, data_dir), inputs.products(spark, data_dir), root)
     silver.register_silver(spark, root, namespace.name)
-    return silver.partition_inventory(namespace.table(silver.FACTS), namespace.table(silver.PRODUCTS))
+    facts, products = namespace.table(silver.FACTS), namespace.table(silver.PRODUCTS)
+    return silver.partition_inventory(facts, products)
 
 
 def review_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:

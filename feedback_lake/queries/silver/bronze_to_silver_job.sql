@@ -1,6 +1,7 @@
 -- uses: read_review_jsonl, read_product_jsonl
 WITH products AS (
-    SELECT DISTINCT regexp_replace(parent_asin, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS product
+    SELECT DISTINCT
+        regexp_replace(parent_asin, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS product
     FROM read_product_jsonl
     WHERE product <> ''
 ), facts AS (

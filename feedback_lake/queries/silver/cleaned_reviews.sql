@@ -18,6 +18,7 @@ SELECT *,
     coalesce(parent_asin, '') = '' AS missing_parent_asin,
     coalesce(user_id, '') = '' AS missing_user_id,
     coalesce(timestamp_ms NOT BETWEEN -9223372036854 AND 9223372036854, true) AS invalid_timestamp,
-    NOT (invalid_rating OR empty_text OR missing_parent_asin OR missing_user_id OR invalid_timestamp)
+    NOT (invalid_rating OR empty_text OR missing_parent_asin OR missing_user_id
+        OR invalid_timestamp)
         AS is_valid
 FROM cleaned

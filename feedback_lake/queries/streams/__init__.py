@@ -43,7 +43,7 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review as 'released' or still 'waiting' once reviews and products have streamed in."""
-    both = arrivals(_replay(spark, data_dir, "raw_reviews"), _replay(spark, data_dir, "raw_products"))
+    both = arrivals(*[_replay(spark, data_dir, name) for name in ("raw_reviews", "raw_products")])
     width = replay_width(spark, table_path(data_dir, "raw_reviews"))
     return CoverageGate(spark, scratch_path(spark, "gate")).drain(both, width)
 

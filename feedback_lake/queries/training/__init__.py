@@ -37,9 +37,8 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.model_training(inputs.facts(spark, data_dir))
 
 
-def _stored_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _training(spark, data_dir).select(*TRAINING_INPUT.names, "split_name")
-    return materialize(rows, partition_by=["split_name"])
+def _stored(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select(*TRAINING_INPUT.names, "split_name"), ["split_name"])
 
 
 def training_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +86,9 @@ def low_rating_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_rating_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier, and export its probability and call for every held-out review."""
-    rows = _stored_training(spark, data_dir)
-    model = low_rating.train(rows, low_rating.require_usable_splits(rows)["train"])
+    rows = _stored(_training(spark, data_dir))
+    sizes = low_rating.require_usable_splits(rows, low_rating.DEVELOPMENT_SPLITS)
+    model = low_rating.train(rows, sizes["train"])
     scores = low_rating.with_probabilities(in_split(rows, "test"), model)
     path = scratch_path(spark, "predictions")
     write_predictions(low_rating.as_predictions(scores, model), path)
@@ -97,8 +97,11 @@ def low_rating_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def low_rating_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and reload the classifier, and rank its terms for human review."""
-    rows, path = _stored_training(spark, data_dir), scratch_path(spark, "model")
-    low_rating.train(rows, low_rating.require_usable_splits(rows)["train"]).save(spark, path)
+    train = _stored(in_split(_training(spark, data_dir), "train"))
+    size = low_rating.require_usable_splits(train, ["train"])["train"]
+    vocabulary = features.collect_vocabulary(features.fit_vocabulary(train))
+    path = scratch_path(spark, "model")
+    low_rating.fit(train, size, vocabulary).save(spark, path)
     return low_rating.term_weights(TextModel.load(spark, path).term_frame(spark))
 
 

@@ -2,21 +2,20 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_lake.functions.canonical import content_digest
 from feedback_lake.functions.numbers import total
-from feedback_lake.operators.frames import as_dict, named
+from feedback_lake.operators.frames import as_dict, from_dicts, named
 from feedback_lake.schemas import LINES
+from feedback_lake.sources.listing import file_offsets, literal_path
 from feedback_lake.sources.storage import Location
 from feedback_lake.sources.tables import spread_if_small
 from feedback_lake.sources.versions import Versions
 
 DATA_SUFFIX = ".jsonl"
-
-# A listing of this many files is about 50 MB.
-MAX_BROADCAST_FILES = 250_000
+_DATA_FILES = f"*{DATA_SUFFIX}"
 
 # A line's number is the position of its file split, in pages, above its position in the task.
 _PAGE_BYTES = 256 * 2**10
@@ -33,29 +32,57 @@ def line_bytes() -> Column:
     return F.octet_length("line").cast("bigint") + 1
 
 
+def is_line_table(path: str) -> bool:
+    """Whether a path names a Parquet table that lists a folder's lines, rather than the folder."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_lines(spark: SparkSession, path: str, data_only: bool = True) -> DataFrame:
     """Read a JSONL file, a folder of them, or a `.parquet` table that lists such a folder's lines.
 
     `line_no` orders the lines by file and position; it has gaps. Only `*.jsonl` files are read
     unless `data_only` is false. A folder filled by `land_lines` is read at its latest version.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_line_table(path):
         lines = spread_if_small(spark.read.schema(LINES).parquet(path), path, "line_no")
         return lines.where(is_data_file()) if data_only else lines
+    pattern = _DATA_FILES if data_only else "*"
+    return _read_files(spark, [_current_landing(spark, path)], pattern).select(*LINES.names)
+
+
+def data_file_extents(spark: SparkSession, path: str) -> DataFrame:
+    """Rows (file_path, extent, file_offset): where each data file lies in the source, in bytes."""
+    landing = [_current_landing(spark, path)]
+    return file_offsets(spark, landing, _DATA_FILES, F.col("_metadata.file_size"))
+
+
+def read_some_files(extents: DataFrame) -> DataFrame:
+    """The lines of a few of those files, with the `skipped_bytes` of the unread ones before."""
+    spark = extents.sparkSession
+    files, bytes_read = [], 0
+    for file in sorted(extents.collect(), key=lambda file: file.file_offset):
+        files.append({"file_path": file.file_path, "skipped_bytes": file.file_offset - bytes_read})
+        bytes_read += file.extent
+    if not files:
+        return from_dicts(spark, [], LINES).withColumn("skipped_bytes", F.lit(0))
+    lines = _read_files(spark, [literal_path(file["file_path"]) for file in files], _DATA_FILES)
+    skipped = from_dicts(spark, files, "file_path string, skipped_bytes bigint")
+    return lines.join(skipped, "file_path")
+
+
+def _current_landing(spark: SparkSession, path: str) -> str:
     landings = Versions(spark, path)
-    if latest := landings.latest():
-        path = str(landings.folder(latest))
-    return _read_files(spark, path, f"*{DATA_SUFFIX}" if data_only else "*")
+    latest = landings.latest()
+    return str(landings.folder(latest)) if latest else path
 
 
-def _read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+def _read_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
     # Split sizes follow the number of live cores unless this is set. Pinning it keeps line
     # numbers the same from one scan to the next while executors come and go.
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
 
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    text = spark.read.options(lineSep="\n", **options).text(path)
+    text = spark.read.text(paths, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     split = F.col("_metadata")
     is_last = split.file_block_start + split.file_block_length == split.file_size
     page = F.when(
@@ -71,25 +98,11 @@ def _read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
             line=F.col("value"),
         )
     )
-    pages = F.ceil(split.file_size / _PAGE_BYTES)
-    lines = with_file_offset(lines, path, pattern, pages)
+    first_pages = file_offsets(spark, paths, pattern, F.ceil(split.file_size / _PAGE_BYTES))
     line_no = F.shiftleft(F.col("file_offset") + F.col("page"), _ROW_BITS) + F.col("row")
-    return lines.select(line_no.alias("line_no"), "file_name", "line")
-
-
-def with_file_offset(rows: DataFrame, path: str, pattern: str, extent: Column) -> DataFrame:
-    """Add `file_offset`: the summed `extent` of the files that sort before each row's `file_path`.
-
-    Only the listing is ordered, at one row per file; no content is read for it.
-    """
-    reader = rows.sparkSession.read.format("binaryFile")
-    listing = reader.options(pathGlobFilter=pattern, recursiveFileLookup="true").load(path)
-    files = listing.select("_metadata.file_path", extent.alias("extent"))
-    offset = F.sum("extent").over(Window.orderBy("file_path")) - F.col("extent")
-    files = files.select("file_path", offset.alias("file_offset"))
-    if len(listing.inputFiles()) <= MAX_BROADCAST_FILES:
-        files = F.broadcast(files)
-    return rows.join(files, "file_path")
+    return lines.join(first_pages, "file_path").select(
+        line_no.alias("line_no"), "file_name", "line", "file_path"
+    )
 
 
 def write_lines(lines: DataFrame, order_by: str, landing: Location) -> dict[str, Any]:

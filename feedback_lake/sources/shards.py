@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedback_lake.operators.frames import named, require_columns
 from feedback_lake.schemas import PRODUCT_RECORD, RAW_PRODUCTS
-from feedback_lake.sources.lines import with_file_offset
+from feedback_lake.sources.listing import file_offsets
 
 _SHARD_PATTERN = "*.parquet"
 _MAX_ROWS_PER_SHARD = 2**36
@@ -24,8 +24,8 @@ def read_product_shards(spark: SparkSession, path: str) -> DataFrame:
 
     shards = reader.schema(PRODUCT_RECORD).parquet(path)
     rows = shards.select("*", "_metadata.file_path", "_metadata.file_name", "_metadata.row_index")
-    rows = with_file_offset(rows, path, _SHARD_PATTERN, F.lit(_MAX_ROWS_PER_SHARD))
+    first_rows = file_offsets(spark, [path], _SHARD_PATTERN, F.lit(_MAX_ROWS_PER_SHARD))
     position = named(
         source_row=F.col("file_offset") + F.col("row_index"), shard_name=F.col("file_name")
     )
-    return rows.select(*position, *PRODUCT_RECORD.names)
+    return rows.join(first_rows, "file_path").select(*position, *PRODUCT_RECORD.names)

@@ -26,13 +26,14 @@ def write_parquet(
 ) -> None:
     """Write Snappy Parquet, in order if asked to.
 
-    Partitioned output is rebalanced first: a small partition becomes one file, and a large one
-    is shared among as many tasks as its size calls for.
+    Output by year is rebalanced first: a small year becomes one file instead of one per task, and
+    a large one is shared among as many tasks as its size calls for. The few large partitions of
+    other layouts are not worth that shuffle.
     """
     if order_by:
         layout = [*partition_by, *order_by]
         rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    elif partition_by:
+    elif "review_year" in partition_by:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path, compression="snappy")

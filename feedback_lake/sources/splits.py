@@ -1,13 +1,13 @@
 """Stored train, validation and test folders, whichever engine wrote them."""
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_lake.operators.frames import from_dicts, require_columns, stack
 from feedback_lake.schemas import INT, STRING, TINYINT, struct
+from feedback_lake.sources.listing import list_files, literal_path
 from feedback_lake.sources.storage import Location
 
 TRAINING_INPUT = struct(
@@ -25,10 +25,8 @@ BOOKKEEPING_SUFFIXES = (".manifest", ".metadata", "manifest.json", "manifest.csv
 
 def read_split(spark: SparkSession, path: str) -> DataFrame:
     """Read every Parquet data file below a folder. A split that was never written has no rows."""
-    files = []
-    if Location(spark, path).exists():
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        files = [unquote(uri) for uri in listing.inputFiles()]
+    uris = list_files(spark, [path]).inputFiles() if Location(spark, path).exists() else []
+    files = [literal_path(uri) for uri in uris]
     data = [name for name in files if not name.endswith(BOOKKEEPING_SUFFIXES)]
     if not data:
         return from_dicts(spark, [], TRAINING_INPUT)

@@ -56,11 +56,12 @@ class Location:
         """The bytes stored at or below this location."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names of a folder's entries; none if the folder is absent."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
         if not self.exists():
             return []
-        entries = self._system.listStatus(self._path)
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._system.listStatus(self._path, matching)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def create_temporary_folder(self) -> None:

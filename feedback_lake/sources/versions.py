@@ -6,7 +6,7 @@ removed. Each output expects one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ class Versions:
 
     def started(self) -> list[int]:
         """The numbers of all folders, finished or not, highest first."""
-        matches = [re.fullmatch(r"version=(\d+)", name) for name in self.root.names()]
+        matches = [re.fullmatch(r"version=(\d+)", name) for name in self.root.names("version=*")]
         return sorted((int(match[1]) for match in matches if match), reverse=True)
 
     def is_published(self, number: int) -> bool:
@@ -76,13 +76,22 @@ class VersionedTable(Versions):
         manifest = self.manifest()
         return self._read(manifest) if manifest else from_dicts(self.spark, [], schema)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> int:
-        """Commit `rows` as the whole table, with `notes` in the manifest."""
-        return self._commit(rows, {}, notes)
-
-    def replace_partitions(self, rows: DataFrame, **notes: Any) -> int:
-        """Commit the partitions that `rows` fall in. All others keep their files."""
-        return self._commit(rows, self.manifest().get("partitions", {}), notes)
+    def replace(self, rows: DataFrame, only: Iterable[Sequence] | None = None, **notes: Any) -> int:
+        """Commit `rows` as the whole table, with `notes` in the manifest.
+
+        If `only` lists partitions, each by its values, the rows take the place of just those and
+        all other partitions keep their files.
+        """
+        kept = {}
+        if only is not None:
+            kept = self.manifest().get("partitions", {})
+            for values in only:
+                kept.pop("".join(f"{c}={v}/" for c, v in zip(self.partition_by, values)), None)
+        number = self.next_number()
+        write_parquet(rows, str(self.folder(number)), self.partition_by)
+        partitions = kept | dict.fromkeys(self._written_partitions(number), number)
+        self.publish(number, {**notes, "partitions": partitions, "schema": rows.schema.jsonValue()})
+        return number
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version does not use, for a retention policy to expire."""
@@ -90,21 +99,15 @@ class VersionedTable(Versions):
         used = set(self.manifest().get("partitions", {}).values())
         return [str(self.folder(n)) for n in self.started() if n < latest and n not in used]
 
-    def _commit(self, rows: DataFrame, kept: dict[str, int], notes: dict[str, Any]) -> int:
-        number = self.next_number()
-        folder = self.folder(number)
-        write_parquet(rows, str(folder), self.partition_by)
-        written = [""]
+    def _written_partitions(self, number: int) -> list[str]:
+        paths = [""]
         for column in self.partition_by:
-            written = [
+            paths = [
                 f"{parent}{name}/"
-                for parent in written
-                for name in (folder / parent).names()
-                if name.startswith(f"{column}=")
+                for parent in paths
+                for name in (self.folder(number) / parent).names(f"{column}=*")
             ]
-        partitions = kept | dict.fromkeys(written, number)
-        self.publish(number, {**notes, "partitions": partitions, "schema": rows.schema.jsonValue()})
-        return number
+        return paths
 
     def _read(self, manifest: dict[str, Any]) -> DataFrame:
         schema = T.StructType.fromJson(manifest["schema"])

@@ -36,7 +36,8 @@ class FollowUp(StreamJob):
         self.products = products
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        cleaned = reviews.clean(stream).select("review_id", "parent_asin", "review_ts", "review_text")
+        columns = ("review_id", "parent_asin", "review_ts", "review_text")
+        cleaned = reviews.clean(stream).select(*columns)
         return first_arrivals(cleaned, "review_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

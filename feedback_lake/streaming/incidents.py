@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedback_lake.functions.labels import is_low_rating
-from feedback_lake.functions.times import HOUR_MICROS, utc_week_start
+from feedback_lake.functions.times import HOUR_MICROS, utc_week_start, utc_year
 from feedback_lake.operators.dedup import first_per_key
 from feedback_lake.operators.frames import named, stack
 from feedback_lake.plans import reviews
 from feedback_lake.sources.versions import VersionedTable
-from feedback_lake.streaming.job import StreamJob, commit_batch, first_arrivals
+from feedback_lake.streaming.job import StreamJob, commit_batch, computed_once, first_arrivals
 
 MIN_LOW_REVIEWS = 3
 
@@ -63,7 +63,8 @@ class LowRatingBursts(StreamJob):
 
     Short runs are stored too, since a late review may lengthen one or join two. New reviews are
     first reduced to one span per period of the gap's length, inside which no break is possible.
-    The rows that one product brings to the merge are thus bounded by the calendar.
+    The rows that one product brings to the merge are thus bounded by the calendar. Runs are filed
+    under the year in which they start, and a batch rewrites only the years that it can reach.
     """
 
     def __init__(
@@ -74,7 +75,7 @@ class LowRatingBursts(StreamJob):
         min_low_reviews: int = MIN_LOW_REVIEWS,
     ):
         super().__init__(spark, root)
-        self.runs = VersionedTable(spark, str(self.root / "runs"))
+        self.runs = VersionedTable(spark, str(self.root / "runs"), ["review_year"])
         self.max_gap = max_gap_hours * HOUR_MICROS
         self.min_low_reviews = min_low_reviews
 
@@ -91,9 +92,27 @@ class LowRatingBursts(StreamJob):
                 low_rating_count=F.count("*"),
             )
         )
-        arrived = arrived.drop("period")
-        spans = stack(self.runs.read_or_empty(arrived.schema), arrived)
-        commit_batch(self._joined(spans), self.runs, batch_id)
+        first_year = utc_year("burst_start")
+        with computed_once(arrived.drop("period").withColumn("review_year", first_year)) as arrived:
+            runs = self.runs.read_or_empty(arrived.schema)
+            years = self._years_in_reach(runs, arrived)
+            spans = stack(runs.where(F.col("review_year").isin(years)), arrived)
+            joined = self._joined(spans).withColumn("review_year", first_year)
+            commit_batch(joined, self.runs, batch_id, only=[(year,) for year in years])
+
+    def _years_in_reach(self, runs: DataFrame, arrived: DataFrame) -> list[int]:
+        """The years within a gap of a new review, and those with a run that lasts into them."""
+        near = [
+            utc_year(F.timestamp_micros(F.unix_micros(edge) + shift))
+            for edge, shift in (("burst_start", -self.max_gap), ("burst_end", self.max_gap))
+        ]
+        reaches = stack(
+            arrived.select(*named(is_new=F.lit(True), years=F.sequence(*near))),
+            runs.select(F.sequence("review_year", utc_year("burst_end")).alias("years")),
+        )
+        reaches = reaches.distinct().collect()
+        touched = {year for is_new, years in reaches if is_new for year in years}
+        return sorted(touched | {years[0] for _, years in reaches if touched.intersection(years)})
 
     def _joined(self, spans: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("parent_asin").orderBy("burst_start", "burst_end")

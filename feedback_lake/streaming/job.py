@@ -1,7 +1,7 @@
 """What the streaming jobs share: starting, removing repeats, and writing each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -24,6 +24,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -67,8 +68,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", str(self.root / "_checkpoint"))
             .trigger(**trigger)
         )
-        width = str(state_partitions or shuffle_partitions(self.spark))
-        with temporary_settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": width}):
+        width = state_partitions or shuffle_partitions(self.spark)
+        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(width)}
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def drain(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
@@ -123,10 +125,12 @@ def read_appended(table: Location, schema: T.StructType) -> DataFrame:
     return read_parquet(table.spark, str(table), schema)
 
 
-def commit_batch(rows: DataFrame, table: VersionedTable, batch_id: int) -> None:
-    """Make `rows` the table's new version, unless this batch was committed before a restart."""
+def commit_batch(
+    rows: DataFrame, table: VersionedTable, batch_id: int, only: Iterable[Sequence] | None = None
+) -> None:
+    """Replace the table, or `only` some partitions, unless this batch was committed already."""
     if table.manifest().get("batch_id", -1) < batch_id:
-        table.replace(rows, batch_id=batch_id)
+        table.replace(rows, only, batch_id=batch_id)
     else:
         # The batch must still be run, or its changes to the stream's state would be lost.
         rows.write.format("noop").mode("append").save()

@@ -37,8 +37,8 @@ class RatingMonthly(StreamJob):
     """
 
     @property
-    def _tallies(self) -> VersionedTable:
-        return VersionedTable(self.spark, str(self.root / "monthly_tallies"))
+    def _months(self) -> VersionedTable:
+        return VersionedTable(self.spark, str(self.root / "agg_rating_monthly"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         facts = reviews.as_facts(reviews.clean(stream), reviews.DEFAULT_CATEGORY, "source_row")
@@ -48,16 +48,17 @@ class RatingMonthly(StreamJob):
         ledger = self.root / "ledger"
         with computed_once(first_per_key(batch, ["review_id"], "copy.source_row")) as offered:
             earlier = read_appended(ledger, _ENTRY).where(F.col("batch_id") < batch_id)
-            append_batch(_entries(offered, earlier), ledger, batch_id, order_by=["copy.review_month"])
+            entries = _entries(offered, earlier)
+            append_batch(entries, ledger, batch_id, order_by=["copy.review_month"])
 
         entries = read_appended(ledger, _ENTRY).where(F.col("batch_id") == batch_id)
         change = gold.tallies(entries.select("copy.*", "weight"), *_MONTH, weight=F.col("weight"))
         sums = [F.sum(name).alias(name) for name in change.drop(*_MONTH).columns]
-        months = stack(self._tallies.read_or_empty(change.schema), change)
-        commit_batch(months.groupBy(*_MONTH).agg(*sums), self._tallies, batch_id)
+        months = stack(self._months.read_or_empty(change.schema), change).groupBy(*_MONTH)
+        commit_batch(months.agg(*sums).withColumns(gold.rating_figures(4)), self._months, batch_id)
 
     def result(self) -> DataFrame:
-        return gold.rating_monthly_from_tallies(self._tallies.read())
+        return self._months.read().select(*gold.RATING_MONTHLY_COLUMNS)
 
 
 def _entries(offered: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ REPLAY_BATCHES = 3
 _MIN_BYTES_PER_TASK = 2**19
 
 
-def landed_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def landed_lines(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Rows (file_name, line) of the `*.jsonl` files in a folder, as they land."""
     reader = spark.readStream.options(
         pathGlobFilter=f"*{DATA_SUFFIX}",
@@ -31,7 +33,8 @@ def landed_parquet(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files in a folder, as they land."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def replay_width(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> int:
@@ -45,13 +48,13 @@ def replay(
 ) -> DataFrame:
     """Stream all rows of a stored table in about `batches` batches, as for a backfill.
 
-    A batch is made of whole files. A table with too few of them is first copied into more, which
-    also scatters its rows, and so the copies of a row, across the batches.
+    A batch is made of whole files, so a table with too few of them is first copied into more.
     """
-    table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches or not Location(spark, path).is_folder():
-        files = batches * replay_width(spark, path, batches)
+    reader = spark.read.schema(schema)
+    table = reader.parquet(path)
+    if len(table.inputFiles()) < batches or not Location(spark, path).is_folder():
+        rows_per_file = math.ceil(table.count() / batches / replay_width(spark, path, batches))
         path = scratch_path(spark, "replay")
-        table.repartition(files).write.parquet(path)
-    return landed_parquet(spark, path, schema, max(files // batches, 1))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = reader.parquet(path)
+    return landed_parquet(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

@@ -43,7 +43,8 @@ def valid_copies(raw, nfkc=False):
     for row in sorted(raw, key=lambda row: row["source_row"]):
         if any(broken_rules(row, nfkc).values()):
             continue
-        user, key, text = trimmed(row["user_id"]), trimmed(row["parent_asin"]), joined_text(row, nfkc)
+        user, key = trimmed(row["user_id"]), trimmed(row["parent_asin"])
+        text = joined_text(row, nfkc)
         identity = "|".join([user, key, str(row["timestamp_ms"]), text])
         bucket = zlib.crc32(user.encode()) % 10
         written = utc(1970, 1, 1) + timedelta(milliseconds=row["timestamp_ms"])

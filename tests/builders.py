@@ -184,7 +184,8 @@ def _odd_reviews(draw: random.Random) -> list[dict]:
 
 
 def _odd_products(draw: random.Random) -> list[dict]:
-    prices = [None, " None ", "NaN", "—", "1e2", "+.5", "5.", "-0", "-3.5", "8.25d", "1_000", "1e999"]
+    prices = [None, " None ", "NaN", "—", "1e2", "+.5", "5.", "-0"]
+    prices += ["-3.5", "8.25d", "1_000", "1e999"]
     words = [None, "", " ", "None", "Cables", " Cables\u00a0", "cables", "Audio"]
     rows = [
         product(
@@ -214,7 +215,8 @@ def _odd_products(draw: random.Random) -> list[dict]:
 
 def _odd_lines(records: list[str], extras: list[str]) -> list[dict]:
     # The damaged lines below are made up for the test.
-    damaged = ["", "  ", "null", "[]", "7", "{", "{}{}", "{},{}", "{}]", "{'a': 1}", records[0][:40]]
+    damaged = ["", "  ", "null", "[]", "7", "{", "{}{}", "{},{}", "{}]", "{'a': 1}"]
+    damaged.append(records[0][:40])
     lines = [*records, *extras, *damaged * 3, "{}", *records[:20]]
     random.Random(3).shuffle(lines)
     half = len(lines) // 2

@@ -12,12 +12,11 @@ from feedback_lake.errors import SampleError
 from feedback_lake.jobs.metadata_subset import land_subset, metadata_subset
 from feedback_lake.jobs.samples import head_sample, segment_sample
 from feedback_lake.plans.landed import file_audit
-from feedback_lake.plans.sampling import ByteIndex
+from feedback_lake.plans.sampling import ByteSource
 from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.versions import Versions
 from tests import brute_force
 from tests.builders import (
-    lines_frame,
     product,
     raw_products,
     read_text,
@@ -71,7 +70,8 @@ def test_the_segment_sample_holds_the_whole_records_of_its_windows(spark, source
 
     width, caught = len(CONTENT) // 7, []
     for number, start in enumerate(manifest["window_starts"]):
-        assert number * width <= start <= (len(CONTENT) if number == 6 else (number + 1) * width) - 1500
+        segment_end = len(CONTENT) if number == 6 else (number + 1) * width
+        assert number * width <= start <= segment_end - 1500
         caught += [line.decode() for line in CONTENT[start : start + 1500].split(b"\n")[1:-1]]
     records = [line for line in caught if brute_force.json_object(line)]
     kept = {}
@@ -101,9 +101,22 @@ def test_the_segment_sample_refuses(spark, source, tmp_path, options):
         segment_sample(spark, source, str(tmp_path / "out"), **options)
 
 
-def test_a_window_drops_the_line_at_its_start_and_keeps_the_one_at_its_end(spark):
-    index = ByteIndex(lines_frame(spark, ["{}"] * 6, step=5000))
-    assert values_of(index.caught([3], 9), "byte_start") == [6, 9]
+def test_a_window_drops_the_line_at_its_start_and_keeps_the_one_at_its_end(spark, tmp_path):
+    source = ByteSource(spark, write_jsonl(tmp_path / "a.jsonl", ["{}"] * 6))
+    assert values_of(source.caught([3], 9), "byte_start") == [6, 9]
+
+
+def test_only_the_files_under_a_window_are_opened(spark, tmp_path):
+    for number in range(10):
+        write_jsonl(tmp_path / f"part [{number}].jsonl", [f'{{"n":{number}{n}}}' for n in "12"])
+    caught = ByteSource(spark, str(tmp_path)).caught([20, 130], 26)
+    assert values_of(caught, "byte_start", "line") == [
+        (27, '{"n":12}'),
+        (36, '{"n":21}'),
+        (135, '{"n":72}'),
+        (144, '{"n":81}'),
+    ]
+    assert sum(name.endswith(".jsonl") for name in caught.inputFiles()) == 4
 
 
 @pytest.mark.usefixtures("without_broadcasts")

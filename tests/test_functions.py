@@ -57,7 +57,8 @@ def test_compatibility_form(spark):
     [
         ("valid", ["0", "19.99", " 24.48\u00a0", "1e2", "+.5", "5."]),
         ("missing", [None, "", "\t", "None", " NULL ", "nan"]),
-        ("invalid", ["—", "from 24.48", "-1", "$12.99", "1,299.00", "1_000", "8.25d", "1e999", "５"]),
+        ("invalid", ["—", "from 24.48", "-1", "$12.99", "1,299.00"]),
+        ("invalid", ["1_000", "8.25d", "1e999", "Infinity", "５"]),
     ],
 )
 def test_prices(spark, status, prices):
@@ -99,7 +100,8 @@ def test_reviewer_buckets(spark):
 
 def test_canonical_json(spark):
     cases = {
-        '{ "b": [2, 1], "a": {"z": null, "Y": "\\u00e9\\/"} }': '{"a":{"Y":"é/","z":null},"b":[2,1]}',
+        '{ "b": [2, 1], "a": {"z": null, "Y": 0} }': '{"a":{"Y":0,"z":null},"b":[2,1]}',
+        '{"a": "\\u00e9\\/"}': '{"a":"é/"}',
         '{"a": 5, "b": 5.00, "c": 1e2}': '{"a":5,"b":5.0,"c":100.0}',
         '{"a": "\\u001F\\u000A"}': '{"a":"\\u001f\\n"}',
         '{"a": NaN}': None,
@@ -107,7 +109,9 @@ def test_canonical_json(spark):
         "": None,
     }
     assert_maps(spark, canonical.canonical_json(VALUE), cases)
-    keys = {line: form and hashlib.sha256(form.encode()).hexdigest() for line, form in cases.items()}
+    keys = {
+        line: form and hashlib.sha256(form.encode()).hexdigest() for line, form in cases.items()
+    }
     assert_maps(spark, canonical.record_key(VALUE), keys)
 
 

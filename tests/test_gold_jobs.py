@@ -1,14 +1,18 @@
 """Creating and reconciling the Gold tables."""
 
+import csv
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedback_lake.errors import OutputExistsError, ReconciliationError
-from feedback_lake.jobs import gold, silver
-from feedback_lake.operators.frames import as_dict
+from feedback_lake.jobs import gold, reports, silver
+from feedback_lake.operators.frames import as_dict, from_dicts
 from feedback_lake.plans.products import dim_product
 from feedback_lake.plans.reviews import fact_review, in_category
-from tests.builders import product, raw_products, raw_reviews, review, telling_reviews
+from feedback_lake.schemas import PREDICTIONS
+from feedback_lake.sources.predictions import write_predictions
+from tests.builders import product, raw_products, raw_reviews, read_text, review, telling_reviews
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +29,7 @@ def test_gold_is_created_once_from_one_category(spark, silver_root, tmp_path):
     (tmp_path / "agg_rating_monthly").mkdir()
     report = gold.silver_to_gold(spark, silver_root, str(tmp_path), "gold_once")
     assert (report["fact_rows"], report["passed"]) == (150, True)
+    assert gold.check_gold(spark, silver_root, str(tmp_path)) == report
     assert spark.table("gold_once.model_training").count() == 150
     assert len({path.parent for path in tmp_path.glob("*/split_name=*/*.snappy.parquet")}) == 3
     with pytest.raises(OutputExistsError, match="already exists"):
@@ -60,3 +65,17 @@ def test_every_broken_invariant_is_reported(spark, silver_root):
         "invalid_low_rating_labels is 1, expected = 0",
         "users_in_multiple_splits is 1, expected = 0",
     ]
+
+
+def test_analysis_and_risk_are_exported_from_stored_tables(spark, silver_root, tmp_path):
+    assert reports.export_analysis(spark, silver_root, str(tmp_path))["review_count"] == 150
+    trend = list(csv.DictReader(read_text(tmp_path / "monthly_trend_csv", "*.csv").splitlines()))
+    assert sum(int(month["review_count"]) for month in trend) == 150
+    assert "\nP0,Hub,Cables,9.5," in read_text(tmp_path / "product_summary_csv", "*.csv")
+
+    call = {"actual_low_rating": 1, "predicted_low_rating": 0, "probability_low_rating": 0.25}
+    rows = [{"parent_asin": key, **call} for key in ("P1", "P1", "P1", "P2")]
+    write_predictions(from_dicts(spark, rows, PREDICTIONS), str(tmp_path / "predictions"))
+    reports.export_product_risk(spark, str(tmp_path / "predictions"), silver_root, str(tmp_path))
+    top = read_text(tmp_path / "riskiest_products_csv", "*.csv").splitlines()
+    assert top[1:] == ["P1,Hub,Cables,3,0,0.0,0.25,1"]

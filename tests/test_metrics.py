@@ -54,7 +54,8 @@ def assert_optimal(fit, labels, probabilities):
     assert errors.sum() + fit["intercept"] == pytest.approx(0, abs=1e-7)
     assert fit["row_count"] == len(labels)
     for name, values in (("log_loss_before", x), ("log_loss_after", log_odds)):
-        assert fit[name] == pytest.approx(np.logaddexp(0, (1 - 2 * labels) * values).mean(), rel=1e-9)
+        loss = np.logaddexp(0, (1 - 2 * labels) * values).mean()
+        assert fit[name] == pytest.approx(loss, rel=1e-9)
 
 
 @pytest.mark.usefixtures("without_broadcasts")

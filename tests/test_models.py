@@ -105,7 +105,8 @@ def test_the_parameter_search_selects_the_best_setting(spark, small_dir):
     result = rows_of(queries.low_rating_parameter_search(spark, small_dir))
     assert len({(row["max_features"], row["min_df"]) for row in result}) == 4
     for row in result:
-        converged = Converged(splits["train"], max_features=row["max_features"], min_df=row["min_df"])
+        setting = {name: row[name] for name in ("max_features", "min_df")}
+        converged = Converged(splits["train"], **setting)
         assert row["vocabulary_size"] == len(converged.idf)
         area = converged.roc_area(splits["validation"])
         assert row["validation_roc_auc"] == pytest.approx(area, abs=0.02)
@@ -158,9 +159,11 @@ def test_a_published_model_reloads_and_owes_nothing_to_test_labels(spark, made_u
 def test_training_refuses_an_unusable_split(spark, made_up_facts, tmp_path, damage, complaint):
     splits = by_split(made_up_facts)
     splits["validation"] = [{**fact, **damage} for fact in splits["validation"]]
-    output = str(tmp_path / "out")
+    folders, output = write_splits(tmp_path, splits), str(tmp_path / "out")
+    checks = training.check_splits(spark, *folders)
+    assert [checks[name]["usable"] for name in splits] == [True, False, True]
     with pytest.raises(TrainingInputError, match=f"validation has .*{complaint}"):
-        training.train_low_rating(spark, *write_splits(tmp_path, splits), output, output, "job")
+        training.train_low_rating(spark, *folders, output, output, "job")
     assert not (tmp_path / "out").exists()
 
 
@@ -184,7 +187,7 @@ def test_scoring_again_replaces_the_scores(spark, odd_dir, tmp_path):
 def test_the_rating_split_fills_its_quotas(spark, odd_dir):
     facts = brute_force.facts(read_rows(odd_dir, "raw_reviews"))
     result = rows_of(queries.stratified_rating_split(spark, odd_dir))
-    assert_same_rows(result, [{key: fact[key] for key in ("review_id", "rating")} for fact in facts])
+    assert_same_rows(result, [{key: f[key] for key in ("review_id", "rating")} for f in facts])
     tested = Counter(row["rating"] for row in result if row["split_name"] == "test")
     assert tested == {row["rating"]: row["rating_test_rows"] for row in result}
     assert tested.total() == -(-len(facts) // 5)

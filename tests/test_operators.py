@@ -52,11 +52,16 @@ def test_a_hot_key_is_shared_among_the_tasks(spark):
 def test_running_totals_restart_per_group(spark):
     draw = random.Random(0)
     rows = [
-        {"team": draw.choice(["big"] * 8 + [None, ""]), "place": place, "amount": draw.randint(-3, 9)}
+        {
+            "team": draw.choice(["big"] * 8 + [None, ""]),
+            "place": place,
+            "amount": draw.randint(-3, 9),
+        }
         for place in draw.sample(range(10**6), 2000)
     ]
     frame = from_dicts(spark, rows, "team string, place bigint, amount bigint")
-    summed = running_totals(frame, [F.desc("place")], {"so_far": "amount", "rank": F.lit(1)}, ["team"])
+    amounts = {"so_far": "amount", "rank": F.lit(1)}
+    summed = running_totals(frame, [F.desc("place")], amounts, ["team"])
     result = rows_of(summed, "rank")
     for team in ("big", None, ""):
         members = sorted((row for row in rows if row["team"] == team), key=lambda r: -r["place"])
@@ -88,7 +93,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     tangle = [tuple(draw.choices(names[900:], k=2)) for _ in range(200)]
     edges = [*chain, *hub, *tangle, *chain[:5], ("é", "é"), ("👍", "\uffff")]
     frame = from_dicts(spark, [{"a": a, "b": b} for a, b in edges], "a string, b string")
-    assert values_of(connected_components(frame, "a", "b"), "node", "root") == roots_by_flooding(edges)
+    roots = connected_components(frame, "a", "b")
+    assert values_of(roots, "node", "root") == roots_by_flooding(edges)
 
 
 @pytest.mark.parametrize(

@@ -61,4 +61,5 @@ def test_reports_keep_their_rows_on_empty_tables(spark, empty_dir, name):
 def test_rankings_come_in_order(spark, small_dir, name):
     expected = run_statement(name, small_dir)
     key = expected.column_names[0]
-    assert [row[key] for row in rows_of(QUERIES[name](spark, small_dir))] == expected[key].to_pylist()
+    result = rows_of(QUERIES[name](spark, small_dir))
+    assert [row[key] for row in result] == expected[key].to_pylist()

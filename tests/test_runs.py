@@ -66,7 +66,8 @@ def test_a_run_that_stops_at_a_check_has_no_rows(spark, odd_dir, unbroken_run):
 
 
 def test_predictions_must_give_the_published_matrix(spark):
-    stored = from_dicts(spark, [{"actual_low_rating": 1, "predicted_low_rating": 0}], schemas.PREDICTIONS)
+    missed = {"actual_low_rating": 1, "predicted_low_rating": 0}
+    stored = from_dicts(spark, [missed], schemas.PREDICTIONS)
     published = {"true_negative": 0, "false_positive": 0, "false_negative": 0, "true_positive": 1}
     with pytest.raises(ReconciliationError):
         require_matching_predictions(stored, published)
@@ -83,14 +84,17 @@ def test_the_checkpoint_run_measures_the_head_sample(spark, data_dir):
 
 @pytest.mark.parametrize(("ratings", "has_metrics"), [([5] * 6, False), ([1, 5] * 3, True)])
 def test_the_checkpoint_run_on_wordless_reviews(spark, tmp_path, ratings, has_metrics):
-    lines = [review_line(rating=r, title="!", text="", timestamp_ms=n) for n, r in enumerate(ratings)]
+    lines = [
+        review_line(rating=stars, title="!", text="", timestamp_ms=number)
+        for number, stars in enumerate(ratings)
+    ]
     source = write_jsonl(tmp_path / "in" / "a.jsonl", lines)
     summary = checkpoint_run.checkpoint_run(spark, source, str(tmp_path), str(tmp_path), 10**6)
     assert summary["silver_rows"] == 6
     assert (summary["model_accuracy"] is not None) == has_metrics
     evidence = tmp_path / "evidence"
     assert json.loads((evidence / "run_summary.json").read_text()) == summary
-    assert read_text(evidence / "rating_distribution_csv", "*.csv").startswith("rating,review_count")
+    assert read_text(evidence, "rating_distribution_csv/*.csv").startswith("rating,review_count")
     assert "\n6,6,0,0,0,0,0,0," in read_text(evidence / "fact_integrity_csv", "*.csv")
 
 

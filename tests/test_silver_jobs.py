@@ -31,7 +31,8 @@ from tests.comparison import assert_same_rows, rows_of, values_of
 
 
 def test_a_copy_and_a_bad_rating_leave_one_fact(spark):
-    raw = raw_reviews(spark, [review(), review(text=" Works\twell", rating=1.0), review(rating=9.0)])
+    respaced = review(text=" Works\twell", rating=1.0)
+    raw = raw_reviews(spark, [review(), respaced, review(rating=9.0)])
     assert values_of(fact_review(raw), "review_id", "review_text", "rating") == [
         ("a09e16a01f744d672e276ad8", "Great. Works well", 5)
     ]
@@ -41,7 +42,8 @@ def test_silver_is_published_whole_or_not_at_all(spark, tmp_path):
     lines = [review_line(), review_line(), review_line(timestamp_ms=epoch_ms(2019, 5, 1)), "{"]
     reviews = write_jsonl(tmp_path / "reviews" / "a.jsonl", lines)
     write_jsonl(tmp_path / "reviews" / "b.jsonl.tmp", [review_line(parent_asin="UNKNOWN")])
-    metadata = write_jsonl(tmp_path / "products" / "a.jsonl", [product_line(), product_line("OTHER")])
+    crawl = [product_line(), product_line("OTHER")]
+    metadata = write_jsonl(tmp_path / "products" / "a.jsonl", crawl)
     root = tmp_path / "silver"
 
     silver.bronze_to_silver(spark, reviews, metadata, str(root))
@@ -64,7 +66,7 @@ def test_registering_again_finds_new_partitions_and_filters_prune_them(spark, tm
     silver.write_silver(fact_review(raw_reviews(spark, [review()])), products, str(tmp_path))
     silver.register_silver(spark, str(tmp_path), "registered")
     later = fact_review(raw_reviews(spark, [review(timestamp_ms=0)]), "Books")
-    later.write.mode("append").partitionBy(*schemas.FACT_PARTITIONS).parquet(f"{tmp_path}/fact_review")
+    later.write.parquet(f"{tmp_path}/fact_review", "append", list(schemas.FACT_PARTITIONS))
     silver.register_silver(spark, str(tmp_path), "registered")
 
     facts = spark.table("registered.fact_review")
@@ -125,7 +127,7 @@ def test_the_quality_report_accounts_for_every_line(spark, request, folder):
     broken = Counter()
     for record in records:
         broken.update(brute_force.broken_rules(record, nfkc=True))
-    verified = [fact["verified_purchase"] for fact in facts if fact["verified_purchase"] is not None]
+    verified = [f["verified_purchase"] for f in facts if f["verified_purchase"] is not None]
     expected = {
         "input_rows": len(records),
         "malformed_json_rows": len(lines) - len(records),
@@ -151,7 +153,8 @@ def test_the_transform_job_writes_all_its_products(spark, tmp_path):
 
     files = sorted(tmp_path.glob("silver/reviews/category=Electronics/review_year=2021/*.parquet"))
     stored = [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
-    assert [(row["review_ts"].day, row["rating"]) for row in stored] == [(d, 5) for d in sorted(days)]
+    assert [row["review_ts"].day for row in stored] == sorted(days)
+    assert {row["rating"] for row in stored} == {5}
     gold = tmp_path / "gold"
     assert read_text(gold / "rating_counts_csv", "*.csv") == "rating,review_count\n5,4\n"
     assert "\n2021-04,5,4,4,2.0,10.0\n" in read_text(gold / "monthly_rating_summary_csv", "*.csv")

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from feedback_lake import schemas
 from feedback_lake.errors import MissingColumnsError, OutputExistsError
 from feedback_lake.operators.frames import from_dicts
+from feedback_lake.session import temporary_settings
 from feedback_lake.sources.catalog import Namespace
 from feedback_lake.sources.jsonl import parse_products, parse_reviews, with_record
 from feedback_lake.sources.lines import read_lines
@@ -16,7 +17,6 @@ from feedback_lake.sources.predictions import register_predictions, write_predic
 from feedback_lake.sources.shards import read_product_shards
 from feedback_lake.sources.splits import TRAINING_INPUT, read_split
 from feedback_lake.sources.versions import VersionedTable
-from feedback_lake.session import temporary_settings
 from tests import brute_force
 from tests.builders import lines_frame, product, product_line, review_line, write_jsonl, write_rows
 from tests.comparison import rows_of, values_of
@@ -25,20 +25,23 @@ from tests.comparison import rows_of, values_of
 def test_only_one_strict_json_object_is_well_formed(spark):
     # Damage made up for the test: by hand, and by random edits of a sound line.
     lines = ["{}", ' {"a": 1}\r', '{"a": 1, "a": 2}', "{}{}", "{},{}", "{},0]", "{}]", "{} x"]
-    lines += ['{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "\ufeff{}", "\x0c{}", "", "null"]
+    lines += ['{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "\t"}']
+    lines += ["\ufeff{}", "\x0c{}", "", "null"]
     draw, sound = random.Random(0), '{"a": [1.5e3, true, null], "b": {"c": "d\\n\\u00e9"}}'
     for _ in range(3000):
         at = draw.randrange(len(sound) + 1)
-        lines.append(sound[:at] + draw.choice([*'{}[],:"\\ 0-.e', ""]) + sound[at + draw.randint(0, 2) :])
+        inserted = draw.choice([*'{}[],:"\\ 0-.e', ""])
+        lines.append(sound[:at] + inserted + sound[at + draw.randint(0, 2) :])
     verdicts = rows_of(with_record(lines_frame(spark, lines)).drop("record"), "line_no")
-    wrong = [row for row in verdicts if row["malformed"] != (brute_force.json_object(row["line"]) is None)]
+    wrong = [r for r in verdicts if r["malformed"] != (brute_force.json_object(r["line"]) is None)]
     assert not wrong
 
 
 @pytest.mark.parametrize(
     ("field", "readings"),
     [
-        ("rating", [(4, 4.0), ("4.5", 4.5), (1e2, 100.0), ("five", None), ("NaN", None), (True, None)]),
+        ("rating", [(4, 4.0), ("4.5", 4.5), (1e2, 100.0)]),
+        ("rating", [("five", None), ("NaN", None), (True, None)]),
         ("helpful_vote", [("15", 15), (-1, -1), ("1,204", None), (2**63, None), ([], None)]),
         ("timestamp_ms", [(2**63 - 1, 2**63 - 1), (str(-(2**63)), -(2**63)), (False, None)]),
         ("verified_purchase", [("true", True), (False, False), ("yes", None), (1, None)]),
@@ -126,10 +129,11 @@ def test_versions_replace_only_their_partitions_and_survive_a_failed_write(spark
     first = table.replace(spark.range(4).selectExpr("id % 2 AS part", "id"))
     opened_earlier = table.read()
     with pytest.raises(PySparkException, match="disk full"):
-        table.replace(spark.range(1).selectExpr("id AS part", "bigint(raise_error('disk full')) id"))
+        failing = "bigint(raise_error('disk full')) AS id"
+        table.replace(spark.range(1).selectExpr("id AS part", failing))
     assert table.latest() == first
 
-    table.replace_partitions(spark.range(9, 10).selectExpr("id % 2 AS part", "id"))
+    table.replace(spark.range(9, 10).selectExpr("id % 2 AS part", "id"), only=[(1,)])
     assert values_of(table.read(), "part", "id") == [(0, 0), (0, 2), (1, 9)]
     assert values_of(opened_earlier, "id") == values_of(table.read(first), "id") == [0, 1, 2, 3]
     assert str(table.folder(first)) not in table.superseded_folders()

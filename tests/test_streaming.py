@@ -83,7 +83,8 @@ def test_a_restart_after_a_crash_neither_loses_nor_doubles_rows(spark, odd_dir,
 def test_ingestion_stores_one_whole_copy_of_every_review(spark, request, folder):
     data = request.getfixturevalue(folder)
     stored = queries.stream_silver_ingest(spark, data)
-    copies = list(brute_force.valid_copies(brute_force.review_records(read_rows(data, "review_lines"))))
+    records = brute_force.review_records(read_rows(data, "review_lines"))
+    copies = list(brute_force.valid_copies(records))
     assert values_of(stored, "review_id") == sorted({copy["review_id"] for copy in copies})
     allowed = {tuple(copy[name] for name in stored.columns) for copy in copies}
     assert {tuple(row.values()) for row in rows_of(stored)} <= allowed
@@ -129,7 +130,11 @@ def on_days(*days, rating=1.0):
 
 def test_late_reviews_withdraw_an_alert_and_a_lower_copy_raises_it_again(spark, tmp_path):
     root = str(tmp_path / "alerts")
-    steps = [(on_days(0, 1, 2), [(3, 3)]), (on_days(3, 4, 5, 6, rating=5.0), []), (on_days(6), [(7, 4)])]
+    steps = [
+        (on_days(0, 1, 2), [(3, 3)]),
+        (on_days(3, 4, 5, 6, rating=5.0), []),
+        (on_days(6), [(7, 4)]),
+    ]
     for rows, alerts in steps:
         entry_points.stream_alerts(spark, land(tmp_path / "in", rows), root)
         result = ProductAlerts(spark, root).result()
@@ -145,6 +150,15 @@ def test_a_late_review_joins_two_runs_into_one_burst(spark, tmp_path):
     assert values_of(result, *result.columns[1:]) == [(utc(2023, 1, 2), utc(2023, 1, 16), 3)]
 
 
+def test_bursts_cross_new_year_and_distant_years_are_not_rewritten(spark, tmp_path):
+    root = str(tmp_path / "bursts")
+    for days in ([-2000, 2, 9], [-4], [16]):
+        entry_points.stream_bursts(spark, land(tmp_path / "in", on_days(*days)), root)
+    job = LowRatingBursts(spark, root)
+    assert values_of(job.runs.read(), "review_year", "low_rating_count") == [(2017, 1), (2022, 4)]
+    assert len(list(tmp_path.glob("bursts/runs/*/review_year=2017"))) == 1
+
+
 def test_an_earlier_copy_displaces_the_one_that_was_counted(spark, tmp_path):
     root = str(tmp_path / "monthly")
     for source_row, rating, counted in ((5, 5.0, 5.0), (3, 1.0, 1.0), (4, 2.0, 1.0)):
