@@ -26,11 +26,13 @@ def bronze_to_silver(
     metadata_path: str,
     silver_root: str,
     category: str = DEFAULT_CATEGORY,
+    whole_seconds: bool = False,
 ) -> Report:
     """Build both Silver tables from landed JSONL, unless some review lacks its product.
 
     The tables are built once into scratch space. What the coverage check saw is therefore exactly
-    what gets published, and the JSON is parsed a single time.
+    what gets published, and the JSON is parsed a single time. `whole_seconds` is for consumers
+    that cannot take milliseconds in `review_ts`.
     """
     raw_reviews = well_formed(parse_reviews(read_lines(spark, reviews_path)))
     raw_products = well_formed(parse_products(read_lines(spark, metadata_path)))
@@ -39,6 +41,8 @@ def bronze_to_silver(
         lambda: materialize(reviews.fact_review(raw_reviews, category).drop("review_text")),
         lambda: materialize(dim_product(raw_products)),
     )
+    if whole_seconds:
+        facts = reviews.with_whole_seconds(facts)
     try:
         return publish_silver(reviews.as_facts(facts, category), products, silver_root, stored=True)
     except CoverageError as refusal:

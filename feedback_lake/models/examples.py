@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 
 from feedback_lake.functions.terms import tfidf
 from feedback_lake.models.features import broadcast_vocabulary
+from feedback_lake.operators.scratch import cached
 from feedback_lake.schemas import DOUBLE, struct
 
 _EXAMPLE = struct(label=DOUBLE, weight=DOUBLE, features=VectorUDT())
@@ -59,12 +60,8 @@ def balanced_examples(
             yield _example_batch(np.zeros(1), np.array([seen * ballast_per_row]), width, *cells)
 
     labelled = reviews.select(label.alias("label"), "review_text")
-    examples = labelled.mapInArrow(vectorize, _EXAMPLE).persist()
-    try:
-        examples.write.format("noop").mode("append").save()
+    with cached(labelled.mapInArrow(vectorize, _EXAMPLE), eager=True) as examples:
         yield examples.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
-    finally:
-        examples.unpersist()
 
 
 def _example_batch(

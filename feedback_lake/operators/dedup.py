@@ -28,22 +28,21 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], *order: Column | str) -
 def audit_copies(
     frame: DataFrame,
     key: str,
-    compared: Mapping[str, Column],
+    fingerprints: Mapping[str, Column],
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """Per key: the lowest `source_row`, the number of other rows, and how they differ from it.
 
-    Identical rows are merged first, and fields travel as 64-bit hashes. The rows that agree with
-    the winner are then simply the winner's group, so nothing is joined back to a hot key.
+    Fields are compared by their `fingerprints`, and identical rows are merged first. The rows that
+    agree with the winner are then simply its group, so nothing is joined back to a hot key.
     """
-    hashes = {
-        f"_hash_{name}": F.xxhash64(F.to_json(F.array(value))) for name, value in compared.items()
-    }
+    hashes = {f"_hash_{name}": value for name, value in fingerprints.items()}
     variants = frame.groupBy(key, *carried, *named(**hashes)).agg(
         *named(first_row=F.min("source_row"), copies=F.count("*"))
     )
     differing = [
-        F.when(F.min(f"_hash_{name}") != F.max(f"_hash_{name}"), name) for name in sorted(compared)
+        F.when(F.min(f"_hash_{name}") != F.max(f"_hash_{name}"), name)
+        for name in sorted(fingerprints)
     ]
     return variants.groupBy(key).agg(
         *[F.min_by(name, "first_row").alias(name) for name in carried],

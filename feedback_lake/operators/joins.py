@@ -1,18 +1,22 @@
 """Joins from many rows to one row per key, where one key may hold a third of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedback_lake.operators.scratch import materialize
+from feedback_lake.operators.scratch import cached, materialize
 from feedback_lake.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 2048
 
+SLICE = "_slice"
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -40,26 +44,40 @@ class HotKeys:
         values = [value for value in values if value is not None]
         return cls(key, values, min(8 * partitions, MAX_SLICES))
 
+    def sliced(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Give each row of a hot key a slice, by a hash of `spread_by`.
+
+        The input partition goes into the hash too, to part exact copies. Unlike a random number,
+        it is the same when a task is retried.
+        """
+        salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(self.slices))
+        return rows.withColumn(SLICE, F.when(self._is_hot(), salt).otherwise(0))
+
     def join(
-        self,
-        rows: DataFrame,
-        lookup: DataFrame,
-        spread_by: str,
-        how: str = "inner",
-        also_on: Sequence[str] = (),
+        self, sliced: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
-        """Join with each hot key's rows sliced by a hash of `spread_by`.
+        """Join sliced rows. Only the lookup rows of hot keys are repeated, once per slice."""
+        last_slice = F.when(self._is_hot(), self.slices - 1).otherwise(0)
+        repeated = lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
+        return sliced.join(repeated, [self.key, *also_on, SLICE], how).drop(SLICE)
 
-        Only the lookup rows of hot keys are repeated, once per slice. The input partition joins
-        the hash to part exact copies; unlike a random number it is the same when a task is retried.
-        """
-        hot = F.col(self.key).isin(self.values)
-        salt = F.hash(spread_by, F.spark_partition_id())
-        own_slice = F.when(hot, F.pmod(salt, F.lit(self.slices))).otherwise(0)
-        every_slice = F.explode(F.sequence(F.lit(0), F.when(hot, self.slices - 1).otherwise(0)))
-        sliced = rows.withColumn("_slice", own_slice)
-        repeated = lookup.withColumn("_slice", every_slice)
-        return sliced.join(repeated, [self.key, *also_on, "_slice"], how).drop("_slice")
+    def _is_hot(self) -> Column:
+        return F.col(self.key).isin(self.values)
+
+
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, key: str, spread_by: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the same stored rows to one lookup after another, as iterations do.
+
+    The rows are salted, shuffled and sorted a single time, so each join moves only its lookup.
+    """
+    hot = HotKeys.of(rows, key)
+    partitions = shuffle_partitions(rows.sparkSession)
+    laid_out = hot.sliced(rows, spread_by).repartition(partitions, key, SLICE)
+    with cached(laid_out.sortWithinPartitions(key, SLICE), eager=True) as sliced:
+        yield partial(hot.join, sliced)
 
 
 def lookup_join(
@@ -79,4 +97,5 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if not stored:
         rows = materialize(rows)
-    return HotKeys.of(rows, keys[0]).join(rows, lookup, spread_by, how, keys[1:])
+    hot = HotKeys.of(rows, keys[0])
+    return hot.join(hot.sliced(rows, spread_by), lookup, how, keys[1:])

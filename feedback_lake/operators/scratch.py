@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +42,15 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     path = scratch_path(frame.sparkSession, "table")
     frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so lost parts are recomputed."""
+    frame.persist()
+    try:
+        if eager:
+            frame.write.format("noop").mode("append").save()
+        yield frame
+    finally:
+        frame.unpersist()

@@ -8,17 +8,16 @@ from feedback_lake.functions.text import strip
 from feedback_lake.functions.times import month_number
 from feedback_lake.operators.components import connected_components
 from feedback_lake.operators.frames import named
-from feedback_lake.operators.joins import HotKeys, lookup_join
+from feedback_lake.operators.joins import lookup_join, repeated_lookups
 from feedback_lake.operators.running_totals import running_totals
 from feedback_lake.operators.scratch import materialize
 from feedback_lake.plans.gold import tallies
 from feedback_lake.plans.products import first_records
-from feedback_lake.session import run_together
 
 # The normal quantile of a two-sided 95% interval.
 Z_95 = 1.96
 
-_SWEEPS_PER_CHECKPOINT = 2
+_SWEEPS_PER_CHECKPOINT = 5
 
 
 def _low_counts(facts: DataFrame, *keys: str) -> DataFrame:
@@ -88,37 +87,31 @@ def reviewer_adjusted_ratings(facts: DataFrame, sweeps: int = 10, damping: int =
     """Product ratings net of harsh and lenient reviewers, pulled to the mean where data is thin.
 
     Each sweep re-estimates all product effects from the reviewer effects and then the reverse.
-    The facts are reduced once to one row per product and reviewer. Busy products and busy
-    reviewers are found once and sliced in every join.
+    The facts are reduced once to one row per product and reviewer, and those pairs are laid out
+    once by product and once by reviewer. Only the effects move after that.
     """
     pairs = materialize(
         tallies(facts, "parent_asin", "user_id").select(
             "parent_asin", "user_id", "review_count", "rating_sum"
         )
     )
-    mean, hot_products, hot_reviewers = run_together(
-        facts.sparkSession,
-        lambda: pairs.agg(F.sum("rating_sum") / F.sum("review_count")).first()[0] or 0.0,
-        lambda: HotKeys.of(pairs, "parent_asin"),
-        lambda: HotKeys.of(pairs, "user_id"),
-    )
+    reviews, average = F.sum("review_count"), F.sum("rating_sum") / F.sum("review_count")
+    mean = pairs.agg(average).first()[0] or 0.0
     residual = F.col("rating_sum") - F.col("review_count") * (mean + F.col("effect"))
-    effect = (F.sum(residual) / (F.sum("review_count") + damping)).alias("effect")
-
-    with_reviewer_effects = pairs.withColumn("effect", F.lit(0.0))
-    for sweep in range(1, sweeps):
-        products = with_reviewer_effects.groupBy("parent_asin").agg(effect)
-        reviewers = hot_products.join(pairs, products, "user_id").groupBy("user_id").agg(effect)
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            reviewers = materialize(reviewers)
-        with_reviewer_effects = hot_reviewers.join(pairs, reviewers, "parent_asin")
-    return with_reviewer_effects.groupBy("parent_asin").agg(
-        *named(
-            review_count=F.sum("review_count"),
-            average_rating=F.sum("rating_sum") / F.sum("review_count"),
-            adjusted_rating=mean + effect,
-        )
-    )
+    effect = (F.sum(residual) / (reviews + damping)).alias("effect")
+
+    with (
+        repeated_lookups(pairs, "parent_asin", spread_by="user_id") as pairs_of_products,
+        repeated_lookups(pairs, "user_id", spread_by="parent_asin") as pairs_of_reviewers,
+    ):
+        by_product = pairs.withColumn("effect", F.lit(0.0)).groupBy("parent_asin")
+        for sweep in range(1, sweeps):
+            reviewers = pairs_of_products(by_product.agg(effect)).groupBy("user_id").agg(effect)
+            if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+                reviewers = materialize(reviewers)
+            by_product = pairs_of_reviewers(reviewers).groupBy("parent_asin")
+        ratings = named(review_count=reviews, average_rating=average, adjusted_rating=mean + effect)
+        return materialize(by_product.agg(*ratings))
 
 
 def bought_together_families(crawl: DataFrame, facts: DataFrame) -> DataFrame:

@@ -12,15 +12,18 @@ from feedback_lake.operators.frames import named
 from feedback_lake.schemas import DIM_PRODUCT, PRODUCT_RECORD
 
 
-def keyed(raw: DataFrame) -> DataFrame:
-    """The crawled rows that have a product key, with that key trimmed."""
-    return raw.where(is_filled("parent_asin")).withColumn("parent_asin", strip("parent_asin"))
+def _with_product_key(raw: DataFrame) -> DataFrame:
+    return raw.where(is_filled("parent_asin")).withColumn("product_key", strip("parent_asin"))
+
+
+def crawled_keys(raw: DataFrame) -> DataFrame:
+    """The trimmed `parent_asin` of every crawled row that has one, repeats included."""
+    return _with_product_key(raw).selectExpr("product_key AS parent_asin")
 
 
 def first_records(raw: DataFrame) -> DataFrame:
     """Per `product_key`, the trimmed key, the row with the lowest `source_row`, unchanged."""
-    rows = raw.where(is_filled("parent_asin")).withColumn("product_key", strip("parent_asin"))
-    return first_per_key(rows, ["product_key"], "source_row")
+    return first_per_key(_with_product_key(raw), ["product_key"], "source_row")
 
 
 def with_price(raw: DataFrame) -> DataFrame:
@@ -43,9 +46,13 @@ def dim_product(raw: DataFrame) -> DataFrame:
 
 def copy_audit(raw: DataFrame) -> DataFrame:
     """Per product key: its first row, its repeats, and the fields in which they disagree."""
-    rows = raw.where(is_filled("parent_asin")).withColumn("product_key", strip("parent_asin"))
-    fields = {field.name: json_safe(F.col(field.name), field.dataType) for field in PRODUCT_RECORD}
-    return audit_copies(rows, "product_key", fields).withColumnRenamed("product_key", "parent_asin")
+    # Hashed as JSON, because Spark's hashes do not tell null, [] and [null] apart.
+    hashes = {
+        field.name: F.xxhash64(F.to_json(F.array(json_safe(F.col(field.name), field.dataType))))
+        for field in PRODUCT_RECORD
+    }
+    audit = audit_copies(_with_product_key(raw), "product_key", hashes)
+    return audit.withColumnRenamed("product_key", "parent_asin")
 
 
 def upserted(stored: DataFrame, update: DataFrame) -> DataFrame:

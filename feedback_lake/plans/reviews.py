@@ -115,6 +115,11 @@ def fact_review(raw: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
     return as_facts(first_per_key(clean(raw), ["review_id"], "source_row"), category)
 
 
+def with_whole_seconds(facts: DataFrame) -> DataFrame:
+    """Drop the milliseconds of `review_ts`. Ids, months and years stay as they are."""
+    return facts.withColumn("review_ts", F.timestamp_seconds(F.unix_seconds("review_ts")))
+
+
 def in_category(facts: DataFrame, category: str) -> DataFrame:
     """The facts of one category. On a stored table only its partitions are read."""
     return facts.where(F.col("category") == category)
@@ -122,7 +127,8 @@ def in_category(facts: DataFrame, category: str) -> DataFrame:
 
 def duplicate_audit(raw: DataFrame) -> DataFrame:
     """Reviews that came more than once: the copy kept, and how many others disagreed with it."""
-    payload = F.struct("rating", "asin", "helpful_vote", "verified_purchase")
+    fields = ("rating", "asin", "helpful_vote", "verified_purchase")
+    payload = F.xxhash64(*fields, *map(F.isnull, fields))
     audit = audit_copies(clean(raw), "review_id", {"payload": payload}, ["parent_asin"])
     return audit.where("duplicate_rows > 0").selectExpr(
         "review_id",

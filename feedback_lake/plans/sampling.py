@@ -21,7 +21,7 @@ from feedback_lake.sources.lines import (
     data_file_extents,
     is_line_table,
     line_bytes,
-    read_lines,
+    read_line_table,
     read_some_files,
 )
 
@@ -71,7 +71,8 @@ class ByteSource:
     def __init__(self, spark: SparkSession, path: str):
         self._files = self._table = None
         if is_line_table(path):
-            self._table = _BlockIndex(read_lines(spark, path).withColumn("skipped_bytes", F.lit(0)))
+            lines = read_line_table(spark, path).withColumn("skipped_bytes", F.lit(0))
+            self._table = _BlockIndex(lines)
             size = self._table.blocks.agg(F.max("block_end"))
         else:
             self._files = data_file_extents(spark, path)

@@ -27,7 +27,7 @@ def _wanted(demand: DataFrame) -> DataFrame:
 
 def reviewed_keys(demand: DataFrame, crawl: DataFrame) -> DataFrame:
     """Each key that reviews ask for, its review count, and whether the crawl has it."""
-    crawled = products.keyed(crawl).groupBy("parent_asin").count()
+    crawled = products.crawled_keys(crawl).groupBy("parent_asin").count()
     return (
         _wanted(demand)
         .join(crawled, "parent_asin", "left")

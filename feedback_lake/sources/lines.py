@@ -37,6 +37,12 @@ def is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def read_line_table(spark: SparkSession, path: str, data_only: bool = True) -> DataFrame:
+    """Read such a table as it is laid out."""
+    lines = spark.read.schema(LINES).parquet(path)
+    return lines.where(is_data_file()) if data_only else lines
+
+
 def read_lines(spark: SparkSession, path: str, data_only: bool = True) -> DataFrame:
     """Read a JSONL file, a folder of them, or a `.parquet` table that lists such a folder's lines.
 
@@ -44,8 +50,7 @@ def read_lines(spark: SparkSession, path: str, data_only: bool = True) -> DataFr
     unless `data_only` is false. A folder filled by `land_lines` is read at its latest version.
     """
     if is_line_table(path):
-        lines = spread_if_small(spark.read.schema(LINES).parquet(path), path, "line_no")
-        return lines.where(is_data_file()) if data_only else lines
+        return spread_if_small(read_line_table(spark, path, data_only), path, "line_no")
     pattern = _DATA_FILES if data_only else "*"
     return _read_files(spark, [_current_landing(spark, path)], pattern).select(*LINES.names)
 

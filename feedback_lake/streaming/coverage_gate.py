@@ -6,17 +6,12 @@ from pyspark.sql import types as T
 
 from feedback_lake.operators.frames import from_dicts, stack
 from feedback_lake.operators.joins import lookup_join
+from feedback_lake.operators.scratch import cached
 from feedback_lake.plans import products, reviews
 from feedback_lake.schemas import BIGINT, STRING, TIMESTAMP, struct
 from feedback_lake.sources.sinks import read_parquet, write_parquet
 from feedback_lake.sources.versions import Versions
-from feedback_lake.streaming.job import (
-    StreamJob,
-    append_batch,
-    computed_once,
-    first_arrivals,
-    read_appended,
-)
+from feedback_lake.streaming.job import StreamJob, append_batch, first_arrivals, read_appended
 
 _REVIEW = struct(review_id=STRING, parent_asin=STRING, review_ts=TIMESTAMP)
 _DECISION = T.StructType([*_REVIEW, *struct(version=BIGINT, gate_status=STRING)])
@@ -26,7 +21,7 @@ def arrivals(raw_reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Both streams as the one that the gate reads. A product is a row without a `review_id`."""
     return stack(
         reviews.clean(raw_reviews).select(*_REVIEW.names),
-        products.keyed(raw_products).select("parent_asin"),
+        products.crawled_keys(raw_products),
     )
 
 
@@ -47,7 +42,7 @@ class CoverageGate(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         keys, version = self.root / "product_keys", batch_id + 1
-        with computed_once(batch):
+        with cached(batch):
             append_batch(batch.where("review_id IS NULL").select("parent_asin"), keys, batch_id)
             if self._decisions.is_published(version):
                 return

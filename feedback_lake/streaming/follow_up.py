@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedback_lake.models import low_rating
 from feedback_lake.models.text_model import TextModel
+from feedback_lake.operators.scratch import cached
 from feedback_lake.plans import reviews, risk
 from feedback_lake.schemas import DOUBLE, STRING, TIMESTAMP, struct
-from feedback_lake.streaming.job import (
-    StreamJob,
-    append_batch,
-    computed_once,
-    first_arrivals,
-    read_appended,
-)
+from feedback_lake.streaming.job import StreamJob, append_batch, first_arrivals, read_appended
 
 _FOLLOW_UP = struct(
     review_id=STRING,
@@ -42,7 +37,7 @@ class FollowUp(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         flagged = low_rating.score(batch, self.model).where("predicted_low_rating = 1")
-        with computed_once(flagged.drop("review_text")) as flagged:
+        with cached(flagged.drop("review_text")) as flagged:
             detailed = risk.with_product_details(flagged, self.products, stored=True)
             append_batch(detailed.select(*_FOLLOW_UP.names), self.root / "follow_up", batch_id)
 

@@ -7,9 +7,10 @@ from feedback_lake.functions.labels import is_low_rating
 from feedback_lake.functions.times import HOUR_MICROS, utc_week_start, utc_year
 from feedback_lake.operators.dedup import first_per_key
 from feedback_lake.operators.frames import named, stack
+from feedback_lake.operators.scratch import cached
 from feedback_lake.plans import reviews
 from feedback_lake.sources.versions import VersionedTable
-from feedback_lake.streaming.job import StreamJob, commit_batch, computed_once, first_arrivals
+from feedback_lake.streaming.job import StreamJob, commit_batch, first_arrivals
 
 MIN_LOW_REVIEWS = 3
 
@@ -93,7 +94,7 @@ class LowRatingBursts(StreamJob):
             )
         )
         first_year = utc_year("burst_start")
-        with computed_once(arrived.drop("period").withColumn("review_year", first_year)) as arrived:
+        with cached(arrived.drop("period").withColumn("review_year", first_year)) as arrived:
             runs = self.runs.read_or_empty(arrived.schema)
             years = self._years_in_reach(runs, arrived)
             spans = stack(runs.where(F.col("review_year").isin(years)), arrived)
@@ -133,4 +134,5 @@ class LowRatingBursts(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.runs.read().where(F.col("low_rating_count") >= self.min_low_reviews)
+        runs = self.runs.read().drop("review_year")
+        return runs.where(F.col("low_rating_count") >= self.min_low_reviews)

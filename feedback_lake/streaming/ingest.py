@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_lake.operators.frames import stack
+from feedback_lake.operators.scratch import cached
 from feedback_lake.plans import reviews
 from feedback_lake.schemas import FACT_PARTITIONS, FACT_REVIEW, STRING, STRINGS, struct
 from feedback_lake.sources.jsonl import parse_reviews
 from feedback_lake.sources.lines import is_data_file
-from feedback_lake.streaming.job import (
-    StreamJob,
-    append_batch,
-    computed_once,
-    first_arrivals,
-    read_appended,
-)
+from feedback_lake.streaming.job import StreamJob, append_batch, first_arrivals, read_appended
 
 _QUARANTINE = struct(file_name=STRING, line=STRING, reasons=STRINGS)
 
@@ -40,7 +35,7 @@ class SilverIngest(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch):
+        with cached(batch):
             facts = reviews.as_facts(batch.where("reasons IS NULL"), self.category)
             append_batch(facts, self.root / "fact_review", batch_id, FACT_PARTITIONS)
             rejected = batch.where("reasons IS NOT NULL").select(*_QUARANTINE.names)

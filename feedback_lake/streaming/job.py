@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +63,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_adaptively)
             .option("checkpointLocation", str(self.root / "_checkpoint"))
             .trigger(**trigger)
         )
@@ -78,6 +77,13 @@ class StreamJob(ABC):
         self.start(stream, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
+    def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark turns adaptive planning off for a stateful stream. The batch work can have it."""
+        names = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
+        usual = {name: self.spark.conf.get(name) for name in names}
+        with temporary_settings(batch.sparkSession, usual):
+            self.write_batch(batch, batch_id)
+
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for each value of a key. Only the keys are kept as state.
@@ -94,16 +100,6 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(drop_local_repeats, stream.schema).dropDuplicates([key])
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch that is used more than once, so that its stateful plan runs a single time."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def append_batch(
     rows: DataFrame,
     table: Location,

@@ -5,16 +5,11 @@ from pyspark.sql import functions as F
 
 from feedback_lake.operators.dedup import first_per_key
 from feedback_lake.operators.frames import stack
+from feedback_lake.operators.scratch import cached
 from feedback_lake.plans import gold, reviews
 from feedback_lake.schemas import BIGINT, BOOLEAN, INT, SMALLINT, STRING, TINYINT, struct
 from feedback_lake.sources.versions import VersionedTable
-from feedback_lake.streaming.job import (
-    StreamJob,
-    append_batch,
-    commit_batch,
-    computed_once,
-    read_appended,
-)
+from feedback_lake.streaming.job import StreamJob, append_batch, commit_batch, read_appended
 
 _COPY = struct(
     source_row=BIGINT,
@@ -46,7 +41,7 @@ class RatingMonthly(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         ledger = self.root / "ledger"
-        with computed_once(first_per_key(batch, ["review_id"], "copy.source_row")) as offered:
+        with cached(first_per_key(batch, ["review_id"], "copy.source_row")) as offered:
             earlier = read_appended(ledger, _ENTRY).where(F.col("batch_id") < batch_id)
             entries = _entries(offered, earlier)
             append_batch(entries, ledger, batch_id, order_by=["copy.review_month"])

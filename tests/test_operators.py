@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedback_lake.operators.components import connected_components
 from feedback_lake.operators.frames import from_dicts
-from feedback_lake.operators.joins import HotKeys, lookup_join
+from feedback_lake.operators.joins import lookup_join, repeated_lookups
 from feedback_lake.operators.running_totals import running_totals
 from feedback_lake.operators.scratch import CHECKPOINT_SETTING, materialize
 from feedback_lake.operators.stratified import largest_remainder_quotas, stratified_split
@@ -46,7 +46,9 @@ def test_a_salted_join_equals_the_plain_join(spark, how):
 def test_a_hot_key_is_shared_among_the_tasks(spark):
     rows, lookup = lopsided(spark), spark.range(500).toDF("key")
     assert largest_partition_share(rows.join(lookup, "key")) > 0.66
-    assert largest_partition_share(HotKeys.of(rows, "key").join(rows, lookup, "id")) < 0.4
+    assert largest_partition_share(lookup_join(rows, lookup, ["key"], spread_by="id")) < 0.4
+    with repeated_lookups(rows, "key", spread_by="id") as join:
+        assert largest_partition_share(join(lookup)) < 0.4
 
 
 def test_running_totals_restart_per_group(spark):

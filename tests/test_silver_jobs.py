@@ -25,6 +25,7 @@ from tests.builders import (
     read_text,
     review,
     review_line,
+    utc,
     write_jsonl,
 )
 from tests.comparison import assert_same_rows, rows_of, values_of
@@ -61,6 +62,17 @@ def test_silver_is_published_whole_or_not_at_all(spark, tmp_path):
     assert sorted(root.rglob("*")) == before
 
 
+def test_milliseconds_are_kept_unless_whole_seconds_are_asked_for(spark, tmp_path):
+    reviews = write_jsonl(tmp_path / "reviews" / "a.jsonl", [review_line(timestamp_ms=1500)])
+    metadata = write_jsonl(tmp_path / "products" / "a.jsonl", [product_line()])
+    for whole_seconds, microseconds in ((False, 500_000), (True, 0)):
+        silver.bronze_to_silver(spark, reviews, metadata, str(tmp_path), "Books", whole_seconds)
+        facts, _ = silver.read_silver(spark, str(tmp_path))
+        assert values_of(facts, "category", "review_ts") == [
+            ("Books", utc(1970, 1, 1, 0, 0, 1, microseconds))
+        ]
+
+
 def test_registering_again_finds_new_partitions_and_filters_prune_them(spark, tmp_path):
     products = dim_product(raw_products(spark, [product()]))
     silver.write_silver(fact_review(raw_reviews(spark, [review()])), products, str(tmp_path))
