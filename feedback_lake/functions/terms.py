@@ -50,17 +50,28 @@ def _code_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded_words.dictionary, rows.to_numpy(), codes
 
 
-def count_terms(texts: pa.Array) -> TermCounts:
-    """Count each word, and each pair of consecutive words, in every text of a batch."""
+def _code_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words and word pairs, and the row and term code of every occurrence."""
     unigrams, rows, codes = _code_words(texts)
     same_text = rows[1:] == rows[:-1]
     pairs = pa.array((codes[:-1] << 32 | codes[1:])[same_text]).dictionary_encode()
     first, second = unpack(pairs.dictionary.to_numpy())
     bigrams = pc.binary_join_element_wise(unigrams.take(first), unigrams.take(second), " ")
-    pair_codes = pairs.indices.to_numpy() + len(unigrams)
-    cells = np.concatenate([rows << 32 | codes, rows[1:][same_text] << 32 | pair_codes])
-    cells, counts = np.unique(cells, return_counts=True)
-    return TermCounts(pa.concat_arrays([unigrams, bigrams]), *unpack(cells), counts)
+    return (
+        pa.concat_arrays([unigrams, bigrams]),
+        np.concatenate([rows, rows[1:][same_text]]),
+        np.concatenate([codes, pairs.indices.to_numpy() + len(unigrams)]),
+    )
+
+
+def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
+    """Count the words and pairs of consecutive words in each text, or only a vocabulary's."""
+    terms, rows, codes = _code_terms(texts)
+    if vocabulary is not None:
+        positions = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[codes]
+        terms, rows, codes = vocabulary, rows[positions >= 0], positions[positions >= 0]
+    cells, counts = np.unique(rows << 32 | codes, return_counts=True)
+    return TermCounts(terms, *unpack(cells), counts)
 
 
 def unpack(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +82,11 @@ def unpack(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def tfidf(
     texts: pa.Array, terms: pa.Array, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position in `terms` and weight of each known term: (1 + ln count) * idf, unit length."""
-    counts = count_terms(texts)
-    position = pc.index_in(counts.terms, terms).fill_null(-1).to_numpy()[counts.term]
-    known = position >= 0
-    row, position = counts.row[known], position[known]
-    weight = (1 + np.log(counts.count[known])) * idf[position]
+    """Row, position in `terms` and weight of each known term: (1 + ln count) * idf, unit length.
+
+    A text's terms come in vocabulary order, so its weights do not depend on the rest of the batch.
+    """
+    _, row, position, count = count_terms(texts, terms)
+    weight = (1 + np.log(count)) * idf[position]
     norm = np.sqrt(np.bincount(row, weight * weight, len(texts)))
     return row, position, weight / np.where(norm > 0, norm, 1)[row]

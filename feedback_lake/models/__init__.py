@@ -1 +1 @@
-"""TF-IDF features and the two linear text classifiers, trained with Spark ML."""
+"""TF-IDF features and the two linear text classifiers."""

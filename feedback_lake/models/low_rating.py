@@ -6,14 +6,12 @@ from functools import partial
 from itertools import product
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedback_lake.errors import TrainingInputError
 from feedback_lake.functions.labels import SPLITS, VALIDATION_YEAR, is_low_rating, split_by_year
-from feedback_lake.models import features
-from feedback_lake.models.examples import balanced_examples
+from feedback_lake.models import features, linear
 from feedback_lake.models.text_model import TextModel
 from feedback_lake.operators.frames import as_dict, from_dicts, named
 from feedback_lake.operators.running_totals import running_totals
@@ -29,10 +27,6 @@ TARGET = "low_rating: 1 for one or two stars, else 0"
 MAX_ITERATIONS = 300
 DEVELOPMENT_SPLITS = ("train", "validation")
 
-# At this tolerance the coefficients are within about 1% of the optimum.
-_TOLERANCE = 5e-4
-_VARIANCE_FLOOR = 100.0
-
 _SEARCH_COLUMNS = (
     "max_features int, min_df int, vocabulary_size bigint, threshold double,"
     " validation_f1 double, validation_roc_auc double, selected boolean"
@@ -71,21 +65,13 @@ def require_usable_splits(
 
 def fit(train: DataFrame, size: SplitSize, vocabulary: pa.Table) -> TextModel:
     """Logistic regression: class-balanced log loss plus half the squared coefficients."""
-    solver = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / size.rows,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    )
     class_rows = [size.rows - size.low_rows, size.low_rows]
-    label = F.col("low_rating").cast("int")
-    with balanced_examples(train, vocabulary, label, class_rows, 2, _VARIANCE_FLOOR) as examples:
-        fitted = solver.fit(examples)
-    coefficients = pa.array(fitted.coefficients.toArray()[: len(vocabulary)])
-    terms = vocabulary.append_column("coefficient", coefficients)
+    ((coefficients, intercept),) = linear.fit_against_rest(
+        train, vocabulary, F.col("low_rating"), class_rows, [1], linear.LOG_LOSS, MAX_ITERATIONS
+    )
+    terms = vocabulary.append_column("coefficient", pa.array(coefficients))
     settings = {"target": TARGET, "threshold": metrics.NEUTRAL_THRESHOLD / 100}
-    return TextModel(terms, {"coefficient": fitted.intercept}, settings)
+    return TextModel(terms, {"coefficient": intercept}, settings)
 
 
 def with_probabilities(reviews: DataFrame, model: TextModel) -> DataFrame:

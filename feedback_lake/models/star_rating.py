@@ -2,19 +2,15 @@
 
 from collections.abc import Mapping
 from fractions import Fraction
-from functools import partial
 
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedback_lake.functions.labels import RATINGS
-from feedback_lake.models import features
-from feedback_lake.models.examples import balanced_examples
+from feedback_lake.models import features, linear
 from feedback_lake.models.text_model import TextModel
 from feedback_lake.operators.stratified import stratified_split
-from feedback_lake.session import run_together
 
 # Split and vocabulary settings of the baseline.
 TEST_SHARE = Fraction(1, 5)
@@ -23,9 +19,8 @@ MAX_FEATURES = 30_000
 
 TARGET = "rating: one to five stars"
 
-# By then the hinge objective is within about 1% of its minimum.
-MAX_ITERATIONS = 20
-_VARIANCE_FLOOR = 3.0
+# Further iterations no longer move the test metrics.
+MAX_ITERATIONS = 40
 
 
 def split_by_rating(reviews: DataFrame, seed: int = SEED) -> DataFrame:
@@ -46,25 +41,20 @@ def fit(train: DataFrame, rating_rows: Mapping[int, int]) -> TextModel:
     if len(ratings) < 2:
         return TextModel(terms, {}, settings)
 
-    class_rows = [rating_rows[rating] for rating in ratings]
-    total_weight = sum(class_rows) * len(ratings) / len(RATINGS)
-
-    def fit_against_rest(examples: DataFrame, position: int):
-        solver = LinearSVC(
-            weightCol="weight",
-            regParam=1 / total_weight,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-        )
-        return solver.fit(examples.withColumn("label", (F.col("label") == position).cast("double")))
-
-    label = (F.array_position(F.lit(ratings), F.col("rating").cast("int")) - 1).cast("int")
-    with balanced_examples(train, terms, label, class_rows, len(RATINGS), _VARIANCE_FLOOR) as rows:
-        fits = [partial(fit_against_rest, rows, position) for position in range(len(ratings))]
-        fitted = dict(zip(map(_output, ratings), run_together(train.sparkSession, *fits)))
-    for name, svm in fitted.items():
-        terms = terms.append_column(name, pa.array(svm.coefficients.toArray()[: len(terms)]))
-    return TextModel(terms, {name: svm.intercept for name, svm in fitted.items()}, settings)
+    fits = linear.fit_against_rest(
+        train,
+        terms,
+        label=F.col("rating") - 1,
+        class_rows=[rating_rows.get(rating, 0) for rating in RATINGS],
+        targets=[rating - 1 for rating in ratings],
+        loss=linear.SQUARED_HINGE,
+        max_iterations=MAX_ITERATIONS,
+    )
+    intercepts = {}
+    for rating, (coefficients, intercept) in zip(ratings, fits):
+        terms = terms.append_column(_output(rating), pa.array(coefficients))
+        intercepts[_output(rating)] = intercept
+    return TextModel(terms, intercepts, settings)
 
 
 def predict(reviews: DataFrame, model: TextModel) -> DataFrame:

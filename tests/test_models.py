@@ -8,9 +8,11 @@ import pytest
 
 from feedback_lake.errors import TrainingInputError
 from feedback_lake.jobs import scoring, training
-from feedback_lake.models import low_rating, star_rating
+from feedback_lake.models import features, low_rating, star_rating
 from feedback_lake.models.text_model import TextModel
-from feedback_lake.operators.frames import as_dict
+from feedback_lake.operators.frames import as_dict, from_dicts
+from feedback_lake.operators.scratch import materialize
+from feedback_lake.plans import gold
 from feedback_lake.queries import inputs
 from feedback_lake.queries import training as queries
 from feedback_lake.sources.predictions import read_predictions
@@ -119,6 +121,31 @@ def made_up_facts():
     return brute_force.facts(numbered(telling_reviews(400)))
 
 
+def test_models_repeat_exactly_on_another_partitioning(spark, data_dir):
+    stored = materialize(gold.model_training(inputs.facts(spark, data_dir)))
+    rating_rows = Counter(values_of(stored, "rating"))
+    size = low_rating.SplitSize(rating_rows.total(), rating_rows[1] + rating_rows[2])
+
+    def fit_both(rows):
+        vocabulary = features.collect_vocabulary(features.fit_vocabulary(rows))
+        return low_rating.fit(rows, size, vocabulary), star_rating.fit(rows, rating_rows)
+
+    assert fit_both(stored) == fit_both(stored.repartition(5, "user_id"))
+
+
+def test_the_star_model_minimises_the_weighted_squared_hinge(spark, made_up_facts):
+    ratings = np.array([fact["rating"] for fact in made_up_facts])
+    rows = from_dicts(spark, made_up_facts, TRAINING_INPUT)
+    model = star_rating.fit(rows, Counter(ratings.tolist()))
+    matrix = Features(made_up_facts, brute_force.vocabulary(made_up_facts))
+    weight = len(ratings) / (5 * np.bincount(ratings)[ratings])
+    for stars, (name, intercept) in enumerate(model.intercepts.items(), 1):
+        fit, sign = np.append(model.terms[name], intercept), np.where(ratings == stars, 1, -1)
+        shortfall = np.maximum(1 - sign * matrix.times(fit), 0)
+        gradient = fit - matrix.transposed_times(2 * weight * sign * shortfall)
+        assert np.linalg.norm(gradient) < 0.1 * np.linalg.norm(fit)
+
+
 def write_splits(folder, splits):
     for name, rows in splits.items():
         write_rows(folder / name / "part-0", rows, TRAINING_INPUT)
@@ -206,12 +233,12 @@ def test_the_star_baseline_beats_the_commonest_rating(spark, data_dir):
 @pytest.mark.parametrize("ratings", [(1, 2, 3, 4, 5), (2, 5), (4,)])
 def test_the_saved_star_model_reproduces_its_matrix(spark, made_up_facts, tmp_path, ratings):
     rows = [fact for fact in made_up_facts if fact["rating"] in ratings]
-    features = write_rows(tmp_path / "features.parquet", rows, TRAINING_INPUT)
-    report = training.train_star_rating(spark, features, str(tmp_path))
+    path = write_rows(tmp_path / "features.parquet", rows, TRAINING_INPUT)
+    report = training.train_star_rating(spark, path, str(tmp_path))
     assert json.loads((tmp_path / "metrics.json").read_text()) == report
     assert report["accuracy"] > 0.7
 
-    test = star_rating.split_by_rating(spark.read.parquet(features)).where("split_name = 'test'")
+    test = star_rating.split_by_rating(spark.read.parquet(path)).where("split_name = 'test'")
     predicted = star_rating.predict(test, TextModel.load(spark, str(tmp_path / "model")))
     cells = Counter(values_of(predicted, "rating", "predicted_rating"))
     assert read_text(tmp_path / "confusion_matrix", "*.csv").splitlines()[1:] == [
