@@ -16,6 +16,14 @@ MIN_LOW_REVIEWS = 5
 # A chi-squared value that chance exceeds about once in ten thousand tries.
 THEME_SIGNIFICANCE = 15.0
 
+NO_THEME = "(other)"
+
+# English words that name no subject. A term that holds one is never a theme.
+FUNCTION_WORDS = """
+    after all an and are as at be but by for from had has have in is it its my no not of on or our
+    so than that the then they this to too very was were when with
+""".split()
+
 
 def _term_usage(low: DataFrame, min_low_reviews: int, min_mentions: int) -> DataFrame:
     """Per product and recurring term, how many low reviews hold it, here and everywhere.
@@ -62,65 +70,86 @@ def complaint_themes(
     min_theme_reviews: int = 3,
     min_low_reviews: int = MIN_LOW_REVIEWS,
 ) -> DataFrame:
-    """Group each product's low reviews under its `max_themes` most distinctive subjects.
+    """Group the low reviews of each product that has enough of them by what they complain about.
 
-    A term is a candidate theme if the product's low reviews use it significantly more than low
-    reviews do in general, by the binomial likelihood-ratio test. Every review joins the strongest
-    candidate that it mentions, so 'the hinge' dissolves into 'hinge' and no review counts twice.
-    Themes that gather `min_theme_reviews` are reported with their time span and the review that
-    readers found most helpful.
+    Every review joins the most distinctive of its product's subjects that it mentions, so 'help'
+    dissolves into 'help line' and no review counts twice. A subject that gathers
+    `min_theme_reviews` is a theme. The remaining reviews form a last group, so a product's rows add
+    up to its low reviews. Each row has its time span and its review with the most helpful votes.
     """
     low = materialize(
         facts.where(is_low_rating()).select(
             "review_id", "parent_asin", "review_ts", "helpful_vote", "review_text"
         )
     )
-    hits, misses = F.col("product_reviews"), F.expr("product_size - product_reviews")
-    here, usual = F.expr("product_reviews / product_size"), F.expr("all_reviews / corpus_size")
-    from_misses = F.when(misses > 0, misses * (F.log1p(-here) - F.log1p(-usual))).otherwise(0)
-    strength = F.round(2 * (hits * F.ln(here / usual) + from_misses), 6)
-    candidates = (
-        _term_usage(low, min_low_reviews, min_theme_reviews)
-        .select("parent_asin", "term", "product_size", *named(lift=here / usual, strength=strength))
-        .where(f"lift > 1 AND strength >= {THEME_SIGNIFICANCE}")
-    )
-    strongest = [F.desc("strength"), "term"]
-    menus = (
-        top_per_key(candidates, ["parent_asin"], strongest, max_themes, "priority")
-        .groupBy("parent_asin", "product_size")
-        .agg(F.sort_array(F.collect_list(F.struct("priority", "term", "lift"))).alias("menu"))
-    )
-    choice = F.get("menu", first_mentioned("review_text", "menu.term"))
+    subjects = _distinctive_subjects(low, max_themes, min_theme_reviews, min_low_reviews)
     most_helpful = F.struct(F.bitwise_not("helpful_vote"), "review_id", "review_text")
-    themes = (
-        lookup_join(low, materialize(menus), ["parent_asin"], stored=True)
-        .withColumn("choice", choice)
-        .groupBy("parent_asin", "product_size", "choice")
-        .agg(
-            *named(
-                review_count=F.count("choice"),
-                first_review_ts=F.min("review_ts"),
-                last_review_ts=F.max("review_ts"),
-                example=F.min(most_helpful),
-            )
-        )
-        .where(F.col("review_count") >= min_theme_reviews)
+    reviews = lookup_join(low, materialize(subjects), ["parent_asin"], "left", stored=True).select(
+        "parent_asin",
+        *named(
+            subject=F.get("subjects", first_mentioned("review_text", "subjects.term")),
+            review_count=F.lit(1),
+            first_review_ts=F.col("review_ts"),
+            last_review_ts=F.col("review_ts"),
+            example=most_helpful,
+        ),
     )
-    largest = Window.partitionBy("parent_asin").orderBy(F.desc("review_count"), "choice.priority")
+    recurring = F.when(F.col("review_count") >= min_theme_reviews, F.col("subject"))
+    themes = _pooled(_pooled(reviews).withColumn("subject", recurring))
+
+    product = Window.partitionBy("parent_asin")
+    largest = product.orderBy(F.isnull("subject"), F.desc("review_count"), "subject.priority")
     return (
         themes.withColumn("theme_rank", F.row_number().over(largest))
+        .withColumn("low", F.sum("review_count").over(product))
+        .where(F.col("low") >= min_low_reviews)
         .join(products, "parent_asin", "left")
         .selectExpr(
             "parent_asin",
             "product_title",
             "theme_rank",
-            "choice.term AS theme",
+            f"coalesce(subject.term, '{NO_THEME}') AS theme",
             "review_count",
-            "review_count / product_size AS share_of_low_reviews",
-            "choice.lift",
+            "review_count / low AS share_of_low_reviews",
+            "subject.lift",
             "first_review_ts",
             "last_review_ts",
             "example.review_id AS example_review_id",
             "example.review_text AS example_review_text",
         )
     )
+
+
+def _distinctive_subjects(
+    low: DataFrame, limit: int, min_mentions: int, min_low_reviews: int
+) -> DataFrame:
+    """Per product, a list of the terms that its low reviews use more than low reviews in general.
+
+    They are ordered by the statistic of the binomial likelihood-ratio test.
+    """
+    hits, misses = F.col("product_reviews"), F.expr("product_size - product_reviews")
+    here, usual = F.expr("product_reviews / product_size"), F.expr("all_reviews / corpus_size")
+    from_misses = F.when(misses > 0, misses * (F.log1p(-here) - F.log1p(-usual))).otherwise(0)
+    strength = F.round(2 * (hits * F.ln(here / usual) + from_misses), 6)
+    candidates = (
+        _term_usage(low, min_low_reviews, min_mentions)
+        .where(~F.arrays_overlap(F.split("term", " "), F.lit(FUNCTION_WORDS)))
+        .select("parent_asin", "term", *named(lift=here / usual, strength=strength))
+        .where(f"lift > 1 AND strength >= {THEME_SIGNIFICANCE}")
+    )
+    return (
+        top_per_key(candidates, ["parent_asin"], [F.desc("strength"), "term"], limit, "priority")
+        .groupBy("parent_asin")
+        .agg(F.sort_array(F.collect_list(F.struct("priority", "term", "lift"))).alias("subjects"))
+    )
+
+
+def _pooled(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("parent_asin", "subject").agg(
+        *named(
+            review_count=F.sum("review_count"),
+            first_review_ts=F.min("first_review_ts"),
+            last_review_ts=F.max("last_review_ts"),
+            example=F.min("example"),
+        )
+    )

@@ -7,32 +7,42 @@ WITH tested AS (
             + CASE WHEN here < 1 THEN (1 - here) * ln((1 - here) / (1 - usual)) ELSE 0 END), 6)
             AS strength
     FROM low_review_term_usage
-    WHERE product_size >= 5 AND product_reviews >= 3
+    WHERE product_size >= 5 AND product_reviews >= 3 AND NOT list_has_any(split(term, ' '), split(
+        'after all an and are as at be but by for from had has have in is it its my no not of on '
+        || 'or our so than that the then they this to too very was were when with', ' '
+    ))
 ), candidates AS (
     SELECT *, row_number() OVER (PARTITION BY parent_asin ORDER BY strength DESC, term) AS priority
     FROM tested
     WHERE here > usual AND strength >= 15
     QUALIFY priority <= 20
-), assigned AS (
-    SELECT *
+), low AS (
+    SELECT *, count(*) OVER (PARTITION BY parent_asin) AS low_reviews
     FROM silver_fact_review
+    WHERE rating <= 2
+), strongest AS (
+    SELECT review_id, parent_asin, term, priority, here / usual AS lift
+    FROM low
     JOIN review_terms USING (review_id)
     JOIN candidates USING (parent_asin, term)
-    WHERE rating <= 2
     QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY priority) = 1
+), recurring AS (
+    SELECT * FROM strongest QUALIFY count(*) OVER (PARTITION BY parent_asin, term) >= 3
 )
 SELECT parent_asin, product_title,
-    (row_number() OVER (PARTITION BY parent_asin ORDER BY count(*) DESC, priority))::INT
-        AS theme_rank,
-    term AS theme,
+    (row_number() OVER (
+        PARTITION BY parent_asin ORDER BY term IS NULL, count(*) DESC, priority
+    ))::INT AS theme_rank,
+    coalesce(term, '(other)') AS theme,
     count(*) AS review_count,
-    count(*) / product_size AS share_of_low_reviews,
-    here / usual AS lift,
+    count(*) / low_reviews AS share_of_low_reviews,
+    lift,
     min(review_ts) AS first_review_ts,
     max(review_ts) AS last_review_ts,
     first(review_id ORDER BY helpful_vote DESC, review_id) AS example_review_id,
     first(review_text ORDER BY helpful_vote DESC, review_id) AS example_review_text
-FROM assigned
+FROM low
+LEFT JOIN recurring USING (review_id, parent_asin)
 LEFT JOIN silver_dim_product USING (parent_asin)
-GROUP BY parent_asin, product_title, term, priority, product_size, here, usual
-HAVING count(*) >= 3
+WHERE low_reviews >= 5
+GROUP BY parent_asin, product_title, term, priority, lift, low_reviews
