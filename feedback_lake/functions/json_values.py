@@ -1,4 +1,9 @@
-"""Typed fields of a parsed JSON record. An unreadable value spoils only its own field."""
+"""Strict parsing of JSON lines, and their typed fields. A bad value spoils only its own field.
+
+Spark's JSON parsers stop after the first value, so they would accept two records glued together.
+A line is therefore parsed as the array `[line, hash of line]`, and is whole only if its hash comes
+back as the second element. A `record` is such an array.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,8 +12,20 @@ from pyspark.sql import types as T
 from feedback_lake.functions.numbers import parse_decimal, parse_integer
 
 
+def parse_sealed(line: Column | str) -> Column:
+    """The line and its hash as a parsed array; null if that is not JSON."""
+    seal = F.xxhash64(line).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
+
+
+def is_one_object(line: Column | str, record: Column | str) -> Column:
+    """True if the line from which a record was parsed is exactly one JSON object."""
+    is_whole = F.try_variant_get(record, "$[1]", "bigint") == F.xxhash64(line)
+    return is_whole & F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
+
+
 def _member(record: Column | str, key: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(record, f"$.{key}", kind)
+    return F.try_variant_get(record, f"$[0].{key}", kind)
 
 
 def has_key(record: Column | str, key: str) -> Column:
@@ -26,20 +43,22 @@ def string_only(record: Column | str, key: str) -> Column:
     return F.when(json_text(record, key).startswith('"'), _member(record, key, "string"))
 
 
-def typed_value(record: Column | str, field: T.StructField) -> Column:
-    """Read a field as its declared type. Numbers and booleans may be bare or quoted."""
-    text = _member(record, field.name, "string")
-    match field.dataType:
-        case T.StringType():
-            return text
+def written_value(record: Column | str, field: T.StructField) -> Column:
+    """A scalar field as text, whether it is bare or quoted; an array as its declared type."""
+    nested = isinstance(field.dataType, T.ArrayType)
+    return _member(record, field.name, field.dataType.simpleString() if nested else "string")
+
+
+def as_declared(written: Column, kind: T.DataType) -> Column:
+    """Convert a written value to its declared type, or to null if it is unreadable."""
+    match kind:
         case T.DoubleType():
-            return parse_decimal(text)
+            return parse_decimal(written)
         case T.LongType():
-            return parse_integer(text)
+            return parse_integer(written)
         case T.BooleanType():
-            return F.when(text == "true", True).when(text == "false", False)
-        case nested:
-            return _member(record, field.name, nested.simpleString())
+            return F.when(written == "true", True).when(written == "false", False)
+    return written
 
 
 def array_length(record: Column | str, key: str) -> Column:

@@ -12,11 +12,10 @@ import numpy as np
 Evaluation = tuple[float, np.ndarray]
 Search = Generator[np.ndarray, Evaluation, np.ndarray]
 
-# A search ends once its gradient and its last step are these shares of the coefficients' length.
-# The penalty makes the first an upper bound on the distance to the optimum, which is about 1%.
-GRADIENT_TOLERANCE = 0.08
-STEP_TOLERANCE = 0.005
+# A search ends once it is this close to the optimum, as a share of the coefficients' length.
+TOLERANCE = 0.02
 
+_RECENT_STEPS = 10
 _MEMORY = 20
 _MAX_HALVINGS = 20
 
@@ -27,7 +26,7 @@ def descend(curvature: np.ndarray, max_iterations: int) -> Search:
     objective, gradient = yield point
     history = deque(maxlen=_MEMORY)
     for _ in range(max_iterations):
-        if not gradient.any():
+        if _is_close(point, gradient, history):
             break
         step = -_inverse_curvature_times(gradient, history, curvature)
         step *= min(1, -objective / _dot(gradient, step))
@@ -44,13 +43,19 @@ def descend(curvature: np.ndarray, max_iterations: int) -> Search:
         if _dot(step, change) > 0:
             history.append((step, change, _dot(step, change)))
         point, objective, gradient = trial, reached, loss_gradient + trial
-        if _within(gradient, GRADIENT_TOLERANCE, point) and _within(step, STEP_TOLERANCE, point):
-            break
     return point
 
 
-def _within(vector: np.ndarray, share: float, point: np.ndarray) -> bool:
-    return _dot(vector, vector) <= share**2 * _dot(point, point)
+def _is_close(point: np.ndarray, gradient: np.ndarray, history: deque) -> bool:
+    """Judge the distance to the optimum.
+
+    The penalty makes the gradient's length an upper bound on it. That bound grows loose with the
+    number of rows, so the ground covered by the last few steps serves as an estimate as well.
+    """
+    distances = [gradient]
+    if len(history) >= _RECENT_STEPS:
+        distances.append(sum(step for step, *_ in list(history)[-_RECENT_STEPS:]))
+    return any(_dot(way, way) <= TOLERANCE**2 * _dot(point, point) for way in distances)
 
 
 def _inverse_curvature_times(

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedback_lake.functions.labels import RATINGS
+from feedback_lake.functions.labels import RATINGS, is_low_rating
 from feedback_lake.functions.text import (
     has_content,
     is_filled,
@@ -115,6 +115,17 @@ def fact_review(raw: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
     return as_facts(first_per_key(clean(raw), ["review_id"], "source_row"), category)
 
 
+def low_rated_facts(raw: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Just the one- and two-star facts.
+
+    Better-rated rows must still take part in deduplication, since one may displace a low copy,
+    but they do so without their text. That keeps most of the bytes out of the shuffle.
+    """
+    texts = {name: F.when(is_low_rating(), F.col(name)) for name in ("title_clean", "text_clean")}
+    winners = first_per_key(clean(raw).withColumns(texts), ["review_id"], "source_row")
+    return as_facts(winners.where(is_low_rating()), category)
+
+
 def with_whole_seconds(facts: DataFrame) -> DataFrame:
     """Drop the milliseconds of `review_ts`. Ids, months and years stay as they are."""
     return facts.withColumn("review_ts", F.timestamp_seconds(F.unix_seconds("review_ts")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedback_lake.models.text_model import TextModel
 from feedback_lake.operators.scratch import scratch_path
 from feedback_lake.plans.products import dim_product
-from feedback_lake.plans.reviews import fact_review
+from feedback_lake.plans.reviews import fact_review, low_rated_facts
 from feedback_lake.sources.catalog import Namespace
 from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.tables import read_raw_reviews, read_table, table_path
@@ -38,6 +38,11 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_review(raw_reviews(spark, data_dir))
 
 
+def low_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one- and two-star reviews among them."""
+    return low_rated_facts(raw_reviews(spark, data_dir))
+
+
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned product dimension."""
     return dim_product(crawl(spark, data_dir))

@@ -35,10 +35,10 @@ def bought_together_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words and phrases that set each product's low-rated reviews apart."""
-    return complaints.complaint_terms(inputs.facts(spark, data_dir))
+    return complaints.complaint_terms(inputs.low_facts(spark, data_dir))
 
 
 def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's low-rated reviews grouped into recurring themes, with an example of each."""
-    facts, products = inputs.facts(spark, data_dir), inputs.products(spark, data_dir)
+    facts, products = inputs.low_facts(spark, data_dir), inputs.products(spark, data_dir)
     return complaints.complaint_themes(facts, products)

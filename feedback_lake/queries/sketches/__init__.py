@@ -19,7 +19,7 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest words and phrases of low-rated reviews."""
-    return sketches.frequent_low_rating_terms(inputs.facts(spark, data_dir))
+    return sketches.frequent_low_rating_terms(inputs.low_facts(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,36 +2,32 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedback_lake.functions.json_values import array_length, json_text, object_size, typed_value
-from feedback_lake.operators.frames import evaluate_once, named
+from feedback_lake.functions import json_values
+from feedback_lake.operators.frames import evaluate_once
 from feedback_lake.schemas import PRODUCT_RECORD, REVIEW_RECORD
 
 
 def with_record(lines: DataFrame) -> DataFrame:
-    """Add `record`, the parsed line, and `malformed`: the line is not exactly one JSON object.
-
-    Spark's JSON parsers stop after the first value, so they would accept two records glued
-    together. The line is therefore parsed as the array `[line, hash of line]`, and is whole only
-    if its hash comes back as the second element.
-    """
+    """Add `record`, the parsed line, and `malformed`: the line is not exactly one JSON object."""
     # A key given twice is still JSON. Its last value counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64("line")
-    sealed = F.concat(F.lit("["), "line", F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = lines.withColumn("_sealed", F.try_parse_json(sealed))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    is_object = F.rlike("line", F.lit(r"^\s*\{"))
-    record = F.when(is_whole & is_object, F.try_variant_get("_sealed", "$[0]", "variant"))
-    records = evaluate_once(parsed, "record", record).drop("_sealed")
+    parsed = lines.withColumn("_parsed", json_values.parse_sealed("line"))
+    record = F.when(json_values.is_one_object("line", "_parsed"), F.col("_parsed"))
+    records = evaluate_once(parsed, "record", record).drop("_parsed")
     return records.withColumn("malformed", F.isnull("record"))
 
 
+def _with_fields(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    written = {field.name: json_values.written_value("record", field) for field in schema}
+    typed = {f.name: json_values.as_declared(F.col(f.name), f.dataType) for f in schema}
+    return with_record(lines).withColumns(written).withColumns(typed)
+
+
 def parse_reviews(lines: DataFrame) -> DataFrame:
     """Add the nine review fields to each line. They are all null on a malformed one."""
-    fields = {field.name: typed_value("record", field) for field in REVIEW_RECORD}
-    records = with_record(lines).select("*", *named(**fields))
-    return records.withColumnRenamed("timestamp", "timestamp_ms")
+    return _with_fields(lines, REVIEW_RECORD).withColumnRenamed("timestamp", "timestamp_ms")
 
 
 def parse_products(lines: DataFrame) -> DataFrame:
@@ -39,14 +35,15 @@ def parse_products(lines: DataFrame) -> DataFrame:
 
     The price stays text because the crawl mixes numbers, words and booleans in it.
     """
-    fields = {field.name: typed_value("record", field) for field in PRODUCT_RECORD}
-    fields["price"] = F.when(~json_text("record", "price").isin("[]", "{}"), fields["price"])
-    sizes = named(
-        feature_count=array_length("record", "features"),
-        image_count=array_length("record", "images"),
-        detail_count=object_size("record", "details"),
+    holds_something = ~json_values.json_text("record", "price").isin("[]", "{}")
+    return _with_fields(lines, PRODUCT_RECORD).withColumns(
+        {
+            "price": F.when(holds_something, F.col("price")),
+            "feature_count": json_values.array_length("record", "features"),
+            "image_count": json_values.array_length("record", "images"),
+            "detail_count": json_values.object_size("record", "details"),
+        }
     )
-    return with_record(lines).select("*", *named(**fields), *sizes)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
