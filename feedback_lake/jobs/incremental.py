@@ -11,7 +11,7 @@ from feedback_lake.functions.times import utc_year
 from feedback_lake.jobs import Report
 from feedback_lake.operators.frames import named, stack
 from feedback_lake.operators.joins import lookup_join
-from feedback_lake.operators.scratch import materialize
+from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import gold, products, reviews
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY
 from feedback_lake.schemas import DIM_PRODUCT, FACT_PARTITIONS
@@ -120,6 +120,7 @@ def merge_reviews(
     return {"version": store.table.latest(), "rewritten_years": years}
 
 
+@frees_its_scratch
 def merge_products(spark: SparkSession, metadata_path: str, table_root: str) -> Report:
     """Upsert a crawl of product JSONL into a versioned product dimension."""
     table = VersionedTable(spark, table_root)
@@ -128,6 +129,7 @@ def merge_products(spark: SparkSession, metadata_path: str, table_root: str) ->
     return {"version": table.latest(), **dict(outcomes)}
 
 
+@frees_its_scratch
 def refresh_product_monthly(
     spark: SparkSession,
     load_path: str,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedback_lake.jobs import Report
 from feedback_lake.operators.frames import as_dict, settle
-from feedback_lake.operators.scratch import materialize
+from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import subset
 from feedback_lake.session import run_together
 from feedback_lake.sources.lines import read_lines, write_lines
@@ -13,6 +13,7 @@ from feedback_lake.sources.storage import Location
 from feedback_lake.sources.versions import Versions
 
 
+@frees_its_scratch
 def metadata_subset(
     spark: SparkSession, reviews_path: str, shards_path: str, output: str
 ) -> Report:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedback_lake.errors import SampleError
 from feedback_lake.jobs import Report
-from feedback_lake.operators.scratch import materialize
+from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import sampling
 from feedback_lake.plans.sampling import ByteSource
 from feedback_lake.sources.lines import land_lines
@@ -19,6 +19,7 @@ class Sample(NamedTuple):
     manifest: Report
 
 
+@frees_its_scratch
 def head_sample(
     spark: SparkSession,
     source: str,
@@ -49,6 +50,7 @@ def land_head(source: ByteSource, output: str, byte_budget: int, strict: bool =
     return Sample(lines, land_lines(lines, "line_no", output, manifest))
 
 
+@frees_its_scratch
 def segment_sample(
     spark: SparkSession,
     source: str,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedback_lake.errors import CoverageError
 from feedback_lake.jobs import Report
 from feedback_lake.operators.frames import as_dict, named, side_by_side, stack
-from feedback_lake.operators.scratch import materialize
+from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import quality, reviews
 from feedback_lake.plans.products import dim_product
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY
@@ -20,6 +20,7 @@ from feedback_lake.sources.sinks import read_parquet, write_parquet
 FACTS, PRODUCTS = "fact_review", "dim_product"
 
 
+@frees_its_scratch
 def bronze_to_silver(
     spark: SparkSession,
     reviews_path: str,

@@ -8,7 +8,7 @@ from feedback_lake.jobs import Report
 from feedback_lake.models import features, low_rating, star_rating
 from feedback_lake.models.low_rating import in_split
 from feedback_lake.operators.frames import as_dict, require_columns, settle
-from feedback_lake.operators.scratch import materialize
+from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import metrics
 from feedback_lake.plans.quality import training_input_checks
 from feedback_lake.session import run_together
@@ -33,6 +33,7 @@ def check_splits(spark: SparkSession, train: str, validation: str, test: str) ->
     return {check.pop("split_name"): check for check in checks}
 
 
+@frees_its_scratch
 def train_low_rating(
     spark: SparkSession,
     train: str,

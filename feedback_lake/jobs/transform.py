@@ -7,7 +7,7 @@ from feedback_lake.errors import MissingColumnsError
 from feedback_lake.functions.json_values import has_key
 from feedback_lake.jobs import Report
 from feedback_lake.operators.frames import as_dict, named, settle
-from feedback_lake.operators.scratch import materialize
+from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import gold, quality, reviews
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY
 from feedback_lake.schemas import FACT_PARTITIONS, FACT_REVIEW, REVIEW_RECORD
@@ -28,6 +28,7 @@ def model_features_path(data_root: str) -> str:
     return f"{data_root}/gold/model_features"
 
 
+@frees_its_scratch
 def transform_reviews(
     spark: SparkSession, input_path: str, data_root: str, category: str = DEFAULT_CATEGORY
 ) -> Report:

@@ -47,7 +47,7 @@ def descend(curvature: np.ndarray, max_iterations: int) -> Search:
 
 
 def _is_close(point: np.ndarray, gradient: np.ndarray, history: deque) -> bool:
-    """Judge the distance to the optimum.
+    """Whether the optimum is within the tolerance.
 
     The penalty makes the gradient's length an upper bound on it. That bound grows loose with the
     number of rows, so the ground covered by the last few steps serves as an estimate as well.

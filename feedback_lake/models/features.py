@@ -83,6 +83,6 @@ def weight_rows(reviews: DataFrame, vocabulary: pa.Table, keep: Sequence[str]) -
         for batch in batches:
             row, index, weight = tfidf(batch["review_text"], terms, idf)
             kept = [batch[name].take(row) for name in keep]
-            yield pa.record_batch([*kept, terms.take(index), index, weight], names)
+            yield pa.record_batch([*kept, terms.take(index), index.astype("int32"), weight], names)
 
     return reviews.select(*keep, "review_text").mapInArrow(weigh, schema)

@@ -25,6 +25,11 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnsError(absent)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate of a frame's size, from file sizes. Filters do not lower it."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def evaluate_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column whose expression must not be copied into the filters that follow it."""
     return frame.withColumn(name, F.explode(F.array(costly)))

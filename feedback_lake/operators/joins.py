@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedback_lake.operators.frames import estimated_bytes
 from feedback_lake.operators.scratch import cached, materialize
 from feedback_lake.session import shuffle_partitions
 
@@ -21,7 +22,7 @@ SLICE = "_slice"
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 @dataclass(frozen=True)

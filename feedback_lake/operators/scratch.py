@@ -2,23 +2,35 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedback_lake.errors import LakeError
-from feedback_lake.sources.storage import Location
+from feedback_lake.sources.storage import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"feedback-lake-{uuid.uuid4().hex}"
+_RUN_FOLDERS: dict[str, Location] = {}
+_JOB_FOLDER: ContextVar[Location] = ContextVar("job_folder")
+
+
+def _scratch_folder(spark: SparkSession) -> Location:
+    """The running job's folder, else the application's own folder inside the shared one."""
+    application = spark.sparkContext.applicationId
+    if application not in _RUN_FOLDERS:
+        shared = Location(spark, _shared_root(spark))
+        _RUN_FOLDERS[application] = TemporaryFolder(shared, "feedback-lake").location
+    return _JOB_FOLDER.get(_RUN_FOLDERS[application])
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return root
     if context.master.startswith("local"):
         return tempfile.gettempdir()
@@ -27,10 +39,27 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this run's own folder, which is removed when the application ends."""
-    run = Location(spark, _shared_root(spark)) / _RUN_FOLDER
-    if not run.exists():
-        run.create_temporary_folder()
-    return str(run / f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return str(_scratch_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def frees_its_scratch(job: Callable[..., Any]) -> Callable[..., Any]:
+    """Give a job a scratch folder of its own, which is removed as soon as the job succeeds.
+
+    After a failure it stays until the application ends, since the error may point into it.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> Any:
+        folder = TemporaryFolder(_scratch_folder(spark), job.__name__)
+        outer = _JOB_FOLDER.set(folder.location)
+        try:
+            report = job(spark, *arguments, **options)
+        finally:
+            _JOB_FOLDER.reset(outer)
+        folder.remove()
+        return report
+
+    return run
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -50,7 +50,7 @@ def read_lines(spark: SparkSession, path: str, data_only: bool = True) -> DataFr
     unless `data_only` is false. A folder filled by `land_lines` is read at its latest version.
     """
     if is_line_table(path):
-        return spread_if_small(read_line_table(spark, path, data_only), path, "line_no")
+        return spread_if_small(read_line_table(spark, path, data_only), "line_no")
     pattern = _DATA_FILES if data_only else "*"
     return _read_files(spark, [_current_landing(spark, path)], pattern).select(*LINES.names)
 

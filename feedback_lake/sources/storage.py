@@ -64,11 +64,6 @@ class Location:
         entries = self._system.listStatus(self._path, matching)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that is removed when the application ends."""
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
-
     def rename(self, target: "Location") -> None:
         """Give a file a name that is not yet taken."""
         if not self._system.rename(self._path, target._path):
@@ -98,3 +93,16 @@ class Location:
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         draft.write_json(document)
         draft.rename(self)
+
+
+class TemporaryFolder:
+    """A folder with a fresh name, made here and now. It is the only thing the library deletes."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self.location._system.mkdirs(self.location._path)
+        self.location._system.deleteOnExit(self.location._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, instead of when the application ends."""
+        self.location._system.delete(self.location._path, True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedback_lake import schemas
-from feedback_lake.sources.storage import Location
+from feedback_lake.operators.frames import estimated_bytes
 
 SCHEMAS = {
     "raw_reviews": schemas.RAW_REVIEWS,
@@ -34,15 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_raw_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read typed but uncleaned reviews from Parquet."""
     reviews = spark.read.schema(schemas.RAW_REVIEWS).parquet(path)
-    return spread_if_small(reviews, path, "source_row")
+    return spread_if_small(reviews, "source_row")
 
 
-def spread_if_small(table: DataFrame, path: str, key: str) -> DataFrame:
+def spread_if_small(table: DataFrame, key: str) -> DataFrame:
     """Share a text-heavy table out among the cores if its files are too small to do that."""
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    if _WORTH_SPREADING_BYTES < Location(spark, path).size() < cores * _SMALLEST_SPLIT_BYTES:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if _WORTH_SPREADING_BYTES < estimated_bytes(table) < cores * _SMALLEST_SPLIT_BYTES // 2:
         return table.repartition(cores, key)
     return table

@@ -12,8 +12,10 @@ from feedback_lake.operators.components import connected_components
 from feedback_lake.operators.frames import from_dicts
 from feedback_lake.operators.joins import lookup_join, repeated_lookups
 from feedback_lake.operators.running_totals import running_totals
-from feedback_lake.operators.scratch import CHECKPOINT_SETTING, materialize
+from feedback_lake.operators.scratch import CHECKPOINT_SETTING, frees_its_scratch, materialize
 from feedback_lake.operators.stratified import largest_remainder_quotas, stratified_split
+from feedback_lake.session import run_together
+from feedback_lake.sources.storage import Location
 from tests.comparison import rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -35,6 +37,18 @@ def test_scratch_tables_go_to_a_folder_of_their_own_in_the_shared_folder(spark):
     assert all(own_folder in path for path in table.inputFiles())
 
 
+def test_a_finished_job_frees_its_own_scratch_tables_and_no_others(spark):
+    @frees_its_scratch
+    def job(session):
+        (table,) = run_together(session, lambda: materialize(session.range(3)))
+        return table.inputFiles()
+
+    earlier = materialize(spark.range(3))
+    files = job(spark)
+    assert files and not any(Location(spark, path).exists() for path in files)
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_join(spark, how):
     rows, lookup = lopsided(spark), spark.range(300).selectExpr("id AS key", "-id AS value")
