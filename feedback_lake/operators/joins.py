@@ -18,6 +18,8 @@ MAX_SLICES = 2048
 
 SLICE = "_slice"
 
+_MIN_PARTITION_BYTES = 2**18
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -75,7 +77,8 @@ def repeated_lookups(
     The rows are salted, shuffled and sorted a single time, so each join moves only its lookup.
     """
     hot = HotKeys.of(rows, key)
-    partitions = shuffle_partitions(rows.sparkSession)
+    worthwhile = estimated_bytes(rows) // _MIN_PARTITION_BYTES + 1
+    partitions = min(shuffle_partitions(rows.sparkSession), worthwhile)
     laid_out = hot.sliced(rows, spread_by).repartition(partitions, key, SLICE)
     with cached(laid_out.sortWithinPartitions(key, SLICE), eager=True) as sliced:
         yield partial(hot.join, sliced)
