@@ -30,6 +30,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of everything that a frame is computed from."""
+    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+
+
 def evaluate_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column whose expression must not be copied into the filters that follow it."""
     return frame.withColumn(name, F.explode(F.array(costly)))

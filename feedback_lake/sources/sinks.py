@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedback_lake.operators.frames import input_bytes
+
 # With these options any text survives a round trip, except that empty text comes back null.
 CSV_DIALECT = {
     "header": "true",
@@ -16,6 +19,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_BYTES_PER_SLICE = 24 * 2**20
+_MAX_SLICES = 32
+
 
 def write_parquet(
     rows: DataFrame,
@@ -26,19 +32,25 @@ def write_parquet(
 ) -> None:
     """Write Snappy Parquet, in order if asked to.
 
-    Output by year is rebalanced first: a small year becomes one file instead of one per task, and
-    a large one is shared among as many tasks as its size calls for. The few large partitions of
-    other layouts are not worth that shuffle.
+    Output by year is regrouped first, or every task would leave a small file in every year. The
+    few large partitions of other layouts are not worth that shuffle.
     """
     if order_by:
         layout = [*partition_by, *order_by]
         rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
     elif "review_year" in partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = _regrouped(rows, partition_by)
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 
+def _regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition into a few slices. Spark splits any slice that is still too large."""
+    slices = min(input_bytes(rows) // _BYTES_PER_SLICE + 1, _MAX_SLICES)
+    sliced = rows.withColumn("_slice", F.spark_partition_id() % slices)
+    return sliced.hint("rebalance", *partition_by, "_slice").drop("_slice")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored folder, partitioned or not, with the declared types and column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)

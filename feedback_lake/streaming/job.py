@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so starts must not overlap.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint below one folder.
@@ -69,7 +73,7 @@ class StreamJob(ABC):
         )
         width = state_partitions or shuffle_partitions(self.spark)
         settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(width)}
-        with temporary_settings(self.spark, settings):
+        with _STARTING, temporary_settings(self.spark, settings):
             return writer.start()
 
     def drain(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:

@@ -7,6 +7,15 @@ import pytest
 from feedback_lake.session import build_session, temporary_settings
 from tests import builders
 
+# With these, small tables take the paths that large ones take, in a time zone far from UTC.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,13 +53,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Take the paths that large tables take, in a time zone far from UTC."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, LARGE_TABLE_SETTINGS):
         yield

@@ -1,5 +1,6 @@
 """The classifiers, against a fully converged plain implementation and on held-out reviews."""
 
+import itertools
 import json
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 
 from feedback_lake.errors import TrainingInputError
 from feedback_lake.jobs import scoring, training
-from feedback_lake.models import features, low_rating, star_rating
+from feedback_lake.models import features, linear, low_rating, star_rating
 from feedback_lake.models.text_model import TextModel
 from feedback_lake.operators.frames import as_dict, from_dicts
 from feedback_lake.operators.scratch import materialize
@@ -121,7 +122,9 @@ def made_up_facts():
     return brute_force.facts(numbered(telling_reviews(400)))
 
 
-def test_models_repeat_exactly_on_another_partitioning(spark, data_dir):
+def test_models_repeat_exactly_on_other_partitions_and_after_losing_the_cache(
+    spark, data_dir, monkeypatch
+):
     stored = materialize(gold.model_training(inputs.facts(spark, data_dir)))
     rating_rows = Counter(values_of(stored, "rating"))
     size = low_rating.SplitSize(rating_rows.total(), rating_rows[1] + rating_rows[2])
@@ -130,7 +133,17 @@ def test_models_repeat_exactly_on_another_partitioning(spark, data_dir):
         vocabulary = features.collect_vocabulary(features.fit_vocabulary(rows))
         return low_rating.fit(rows, size, vocabulary), star_rating.fit(rows, rating_rows)
 
-    assert fit_both(stored) == fit_both(stored.repartition(5, "user_id"))
+    undisturbed, one_pass, passes = fit_both(stored), linear._one_pass, itertools.count()
+
+    def lose_cached_blocks_once(*arguments):
+        if next(passes) == 3:
+            context = spark.sparkContext._jsc
+            for rdd in list(context.getPersistentRDDs()):
+                context.sc().env().blockManager().master().removeRdd(rdd, True)
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(linear, "_one_pass", lose_cached_blocks_once)
+    assert fit_both(stored.repartition(5, "user_id")) == undisturbed
 
 
 def test_the_star_model_minimises_the_weighted_squared_hinge(spark, made_up_facts):

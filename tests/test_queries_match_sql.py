@@ -1,12 +1,15 @@
 """Every query that has a SQL statement beside it returns exactly that statement's rows."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from feedback_lake import queries
+from feedback_lake.session import temporary_settings
 from tests.comparison import assert_matches_statement, rows_of, run_statement
+from tests.conftest import LARGE_TABLE_SETTINGS
 
 
 def _specified_queries():
@@ -40,21 +43,31 @@ WITH_FIXED_ROWS = [
     "training_set_versions",
 ]
 
+CASES = [
+    *[(name, tables) for tables in ("sample", "odd") for name in QUERIES],
+    *[(name, "empty") for name in WITH_FIXED_ROWS],
+]
+
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir, empty_dir):
+    """Start every selected comparison. They mostly wait on small jobs, so several run at once."""
+    folders = {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def compare(name, tables):
+        session, folder = spark.newSession(), folders[tables]
+        with temporary_settings(session, LARGE_TABLE_SETTINGS if tables == "odd" else {}):
+            assert_matches_statement(QUERIES[name](session, folder), name, folder)
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, name):
-    assert_matches_statement(QUERIES[name](spark, odd_dir), name, odd_dir)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item.callspec.id: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_FIXED_ROWS)
-def test_reports_keep_their_rows_on_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_rows_equal_those_of_the_statement(comparisons, name, tables):
+    comparisons[f"{name}-{tables}"].result()
 
 
 @pytest.mark.parametrize("name", ORDERED)
