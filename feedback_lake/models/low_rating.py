@@ -163,7 +163,8 @@ def parameter_search(
 ) -> DataFrame:
     """Fit every combination of vocabulary settings and select the best on validation.
 
-    Terms are counted once for all of them. Equal scores go to the smaller vocabulary.
+    Terms are counted once for all of them, and settings that give the same vocabulary share one
+    fit. Equal scores go to the lower `max_features`, then to the higher `min_df`.
     """
     spark = training.sparkSession
     columns = ["review_id", "user_id", "review_text", "low_rating", "split_name"]
@@ -173,16 +174,24 @@ def parameter_search(
     train_rows, validation_rows = in_split(training, "train"), in_split(training, "validation")
     totals = materialize(term_totals(train_rows))
 
-    def trial(cap: int, least: int) -> dict:
-        vocabulary = features.collect_vocabulary(features.select_vocabulary(totals, cap, least))
+    def vocabulary_for(setting: tuple[int, int]) -> pa.Table:
+        return features.collect_vocabulary(features.select_vocabulary(totals, *setting))
+
+    def validate(vocabulary: pa.Table) -> dict:
         model = fit(train_rows, size, vocabulary)
         scores = with_probabilities(validation_rows, model)
         scores = materialize(scores.select("actual_low_rating", "probability_low_rating"))
         tuned = tune_threshold(model, scores).settings
         area = as_dict(metrics.binary_metrics(scores, tuned["threshold"]))["roc_auc"]
-        setting = {"max_features": cap, "min_df": least, "vocabulary_size": len(vocabulary)}
-        return {**setting, **tuned, "validation_roc_auc": area}
-
-    trials = run_together(spark, *[partial(trial, *pair) for pair in product(max_features, min_df)])
+        return {**tuned, "vocabulary_size": len(vocabulary), "validation_roc_auc": area}
+
+    settings = list(product(max_features, min_df))
+    vocabularies = run_together(spark, *[partial(vocabulary_for, pair) for pair in settings])
+    distinct = [terms for n, terms in enumerate(vocabularies) if terms not in vocabularies[:n]]
+    outcomes = run_together(spark, *[partial(validate, terms) for terms in distinct])
+    trials = [
+        {"max_features": cap, "min_df": least, **outcomes[distinct.index(terms)]}
+        for (cap, least), terms in zip(settings, vocabularies)
+    ]
     best = max(trials, key=lambda row: (row["validation_f1"], -row["max_features"], row["min_df"]))
     return from_dicts(spark, [{**row, "selected": row is best} for row in trials], _SEARCH_COLUMNS)

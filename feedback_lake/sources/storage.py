@@ -96,7 +96,7 @@ class Location:
 
 
 class TemporaryFolder:
-    """A folder with a fresh name, made here and now. It is the only thing the library deletes."""
+    """A folder that is safe to delete, because it is made here and now under a fresh name."""
 
     def __init__(self, parent: Location, prefix: str):
         self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
