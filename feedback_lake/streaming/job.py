@@ -6,6 +6,7 @@ from threading import Lock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,19 +90,18 @@ class StreamJob(ABC):
             self.write_batch(batch, batch_id)
 
 
+@F.arrow_udf(T.BooleanType())
+def _is_first_in_batch(keys: pa.Array) -> pa.Array:
+    return pa.array(pc.index_in(keys, keys).to_numpy() == np.arange(len(keys)))
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for each value of a key. Only the keys are kept as state.
 
     Streaming deduplication has no map-side step of its own. Dropping the repeats inside each
-    Arrow batch first keeps a flood of copies from converging on one task.
+    Arrow batch of keys first keeps a flood of copies from converging on one task.
     """
-
-    def drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(codes.to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(drop_local_repeats, stream.schema).dropDuplicates([key])
+    return stream.where(_is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def append_batch(

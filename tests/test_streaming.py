@@ -12,6 +12,7 @@ from feedback_lake.streaming.coverage_gate import CoverageGate, arrivals
 from feedback_lake.streaming.follow_up import FollowUp
 from feedback_lake.streaming.incidents import LowRatingBursts, ProductAlerts
 from feedback_lake.streaming.ingest import SilverIngest
+from feedback_lake.streaming.job import _is_first_in_batch, first_arrivals
 from feedback_lake.streaming.model_monitor import ModelMonitor
 from feedback_lake.streaming.rating_monthly import RatingMonthly
 from feedback_lake.streaming.sources import landed_lines, landed_parquet
@@ -109,6 +110,13 @@ def test_ingestion_picks_up_new_files_and_quarantines_bad_lines(spark, tmp_path)
     ]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    copies = spark.range(30_000, numPartitions=1).selectExpr("string(id % 3) AS key", "id")
+    firsts = first_arrivals(copies.where("id > 0"), "key")
+    assert values_of(firsts, "key", "id") == [("0", 3), ("1", 1), ("2", 2)]
+    assert copies.where(_is_first_in_batch("key")).count() == 9
+
+
 def land(folder, rows, schema=schemas.RAW_REVIEWS):
     write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", numbered(rows), schema)
     return str(folder)
