@@ -1,6 +1,7 @@
 """Joins from many rows to one row per key, where one key may hold a third of the rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from feedback_lake.operators.scratch import cached, materialize
 from feedback_lake.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
-MAX_SLICES = 2048
+MAX_SLICES = 2**16
 
 SLICE = "_slice"
 
@@ -35,17 +36,23 @@ class HotKeys:
     """
 
     key: str
-    values: Sequence[Any]
-    slices: int
+    slices: Mapping[Any, int]
 
     @classmethod
     def of(cls, frame: DataFrame, key: str) -> "HotKeys":
-        """Find them in one pass over the key column, with a sketch of fixed size."""
+        """Propose values with a sketch of fixed size, then count them to size their slices."""
         partitions = shuffle_partitions(frame.sparkSession)
         share = 1 / min(2 * partitions, MAX_HOT_KEYS)
-        (values,) = frame.stat.freqItems([key], share).first()
-        values = [value for value in values if value is not None]
-        return cls(key, values, min(8 * partitions, MAX_SLICES))
+        (proposed,) = frame.stat.freqItems([key], share).first()
+        counts = frame.groupBy(F.when(F.col(key).isin(proposed), F.col(key))).count().collect()
+        rows = sum(count for _, count in counts)
+        all_slices = min(8 * partitions, MAX_SLICES)
+        slices = {
+            value: math.ceil(all_slices * count / rows)
+            for value, count in counts
+            if value is not None and count >= share * rows
+        }
+        return cls(key, slices)
 
     def sliced(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row of a hot key a slice, by a hash of `spread_by`.
@@ -53,19 +60,23 @@ class HotKeys:
         The input partition goes into the hash too, to part exact copies. Unlike a random number,
         it is the same when a task is retried.
         """
-        salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(self.slices))
-        return rows.withColumn(SLICE, F.when(self._is_hot(), salt).otherwise(0))
+        salt = F.hash(spread_by, F.spark_partition_id())
+        return rows.withColumn(SLICE, F.pmod(salt, self._slice_count()))
 
     def join(
         self, sliced: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
         """Join sliced rows. Only the lookup rows of hot keys are repeated, once per slice."""
-        last_slice = F.when(self._is_hot(), self.slices - 1).otherwise(0)
+        last_slice = self._slice_count() - 1
         repeated = lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
         return sliced.join(repeated, [self.key, *also_on, SLICE], how).drop(SLICE)
 
-    def _is_hot(self) -> Column:
-        return F.col(self.key).isin(self.values)
+    def _slice_count(self) -> Column:
+        if not self.slices:
+            return F.lit(1)
+        key = F.col(self.key)
+        counts = F.create_map(*[F.lit(part) for entry in self.slices.items() for part in entry])
+        return F.when(key.isin(list(self.slices)), counts[key]).otherwise(1)
 
 
 @contextmanager
