@@ -35,18 +35,24 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         links = _small_star(materialize(_large_star(links)))
 
 
+def least_reachable(nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """For each node of a graph that fits in one task, the least node that it is connected to."""
+    root = np.arange(nodes)
+    while (root[one_end] != root[other_end]).any():
+        ends = root[one_end], root[other_end]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _shortcut_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node at the least node it reaches inside a chunk, which saves whole passes."""
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         links = pa.Table.from_batches(chunk)
         nodes = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
         upper, lower = (pc.index_in(ends, nodes).to_numpy() for ends in links.columns)
-        root = np.arange(len(nodes))
-        while (root[upper] != root[lower]).any():
-            ends = root[upper], root[lower]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-            while (root[root] != root).any():
-                root = root[root]
+        root = least_reachable(len(nodes), upper, lower)
         linked = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(linked), nodes.take(root[linked])], links.schema)
 

@@ -9,6 +9,7 @@ from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedback_lake.errors import LakeError
 from feedback_lake.sources.storage import Location, TemporaryFolder
@@ -73,6 +74,19 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Compute a step into a scratch table, and free the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+
+    @frees_its_scratch
+    def write(_: SparkSession) -> StructType:
+        frame = step()
+        frame.write.parquet(path)
+        return frame.schema
+
+    return spark.read.schema(write(spark)).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, so lost parts are recomputed."""

@@ -69,14 +69,18 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def read_json(self) -> Any:
-        """Load a small JSON document."""
+    def read_bytes(self) -> bytes:
+        """Load a small file."""
         stream = self._system.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """Load a small JSON document."""
+        return json.loads(self.read_bytes())
+
     def write_json(self, document: Any) -> None:
         """Write a report, in place of any earlier one."""
         content = to_json(document).encode()
