@@ -20,17 +20,17 @@ _CONTEXT_CHARS = 40
 # Gazetteers: common given names and surnames, and words that show a phrase is no person's name.
 _GIVEN_NAMES = """
 ahmed alejandro alice amanda ana andrea andrew anna anne antonio barbara brian camille carlos carmen
-charles chloe christopher claire daniel david elena elizabeth emily emma fatima francisco george hans
-helen isabel jacques james jane javier jean jennifer jessica john jose josé joseph juan julia karen
-kevin klaus laura linda lisa louis lucas luis manuel maria maría marie mark mary matthew michael
-michel mohammed nancy nicolas olivia patricia paul pedro peter philippe pierre priya richard robert
-sabine sarah sofia sophie stefan steven susan thomas ursula wei william wolfgang yuki
+charles chloe christopher claire daniel david elena elizabeth emily emma fatima francisco george
+hans helen isabel jacques james jane javier jean jennifer jessica john jose josé joseph juan julia
+karen kevin klaus laura linda lisa louis lucas luis manuel maria maría marie mark mary matthew
+michael michel mohammed nancy nicolas olivia patricia paul pedro peter philippe pierre priya richard
+robert sabine sarah sofia sophie stefan steven susan thomas ursula wei william wolfgang yuki
 """.split()
 _SURNAMES = """
 anderson becker bernard brown chen clark davis doe dubois durand fernandez fischer garcia garcía
 gonzalez harris hernandez jackson johnson jones khan kim kumar lee lewis lopez martin martinez meyer
-miller moore moreau müller nguyen patel perez petit robinson rodriguez sanchez schmidt schneider singh
-smith taylor thompson wagner walker wang weber williams wilson zhang
+miller moore moreau müller nguyen patel perez petit robinson rodriguez sanchez schmidt schneider
+singh smith taylor thompson wagner walker wang weber williams wilson zhang
 """.split()
 _NOT_PEOPLE = """
 airport and avenue bank city college company county for general hospital hotel inc institute lake
@@ -42,6 +42,7 @@ _TITLE = r"(?:Mr|Mrs|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.? "
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}"
 _AT = r"(?: ?[\[(]at[\])] ?| at |@)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
+_DOMAIN = rf"[\w-]{{1,63}}(?:(?:{_DOT}|\.)\w{{2,63}}){{1,4}}"
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _EMAIL_FROM_WORD_START = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL.pattern}")
@@ -109,7 +110,7 @@ class Kind:
 KINDS = {
     "email": Kind(
         sign=r"[\[(](?:at|dot)[\])]| dot ",
-        proposal=rf"(?<![\w.+-])[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:(?:{_DOT}|\.)\w{{2,63}}){{1,4}}",
+        proposal=rf"(?<![\w.+-])[\w.+-]{{1,64}}{_AT}{_DOMAIN}",
         usual=rf".*[\[(]at[\])].*|.*{_DOT}.*",
         cues="contact|e-?mail|mail|reach|write",
         listed=r"\b(?:com|de|edu|es|fr|gov|io|net|org|uk)$",
@@ -127,7 +128,7 @@ KINDS = {
     "card": Kind(
         sign=r"[0-9]{4}",
         proposal=r"(?<![\w.])[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})(?!\w)",
-        usual=r"[0-9]{4}([ .-]?)[0-9]{4,6}(?:\1[0-9]{4,5}){1,2}",
+        usual=r"[0-9]{4}([ .-])[0-9]{4,6}(?:\1[0-9]{4,5}){1,2}",
         cues="amex|card|carte|credit|debit|karte|mastercard|tarjeta|visa",
         listed=r"^(?:2[2-7]|3[457]|4|5[1-5]|6011|62|65)",
         harmless=r"^[01789]",

@@ -47,13 +47,14 @@ _IDENTIFIER_WORDS = b"""
 access account address admin api application argument authentication authorization backend bucket
 builder cache callback certificate change client config configuration connection constant content
 context controller create credentials current customer data database decode default delete
-development directory dummy encode encrypted endpoint environment error example expired factory field
-file format from function generate get handler hash header here host identifier index input insert
-instance internal invalid key length load local login manager message method missing name number
-object options output parameter parse password path placeholder private production project property
-provider public read redacted refresh replace request required reset resource response result sample
-secret security server service session set settings storage store string system temporary test
-timeout token type unknown update user username validate value variable version with write your
+development directory dummy encode encrypted endpoint environment error example expired factory
+field file format from function generate get handler hash header here host identifier index input
+insert instance internal invalid key length load local login manager message method missing name
+number object options output parameter parse password path placeholder private production project
+property provider public read redacted refresh replace request required reset resource response
+result sample secret security server service session set settings storage store string system
+temporary test timeout token type unknown update user username validate value variable version with
+write your
 """
 
 _CUE_REACH = 48

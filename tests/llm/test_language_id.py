@@ -13,7 +13,8 @@ LABELLED = [document(n, prose(n, 80, lang), lang) for lang in SYLLABLES for n in
 
 @pytest.fixture(scope="module")
 def dictionaries(spark):
-    return learn_dictionaries(frame(spark, [*LABELLED, document(1, "12", "xx"), document(2, "x", None)]))
+    useless = [document(1, "12", "xx"), document(2, "x", None)]
+    return learn_dictionaries(frame(spark, LABELLED + useless))
 
 
 def verdicts(spark, texts, dictionaries, **options):
@@ -36,7 +37,8 @@ def test_the_whole_text_counts_and_an_even_mix_is_rejected(spark, dictionaries):
 
 def test_a_tie_is_rejected_but_still_has_a_best_guess(spark, dictionaries):
     rows = verdicts(spark, ["ß", "ç"], dictionaries)
-    assert [(row["language"], row["best_language"]) for row in rows] == [("und", "de"), ("und", "fr")]
+    assert [row["language"] for row in rows] == ["und", "und"]
+    assert [row["best_language"] for row in rows] == ["de", "fr"]
 
 
 def test_no_letter_or_no_dictionary_leaves_the_language_undetermined(spark, dictionaries):

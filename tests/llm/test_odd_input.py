@@ -28,18 +28,18 @@ STAGES = dict(corpus_pipeline.STAGES)
 NAMES = [*ONE_ROW_EACH, "source_mix", "benchmark_overlaps", *STAGES]
 
 
-def write_folder(spark, folder, filled):
+def write_folder(spark, folder, rows):
     labels = [{"doc_id": n, "quality": [0, 1, 1, None, 7][n % 5]} for n in [*range(60), 1, 1]]
     labels += [{"doc_id": None, "quality": 1}, {"doc_id": 2, "quality": 0}]
     items = [(1, prose(3)), (1, prose(3)), (None, prose("no id")), (2, None), (3, ""), (4, "one")]
     items = [{"item_id": item_id, "text": text} for item_id, text in items]
     tables = {
-        "documents": frame(spark, odd_rows()).withColumns({n: F.lit(n) for n in CLASHING}),
+        "documents": frame(spark, rows).withColumns({n: F.lit(n) for n in CLASHING}),
         "labels": from_dicts(spark, labels, "doc_id long, quality int, text string"),
         "benchmark": from_dicts(spark, items, "item_id long, text string, doc_id long, item int"),
     }
     for name, table in tables.items():
-        table.where(F.lit(filled)).write.parquet(f"{folder}/{name}.parquet")
+        table.where(F.lit(bool(rows))).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -47,8 +47,8 @@ def write_folder(spark, folder, filled):
 def results(spark, tmp_path_factory):
     """Start everything at once, since it mostly waits on small jobs."""
     folders = {
-        tables: write_folder(spark, tmp_path_factory.mktemp(tables), tables == "odd")
-        for tables in ("odd", "empty")
+        tables: write_folder(spark, tmp_path_factory.mktemp(tables), rows)
+        for tables, rows in {"odd": odd_rows(), "null": [{}, {}], "empty": []}.items()
     }
 
     def compute(name, folder):
@@ -75,6 +75,12 @@ def test_an_empty_table_gives_the_usual_columns_and_no_rows(results, name):
     assert results(name, "empty") == (results(name)[0], [])
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_two_rows_of_nothing_but_nulls(results, name):
+    sizes = {"benchmark_overlaps": 0, "quality_rules": 0, "simhash_near_dedup": 1}
+    assert len(results(name, "null")[1]) == sizes.get(name, 2)
+
+
 @pytest.mark.parametrize("name", ONE_ROW_EACH)
 def test_every_row_is_answered_once(results, name):
     _, rows = results(name)

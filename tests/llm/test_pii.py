@@ -15,7 +15,7 @@ from feedback_lake.llm.spans import summarize
 from tests.comparison import rows_of
 from tests.llm.documents import frame, numbered, prose
 
-PIECES = ["a", "_", "@", "b.c", ".", "1.2", "255", "256", "0", "4111 1111", "-", " ", "+4", "(", "👍"]
+PIECES = [*"a_@.0- (👍", "b.c", "1.2", "255", "256", "4111 1111", "+4"]
 
 
 def luhn(digits):
@@ -76,6 +76,7 @@ def test_the_classifier_adds_what_the_rules_miss_and_spares_look_alikes(spark):
     personal = [
         ("phone", "Please call {} today.", "(555) 010-0142"),
         ("email", "Write to {} for more.", "jane.doe [at] example [dot] org"),
+        ("card", "Charge the card {} please.", "4111.1111.1111.1111"),
         ("national_id", "The SSN is {} there.", "219-09-9999"),
         ("name", "The letter was signed by {} himself.", "Peter Schmidt"),
         ("name", "A patient of {} arrived.", "Dr. Zorblat"),
@@ -84,6 +85,7 @@ def test_the_classifier_adds_what_the_rules_miss_and_spares_look_alikes(spark):
     ]
     harmless = [
         "Your order number 5550100142 has shipped.",
+        "Lot 5927243074273351 and lot 0054994038693466 were sold.",
         "It weighs 219099999 kg and cost $ 1250.",
         "We met at the New York Public Library at 10:30:15.",
         "It ran from 1998-2004, see tracking 9400111899223100.",

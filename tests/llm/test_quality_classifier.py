@@ -54,7 +54,8 @@ def test_training_repeats_and_the_end_of_a_long_text_counts(spark):
     )
     assert all(np.array_equal(one[name], other[name]) for name in one)
     texts = [prose("new", 5000), f"{prose('new', 5000)} {junk('new', 20_000)}"]
-    (_, good), (_, bad) = values_of(score_quality(frame(spark, numbered(texts)), one), "doc_id", "score")
+    scores = score_quality(frame(spark, numbered(texts)), one)
+    (_, good), (_, bad) = values_of(scores, "doc_id", "score")
     assert bad < 0.3 < 0.7 < good
 
 

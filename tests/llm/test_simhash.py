@@ -53,16 +53,19 @@ def test_fingerprints_and_groups_equal_plain_python(spark):
     def expected(row, own):
         ids = [other["doc_id"] for other, value in zip(rows, prints) if value in groups[own]]
         least = min((doc_id for doc_id in ids if doc_id is not None), default=None)
-        return dict(doc_id=row["doc_id"], fingerprint=own, component_id=least, component_size=len(ids))
+        group = {"component_id": least, "component_size": len(ids)}
+        return {"doc_id": row["doc_id"], "fingerprint": own, **group}
 
-    assert_same_rows(rows_of(group_near_duplicates(frame(spark, rows))), map(expected, rows, prints))
+    found = group_near_duplicates(frame(spark, rows))
+    assert_same_rows(rows_of(found), map(expected, rows, prints))
 
 
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(("radius", "tile_size"), [(3, 2), (5, 16), (0, 16)])
 def test_small_tiles_lose_no_link(spark, radius, tile_size):
     values, stored = wandering_fingerprints(spark)
-    expected = [(v, min(group)) for v, group in components(values, radius).items() if v > min(group)]
+    roots = {value: min(group) for value, group in components(values, radius).items()}
+    expected = [(value, root) for value, root in roots.items() if value != root]
     found = link_fingerprints(stored, radius, tile_size)
     assert values_of(found, "fingerprint", "root") == sorted(expected)
 
@@ -73,4 +76,5 @@ def test_tiles_are_paired_only_if_their_population_counts_are_close(spark):
     for pair in pairs:
         (lighter,), (heavier,) = ({(v % 2**64).bit_count() for v in tile} for tile in pair.values())
         assert 0 <= heavier - lighter <= 3
-    assert sum(len(pair["lighter"]) * len(pair["heavier"]) for pair in pairs) < len(values) ** 2 / 10
+    comparisons = sum(len(pair["lighter"]) * len(pair["heavier"]) for pair in pairs)
+    assert comparisons < len(values) ** 2 / 10

@@ -32,8 +32,9 @@ WORD_LEVEL, BYTE_LEVEL = (
     Path(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
 )
 AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "It's", "'LL", "ΟΔΟΣ", "İ", "é", "́", "Éß"]
-AWKWARD += [" ", " ", "\n", "\x1c", "\x85", " ", "word", "!?", ".", "-", "12", "×", "👍", "\x00"]
-PIECES = st.sampled_from(AWKWARD) | st.characters(max_codepoint=0x17F) | st.characters(codec="utf-8")
+AWKWARD += [*"  \n\x00\x1c\x85\xa0.-×👍", "word", "!?", "12"]
+LATIN = st.characters(max_codepoint=0x17F)
+PIECES = st.sampled_from(AWKWARD) | LATIN | st.characters(codec="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -69,11 +70,11 @@ def test_files_hold_every_document_in_order(spark, tmp_path, path, layout):
     manifest = write_tokens(frame(spark, odd_rows()), folder, str(path), 70_000, stored_as)
     stored = rows_of(read_tokens(spark, folder), "start")
     expected = [
-        (row["doc_id"], [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 70_000])
+        (row["doc_id"], tokenizer.encode(row["text"] or "", add_special_tokens=False).ids)
         for row in odd_rows()
     ]
     assert sorted((str(r["doc_id"]), r["ids"]) for r in stored) == sorted(
-        (str(doc_id), ids) for doc_id, ids in expected
+        (str(doc_id), [*ids, 70_000]) for doc_id, ids in expected
     )
     ids = [row["doc_id"] for row in stored]
     assert ids == [None] * 3 + sorted(ids[3:])
@@ -94,7 +95,8 @@ def test_a_chunk_is_read_on_its_own_and_damage_is_noticed(spark, tmp_path):
     content = bytearray(file.read_bytes())
     content[30] ^= 1
     file.write_bytes(content)
-    assert read_chunks(f"file:{file}", shard["chunks"][3:4], "byte").tolist() == whole["ids"][300:400]
+    fourth = read_chunks(f"file:{file}", shard["chunks"][3:4], "byte")
+    assert fourth.tolist() == whole["ids"][300:400]
     with pytest.raises(zstandard.ZstdError):
         read_chunks(f"file:{file}", shard["chunks"][:1], "byte")
     with pytest.raises(OutputExistsError):
@@ -106,4 +108,5 @@ def test_checksums_of_the_sample_documents(spark, small_dir, encoders):
     stored = rows_of(queries.token_file_contents(spark, small_dir), "start")
     for doc, row in zip(rows_of(queries.read(spark, small_dir), "doc_id"), stored, strict=True):
         ids = [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 2]
-        assert (row["doc_id"], row["ids_crc32"]) == (doc["doc_id"], zlib.crc32(np.array(ids, "<u4")))
+        checksum = zlib.crc32(np.array(ids, "<u4"))
+        assert (row["doc_id"], row["ids_crc32"]) == (doc["doc_id"], checksum)
