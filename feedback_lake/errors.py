@@ -32,6 +32,10 @@ class TrainingInputError(LakeError):
     """A split is unfit for training or evaluation."""
 
 
+class ConvergenceError(LakeError):
+    """A model's fit ended before it reached the optimum."""
+
+
 class ReconciliationError(LakeError):
     """Stored tables disagree with each other."""
 

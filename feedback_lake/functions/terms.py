@@ -64,6 +64,14 @@ def _code_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     )
 
 
+def distinct_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text without repeats, in the order in which they first appear."""
+    spellings, rows, codes = _code_words(texts)
+    firsts = np.sort(np.unique(rows << 32 | codes, return_index=True)[1])
+    offsets = np.searchsorted(rows[firsts], np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, spellings.take(codes[firsts]))
+
+
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
     """Count the words and pairs of consecutive words in each text, or only a vocabulary's."""
     terms, rows, codes = _code_terms(texts)
@@ -86,7 +94,12 @@ def tfidf(
 
     A text's terms come in vocabulary order, so its weights do not depend on the rest of the batch.
     """
-    _, row, position, count = count_terms(texts, terms)
-    weight = (1 + np.log(count)) * idf[position]
-    norm = np.sqrt(np.bincount(row, weight * weight, len(texts)))
-    return row, position, weight / np.where(norm > 0, norm, 1)[row]
+    counts = count_terms(texts, terms)
+    return counts.row, counts.term, unit_weights(counts, idf)
+
+
+def unit_weights(counts: TermCounts, idf: np.ndarray) -> np.ndarray:
+    """The TF-IDF weight of each count, scaled so that every text's vector has length 1."""
+    weight = (1 + np.log(counts.count)) * idf[counts.term]
+    norm = np.sqrt(np.bincount(counts.row, weight * weight))
+    return weight / np.where(norm > 0, norm, 1)[counts.row]

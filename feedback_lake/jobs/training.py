@@ -123,6 +123,7 @@ def publish_star_model(reviews: DataFrame, output_dir: str) -> tuple[DataFrame,
         "target": star_rating.TARGET,
         "seed": star_rating.SEED,
         "trained_ratings": model.settings["ratings"],
+        **{name: model.settings[name] for name in ("converged", "iterations")},
         **{name: sum(rows[name].to_pylist()) for name in ("training_rows", "test_rows")},
         **{name: rows[name][0].as_py() for name in _OVERALL_STAR_METRICS},
         "classes": rows.drop_columns(list(_OVERALL_STAR_METRICS)).to_pylist(),

@@ -6,11 +6,21 @@ gradient there. It only ever holds vectors of the vocabulary's size.
 
 from collections import deque
 from collections.abc import Callable, Generator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
+
+class Solution(NamedTuple):
+    """Where a search ended, after how many steps, and whether that is the optimum."""
+
+    point: np.ndarray
+    iterations: int
+    converged: bool
+
+
 Evaluation = tuple[float, np.ndarray]
-Search = Generator[np.ndarray, Evaluation, np.ndarray]
+Search = Generator[np.ndarray, Evaluation, Solution]
 
 # A search ends once it is this close to the optimum, as a share of the coefficients' length.
 TOLERANCE = 0.02
@@ -18,6 +28,8 @@ TOLERANCE = 0.02
 _RECENT_STEPS = 10
 _MEMORY = 20
 _MAX_HALVINGS = 20
+# A gain below this share of the objective is lost in the rounding of the loss.
+_RESOLUTION = 1e-5
 
 
 def descend(curvature: np.ndarray, max_iterations: int) -> Search:
@@ -25,11 +37,12 @@ def descend(curvature: np.ndarray, max_iterations: int) -> Search:
     point = np.zeros_like(curvature)
     objective, gradient = yield point
     history = deque(maxlen=_MEMORY)
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         if _is_close(point, gradient, history):
-            break
+            return Solution(point, iteration, True)
         step = -_inverse_curvature_times(gradient, history, curvature)
         step *= min(1, -objective / _dot(gradient, step))
+        expected_gain = -_dot(gradient, step)
         for _ in range(_MAX_HALVINGS):
             trial = point + step
             loss, loss_gradient = yield trial
@@ -38,12 +51,12 @@ def descend(curvature: np.ndarray, max_iterations: int) -> Search:
                 break
             step /= 2
         else:
-            break
+            return Solution(point, iteration, bool(expected_gain <= _RESOLUTION * objective))
         change = loss_gradient + trial - gradient
         if _dot(step, change) > 0:
             history.append((step, change, _dot(step, change)))
         point, objective, gradient = trial, reached, loss_gradient + trial
-    return point
+    return Solution(point, max_iterations, _is_close(point, gradient, history))
 
 
 def _is_close(point: np.ndarray, gradient: np.ndarray, history: deque) -> bool:
@@ -82,7 +95,7 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
 
 def minimize_together(
     searches: dict[int, Search], evaluate: Callable[[dict[int, np.ndarray]], Sequence[Evaluation]]
-) -> dict[int, np.ndarray]:
+) -> dict[int, Solution]:
     """Run searches in step, so that one call of `evaluate` serves all that are unfinished."""
     points = {name: next(search) for name, search in searches.items()}
     results = {}

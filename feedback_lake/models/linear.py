@@ -15,10 +15,14 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 
+from feedback_lake.errors import ConvergenceError
 from feedback_lake.functions.terms import tfidf
-from feedback_lake.models.descent import Evaluation, descend, minimize_together
+from feedback_lake.models.descent import Evaluation, Solution, descend, minimize_together
 from feedback_lake.models.features import broadcast_vocabulary
 
+# Only a guard against an endless search. A fit that reaches it fails.
+MAX_ITERATIONS = 5000
+
 # Feature values and loss slopes are whole multiples of one over this.
 _GRID = 2**15
 
@@ -55,9 +59,8 @@ def fit_against_rest(
     class_rows: Sequence[int],
     targets: Sequence[int],
     loss: Loss,
-    max_iterations: int,
-) -> list[tuple[np.ndarray, float]]:
-    """Coefficients and intercept that tell each target class from all others.
+) -> list[Solution]:
+    """For each target class, the coefficients and then the intercept that tell it from all others.
 
     `label` numbers the classes from 0 and `class_rows` gives their sizes. Each fit minimises half
     its squared coefficients plus the summed loss, with rows weighted so that classes count equally.
@@ -72,11 +75,21 @@ def fit_against_rest(
     try:
         blocks.count()
         tasks = blocks.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
-        searches = {target: descend(curvature, max_iterations) for target in targets}
+        searches = {target: descend(curvature, MAX_ITERATIONS) for target in targets}
         fits = minimize_together(searches, lambda at: _one_pass(tasks, at, class_weights, loss))
     finally:
         blocks.unpersist()
-    return [(fits[target][:-1], float(fits[target][-1])) for target in targets]
+    if unfinished := {target: fit.iterations for target, fit in fits.items() if not fit.converged}:
+        raise ConvergenceError(f"fits ended short of the optimum; steps by class: {unfinished}")
+    return [fits[target] for target in targets]
+
+
+def convergence(fits: Sequence[Solution]) -> dict:
+    """What a model's settings and metrics record about its fits."""
+    return {
+        "converged": all(fit.converged for fit in fits),
+        "iterations": [fit.iterations for fit in fits],
+    }
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:

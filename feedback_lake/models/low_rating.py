@@ -6,7 +6,7 @@ from functools import partial
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedback_lake.errors import TrainingInputError
@@ -24,7 +24,6 @@ from feedback_lake.session import run_together
 from feedback_lake.sources.predictions import PROBABILITY_DIGITS
 
 TARGET = "low_rating: 1 for one or two stars, else 0"
-MAX_ITERATIONS = 300
 DEVELOPMENT_SPLITS = ("train", "validation")
 
 _SEARCH_COLUMNS = (
@@ -66,12 +65,13 @@ def require_usable_splits(
 def fit(train: DataFrame, size: SplitSize, vocabulary: pa.Table) -> TextModel:
     """Logistic regression: class-balanced log loss plus half the squared coefficients."""
     class_rows = [size.rows - size.low_rows, size.low_rows]
-    ((coefficients, intercept),) = linear.fit_against_rest(
-        train, vocabulary, F.col("low_rating"), class_rows, [1], linear.LOG_LOSS, MAX_ITERATIONS
+    fits = linear.fit_against_rest(
+        train, vocabulary, F.col("low_rating"), class_rows, [1], linear.LOG_LOSS
     )
-    terms = vocabulary.append_column("coefficient", pa.array(coefficients))
+    point = fits[0].point
+    terms = vocabulary.append_column("coefficient", pa.array(point[:-1]))
     settings = {"target": TARGET, "threshold": metrics.NEUTRAL_THRESHOLD / 100}
-    return TextModel(terms, {"coefficient": intercept}, settings)
+    return TextModel(terms, {"coefficient": float(point[-1])}, settings | linear.convergence(fits))
 
 
 def with_probabilities(reviews: DataFrame, model: TextModel) -> DataFrame:
@@ -96,6 +96,43 @@ def score(reviews: DataFrame, model: TextModel) -> DataFrame:
     return with_calls(with_probabilities(reviews, model), model)
 
 
+def flag_reasons(reviews: DataFrame, model: TextModel, limit: int = 5) -> DataFrame:
+    """For each flagged review, the `limit` terms that push it hardest towards a low rating.
+
+    `positive_total` and `negative_total` sum the contributions of all its terms, listed or not.
+    """
+
+    def summed(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term.contribution)
+
+    def ranked(term: Column) -> Column:
+        strength = F.round(term.contribution, PROBABILITY_DIGITS)
+        return F.struct((-strength).alias("order"), term.alias("reason"))
+
+    flagged = score(reviews, model).where("predicted_low_rating = 1")
+    pushing = F.filter("contributions", lambda term: term.contribution > 0)
+    pulling = F.filter("contributions", lambda term: term.contribution < 0)
+    explained = model.with_contributions(flagged).select(
+        "review_id",
+        "parent_asin",
+        "probability_low_rating",
+        *named(
+            positive_total=summed(pushing),
+            negative_total=summed(pulling),
+            reasons=F.slice(F.sort_array(F.transform(pushing, ranked)), 1, limit).reason,
+        ),
+    )
+    return explained.select("*", F.posexplode("reasons")).selectExpr(
+        "review_id",
+        "pos + 1 AS reason_rank",
+        "parent_asin",
+        "probability_low_rating",
+        "col.*",
+        "positive_total",
+        "negative_total",
+    )
+
+
 def tune_threshold(model: TextModel, validation_scores: DataFrame) -> TextModel:
     """Give a model the threshold with the best F1 on its validation scores."""
     best = metrics.threshold_sweep(validation_scores).where("selected")

@@ -19,9 +19,6 @@ MAX_FEATURES = 30_000
 
 TARGET = "rating: one to five stars"
 
-# Further iterations no longer move the test metrics.
-MAX_ITERATIONS = 40
-
 
 def split_by_rating(reviews: DataFrame, seed: int = SEED) -> DataFrame:
     """Split stored reviews 80/20 with an exact quota, `rating_test_rows`, for each rating."""
@@ -39,7 +36,7 @@ def fit(train: DataFrame, rating_rows: Mapping[int, int]) -> TextModel:
     settings = {"target": TARGET, "ratings": ratings}
     terms = features.collect_vocabulary(features.fit_vocabulary(train, MAX_FEATURES))
     if len(ratings) < 2:
-        return TextModel(terms, {}, settings)
+        return TextModel(terms, {}, settings | linear.convergence([]))
 
     fits = linear.fit_against_rest(
         train,
@@ -48,13 +45,12 @@ def fit(train: DataFrame, rating_rows: Mapping[int, int]) -> TextModel:
         class_rows=[rating_rows.get(rating, 0) for rating in RATINGS],
         targets=[rating - 1 for rating in ratings],
         loss=linear.SQUARED_HINGE,
-        max_iterations=MAX_ITERATIONS,
     )
     intercepts = {}
-    for rating, (coefficients, intercept) in zip(ratings, fits):
-        terms = terms.append_column(_output(rating), pa.array(coefficients))
-        intercepts[_output(rating)] = intercept
-    return TextModel(terms, intercepts, settings)
+    for rating, solution in zip(ratings, fits):
+        terms = terms.append_column(_output(rating), pa.array(solution.point[:-1]))
+        intercepts[_output(rating)] = float(solution.point[-1])
+    return TextModel(terms, intercepts, settings | linear.convergence(fits))
 
 
 def predict(reviews: DataFrame, model: TextModel) -> DataFrame:

@@ -5,12 +5,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedback_lake.functions.labels import SERVING_THRESHOLD
 from feedback_lake.functions.numbers import finite, or_zero
-from feedback_lake.functions.terms import tfidf
+from feedback_lake.functions.terms import count_terms, tfidf, unit_weights
 from feedback_lake.models.features import MAX_BROADCAST_TERMS
 from feedback_lake.operators.frames import evaluate_once
 from feedback_lake.operators.joins import lookup_join
@@ -23,6 +24,8 @@ from feedback_lake.sources.versions import VersionedTable
 # Earlier models were exported as a bare term table, and all use this intercept.
 TERM_TABLE_INTERCEPT = -0.5
 
+_CONTRIBUTION = struct(term=STRING, term_count=BIGINT, contribution=DOUBLE)
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -52,13 +55,13 @@ class TextModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "TextModel":
-        """Load a saved model, by default its latest version, or a `.parquet` term table."""
+        """Load a `.parquet` term table, or a saved model: its released version, else its latest."""
         if path.rstrip("/").endswith(".parquet"):
             terms = read_parquet(spark, path, MODEL_TERMS)
             intercepts = {"coefficient": TERM_TABLE_INTERCEPT}
             return cls.from_frame(terms, intercepts, {"threshold": SERVING_THRESHOLD})
         saved = VersionedTable(spark, path)
-        version = version or saved.latest()
+        version = version or saved.marked() or saved.latest()
         terms, manifest = saved.read(version), saved.manifest(version)
         return cls.from_frame(terms, manifest["intercepts"], manifest["settings"])
 
@@ -100,6 +103,36 @@ class TextModel:
 
         return evaluate_once(reviews, "margins", margins("review_text"))
 
+    def with_contributions(self, reviews: DataFrame, output: str = "coefficient") -> DataFrame:
+        """Add `contributions`: each known term, its count, and its part of a linear score."""
+        if isinstance(self.terms, DataFrame):
+            return self._contributions_by_join(reviews, output)
+        shared, names = reviews.sparkSession.sparkContext.broadcast(self.terms), _CONTRIBUTION.names
+
+        @F.arrow_udf(T.ArrayType(_CONTRIBUTION))
+        def contributions(texts: pa.Array) -> pa.Array:
+            terms = shared.value
+            counts = count_terms(texts, terms["term"].combine_chunks())
+            weight = unit_weights(counts, terms["idf"].to_numpy())
+            parts = weight * terms[output].to_numpy()[counts.term]
+            fields = [counts.terms.take(counts.term), counts.count, parts]
+            offsets = np.searchsorted(counts.row, np.arange(len(texts) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names))
+
+        return evaluate_once(reviews, "contributions", contributions("review_text"))
+
+    def _contributions_by_join(self, reviews: DataFrame, output: str) -> DataFrame:
+        reviews = materialize(reviews)
+        known = lookup_join(term_rows(reviews, ["review_id"]), self.terms, ["term"])
+        weight = (1 + F.ln("term_count")) * F.col("idf")
+        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("review_id")))
+        unit_weight = or_zero(F.try_divide(weight, norm))
+        parts = known.withColumn("contribution", unit_weight * F.col(output))
+        listed = F.sort_array(F.collect_list(F.struct(*_CONTRIBUTION.names)))
+        per_review = parts.groupBy("review_id").agg(listed.alias("contributions"))
+        joined = reviews.join(per_review, "review_id", "left")
+        return joined.withColumn("contributions", F.coalesce("contributions", F.array()))
+
     def _margins_by_join(self, reviews: DataFrame) -> DataFrame:
         reviews = materialize(reviews)
         known = lookup_join(term_rows(reviews, ["review_id"]), self.terms, ["term"])
