@@ -13,8 +13,8 @@ from feedback_lake.plans import gold, quality
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY, in_category
 from feedback_lake.session import run_together
 from feedback_lake.sources.catalog import Namespace
-from feedback_lake.sources.sinks import read_parquet
 from feedback_lake.sources.storage import Location
+from feedback_lake.sources.versions import Lake
 
 RATING_MONTHLY = "agg_rating_monthly"
 PRODUCT_MONTHLY = "agg_product_monthly"
@@ -76,10 +76,8 @@ def check_gold(
 ) -> Report:
     """Reconcile stored Gold tables with stored Silver again, changing nothing."""
     facts, products = read_silver(spark, silver_root)
-    stored = {
-        name: read_parquet(spark, f"{gold_root}/{name}", rows.schema)
-        for name, rows in gold_rows(facts, products).items()
-    }
+    schemas = {name: rows.schema for name, rows in gold_rows(facts, products).items()}
+    stored = dict(zip(schemas, Lake(spark, gold_root).read(schemas)))
     return require_reconciled(reconcile(in_category(facts, category), stored))
 
 

@@ -1,28 +1,46 @@
 """Keeping Silver and Gold current load by load, without going back to earlier raw data.
 
-Every change is committed as a new table version, so a job that stops midway leaves the previous
-version readable. Every change is also idempotent, so the remedy is to run the load again.
+Every change is staged as new table versions and then published in one step, so a job that stops
+midway leaves the previous state readable. Every change is also idempotent, so the remedy is to run
+the load again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedback_lake.functions.times import utc_year
+from feedback_lake.errors import LakeError, ReconciliationError
+from feedback_lake.functions.labels import is_low_rating
+from feedback_lake.functions.numbers import total
 from feedback_lake.jobs import Report
-from feedback_lake.operators.frames import named, stack
+from feedback_lake.jobs.gold import MODEL_TRAINING, PRODUCT_MONTHLY, RATING_MONTHLY
+from feedback_lake.jobs.silver import FACTS, PRODUCTS
+from feedback_lake.operators.frames import as_dict, named, require_columns, stack
 from feedback_lake.operators.joins import lookup_join
 from feedback_lake.operators.scratch import frees_its_scratch, materialize
-from feedback_lake.plans import gold, products, reviews
+from feedback_lake.plans import gold, products, quality, reviews
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY
 from feedback_lake.schemas import DIM_PRODUCT, FACT_PARTITIONS
 from feedback_lake.session import run_together
+from feedback_lake.sources.catalog import Namespace, is_among
 from feedback_lake.sources.jsonl import parse_products, well_formed
 from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.tables import read_raw_reviews
-from feedback_lake.sources.versions import VersionedTable, read_current
+from feedback_lake.sources.upserts import Upsert, stage_upsert
+from feedback_lake.sources.versions import Lake, VersionedTable, Versions, read_current
 
 _ARRIVALS = ("first_ingested_at", "last_ingested_at")
-_DERIVED = ("review_text", "review_month", *FACT_PARTITIONS)
+_DERIVED = ("review_text", "review_month", "values_hash", *FACT_PARTITIONS)
+# The columns in which copies of one review can differ.
+_MUTABLE = ("rating", "title_clean", "text_clean", "asin", "helpful_vote", "verified_purchase")
+
+_GOLD_PARTITIONS = {
+    RATING_MONTHLY: (),
+    PRODUCT_MONTHLY: ("review_year",),
+    MODEL_TRAINING: ("split_name", "review_year"),
+}
 
 
 class FactStore:
@@ -43,90 +61,186 @@ class FactStore:
         self.category = category
         self.keep_first = keep_first
 
-    def merge(self, load: DataFrame) -> list[int]:
-        """Merge raw reviews. Only the years that they were written in are read and rewritten."""
+    def merge(self, load: DataFrame) -> Upsert:
+        """Merge raw reviews and commit. Only files that hold a re-sent review are written anew."""
+        upsert = self.stage(load)
+        self.table.commit(upsert.version)
+        return upsert
+
+    def stage(self, load: DataFrame) -> Upsert:
+        """Write the merged table as a version that is yet to be committed."""
+        if self.table.latest():
+            require_columns(self.table.read(only=[]), ["source_row", *_ARRIVALS])
         arrived = reviews.clean(load).withColumns(dict.fromkeys(_ARRIVALS, F.col("ingested_at")))
-        years = sorted(row[0] for row in arrived.select(utc_year("review_ts")).distinct().collect())
-        arrived = self._as_stored(arrived)
-        stored = self.table.read_or_empty(arrived.schema).where(self.in_years(years))
+        changes_if = (
+            f"{self._preference('new.')} > {self._preference('old.')}"
+            " OR new.first_ingested_at < old.first_ingested_at"
+            " OR new.last_ingested_at > old.last_ingested_at"
+        )
+        compared = ["source_row", "values_hash", *_ARRIVALS]
+        offered = self._winners(self._as_stored(arrived))
+        return stage_upsert(self.table, offered, ["review_id"], compared, changes_if, self._winners)
 
-        copies = stack(stored, arrived).drop(*_DERIVED)
-        values = F.struct(*copies.drop("review_id", *_ARRIVALS).columns)
+    def _winners(self, copies: DataFrame) -> DataFrame:
+        values = F.struct(*copies.drop("review_id", *_ARRIVALS, *_DERIVED).columns)
         merged = copies.groupBy("review_id").agg(
             *named(
-                winner=F.max_by(values, self._preference()),
+                winner=F.max_by(values, F.expr(self._preference())),
                 first_ingested_at=F.min("first_ingested_at"),
                 last_ingested_at=F.max("last_ingested_at"),
             )
         )
-        winners = merged.select("review_id", "winner.*", *_ARRIVALS)
-        self.table.replace(self._as_stored(winners), only=[(self.category, y) for y in years])
-        return years
-
-    def in_years(self, years: list[int]) -> Column:
-        """A filter that reads only this category's partitions of some years."""
-        return (F.col("category") == self.category) & F.col("review_year").isin(years)
+        return self._as_stored(merged.select("review_id", "winner.*", *_ARRIVALS))
 
-    def _preference(self) -> Column:
+    def _preference(self, of: str = "") -> str:
         if self.keep_first:
-            return F.bitwise_not("source_row")
-        return F.struct("last_ingested_at", "source_row")
+            return f"~{of}source_row"
+        return f"struct({of}last_ingested_at, {of}source_row)"
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return reviews.as_facts(rows, self.category, "source_row", *_ARRIVALS)
+        facts = reviews.as_facts(rows, self.category, "source_row", *_ARRIVALS)
+        return facts.withColumn("values_hash", F.xxhash64(*_MUTABLE, *map(F.isnull, _MUTABLE)))
+
+
+class IncrementalLake:
+    """The facts and products of one category, with Gold tables that always agree with them.
+
+    Gold rows are recomputed from deduplicated facts and never added to, so neither a re-sent
+    review nor a repeated load is counted twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        category: str = DEFAULT_CATEGORY,
+        keep_first: bool = False,
+        gold_tables: Sequence[str] = tuple(_GOLD_PARTITIONS),
+    ):
+        self.lake = Lake(spark, root)
+        layouts = {PRODUCTS: (), FACTS: FACT_PARTITIONS}
+        layouts |= {name: _GOLD_PARTITIONS[name] for name in gold_tables}
+        self.tables = {name: self.lake.member(name, keys) for name, keys in layouts.items()}
+        self._facts = FactStore(spark, str(self.tables[FACTS].root), category, keep_first)
+        self._gold_tables = gold_tables
+
+    def refresh(self, load: DataFrame, dimension: DataFrame) -> Report:
+        """Merge raw reviews, upsert products, restate what they touch, reconcile and publish."""
+        spark = self.lake.spark
+        facts, updates = run_together(
+            spark,
+            lambda: self._facts.stage(load),
+            lambda: stage_upsert(self.tables[PRODUCTS], dimension, ["parent_asin"]),
+        )
+        steps = {
+            RATING_MONTHLY: partial(self._restate_months, facts),
+            PRODUCT_MONTHLY: partial(self._restate_product_months, facts, updates),
+            MODEL_TRAINING: partial(self._restate_training, facts),
+        }
+        restated = run_together(spark, *[steps[name] for name in self._gold_tables])
+        staged = {FACTS: facts, PRODUCTS: updates, **dict(zip(self._gold_tables, restated))}
+        report = self._reconcile(staged)
+        self.lake.publish({name: upsert.version for name, upsert in staged.items()}, report=report)
+        return report
 
+    def _staged_facts(self, facts: Upsert, years: Sequence[int] | None = None) -> DataFrame:
+        category = self._facts.category
+        only = None if years is None else [(category, year) for year in years]
+        return reviews.in_category(self.tables[FACTS].read(facts.version, only), category)
 
-class ProductMonthlyStore:
-    """The product-by-month Gold table, together with the facts that it is derived from."""
+    def _restate_months(self, facts: Upsert) -> Upsert:
+        months = dict(facts.touched.select("review_month", "review_year").distinct().collect())
+        rows = self._staged_facts(facts, [*months.values()]).where(is_among("review_month", months))
+        table = self.tables[RATING_MONTHLY]
+        return stage_upsert(table, gold.rating_monthly(rows), ["review_month"])
 
-    def __init__(self, spark: SparkSession, root: str, category: str = DEFAULT_CATEGORY):
-        self.facts = FactStore(spark, f"{root}/fact_review", category, keep_first=True)
-        self.table = VersionedTable(spark, f"{root}/agg_product_monthly", ["review_year"])
+    def _restate_product_months(self, facts: Upsert, updates: Upsert) -> Upsert:
+        """The months of new and changed facts, and every month of a new or changed product."""
+        keys = ["parent_asin", "review_month", "review_year"]
+        changed = materialize(updates.touched.select("parent_asin"))
+        touched = facts.touched.select(*keys)
+        if not changed.isEmpty():
+            months = self._staged_facts(facts).select("review_id", *keys)
+            reached = lookup_join(months, changed, ["parent_asin"], "left_semi", stored=True)
+            touched = stack(touched, reached.drop("review_id"))
+        touched = materialize(touched.distinct())
+        years = [row.review_year for row in touched.select("review_year").distinct().collect()]
+        in_years = self._staged_facts(facts, years)
+        rows = lookup_join(in_years, touched, keys, "left_semi", stored=True)
+        restated = gold.product_monthly(rows, self.tables[PRODUCTS].read(updates.version))
+        return stage_upsert(self.tables[PRODUCT_MONTHLY], restated, keys)
 
-    def refresh(self, load: DataFrame, dimension: DataFrame) -> list[int]:
-        """Merge a load into the facts, then recompute the product months that it touches.
+    def _restate_training(self, facts: Upsert) -> Upsert:
+        rows = self.tables[FACTS].read_written(facts.version)
+        rows = rows.join(facts.touched.select("review_id"), "review_id", "left_semi")
+        table = self.tables[MODEL_TRAINING]
+        return stage_upsert(table, gold.model_training(rows), ["review_id"], compared=["rating"])
 
-        Figures are recomputed from deduplicated facts and never added to, so neither a re-sent
-        review nor a repeated load is counted twice.
-        """
-        keys = ["parent_asin", "review_month"]
-        years, touched = run_together(
-            load.sparkSession,
-            lambda: self.facts.merge(load),
-            lambda: materialize(reviews.as_facts(reviews.clean(load)).select(*keys).distinct()),
+    def _reconcile(self, staged: Mapping[str, Upsert]) -> Report:
+        """Count every staged table's changes and reviews, and fail unless Gold matches Silver."""
+        rows = {name: self.tables[name].read(upsert.version) for name, upsert in staged.items()}
+        rows[FACTS] = reviews.in_category(rows[FACTS], self._facts.category)
+        coverage, *accounts = run_together(
+            self.lake.spark,
+            lambda: as_dict(quality.join_coverage(rows[FACTS], rows[PRODUCTS])),
+            *[partial(_account, name, rows[name], upsert) for name, upsert in staged.items()],
         )
-        facts = self.facts.table.read().where(self.facts.in_years(years))
-        facts = lookup_join(facts, touched, keys, "left_semi", stored=True)
-        restated = gold.product_monthly(facts, dimension)
-        stored = self.table.read_or_empty(restated.schema).where(F.col("review_year").isin(years))
-        untouched = stored.join(touched, keys, "left_anti")
-        self.table.replace(stack(restated, untouched), only=[(year,) for year in years])
-        return years
+        expected = dict.fromkeys(staged, coverage["review_rows"])
+        expected |= {PRODUCTS: None, PRODUCT_MONTHLY: coverage["matched_review_rows"]}
+        if any(entry["review_total"] != expected[entry["table_name"]] for entry in accounts):
+            raise ReconciliationError(f"Gold does not reconcile with Silver: {accounts}")
+        return {"tables": accounts, "unmatched_review_rows": coverage["unmatched_review_rows"]}
+
+
+def _account(name: str, rows: DataFrame, upsert: Upsert) -> Report:
+    if "rating" in rows.columns:
+        held = F.count("*"), F.count_if(is_low_rating())
+    elif "review_count" in rows.columns:
+        held = total("review_count"), total("low_rating_count")
+    else:
+        held = F.lit(None), F.lit(None)
+    size, review_total, low_total = rows.agg(F.count("*"), *held).first()
+    # A copy of a fact may only widen its span of arrivals, which is no change to the review.
+    is_visible = "old.values_hash <> new.values_hash" if name == FACTS else "true"
+    changed, updated = upsert.changes.selectExpr("count(*)", f"count_if({is_visible})").first()
+    inserted = upsert.touched.count() - changed
+    return {
+        "table_name": name,
+        "inserted_rows": inserted,
+        "updated_rows": updated,
+        "unchanged_rows": size - inserted - updated,
+        "review_total": review_total,
+        "low_rating_total": low_total,
+    }
 
 
 def upsert_products(table: VersionedTable, update: DataFrame) -> DataFrame:
     """Replace or insert whole product rows. Returns the new table with each row's change."""
-    changes = materialize(products.upserted(table.read_or_empty(DIM_PRODUCT), update))
-    table.replace(changes.select(*DIM_PRODUCT.names))
-    return changes
+    before, update = table.read_or_empty(DIM_PRODUCT), materialize(update)
+    table.commit(stage_upsert(table, update, ["parent_asin"]).version)
+    return products.upserted(before, update)
+
 
+def _crawled_products(spark: SparkSession, metadata_path: str) -> DataFrame:
+    return products.dim_product(well_formed(parse_products(read_lines(spark, metadata_path))))
 
+
+@frees_its_scratch
 def merge_reviews(
     spark: SparkSession, load_path: str, table_root: str, category: str = DEFAULT_CATEGORY
 ) -> Report:
     """Merge one Parquet load of raw reviews into a versioned fact table; latest copies win."""
-    store = FactStore(spark, table_root, category)
-    years = store.merge(read_raw_reviews(spark, load_path))
-    return {"version": store.table.latest(), "rewritten_years": years}
+    upsert = FactStore(spark, table_root, category).merge(read_raw_reviews(spark, load_path))
+    resent = upsert.changes.count()
+    return {"version": upsert.version, "new": upsert.touched.count() - resent, "resent": resent}
 
 
 @frees_its_scratch
 def merge_products(spark: SparkSession, metadata_path: str, table_root: str) -> Report:
     """Upsert a crawl of product JSONL into a versioned product dimension."""
     table = VersionedTable(spark, table_root)
-    update = products.dim_product(well_formed(parse_products(read_lines(spark, metadata_path))))
-    outcomes = upsert_products(table, update).groupBy("change_type").count().collect()
-    return {"version": table.latest(), **dict(outcomes)}
+    changes = upsert_products(table, _crawled_products(spark, metadata_path))
+    return {"version": table.latest(), **dict(changes.groupBy("change_type").count().collect())}
 
 
 @frees_its_scratch
@@ -137,8 +251,39 @@ def refresh_product_monthly(
     root: str,
     category: str = DEFAULT_CATEGORY,
 ) -> Report:
-    """Restate the product months that one Parquet load of raw reviews reaches."""
-    store = ProductMonthlyStore(spark, root, category)
+    """Restate the product months that a load of raw reviews or a changed dimension reaches.
+
+    The first copy of a review wins, so the table equals one built from all loads at once.
+    """
+    lake = IncrementalLake(spark, root, category, keep_first=True, gold_tables=[PRODUCT_MONTHLY])
     dimension = read_current(spark, products_path, DIM_PRODUCT)
-    years = store.refresh(read_raw_reviews(spark, load_path), dimension)
-    return {"version": store.table.latest(), "rewritten_years": years}
+    return lake.refresh(read_raw_reviews(spark, load_path), dimension)
+
+
+@frees_its_scratch
+def refresh_lake(
+    spark: SparkSession,
+    load_path: str,
+    metadata_path: str,
+    lake_root: str,
+    namespace: str,
+    category: str = DEFAULT_CATEGORY,
+) -> Report:
+    """Bring Silver and all three Gold tables up to date with new reviews and a new crawl.
+
+    The load is Parquet and the crawl JSONL. The report says what changed in each table, and how
+    many facts still lack their product.
+    """
+    tables = IncrementalLake(spark, lake_root, category)
+    tables.lake.register(Namespace(spark, namespace, lake_root))
+    crawl = _crawled_products(spark, metadata_path)
+    return tables.refresh(read_raw_reviews(spark, load_path), crawl)
+
+
+def compact_table(spark: SparkSession, table_root: str, max_versions: int = 16) -> Report:
+    """Rewrite the partitions of a versioned table that many small loads have been added to."""
+    layout = Versions(spark, table_root).manifest().get("partition_by")
+    if layout is None:
+        raise LakeError(f"{table_root} is not a versioned table")
+    table = VersionedTable(spark, table_root, layout)
+    return {"compacted_partitions": table.compact(max_versions), "version": table.latest()}

@@ -39,13 +39,15 @@ def raw_to_risk(
 class LakeRun:
     """One named run, with its own folder and namespace so that runs never disturb each other."""
 
-    def __init__(self, spark: SparkSession, lake_root: str, job_name: str):
+    def __init__(
+        self, spark: SparkSession, lake_root: str, job_name: str, namespace: str | None = None
+    ):
         self.spark = spark
         self.lake_root = lake_root
         self.job_name = job_name
         self.root = Location(spark, lake_root) / job_name
         place = hashlib.sha256(self.root.uri().encode()).hexdigest()[:8]
-        self.namespace = re.sub(r"[^a-z0-9]+", "_", f"{job_name}_{place}".lower())
+        self.namespace = namespace or re.sub(r"[^a-z0-9]+", "_", f"{job_name}_{place}".lower())
         self.reports: dict[str, Report] = {}
 
     def dashboard(

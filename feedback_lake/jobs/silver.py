@@ -1,13 +1,17 @@
 """Publishing, registering and checking the Silver star schema."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_lake.errors import CoverageError
+from feedback_lake.functions.numbers import total, total_if
 from feedback_lake.jobs import Report
-from feedback_lake.operators.frames import as_dict, named, side_by_side, stack
+from feedback_lake.operators.frames import as_dict, from_dicts, named, side_by_side, stack
 from feedback_lake.operators.scratch import frees_its_scratch, materialize
-from feedback_lake.plans import quality, reviews
+from feedback_lake.plans import gold, quality, reviews
 from feedback_lake.plans.products import dim_product
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY
 from feedback_lake.schemas import DIM_PRODUCT, FACT_PARTITIONS, FACT_REVIEW
@@ -16,6 +20,8 @@ from feedback_lake.sources.catalog import Namespace
 from feedback_lake.sources.jsonl import parse_products, parse_reviews, well_formed
 from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.sinks import read_parquet, write_parquet
+from feedback_lake.sources.upserts import stage_upsert
+from feedback_lake.sources.versions import Lake, VersionedTable
 
 FACTS, PRODUCTS = "fact_review", "dim_product"
 
@@ -29,7 +35,7 @@ def bronze_to_silver(
     category: str = DEFAULT_CATEGORY,
     whole_seconds: bool = False,
 ) -> Report:
-    """Build both Silver tables from landed JSONL, unless some review lacks its product.
+    """Publish one category of Silver from landed JSONL, unless some review lacks its product.
 
     The tables are built once into scratch space. What the coverage check saw is therefore exactly
     what gets published, and the JSON is parsed a single time. `whole_seconds` is for consumers
@@ -44,27 +50,44 @@ def bronze_to_silver(
     )
     if whole_seconds:
         facts = reviews.with_whole_seconds(facts)
+    counts, facts = _row_counts(facts, products), reviews.as_facts(facts, category)
     try:
-        return publish_silver(reviews.as_facts(facts, category), products, silver_root, stored=True)
+        return counts | publish_silver(facts, products, silver_root, category, stored=True)
     except CoverageError as refusal:
-        refusal.report |= _row_counts(facts, products)
+        refusal.report |= counts
         raise
 
 
 def publish_silver(
-    facts: DataFrame, products: DataFrame, silver_root: str, stored: bool = False
+    facts: DataFrame,
+    products: DataFrame,
+    silver_root: str,
+    category: str = DEFAULT_CATEGORY,
+    stored: bool = False,
 ) -> Report:
-    """Write Silver if every fact has its product. Otherwise fail and touch nothing."""
+    """Replace one category's facts and upsert its products, if every fact has its product.
+
+    Otherwise fail and touch nothing. Both tables are staged and then published in one step, so a
+    failed write leaves the earlier pair. Other categories keep their files and their products.
+    """
     unmatched = materialize(quality.unmatched_reviews(facts, products, stored))
     if count := unmatched.count():
         raise CoverageError(unmatched, count)
-    write_silver(facts, products, silver_root)
+    lake = Lake(facts.sparkSession, silver_root)
+    product_table, fact_table = lake.member(PRODUCTS), lake.member(FACTS, FACT_PARTITIONS)
+    facts = facts.withColumn("category", F.lit(category)).select(*FACT_REVIEW.names)
+    years = [values for values in fact_table.partitions() if values[0] == category]
+    versions = run_together(
+        lake.spark,
+        lambda: fact_table.stage(facts, only=years),
+        lambda: stage_upsert(product_table, products, ["parent_asin"]).version,
+    )
+    lake.publish(dict(zip((FACTS, PRODUCTS), versions)))
     return {
-        **_row_counts(*read_silver(facts.sparkSession, silver_root)),
         "unmatched_review_rows": 0,
         "published": True,
-        "fact_review_path": f"{silver_root}/{FACTS}",
-        "dim_product_path": f"{silver_root}/{PRODUCTS}",
+        "fact_review_path": str(fact_table.root),
+        "dim_product_path": str(product_table.root),
     }
 
 
@@ -78,27 +101,34 @@ def _row_counts(facts: DataFrame, products: DataFrame) -> Report:
 
 
 def write_silver(facts: DataFrame, products: DataFrame, silver_root: str) -> None:
-    """Overwrite both tables, without a coverage check."""
+    """Store both tables as new, plain Parquet folders, without a coverage check."""
     run_together(
         facts.sparkSession,
-        lambda: write_parquet(facts, f"{silver_root}/{FACTS}", FACT_PARTITIONS, mode="overwrite"),
-        lambda: write_parquet(products, f"{silver_root}/{PRODUCTS}", mode="overwrite"),
+        lambda: write_parquet(facts, f"{silver_root}/{FACTS}", FACT_PARTITIONS),
+        lambda: write_parquet(products, f"{silver_root}/{PRODUCTS}"),
     )
 
 
-def read_silver(spark: SparkSession, silver_root: str) -> tuple[DataFrame, DataFrame]:
-    """The stored facts and products."""
-    return (
-        read_parquet(spark, f"{silver_root}/{FACTS}", FACT_REVIEW),
-        read_parquet(spark, f"{silver_root}/{PRODUCTS}", DIM_PRODUCT),
-    )
+def read_silver(spark: SparkSession, silver_root: str) -> list[DataFrame]:
+    """The current facts and products, whether they were published, merged or stored plainly."""
+    return Lake(spark, silver_root).read({FACTS: FACT_REVIEW, PRODUCTS: DIM_PRODUCT})
 
 
 def register_silver(spark: SparkSession, silver_root: str, namespace: str) -> Report:
-    """Name the stored Silver folders for SQL users. Run it again to pick up new partitions."""
-    tables = Namespace(spark, namespace, silver_root)
-    tables.register(FACTS, f"{silver_root}/{FACTS}", FACT_REVIEW, FACT_PARTITIONS)
-    tables.register(PRODUCTS, f"{silver_root}/{PRODUCTS}", DIM_PRODUCT)
+    """Name the Silver tables for SQL users.
+
+    Published and merged tables are followed from then on. For plain folders, run this again to
+    pick up new partitions.
+    """
+    tables, lake = Namespace(spark, namespace, silver_root), Lake(spark, silver_root)
+    layouts = {PRODUCTS: (DIM_PRODUCT, ()), FACTS: (FACT_REVIEW, FACT_PARTITIONS)}
+    for name, (schema, partition_by) in layouts.items():
+        if VersionedTable(spark, str(lake.root / name)).started():
+            lake.member(name, partition_by)
+        else:
+            tables.register(name, str(lake.root / name), schema, partition_by)
+    if lake.versions():
+        lake.register(tables)
     return {table: tables.qualified(table) for table in (FACTS, PRODUCTS)}
 
 
@@ -124,6 +154,33 @@ def partition_inventory(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_profiles(
+    spark: SparkSession, silver_root: str, categories: Sequence[str]
+) -> list[Report]:
+    """What is published of each category: its reviews, their coverage and their years."""
+    if Lake(spark, silver_root).versions().get(FACTS):
+        facts, products = read_silver(spark, silver_root)
+    else:
+        facts, products = (from_dicts(spark, [], schema) for schema in (FACT_REVIEW, DIM_PRODUCT))
+    known = products.selectExpr("parent_asin", "price_status <=> 'valid' AS priced")
+    figures = named(
+        review_rows=total("review_count"),
+        low_rating_rows=total("low_rating_count"),
+        priced_review_rows=total_if(F.col("priced"), "review_count"),
+        unmatched_review_rows=total_if(F.isnull("priced"), "review_count"),
+        partition_count=F.count_distinct("review_year"),
+    )
+
+    def profile(category: str) -> Report:
+        groups = gold.tallies(reviews.in_category(facts, category), "parent_asin", "review_year")
+        measured = groups.join(known, "parent_asin", "left").agg(*figures)
+        return {"category": category, **as_dict(measured)}
+
+    measurements = [partial(profile, category) for category in categories]
+    size, *profiles = run_together(spark, products.count, *measurements)
+    return [measured | {"dim_product_rows": size} for measured in profiles]
+
+
 def check_silver(spark: SparkSession, silver_root: str, category: str = DEFAULT_CATEGORY) -> Report:
     """Measure the integrity of stored Silver tables and the coverage of their join."""
     facts, products = read_silver(spark, silver_root)

@@ -24,10 +24,6 @@ _HISTORY_COLUMNS = (
 class TrainingSets(Versions):
     """Published training tables, and a record of which one is current."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._marks = Versions(spark, str(self.root / "_current"))
-
     def add(self, training: DataFrame) -> int:
         """Store a new version by split, measure the stored files, and make it current."""
         previous, number = self.latest(), self.next_number()
@@ -44,18 +40,11 @@ class TrainingSets(Versions):
         self.make_current(number)
         return number
 
-    def make_current(self, number: int) -> None:
-        """Point readers at a published version, which may be an earlier one."""
-        if not self.is_published(number):
-            raise LakeError(f"{self.root} has no version {number}")
-        self._marks.publish(self._marks.next_number(), {"current_version": number})
-
     def current(self) -> int:
         """The version that was marked last."""
-        mark = self._marks.manifest()
-        if not mark:
+        if not (number := self.marked()):
             raise LakeError(f"{self.root} has no current version")
-        return mark["current_version"]
+        return number
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""

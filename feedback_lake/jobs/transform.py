@@ -10,11 +10,16 @@ from feedback_lake.operators.frames import as_dict, named, settle
 from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import gold, quality, reviews
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY
-from feedback_lake.schemas import FACT_PARTITIONS, FACT_REVIEW, REVIEW_RECORD
+from feedback_lake.schemas import FACT_REVIEW, REVIEW_RECORD
 from feedback_lake.session import run_together
 from feedback_lake.sources.jsonl import parse_reviews, well_formed
 from feedback_lake.sources.lines import read_lines
-from feedback_lake.sources.sinks import read_parquet, write_csv_report, write_parquet
+from feedback_lake.sources.sinks import (
+    partition_path,
+    read_parquet,
+    write_csv_report,
+    write_parquet,
+)
 from feedback_lake.sources.storage import Location
 
 
@@ -34,7 +39,8 @@ def transform_reviews(
 ) -> Report:
     """Clean review JSONL into Silver and small Gold tables, and report on its quality.
 
-    Titles and bodies are put in Unicode NFKC first. No product metadata is needed.
+    Titles and bodies are put in Unicode NFKC first. No product metadata is needed. Silver keeps
+    its other categories, and the Gold products describe this one.
     """
     parsed = reviews.with_compatible_text(parse_reviews(read_lines(spark, input_path)))
     presence = named(**{f"has_{key}": has_key("record", key) for key in REVIEW_RECORD.names})
@@ -47,9 +53,10 @@ def transform_reviews(
         raise MissingColumnsError(absent)
 
     facts = reviews.fact_review(well_formed(records), category)
+    own_folder = f"{silver_path(data_root)}/{partition_path(['category'], [category])}"
     order = ["review_ts", "review_id"]
-    write_parquet(facts, silver_path(data_root), FACT_PARTITIONS, order, mode="overwrite")
-    facts = read_parquet(spark, silver_path(data_root), FACT_REVIEW)
+    write_parquet(facts.drop("category"), own_folder, ["review_year"], order, mode="overwrite")
+    facts = reviews.in_category(read_parquet(spark, silver_path(data_root), FACT_REVIEW), category)
 
     gold_root = f"{data_root}/gold"
     features, counts = gold.model_features(facts), gold.rating_counts(facts)

@@ -9,7 +9,6 @@ from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from feedback_lake.errors import LakeError
 from feedback_lake.sources.storage import Location, TemporaryFolder
@@ -43,22 +42,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return str(_scratch_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def frees_its_scratch(job: Callable[..., Any]) -> Callable[..., Any]:
-    """Give a job a scratch folder of its own, which is removed as soon as the job succeeds.
+@contextmanager
+def own_scratch(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Give a block a scratch folder of its own, which is removed as soon as the block succeeds.
 
     After a failure it stays until the application ends, since the error may point into it.
     """
+    folder = TemporaryFolder(_scratch_folder(spark), purpose)
+    outer = _JOB_FOLDER.set(folder.location)
+    try:
+        yield
+    finally:
+        _JOB_FOLDER.reset(outer)
+    folder.remove()
+
+
+def frees_its_scratch(job: Callable[..., Any]) -> Callable[..., Any]:
+    """Run a job with its `own_scratch`."""
 
     @wraps(job)
     def run(spark: SparkSession, *arguments: Any, **options: Any) -> Any:
-        folder = TemporaryFolder(_scratch_folder(spark), job.__name__)
-        outer = _JOB_FOLDER.set(folder.location)
-        try:
-            report = job(spark, *arguments, **options)
-        finally:
-            _JOB_FOLDER.reset(outer)
-        folder.remove()
-        return report
+        with own_scratch(spark, job.__name__):
+            return job(spark, *arguments, **options)
 
     return run
 
@@ -77,14 +82,10 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Compute a step into a scratch table, and free the scratch tables that it made on the way."""
     path = scratch_path(spark, "table")
-
-    @frees_its_scratch
-    def write(_: SparkSession) -> StructType:
+    with own_scratch(spark, "step"):
         frame = step()
         frame.write.parquet(path)
-        return frame.schema
-
-    return spark.read.schema(write(spark)).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -26,10 +26,10 @@ def _star_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the predictions as CSV, register the folder, and read it back by name."""
-    namespace, root = inputs.scratch_namespace(spark)
-    path = predictions.predictions_path(root, "low-rating")
-    predictions.write_predictions(_predictions(spark, data_dir), path)
-    return predictions.register_predictions(namespace, path)
+    with inputs.scratch_namespace(spark) as (namespace, root):
+        path = predictions.predictions_path(root, "low-rating")
+        predictions.write_predictions(_predictions(spark, data_dir), path)
+        return predictions.register_predictions(namespace, path)
 
 
 def predictions_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

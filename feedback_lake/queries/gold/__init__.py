@@ -8,6 +8,7 @@ from feedback_lake.operators.scratch import materialize, scratch_path
 from feedback_lake.plans import analysis, gold, quality
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY, in_category
 from feedback_lake.queries import inputs
+from feedback_lake.sources.sinks import read_parquet
 
 
 def _category_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,9 @@ def _category_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _create(name: str, rows: DataFrame) -> DataFrame:
-    return gold_job.create_table(*inputs.scratch_namespace(rows.sparkSession), name, rows)
+    with inputs.scratch_namespace(rows.sparkSession) as (namespace, root):
+        registered = gold_job.create_table(namespace, root, name, rows)
+    return read_parquet(rows.sparkSession, f"{root}/{name}", registered.schema)
 
 
 def gold_rating_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,8 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create all three Gold tables and measure them against the facts that they came from."""
     facts = materialize(_category_facts(spark, data_dir).drop("title_clean", "text_clean", "asin"))
     products = inputs.products(spark, data_dir)
-    return gold_job.create_and_reconcile(*inputs.scratch_namespace(spark), facts, products)
+    with inputs.scratch_namespace(spark) as (namespace, root):
+        return gold_job.create_and_reconcile(namespace, root, facts, products)
 
 
 def gold_invariants(spark: SparkSession, data_dir: str) -> DataFrame:

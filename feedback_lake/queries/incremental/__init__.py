@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedback_lake.jobs.incremental import FactStore, ProductMonthlyStore, upsert_products
+from feedback_lake.jobs.gold import PRODUCT_MONTHLY
+from feedback_lake.jobs.incremental import FactStore, IncrementalLake, upsert_products
 from feedback_lake.jobs.training_sets import TrainingSets
+from feedback_lake.operators.frames import from_dicts
 from feedback_lake.operators.scratch import materialize, scratch_path
 from feedback_lake.plans import gold
-from feedback_lake.plans.products import dim_product
 from feedback_lake.plans.reviews import arrived, fact_review
 from feedback_lake.queries import inputs
-from feedback_lake.sources.jsonl import parse_products, well_formed
 from feedback_lake.sources.versions import VersionedTable
 
+_MID_2023 = "2023-07-01"
+_CHANGE_COLUMNS = """
+    table_name string, inserted_rows bigint, updated_rows bigint, unchanged_rows bigint,
+    review_total bigint, low_rating_total bigint
+"""
+
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging the arrivals before, during and after 2022 in turn."""
@@ -38,20 +44,20 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product dimension after a later crawl, with what changed for each product."""
     table = VersionedTable(spark, scratch_path(spark, "products"))
     table.replace(inputs.products(spark, data_dir))
-    later_crawl = well_formed(parse_products(inputs.product_lines(spark, data_dir)))
-    return upsert_products(table, dim_product(later_crawl))
+    return upsert_products(table, inputs.later_products(spark, data_dir))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product months as of mid-2023, refreshed with all later arrivals, beside their old counts."""
     raw = inputs.raw_reviews(spark, data_dir)
     products = materialize(inputs.products(spark, data_dir))
-    store = ProductMonthlyStore(spark, scratch_path(spark, "product-monthly"))
-    keys = ["parent_asin", "review_month"]
-    store.refresh(arrived(raw, before="2023-07-01"), products)
-    before = store.table.read().selectExpr(*keys, "review_count AS previous_review_count")
-    store.refresh(arrived(raw, since="2023-07-01"), products)
-    after = store.table.read().select(
+    root = scratch_path(spark, "product-monthly")
+    lake = IncrementalLake(spark, root, keep_first=True, gold_tables=[PRODUCT_MONTHLY])
+    table, keys = lake.tables[PRODUCT_MONTHLY], ["parent_asin", "review_month"]
+    lake.refresh(arrived(raw, before=_MID_2023), products)
+    before = table.read().selectExpr(*keys, "review_count AS previous_review_count")
+    lake.refresh(arrived(raw, since=_MID_2023), products)
+    after = table.read().select(
         *keys,
         "review_count",
         "average_rating",
@@ -62,6 +68,18 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(before, keys, "left").fillna({"previous_review_count": 0})
 
 
+def lake_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in each table when a lake of mid-2023 takes in later reviews and a new crawl."""
+    raw = inputs.raw_reviews(spark, data_dir)
+    with inputs.scratch_namespace(spark) as (namespace, root):
+        tables = IncrementalLake(spark, root)
+        tables.lake.register(namespace)
+        tables.refresh(arrived(raw, before=_MID_2023), inputs.products(spark, data_dir))
+        later_crawl = inputs.later_products(spark, data_dir)
+        report = tables.refresh(arrived(raw, since=_MID_2023), later_crawl)
+    return from_dicts(spark, report["tables"], _CHANGE_COLUMNS)
+
+
 def training_set_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of the training table as it stood at the end of 2022 and as it stands now."""
     raw = inputs.raw_reviews(spark, data_dir)

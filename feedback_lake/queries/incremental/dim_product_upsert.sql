@@ -1,18 +1,4 @@
--- uses: silver_dim_product, read_product_jsonl
-WITH crawled AS (
-    SELECT line_no,
-        regexp_replace(parent_asin, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS parent_asin,
-        regexp_replace(title, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS product_title,
-        regexp_replace(main_category, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS main_category,
-        price, price_status, average_rating, rating_number,
-        regexp_replace(store, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS store
-    FROM read_product_jsonl
-), fresh AS (
-    SELECT * EXCLUDE (line_no)
-    FROM crawled
-    WHERE parent_asin <> ''
-    QUALIFY row_number() OVER (PARTITION BY parent_asin ORDER BY line_no) = 1
-)
+-- uses: silver_dim_product, later_products
 SELECT fresh.*,
     CASE
         WHEN earlier.parent_asin IS NULL THEN 'inserted'
@@ -20,7 +6,7 @@ SELECT fresh.*,
         ELSE 'updated'
     END AS change_type,
     earlier.price AS previous_price
-FROM fresh
+FROM later_products fresh
 LEFT JOIN silver_dim_product earlier ON earlier.parent_asin = fresh.parent_asin
 UNION ALL
-SELECT *, 'kept', price FROM silver_dim_product ANTI JOIN fresh USING (parent_asin)
+SELECT *, 'kept', price FROM silver_dim_product ANTI JOIN later_products USING (parent_asin)

@@ -1,6 +1,8 @@
 """The inputs that most queries start from."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from feedback_lake.operators.scratch import scratch_path
 from feedback_lake.plans.products import dim_product
 from feedback_lake.plans.reviews import fact_review, low_rated_facts
 from feedback_lake.sources.catalog import Namespace
+from feedback_lake.sources.jsonl import parse_products, well_formed
 from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.tables import read_raw_reviews, read_table, table_path
 
@@ -48,12 +51,21 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_product(crawl(spark, data_dir))
 
 
+def later_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned products of the later crawl."""
+    return dim_product(well_formed(parse_products(product_lines(spark, data_dir))))
+
+
 def saved_model(spark: SparkSession, data_dir: str) -> TextModel:
     """The low-rating model that was published earlier."""
     return TextModel.load(spark, table_path(data_dir, "past_model_terms"))
 
 
-def scratch_namespace(spark: SparkSession) -> tuple[Namespace, str]:
-    """A new catalog namespace and an empty folder for its tables."""
-    root = scratch_path(spark, "lake")
-    return Namespace(spark, f"lake_{uuid.uuid4().hex}", root), root
+@contextmanager
+def scratch_namespace(spark: SparkSession) -> Iterator[tuple[Namespace, str]]:
+    """A catalog namespace that lasts as long as the block, and a folder that outlasts it."""
+    namespace = Namespace(spark, f"lake_{uuid.uuid4().hex}", scratch_path(spark, "namespace"))
+    try:
+        yield namespace, scratch_path(spark, "lake")
+    finally:
+        spark.sql(f"DROP DATABASE {namespace.name} CASCADE")

@@ -1,11 +1,14 @@
 """The Silver tables: how they are built, published and checked."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedback_lake.errors import CoverageError
 from feedback_lake.jobs import silver, transform
-from feedback_lake.operators.frames import from_dicts
-from feedback_lake.operators.scratch import scratch_path
+from feedback_lake.operators.frames import from_dicts, settle
+from feedback_lake.operators.joins import lookup_join
+from feedback_lake.operators.scratch import materialize, scratch_path
 from feedback_lake.plans import quality, reviews
 from feedback_lake.queries import inputs
 from feedback_lake.sources.tables import read_table, table_path
@@ -14,6 +17,11 @@ _PUBLICATION_COLUMNS = (
     "fact_review_rows bigint, dim_product_rows bigint, unmatched_review_rows bigint,"
     " published boolean"
 )
+_CATEGORY_COLUMNS = """
+    run_no int, category string, published boolean, review_rows bigint, low_rating_rows bigint,
+    priced_review_rows bigint, unmatched_review_rows bigint, partition_count bigint,
+    dim_product_rows bigint
+"""
 _QUALITY_COLUMNS = """
     input_rows bigint, malformed_json_rows bigint, invalid_rating_rows bigint,
     empty_text_rows bigint, missing_parent_asin_rows bigint, missing_user_id_rows bigint,
@@ -88,11 +96,38 @@ def bronze_to_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register Silver, then count each partition through the table names."""
-    namespace, root = inputs.scratch_namespace(spark)
-    silver.write_silver(inputs.facts(spark, data_dir), inputs.products(spark, data_dir), root)
-    silver.register_silver(spark, root, namespace.name)
-    facts, products = namespace.table(silver.FACTS), namespace.table(silver.PRODUCTS)
-    return silver.partition_inventory(facts, products)
+    with inputs.scratch_namespace(spark) as (namespace, root):
+        silver.write_silver(inputs.facts(spark, data_dir), inputs.products(spark, data_dir), root)
+        silver.register_silver(spark, root, namespace.name)
+        facts, products = namespace.table(silver.FACTS), namespace.table(silver.PRODUCTS)
+        return settle(silver.partition_inventory(facts, products))
+
+
+def silver_category_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish two categories into one Silver lake, and measure both after each of three runs.
+
+    The landed JSONL comes as accessories. The raw tables come as electronics, first whole, which
+    the coverage check may refuse, and then without the reviews that lack a product.
+    """
+    categories, rows = ("Accessories", reviews.DEFAULT_CATEGORY), []
+    landed = [table_path(data_dir, name) for name in ("review_lines", "product_lines")]
+    facts = materialize(inputs.facts(spark, data_dir))
+    products = materialize(inputs.products(spark, data_dir))
+    covered = lookup_join(facts, products, ["parent_asin"], "left_semi", stored=True)
+    root = scratch_path(spark, "silver")
+    runs = [
+        partial(silver.bronze_to_silver, spark, *landed, root, categories[0]),
+        partial(silver.publish_silver, facts, products, root, stored=True),
+        partial(silver.publish_silver, covered, products, root, stored=True),
+    ]
+    for run_no, run in enumerate(runs, 1):
+        try:
+            published = run()["published"]
+        except CoverageError:
+            published = False
+        measured = silver.category_profiles(spark, root, categories)
+        rows += [{"run_no": run_no, "published": published, **profile} for profile in measured]
+    return from_dicts(spark, rows, _CATEGORY_COLUMNS)
 
 
 def review_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,7 @@
--- uses: read_review_jsonl, read_product_jsonl
-WITH products AS (
-    SELECT DISTINCT
-        regexp_replace(parent_asin, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS product
-    FROM read_product_jsonl
-    WHERE product <> ''
-), facts AS (
-    SELECT DISTINCT
-        regexp_replace(user_id, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS reviewer,
-        regexp_replace(parent_asin, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS product,
-        timestamp_ms,
-        trim(concat(
-            trim(regexp_replace(title, '[\s\v\x85\pZ]+', ' ', 'g'), ' '), '. ',
-            trim(regexp_replace(text, '[\s\v\x85\pZ]+', ' ', 'g'), ' ')
-        ), '. ') AS review_text
-    FROM read_review_jsonl
-    WHERE rating IN (1, 2, 3, 4, 5) AND reviewer <> '' AND product <> '' AND review_text <> ''
-        AND timestamp_ms BETWEEN -9223372036854 AND 9223372036854
-)
+-- uses: landed_facts, later_products
 SELECT count(*) AS fact_review_rows,
-    (SELECT count(*) FROM products) AS dim_product_rows,
-    count(*) - count(products.product) AS unmatched_review_rows,
+    (SELECT count(*) FROM later_products) AS dim_product_rows,
+    count(*) - count(price_status) AS unmatched_review_rows,
     unmatched_review_rows = 0 AS published
-FROM facts
-LEFT JOIN products ON facts.product = products.product
+FROM landed_facts
+LEFT JOIN later_products USING (parent_asin)

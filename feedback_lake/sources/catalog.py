@@ -1,6 +1,6 @@
 """Named tables over stored folders, for people who use SQL. Tables are never dropped."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,12 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_among(expression: str, texts: Iterable[str]) -> str:
+    """The SQL condition that an expression equals one of some texts, of which there may be none."""
+    choices = ", ".join(map(_literal, texts))
+    return f"({expression} IN ({choices}))" if choices else "false"
+
+
 class Namespace:
     """A catalog database of external tables, created at `root` if it is absent."""
 
@@ -28,6 +34,11 @@ class Namespace:
         location = _literal(Location(spark, root).uri())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {location}")
 
+    @staticmethod
+    def exists(spark: SparkSession, name: str) -> bool:
+        """Whether the session's catalog has a database of this name."""
+        return spark.catalog.databaseExists(_identifier(name))
+
     def qualified(self, table: str) -> str:
         """A table's full name, quoted for use in SQL."""
         return f"{_identifier(self.name)}.{_identifier(table)}"
@@ -68,6 +79,12 @@ class Namespace:
             self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         return self.table(table)
 
+    def define_view(self, view: str, table: str, columns: Sequence[str], condition: str) -> None:
+        """Name some rows and columns of a table. An existing view changes in a single step."""
+        selection = f"{', '.join(map(_identifier, columns))} FROM {self.qualified(table)}"
+        verb = "ALTER VIEW" if self.has(view) else "CREATE VIEW"
+        self.spark.sql(f"{verb} {self.qualified(view)} AS SELECT {selection} WHERE {condition}")
+
     def require_unused(self, table: str, path: str) -> None:
         """Refuse a name that is taken or a folder that holds anything."""
         if self.has(table):

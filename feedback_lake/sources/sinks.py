@@ -1,5 +1,6 @@
 """Parquet and CSV output."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,15 @@ CSV_DIALECT = {
 _BYTES_PER_SLICE = 24 * 2**20
 _MAX_SLICES = 32
 
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_UNSAFE_IN_FOLDER = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def partition_path(columns: Sequence[str], values: Sequence) -> str:
+    """The folder of one partition inside its table, with a slash at the end."""
+    names = (_UNSAFE_IN_FOLDER.sub(lambda char: f"%{ord(char[0]):02X}", str(v)) for v in values)
+    return "".join(f"{column}={name}/" for column, name in zip(columns, names))
+
 
 def write_parquet(
     rows: DataFrame,

@@ -1,22 +1,27 @@
 """Outputs that change without ever being seen half written.
 
 Every change goes into a new folder `version=N`, and counts once its manifest is there. A job that
-stops early leaves a folder without a manifest, which readers pass over. Nothing is overwritten or
-removed. Each output expects one writer at a time.
+stops early leaves a folder without a manifest, which readers pass over. Tables that must change
+together form a `Lake`, whose one manifest says which version of each counts. Nothing is overwritten
+or removed. Each output expects one writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from feedback_lake.errors import LakeError, OutputExistsError
 from feedback_lake.operators.frames import from_dicts
-from feedback_lake.sources.sinks import read_parquet, write_parquet
+from feedback_lake.sources.catalog import Namespace, is_among
+from feedback_lake.sources.sinks import partition_path, read_parquet, write_parquet
 from feedback_lake.sources.storage import Location
 
 MANIFEST = "_manifest.json"
+FILE = "_file"
 
 
 class Versions:
@@ -56,49 +61,149 @@ class Versions:
         """Declare a version finished."""
         (self.folder(number) / MANIFEST).commit_json(manifest)
 
+    def make_current(self, number: int, **reasons: Any) -> None:
+        """Point readers at a finished version, which may be an earlier one, and record why."""
+        if not self.is_published(number):
+            raise LakeError(f"{self.root} has no version {number}")
+        marks = self._marks()
+        marks.publish(marks.next_number(), {"current_version": number, **reasons})
+
+    def marked(self) -> int | None:
+        """The version that was last made current, if any was."""
+        return self._marks().manifest().get("current_version")
+
+    def _marks(self) -> "Versions":
+        return Versions(self.spark, str(self.root / "_current"))
+
 
 class VersionedTable(Versions):
-    """A Parquet table whose manifest names, for each partition, the version that holds it."""
+    """A Parquet table whose manifest names, for each partition, the versions that hold its rows.
+
+    The manifest also lists the files of those versions whose rows were written anew since.
+    """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, root)
         self.partition_by = tuple(partition_by)
+        parent, _, self.name = self.root.uri().rpartition("/")
+        self._lake = Lake(spark, f"{parent}/")
+
+    def latest(self) -> int | None:
+        """The version that the table's lake has published; outside a lake, the highest finished."""
+        published = self._lake.versions()
+        return published[self.name] if self.name in published else super().latest()
 
-    def read(self, number: int | None = None) -> DataFrame:
+    def read(self, number: int | None = None, only: Iterable[Sequence] | None = None) -> DataFrame:
         """The table as of a version, by default the latest. Later commits do not affect it."""
+        return self.read_with_files(number, only).drop(FILE)
+
+    def read_or_empty(
+        self, schema: T.StructType, only: Iterable[Sequence] | None = None
+    ) -> DataFrame:
+        """The latest version, or no rows if nothing was committed yet."""
+        return self.read(only=only) if self.latest() else from_dicts(self.spark, [], schema)
+
+    def read_with_files(
+        self, number: int | None = None, only: Iterable[Sequence] | None = None
+    ) -> DataFrame:
+        """The rows, each with its file in `_file`. A filter on that column skips the other files.
+
+        If `only` lists partitions, each by its values, no other partition is even listed.
+        """
         manifest = self.manifest(number)
         if not manifest:
             raise FileNotFoundError(f"{self.root} holds no finished version")
-        return self._read(manifest)
+        partitions = manifest["partitions"]
+        if only is not None:
+            partitions = {path: partitions.get(path, []) for path in self._paths(only)}
+        return self._read(manifest, partitions)
 
-    def read_or_empty(self, schema: T.StructType) -> DataFrame:
-        """The latest version, or no rows if nothing was committed yet."""
-        manifest = self.manifest()
-        return self._read(manifest) if manifest else from_dicts(self.spark, [], schema)
+    def partitions(self) -> list[list[str]]:
+        """The values, as text, of each partition of the latest version."""
+        return [_values(path) for path in self.manifest().get("partitions", {})]
 
-    def replace(self, rows: DataFrame, only: Iterable[Sequence] | None = None, **notes: Any) -> int:
-        """Commit `rows` as the whole table, with `notes` in the manifest.
+    def read_written(self, number: int) -> DataFrame:
+        """Just the rows that a version wrote."""
+        manifest = self.manifest(number)
+        own = [path for path, numbers in manifest["partitions"].items() if number in numbers]
+        return self._read(manifest, dict.fromkeys(own, [number])).drop(FILE)
+
+    def stage(
+        self,
+        rows: DataFrame,
+        only: Iterable[Sequence] | None = None,
+        retire: Sequence[str] = (),
+        **notes: Any,
+    ) -> int:
+        """Write a version in which `rows` are the whole table, with `notes` in its manifest.
 
-        If `only` lists partitions, each by its values, the rows take the place of just those and
-        all other partitions keep their files.
+        If `only` lists partitions, the rows take the place of just those and of the files to
+        `retire`, and are added to the rest. Inside a lake, readers do not see the version yet.
         """
-        kept = {}
-        if only is not None:
-            kept = self.manifest().get("partitions", {})
-            for values in only:
-                kept.pop("".join(f"{c}={v}/" for c, v in zip(self.partition_by, values)), None)
+        if any(not name.startswith(("version=", "_", ".")) for name in self.root.names()):
+            raise OutputExistsError(f"{self.root} holds files that are not part of a version")
+        earlier = {} if only is None else self.manifest()
+        partitions = earlier.get("partitions", {})
+        for path in self._paths(only or ()):
+            partitions.pop(path, None)
+        retired = [file for file in earlier.get("retired", []) if _folder_of(file) in partitions]
         number = self.next_number()
         write_parquet(rows, str(self.folder(number)), self.partition_by)
-        partitions = kept | dict.fromkeys(self._written_partitions(number), number)
-        self.publish(number, {**notes, "partitions": partitions, "schema": rows.schema.jsonValue()})
+        for path in self._written_partitions(number):
+            partitions.setdefault(path, []).append(number)
+        layout = {
+            "partition_by": self.partition_by,
+            "partitions": partitions,
+            "retired": [*retired, *sorted(retire)],
+            "schema": rows.schema.jsonValue(),
+        }
+        self.publish(number, notes | layout)
         return number
 
+    def commit(self, number: int) -> int:
+        """Show readers a staged version."""
+        if self.latest() != number:
+            self._lake.publish({self.name: number})
+        return number
+
+    def replace(self, rows: DataFrame, only: Iterable[Sequence] | None = None, **notes: Any) -> int:
+        """Stage and commit `rows` as the whole table, or in the place of `only` some partitions."""
+        return self.commit(self.stage(rows, only, **notes))
+
+    def compact(self, max_versions: int) -> int:
+        """Rewrite the partitions that are spread over too many versions. Returns their number."""
+        partitions = self.manifest()["partitions"].items()
+        scattered = [_values(path) for path, numbers in partitions if len(numbers) > max_versions]
+        if scattered:
+            self.replace(self.read(only=scattered), scattered)
+        return len(scattered)
+
+    def register(self, tables: Namespace, number: int | None = None) -> None:
+        """Name a version for SQL users, as a view that selects its files from all that exist."""
+        manifest = self.manifest(number)
+        schema, keys = T.StructType.fromJson(manifest["schema"]), manifest["partition_by"]
+        files, layout = f"{self.name}_files", ["version", *keys]
+        versioned = T.StructType([*schema, T.StructField("version", T.LongType())])
+        tables.register(files, str(self.root), versioned, layout)
+        live = [
+            "/".join([str(version), *_values(path)])
+            for path, versions in manifest["partitions"].items()
+            for version in versions
+        ]
+        condition = is_among(f"concat_ws('/', {', '.join(layout)})", live)
+        if manifest["retired"]:
+            condition += f" AND NOT {is_among(_file_name(keys), manifest['retired'])}"
+        tables.define_view(self.name, files, schema.names, condition)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version does not use, for a retention policy to expire."""
         latest = self.latest() or 0
-        used = set(self.manifest().get("partitions", {}).values())
+        used = {n for numbers in self.manifest().get("partitions", {}).values() for n in numbers}
         return [str(self.folder(n)) for n in self.started() if n < latest and n not in used]
 
+    def _paths(self, partitions: Iterable[Sequence]) -> list[str]:
+        return [partition_path(self.partition_by, values) for values in partitions]
+
     def _written_partitions(self, number: int) -> list[str]:
         paths = [""]
         for column in self.partition_by:
@@ -109,18 +214,83 @@ class VersionedTable(Versions):
             ]
         return paths
 
-    def _read(self, manifest: dict[str, Any]) -> DataFrame:
+    def _read(self, manifest: dict[str, Any], partitions: Mapping[str, list[int]]) -> DataFrame:
         schema = T.StructType.fromJson(manifest["schema"])
-        paths = [str(self.folder(n) / name) for name, n in manifest["partitions"].items()]
+        paths = [f"{self.folder(n)}/{path}" for path, held in partitions.items() for n in held]
         if not paths:
-            return from_dicts(self.spark, [], schema)
+            return from_dicts(self.spark, [], schema).selectExpr("*", f"'' AS {FILE}")
         reader = self.spark.read.schema(schema).option("basePath", str(self.root))
-        return reader.parquet(*paths).select(*schema.names)
+        file_name = f"{_file_name(manifest['partition_by'])} AS {FILE}"
+        rows = reader.parquet(*paths).selectExpr(*schema.names, file_name)
+        return rows.where(f"NOT {is_among(FILE, manifest['retired'])}")
+
+
+class Lake:
+    """Versioned tables in one folder, whose staged versions are published in a single step."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = Location(spark, root)
+        self.states = Versions(spark, str(self.root / "_states"))
+
+    def versions(self) -> dict[str, int | None]:
+        """The published version of each member table."""
+        return self.states.manifest().get("tables", {})
+
+    def member(self, name: str, partition_by: Sequence[str] = ()) -> VersionedTable:
+        """A table to write to. From now on, what it stages stays unseen until it is published."""
+        table = VersionedTable(self.spark, str(self.root / name), partition_by)
+        if name not in self.versions():
+            self.publish({name: table.latest()})
+        return table
 
+    def publish(self, versions: Mapping[str, int | None], **notes: Any) -> None:
+        """Show readers these versions, all at once. Other tables and notes stay as they are."""
+        state = self.states.manifest()
+        state |= notes | {"tables": state.get("tables", {}) | dict(versions)}
+        self.states.publish(self.states.next_number(), state)
+        for namespace in state.get("namespaces", []):
+            if Namespace.exists(self.spark, namespace):
+                self._show(Namespace(self.spark, namespace, str(self.root)), state["tables"])
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a plain Parquet folder, or the latest version of a versioned table."""
+    def register(self, tables: Namespace) -> None:
+        """Name the published tables for SQL users, and keep those names current from now on."""
+        namespaces = {*self.states.manifest().get("namespaces", []), tables.name}
+        self.publish({}, namespaces=sorted(namespaces))
+
+    def read(self, schemas: Mapping[str, T.StructType]) -> list[DataFrame]:
+        """Some tables as of one and the same state. They may also be plain Parquet folders."""
+        versions = self.versions()
+        return [
+            read_current(self.spark, str(self.root / name), schema, versions.get(name))
+            for name, schema in schemas.items()
+        ]
+
+    def _show(self, tables: Namespace, versions: Mapping[str, int | None]) -> None:
+        """Views change one by one, in the order in which their tables became members."""
+        for name, number in versions.items():
+            if number:
+                VersionedTable(self.spark, str(self.root / name)).register(tables, number)
+
+
+def read_current(
+    spark: SparkSession, path: str, schema: T.StructType, number: int | None = None
+) -> DataFrame:
+    """Read a plain Parquet folder, or a versioned table, by default at its latest version."""
     table = VersionedTable(spark, path)
     if table.started():
-        return table.read().select(*schema.names)
+        return table.read(number).select(*schema.names)
     return read_parquet(spark, path, schema)
+
+
+def _file_name(partition_by: Sequence[str]) -> str:
+    """SQL for a file's percent-encoded path inside its version, which no other version has."""
+    return f"substring_index(_metadata.file_path, '/', -{len(partition_by) + 1})"
+
+
+def _folder_of(file_name: str) -> str:
+    return unquote(file_name[: file_name.rfind("/") + 1])
+
+
+def _values(path: str) -> list[str]:
+    return [unquote(part.partition("=")[2]) for part in path.split("/") if part]

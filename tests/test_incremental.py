@@ -4,20 +4,23 @@ import pytest
 
 from feedback_lake import schemas
 from feedback_lake.errors import LakeError
-from feedback_lake.jobs import incremental, training_sets
-from feedback_lake.jobs.incremental import FactStore, ProductMonthlyStore
+from feedback_lake.jobs import gold as gold_job
+from feedback_lake.jobs import incremental, reports, silver, training_sets
+from feedback_lake.jobs.incremental import FactStore, IncrementalLake
 from feedback_lake.jobs.training_sets import TrainingSets
 from feedback_lake.plans import gold
 from feedback_lake.plans.products import dim_product
 from feedback_lake.plans.reviews import fact_review
-from feedback_lake.sources.versions import VersionedTable
+from feedback_lake.sources.versions import Lake, VersionedTable
 from tests.builders import (
     epoch_ms,
+    numbered,
     product,
     product_line,
     raw_products,
     raw_reviews,
     review,
+    telling_reviews,
     utc,
     write_jsonl,
     write_rows,
@@ -36,7 +39,7 @@ LATE = [
 ]
 
 
-def stop(*_):
+def stop(*_, **__):
     raise KeyboardInterrupt
 
 
@@ -67,25 +70,92 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_restart_finishes(spark, tmp_
     assert values_of(store.table.read(), "rating") == [5, 5, 5]
 
     load = write_rows(tmp_path / "load.parquet", LATE, schemas.RAW_REVIEWS)
-    assert incremental.merge_reviews(spark, load, root)["rewritten_years"] == [2023]
+    assert incremental.merge_reviews(spark, load, root) == {"version": 3, "new": 0, "resent": 1}
     assert values_of(store.table.read(), "rating") == [3, 5, 5]
     assert len(list(tmp_path.glob("facts/*/category=Electronics/review_year=2010"))) == 1
 
 
-def test_a_refresh_stopped_between_silver_and_gold_counts_nothing_twice(spark, tmp_path):
-    products = dim_product(raw_products(spark, [product()]))
-    products.write.parquet(str(tmp_path / "products"))
-    store = ProductMonthlyStore(spark, str(tmp_path))
-    store.refresh(raw_reviews(spark, EARLY), products)
-    store.table.publish = stop
-    with pytest.raises(KeyboardInterrupt):
-        store.refresh(raw_reviews(spark, LATE), products)
+def test_new_ids_rewrite_nothing_and_a_resent_one_only_its_own_file(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path), "Home & Garden")
+    newcomer = review(source_row=8, user_id="NEW")
+    loads = [EARLY, [newcomer], [{**newcomer, "source_row": 9, "rating": 1.0}]]
+    versions = [store.merge(raw_reviews(spark, load)).version for load in [*loads, *loads]]
+    assert versions == [1, 2, 3, 3, 3, 3]
+    assert [store.table.read_written(number).count() for number in (1, 2, 3)] == [3, 1, 1]
+    merged = rows_of(store.table.read(), "source_row")
+    assert {row["source_row"]: row["rating"] for row in merged} == {5: 5, 6: 5, 7: 5, 9: 1}
+
+    assert incremental.compact_table(spark, str(tmp_path), 2)["compacted_partitions"] == 1
+    assert rows_of(store.table.read(), "source_row") == merged
+    assert store.table.manifest()["retired"] == []
+
+
+def test_checks_and_exports_count_merged_rows_once(spark, tmp_path):
+    root, first = str(tmp_path / "silver"), numbered(telling_reviews(150))
+    resent = [{**row, "helpful_vote": 99, "ingested_at": utc(2030, 1, 1)} for row in first[:100]]
+    for number, rows in enumerate([first[50:], resent]):
+        load = write_rows(tmp_path / f"{number}.parquet", rows, schemas.RAW_REVIEWS)
+        incremental.merge_reviews(spark, load, f"{root}/fact_review")
+        lines = [product_line(f"P{n}", price=str(number)) for n in range(20 + 10 * number)]
+        crawl = write_jsonl(tmp_path / str(number) / "a.jsonl", lines)
+        incremental.merge_products(spark, crawl, f"{root}/dim_product")
+        if not number:
+            silver.register_silver(spark, root, "merged")
+
+    checked = silver.check_silver(spark, root)
+    assert list(checked["fact_integrity"].values())[:2] == [150, 150]
+    assert list(checked["product_integrity"].values())[:2] == [30, 30]
+    assert spark.table("merged.fact_review").count() == 150
+    assert spark.table("merged.dim_product").count() == 30
+    built = gold_job.silver_to_gold(spark, root, str(tmp_path / "gold"), "merged")
+    assert built["product_aggregate_review_rows"] == 150
+    assert reports.export_analysis(spark, root, str(tmp_path / "export"))["review_count"] == 150
+
+
+def test_a_refresh_stopped_before_it_publishes_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    products, root = dim_product(raw_products(spark, [product()])), str(tmp_path)
+    products.write.parquet(f"{root}/products")
+    early, late = (
+        write_rows(tmp_path / f"{number}.parquet", rows, schemas.RAW_REVIEWS)
+        for number, rows in enumerate([EARLY, LATE])
+    )
+    incremental.refresh_product_monthly(spark, early, f"{root}/products", root)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Lake, "publish", stop)
+        incremental.refresh_product_monthly(spark, late, f"{root}/products", root)
+    assert values_of(silver.read_silver(spark, root)[0], "rating") == [5, 5, 5]
 
-    load = write_rows(tmp_path / "load.parquet", LATE, schemas.RAW_REVIEWS)
     rebuilt = gold.product_monthly(fact_review(raw_reviews(spark, EARLY + LATE)), products)
     for _ in range(2):
-        incremental.refresh_product_monthly(spark, load, str(tmp_path / "products"), str(tmp_path))
-        assert_same_rows(rows_of(store.table.read()), rows_of(rebuilt))
+        incremental.refresh_product_monthly(spark, late, f"{root}/products", root)
+        stored = VersionedTable(spark, f"{root}/agg_product_monthly").read()
+        assert_same_rows(rows_of(stored), rows_of(rebuilt))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_gold_equals_a_rebuild_after_a_late_and_a_repriced_product(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    rows = [review(parent_asin=key, timestamp_ms=epoch_ms(2010, 1, 1)) for key in "ABC"]
+    known = dim_product(raw_products(spark, [product("A"), product("C")]))
+    first = IncrementalLake(spark, root).refresh(raw_reviews(spark, rows), known)
+    assert first["unmatched_review_rows"] == 1
+
+    load = write_rows(tmp_path / "load", numbered([review(parent_asin="A")]), schemas.RAW_REVIEWS)
+    lines = [product_line("A", price="20"), product_line("B")]
+    crawl = write_jsonl(tmp_path / "in" / "a.jsonl", lines)
+    report = incremental.refresh_lake(spark, load, crawl, root, "refreshed")
+    assert [tuple(entry.values())[:4] for entry in report["tables"]] == [
+        ("fact_review", 1, 0, 3),
+        ("dim_product", 1, 1, 1),
+        ("agg_rating_monthly", 1, 0, 1),
+        ("agg_product_monthly", 2, 1, 1),
+        ("model_training", 1, 0, 3),
+    ]
+    for name, rebuilt in gold_job.gold_rows(*silver.read_silver(spark, root)).items():
+        assert_same_rows(rows_of(spark.table(f"refreshed.{name}")), rows_of(rebuilt))
+    versions = Lake(spark, root).versions()
+    incremental.refresh_lake(spark, load, crawl, root, "refreshed")
+    assert Lake(spark, root).versions() == versions
 
 
 def test_an_upsert_replaces_whole_rows_and_is_idempotent(spark, tmp_path):
@@ -98,7 +168,7 @@ def test_an_upsert_replaces_whole_rows_and_is_idempotent(spark, tmp_path):
     reports = [incremental.merge_products(spark, second, root) for _ in range(2)]
     assert reports == [
         {"version": 2, "kept": 1, "updated": 1, "inserted": 1},
-        {"version": 3, "kept": 1, "unchanged": 2},
+        {"version": 2, "kept": 1, "unchanged": 2},
     ]
     stores = values_of(VersionedTable(spark, root).read(), "parent_asin", "store")
     assert stores == [("A", "Shop"), ("B", None), ("C", "Shop")]

@@ -6,6 +6,8 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from feedback_lake import schemas
 from feedback_lake.errors import CoverageError, MissingColumnsError
@@ -14,6 +16,7 @@ from feedback_lake.operators.frames import from_dicts
 from feedback_lake.plans.products import dim_product
 from feedback_lake.plans.reviews import fact_review
 from feedback_lake.queries import silver as queries
+from feedback_lake.sources.versions import read_current
 from tests import brute_force
 from tests.builders import (
     epoch_ms,
@@ -39,7 +42,7 @@ def test_a_copy_and_a_bad_rating_leave_one_fact(spark):
     ]
 
 
-def test_silver_is_published_whole_or_not_at_all(spark, tmp_path):
+def test_silver_is_published_only_if_every_review_has_its_product(spark, tmp_path):
     lines = [review_line(), review_line(), review_line(timestamp_ms=epoch_ms(2019, 5, 1)), "{"]
     reviews = write_jsonl(tmp_path / "reviews" / "a.jsonl", lines)
     write_jsonl(tmp_path / "reviews" / "b.jsonl.tmp", [review_line(parent_asin="UNKNOWN")])
@@ -51,7 +54,8 @@ def test_silver_is_published_whole_or_not_at_all(spark, tmp_path):
     report = silver.bronze_to_silver(spark, reviews, metadata, str(root))
     assert (report["fact_review_rows"], report["dim_product_rows"]) == (2, 2)
     assert report["fact_review_path"] == str(root / "fact_review")
-    files = sorted(root.glob("fact_review/category=Electronics/review_year=*/*.snappy.parquet"))
+    assert [table.count() for table in silver.read_silver(spark, str(root))] == [2, 2]
+    files = sorted(root.glob("fact_review/version=2/category=Electronics/*/*.snappy.parquet"))
     assert [path.parent.name for path in files] == ["review_year=2019", "review_year=2023"]
 
     before = sorted(root.rglob("*"))
@@ -62,6 +66,59 @@ def test_silver_is_published_whole_or_not_at_all(spark, tmp_path):
     assert sorted(root.rglob("*")) == before
 
 
+def tables_of(spark, key, years, **product_values):
+    rows = [review(parent_asin=key, timestamp_ms=epoch_ms(year, 1, 1)) for year in years]
+    crawl = raw_products(spark, [product(key, **product_values)])
+    return fact_review(raw_reviews(spark, rows)), dim_product(crawl)
+
+
+def test_a_category_is_replaced_without_harming_another(spark, tmp_path):
+    root, odd_name = str(tmp_path), "Home/Garden: 100%"
+    silver.publish_silver(*tables_of(spark, "A", [2020]), root)
+    silver.register_silver(spark, root, "categories")
+    untouched = {path: path.read_bytes() for path in tmp_path.glob("fact_review/**/*.parquet")}
+    silver.publish_silver(*tables_of(spark, "B", [2020, 2021]), root, odd_name)
+    silver.publish_silver(*tables_of(spark, "B", [2022], price="20"), root, odd_name)
+
+    assert untouched == {path: path.read_bytes() for path in untouched}
+    registered = [spark.table(f"categories.{name}") for name in (silver.FACTS, silver.PRODUCTS)]
+    for facts, products in (silver.read_silver(spark, root), registered):
+        assert facts.schema == schemas.FACT_REVIEW
+        years = values_of(facts, "category", "review_year")
+        assert years == [("Electronics", 2020), (odd_name, 2022)]
+        assert values_of(products, "parent_asin", "price") == [("A", 9.5), ("B", 20.0)]
+    for path in untouched:
+        path.write_bytes(b"a made-up ruin that fails any scan")
+    assert values_of(registered[0].where(F.col("category") == odd_name), "rating") == [5]
+
+
+@pytest.mark.parametrize("failing", ["asin", "store"])
+def test_a_failed_write_leaves_the_earlier_pair_of_tables(spark, tmp_path, failing):
+    silver.publish_silver(*tables_of(spark, "A", [2020]), str(tmp_path))
+    fault = F.when(F.col("parent_asin") == "B", F.raise_error("disk full").cast("string"))
+    facts, products = (
+        table.withColumn(failing, fault) if failing in table.columns else table
+        for table in tables_of(spark, "B", [2021])
+    )
+    with pytest.raises(PySparkException, match="disk full"):
+        silver.publish_silver(facts, products, str(tmp_path))
+    alone = [
+        read_current(spark, str(tmp_path / name), schemas.DIM_PRODUCT[:1])
+        for name in (silver.FACTS, silver.PRODUCTS)
+    ]
+    for table in (*silver.read_silver(spark, str(tmp_path)), *alone):
+        assert values_of(table, "parent_asin") == ["A"]
+
+
+def test_the_transform_job_keeps_other_categories(spark, tmp_path):
+    source = write_jsonl(tmp_path / "in" / "a.jsonl", [review_line()])
+    for category in ("Electronics", "Books"):
+        report = transform.transform_reviews(spark, source, str(tmp_path), category)
+        assert report["output_rows"] == 1
+    stored = spark.read.parquet(transform.silver_path(str(tmp_path)))
+    assert values_of(stored, "category") == ["Books", "Electronics"]
+
+
 def test_milliseconds_are_kept_unless_whole_seconds_are_asked_for(spark, tmp_path):
     reviews = write_jsonl(tmp_path / "reviews" / "a.jsonl", [review_line(timestamp_ms=1500)])
     metadata = write_jsonl(tmp_path / "products" / "a.jsonl", [product_line()])
