@@ -4,21 +4,22 @@ import hashlib
 import json
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedback_lake.functions.json_values import refuse_constant
 from feedback_lake.functions.numbers import finite
+from feedback_lake.operators.frames import evaluate_once
 from feedback_lake.schemas import STRING
 
-
-def _refuse_constant(word: str) -> None:
-    raise ValueError(f"{word} is not JSON")
+# What Spark's JSON writer spells differently: some escapes, exponents and very long fractions.
+_NOT_CANONICAL = r"\\u00[01][A-F]|(?:[0-9]E-?[0-9]++|[0-9.]{17})[,\]}]"
 
 
 def _respell(lines: pa.Array) -> list[bytes | None]:
     """Spark's JSON types cannot tell 5 from 5.0, so this one step runs in Python."""
-    decode = json.JSONDecoder(parse_constant=_refuse_constant).decode
+    decode = json.JSONDecoder(parse_constant=refuse_constant).decode
     encode = json.JSONEncoder(ensure_ascii=False, sort_keys=True, separators=(",", ":")).encode
 
     def respell(line: str | None) -> bytes | None:
@@ -64,11 +65,31 @@ def json_safe(value: Column, kind: T.DataType) -> Column:
     return value
 
 
-def row_as_json(fields: T.StructType) -> Column:
-    """The column `line`: some fields of a row as one canonical JSON object, nulls included."""
-    values = [json_safe(F.col(field.name), field.dataType).alias(field.name) for field in fields]
-    loose = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-    return canonical_json(loose).alias("line")
+def _with_sorted_fields(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType) and "struct" in kind.simpleString():
+        return F.transform(value, lambda item: _with_sorted_fields(item, kind.elementType))
+    if isinstance(kind, T.StructType):
+        fields = [
+            _with_sorted_fields(value[name], kind[name].dataType).alias(name)
+            for name in sorted(kind.names)
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def with_json_line(rows: DataFrame, fields: T.StructType) -> DataFrame:
+    """Add `line`: some fields of a row as one canonical JSON object, nulls included.
+
+    Spark writes it. Python sees only the rare lines that need respelling, and rows with maps.
+    """
+    values = [
+        _with_sorted_fields(json_safe(F.col(f.name), f.dataType), f.dataType).alias(f.name)
+        for f in sorted(fields, key=lambda field: field.name)
+    ]
+    as_json = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+    written, line = evaluate_once(rows, "line", as_json), F.col("line")
+    in_doubt = F.lit(True) if "map<" in fields.simpleString() else line.rlike(_NOT_CANONICAL)
+    return written.withColumn("line", F.coalesce(canonical_json(F.when(in_doubt, line)), line))
 
 
 def fingerprint(text: Column | str) -> Column:

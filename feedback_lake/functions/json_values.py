@@ -3,14 +3,78 @@
 Spark's JSON parsers stop after the first value, so they would accept two records glued together.
 A line is therefore parsed as the array `[line, hash of line]`, and is whole only if its hash comes
 back as the second element. A `record` is such an array.
+
+The parser also refuses repeated keys and very long or deep values, and respells some integers.
+Those rare lines are read again in Python and rewritten into a form that it keeps.
 """
 
+import json
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedback_lake.functions.numbers import parse_decimal, parse_integer
 
+# Bare integers that would not come back as they were written.
+_RESPELLED_INTEGER = r"[:,\[]\s*+(?:-0|-?[0-9]{39,}+)\s*+[,}\]]"
+_MAX_NUMBER_CHARS = 38
+_MAX_DEPTH = 200
+
+
+class _Number(str):
+    """A bare JSON number as it was written."""
+
+    def needs_quotes(self) -> bool:
+        return self == "-0" or len(self) > _MAX_NUMBER_CHARS
+
+
+def refuse_constant(word: str) -> None:
+    """Python's parser would accept NaN and Infinity, which are not JSON."""
+    raise ValueError(f"{word} is not JSON")
+
+
+def _within_limits(value: Any, depth: int = 0) -> str:
+    """A value as JSON with awkward numbers in quotes, and null for what is nested too deeply."""
+    if depth > _MAX_DEPTH:
+        return "null"
+    if isinstance(value, dict):
+        members = (f"{json.dumps(k)}:{_within_limits(v, depth + 1)}" for k, v in value.items())
+        return f"{{{','.join(members)}}}"
+    if isinstance(value, list):
+        return f"[{','.join(_within_limits(item, depth + 1) for item in value)}]"
+    return value if isinstance(value, _Number) and not value.needs_quotes() else json.dumps(value)
+
+
+@F.arrow_udf(T.StringType())
+def _rewritten(lines: pa.Array) -> pa.Array:
+    """The text of a record, with the keys whose numbers were quoted as a third element."""
+    decoder = json.JSONDecoder(
+        parse_int=_Number, parse_float=_Number, parse_constant=refuse_constant
+    )
+
+    def rewrite(line: bytes) -> str | None:
+        try:
+            record = decoder.decode(line.decode(errors="replace"))
+        except (ValueError, RecursionError):
+            return None
+        bare = {key: True for key, value in record.items() if isinstance(value, _Number)}
+        return _within_limits([record, None, bare])
+
+    if lines.null_count == len(lines):
+        return pa.nulls(len(lines), pa.string())
+    return pa.array([line and rewrite(line) for line in lines.to_pylist()], pa.string())
+
+
+def parse_again(line: Column, first_attempt: Column) -> Column:
+    """The record of a line that Spark may have refused or altered wrongly; null for all others."""
+    bare = F.trim(line, F.lit(" \t\r\n"))
+    in_doubt = first_attempt.isNull() | line.rlike(_RESPELLED_INTEGER)
+    wanted = in_doubt & bare.startswith("{") & bare.endswith("}")
+    return F.try_parse_json(_rewritten(F.when(wanted, line.cast("binary"))))
+
 
 def parse_sealed(line: Column | str) -> Column:
     """The line and its hash as a parsed array; null if that is not JSON."""
@@ -40,7 +104,9 @@ def json_text(record: Column | str, key: str) -> Column:
 
 def string_only(record: Column | str, key: str) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(json_text(record, key).startswith('"'), _member(record, key, "string"))
+    was_quoted_here = F.isnotnull(F.try_variant_get(record, f"$[2].{key}", "boolean"))
+    is_string = json_text(record, key).startswith('"') & ~was_quoted_here
+    return F.when(is_string, _member(record, key, "string"))
 
 
 def written_value(record: Column | str, field: T.StructField) -> Column:

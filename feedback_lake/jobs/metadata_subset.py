@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedback_lake.jobs import Report
 from feedback_lake.operators.frames import as_dict, settle
 from feedback_lake.operators.scratch import frees_its_scratch, materialize
-from feedback_lake.plans import subset
+from feedback_lake.plans import products, subset
 from feedback_lake.session import run_together
 from feedback_lake.sources.lines import read_lines, write_lines
 from feedback_lake.sources.shards import read_product_shards
@@ -21,46 +21,60 @@ def metadata_subset(
 
     The previous output stays in force until the new one is complete.
     """
-    _, manifest = land_subset(
-        read_lines(spark, reviews_path), read_product_shards(spark, shards_path), output
-    )
+    crawl = read_product_shards(spark, shards_path)
+    origin = {"source_path": shards_path, "reviews_path": reviews_path}
+    _, manifest = land_subset(read_lines(spark, reviews_path), crawl, output, origin)
     return manifest
 
 
-def land_subset(review_lines: DataFrame, crawl: DataFrame, output: str) -> tuple[DataFrame, Report]:
-    """Land the subset as a new version of `output`; return its lines and its manifest."""
+def land_subset(
+    review_lines: DataFrame,
+    crawl: DataFrame,
+    output: str,
+    origin: Report | None = None,
+    with_sha256: bool = False,
+) -> tuple[DataFrame, Report]:
+    """Land the subset as a new version of `output`; return its lines and its manifest.
+
+    The crawl is cut down to the reviewed keys in one scan, and all else is derived from that.
+    """
     spark = crawl.sparkSession
     landings = Versions(spark, output)
     number = landings.next_number()
     folder = landings.folder(number)
 
     demand = materialize(subset.key_demand(review_lines))
-    records = materialize(subset.with_line(subset.kept_records(demand, crawl)))
+    matching = materialize(subset.matching_rows(demand, crawl))
+    records = materialize(subset.with_line(products.first_records(matching)))
     lines = records.selectExpr("product_key AS parent_asin", "source_row", "line")
-    saved, coverage, validation = run_together(
+    saved, (coverage, shards), validation = run_together(
         spark,
-        lambda: write_lines(lines, "parent_asin", folder),
-        lambda: as_dict(write_coverage(demand, crawl, str(folder / "reports"))),
+        lambda: write_lines(lines, "parent_asin", folder, with_sha256),
+        lambda: write_coverage(demand, crawl, matching, str(folder / "reports")),
         lambda: _write_validation(records, folder / "reports"),
     )
-    manifest = {"coverage": coverage, "validation": validation, **saved}
+    reports = {"coverage": as_dict(coverage), "shards": shards, "validation": validation}
+    manifest = (origin or {}) | reports | saved
     landings.publish(number, manifest)
     return lines, manifest
 
 
-def write_coverage(demand: DataFrame, crawl: DataFrame, output: str) -> DataFrame:
-    """Store the coverage figures with the yield of each shard, and every unmatched key."""
+def write_coverage(
+    demand: DataFrame, crawl: DataFrame, matching: DataFrame, output: str
+) -> tuple[DataFrame, list[Report]]:
+    """Store and return the coverage figures and each shard's yield; store every unmatched key."""
     folder = Location(crawl.sparkSession, output)
-    unmatched = subset.unmatched_keys(demand, crawl)
-    coverage, shards, _ = run_together(
+    shards = subset.shard_yield(crawl, matching).toArrow().sort_by("shard_name").to_pylist()
+    scanned = sum(shard["source_rows"] for shard in shards)
+    unmatched = subset.unmatched_keys(demand, matching)
+    coverage, _ = run_together(
         crawl.sparkSession,
-        lambda: settle(subset.coverage(demand, crawl)),
-        lambda: subset.shard_yield(demand, crawl).toArrow().sort_by("shard_name").to_pylist(),
-        lambda: unmatched.write.mode("overwrite").json(str(folder / "unmatched_keys")),
+        lambda: settle(subset.coverage(demand, matching, scanned)),
+        lambda: unmatched.write.json(str(folder / "unmatched_keys")),
     )
     details = {"shards": shards, "unmatched_keys_path": str(folder / "unmatched_keys")}
     (folder / "coverage.json").write_json(as_dict(coverage) | details)
-    return coverage
+    return coverage, shards
 
 
 def _write_validation(records: DataFrame, folder: Location) -> Report:

@@ -1,5 +1,6 @@
 """Landing a workable sample of a review source that is too large to develop against."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ def land_head(source: ByteSource, output: str, byte_budget: int, strict: bool =
         raise SampleError(f"the first {byte_budget} bytes hold no whole line")
     manifest = {
         "method": "whole lines within the first bytes of the source",
+        "source_path": source.path,
+        "source_bytes": source.size,
         "requested_bytes": byte_budget,
         "malformed_rows": malformed,
     }
@@ -79,16 +82,29 @@ def land_segments(
 ) -> Sample:
     """Land the segment sample, and return its lines as well as its manifest."""
     starts = source.window_starts(segments, window_bytes, seed)
+    return land_windows(source, output, starts, window_bytes, seed, strict)
+
+
+def land_windows(
+    source: ByteSource,
+    output: str,
+    starts: Sequence[int],
+    window_bytes: int,
+    seed: int,
+    strict: bool = False,
+) -> Sample:
+    """Land the distinct records of the windows that a seed has placed."""
     caught = materialize(source.caught(starts, window_bytes))
     rows, malformed = _validate(caught, strict)
     lines = materialize(sampling.first_of_each_record(caught))
     manifest = {
         "method": "one seeded byte window in each equal segment of the source",
+        "source_path": source.path,
         "source_bytes": source.size,
         "seed": seed,
         "window_bytes": window_bytes,
         "window_starts": starts,
-        "requested_bytes": segments * window_bytes,
+        "requested_bytes": len(starts) * window_bytes,
         "caught_rows": rows,
         "malformed_rows": malformed,
         "repeated_rows": rows - malformed - lines.count(),

@@ -1,71 +1,80 @@
 """Checks on landed review files, before anything in them is cleaned."""
 
-import hashlib
 import operator
-from collections.abc import Iterator
+import re
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_lake.functions.canonical import record_key
 from feedback_lake.functions.json_values import has_key
 from feedback_lake.operators.frames import named
+from feedback_lake.operators.scratch import scratch_path
 from feedback_lake.schemas import REVIEW_RECORD
+from feedback_lake.sources import lines as line_sources
+from feedback_lake.sources.checksums import checksums
 from feedback_lake.sources.jsonl import with_record
-from feedback_lake.sources.lines import is_data_file, line_bytes
+from feedback_lake.sources.listing import decoded_path, stored_files
+from feedback_lake.sources.storage import Location
 
+_SCHEME = "^[^/]*/+"
 
-def file_audit(lines: DataFrame) -> DataFrame:
-    """Per file: size and checksum; for data files also malformed lines and incomplete records."""
+
+def file_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Per file: size and checksum; for data files also malformed lines and incomplete records.
+
+    Files go by their path inside the folder, and are measured as stored, empty and cut ones too.
+    `path` may also be a table that lists a folder's lines.
+    """
+    read = _listed_files if line_sources.is_line_table(path) else _stored_files
+    lines, stored = read(spark, path)
     complete = reduce(operator.and_, [has_key("record", key) for key in REVIEW_RECORD.names])
     counts = with_record(lines).groupBy("file_name")
     counts = counts.agg(
         *named(
-            is_data=is_data_file(),
             line_count=F.count("*"),
-            byte_count=F.sum(line_bytes()),
-            malformed_lines=F.when(is_data_file(), F.count_if("malformed")),
-            incomplete_records=F.when(is_data_file(), F.count("record") - F.count_if(complete)),
+            malformed=F.count_if("malformed"),
+            incomplete=F.count("record") - F.count_if(complete),
         )
     )
-    return counts.join(file_checksums(lines), "file_name").select(
+    is_data = line_sources.is_data_file()
+    files = stored.join(counts, "file_name", "left").fillna(0)
+    return files.select(
         "file_name",
-        "is_data",
+        is_data.alias("is_data"),
         "line_count",
         "byte_count",
         "sha256",
-        "malformed_lines",
-        "incomplete_records",
+        F.when(is_data, F.col("malformed")).alias("malformed_lines"),
+        F.when(is_data, F.col("incomplete")).alias("incomplete_records"),
     )
 
 
-def file_checksums(lines: DataFrame) -> DataFrame:
-    """The SHA-256 of each file's content.
-
-    SHA-256 must see a file's bytes in order, so files are hashed side by side but each by one
-    task. Its lines stream past the hash a batch at a time and are never held together.
-    """
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    content = F.concat("line", F.lit("\n")).cast("binary").alias("content")
-    return ordered.select("file_name", content).mapInArrow(
-        _hash_sorted_files, "file_name string, sha256 string"
+def _stored_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The lines and the checksums of real files. No line is shuffled."""
+    root = Location(spark, line_sources.current_landing(spark, path))
+    folder = root.uri() if root.is_folder() else root.uri().rpartition("/")[0]
+    outside = len(re.sub(_SCHEME, "", f"{folder}/"))
+    files = {re.sub(_SCHEME, "", uri)[outside:]: [uri] for uri in stored_files(spark, str(root))}
+    full_path = F.regexp_replace(decoded_path("_metadata.file_path"), _SCHEME, "")
+    lines = spark.read.text(str(root), lineSep="\n", recursiveFileLookup=True).select(
+        *named(file_name=F.substr(full_path, F.lit(outside + 1)), line=F.col("value"))
     )
+    return lines, checksums(spark, files).withColumnRenamed("name", "file_name")
 
 
-def _hash_sorted_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = {}
-    for batch in batches:
-        files = pc.run_end_encode(batch["file_name"])
-        ends = files.run_ends.to_pylist()
-        for name, start, end in zip(files.values.to_pylist(), [0, *ends], ends):
-            content = b"".join(batch["content"][start:end].to_pylist())
-            hashes.setdefault(name, hashlib.sha256()).update(content)
-    if hashes:
-        digests = [digest.hexdigest() for digest in hashes.values()]
-        yield pa.record_batch({"file_name": list(hashes), "sha256": digests})
+def _listed_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The same for a table of lines, which all tasks together first sort into parts of files."""
+    lines = line_sources.read_line_table(spark, path, data_only=False)
+    keyed = lines.withColumn("name", F.md5("file_name"))
+    folder, parts = scratch_path(spark, "files"), {}
+    ordered = keyed.orderBy("name", "line_no").select("name", "line")
+    ordered.write.partitionBy("name").text(folder, compression="none")
+    for part in line_sources.in_written_order(stored_files(spark, folder)):
+        parts.setdefault(part.split("/")[-2].removeprefix("name="), []).append(part)
+    names = keyed.select("file_name", "name").distinct()
+    return lines, checksums(spark, parts).join(names, "name")
 
 
 def distinct_records(lines: DataFrame) -> DataFrame:

@@ -12,18 +12,19 @@ from feedback_lake.operators.frames import named
 from feedback_lake.schemas import DIM_PRODUCT, PRODUCT_RECORD
 
 
-def _with_product_key(raw: DataFrame) -> DataFrame:
+def with_product_key(raw: DataFrame) -> DataFrame:
+    """The crawled rows that have a key, with its trimmed form as `product_key`."""
     return raw.where(is_filled("parent_asin")).withColumn("product_key", strip("parent_asin"))
 
 
 def crawled_keys(raw: DataFrame) -> DataFrame:
     """The trimmed `parent_asin` of every crawled row that has one, repeats included."""
-    return _with_product_key(raw).selectExpr("product_key AS parent_asin")
+    return with_product_key(raw).selectExpr("product_key AS parent_asin")
 
 
 def first_records(raw: DataFrame) -> DataFrame:
     """Per `product_key`, the trimmed key, the row with the lowest `source_row`, unchanged."""
-    return first_per_key(_with_product_key(raw), ["product_key"], "source_row")
+    return first_per_key(with_product_key(raw), ["product_key"], "source_row")
 
 
 def with_price(raw: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def copy_audit(raw: DataFrame) -> DataFrame:
         field.name: F.xxhash64(F.to_json(F.array(json_safe(F.col(field.name), field.dataType))))
         for field in PRODUCT_RECORD
     }
-    audit = audit_copies(_with_product_key(raw), "product_key", hashes)
+    audit = audit_copies(with_product_key(raw), "product_key", hashes)
     return audit.withColumnRenamed("product_key", "parent_asin")
 
 

@@ -16,14 +16,15 @@ from feedback_lake.operators.dedup import first_per_key
 from feedback_lake.operators.frames import named, spine, stack
 from feedback_lake.operators.running_totals import running_totals
 from feedback_lake.operators.scratch import materialize
+from feedback_lake.sources.byte_ranges import read_ranges
 from feedback_lake.sources.jsonl import parse_reviews, with_record
 from feedback_lake.sources.lines import (
     data_file_extents,
     is_line_table,
     line_bytes,
     read_line_table,
-    read_some_files,
 )
+from feedback_lake.sources.listing import decoded_path
 
 # Default sizes and seed of the two samples.
 HEAD_BYTES = 16_777_216
@@ -64,15 +65,15 @@ class _Windows:
 class ByteSource:
     """A JSONL source whose lines can be taken by byte position, without shuffling the source.
 
-    Of a folder, only the files that hold the wanted bytes are opened. A table of lines has no file
-    sizes to go by, so it is scanned once for the size of each block of consecutive lines.
+    Of a file or folder, only the wanted bytes are read. A table of lines has no byte positions to
+    seek to, so it is scanned once for the size of each block of consecutive lines.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._files = self._table = None
         if is_line_table(path):
-            lines = read_line_table(spark, path).withColumn("skipped_bytes", F.lit(0))
-            self._table = _BlockIndex(lines)
+            self._table = _BlockIndex(read_line_table(spark, path))
             size = self._table.blocks.agg(F.max("block_end"))
         else:
             self._files = data_file_extents(spark, path)
@@ -114,8 +115,17 @@ class ByteSource:
     def _lines_near(self, windows: _Windows) -> DataFrame:
         if self._table:
             return self._table.lines_near(windows)
-        files = self._files.where(windows.overlap("file_offset", "file_offset + extent"))
-        return _BlockIndex(read_some_files(files)).lines_near(windows)
+        spanned = [windows.segment_at(edge) for edge in ("file_offset", "file_offset + extent")]
+        start = windows.start_of(F.col("segment")) - F.col("file_offset")
+        ranges = self._files.withColumn("segment", F.explode(F.sequence(*spanned))).select(
+            "file_offset",
+            *named(
+                uri=decoded_path("file_path"),
+                first=F.greatest(start, F.lit(0)),
+                end=F.least(start + windows.size, "extent"),
+            ),
+        )
+        return read_ranges(ranges)
 
 
 class _BlockIndex:
@@ -123,12 +133,10 @@ class _BlockIndex:
 
     def __init__(self, lines: DataFrame):
         self.lines = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
-        sizes = self.lines.groupBy("block", "skipped_bytes").agg(F.sum(line_bytes()).alias("bytes"))
+        sizes = self.lines.groupBy("block").agg(F.sum(line_bytes()).alias("bytes"))
         self.blocks = materialize(
             running_totals(sizes, ["block"], {"so_far": "bytes"}).selectExpr(
-                "block",
-                "skipped_bytes + so_far - bytes AS block_start",
-                "skipped_bytes + so_far AS block_end",
+                "block", "so_far - bytes AS block_start", "so_far AS block_end"
             )
         )
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedback_lake.functions.canonical import row_as_json
+from feedback_lake.functions.canonical import with_json_line
 from feedback_lake.functions.json_values import string_only
 from feedback_lake.functions.numbers import or_zero, total, total_if
 from feedback_lake.functions.product_values import PRICE_STATUSES, is_missing, price_status
 from feedback_lake.functions.text import strip
-from feedback_lake.operators.frames import named, side_by_side, stack
+from feedback_lake.operators.frames import named, stack
+from feedback_lake.operators.joins import lookup_join
 from feedback_lake.plans import products
 from feedback_lake.schemas import PRODUCT_RECORD
 from feedback_lake.sources.jsonl import with_record
@@ -41,20 +42,26 @@ def unmatched_keys(demand: DataFrame, crawl: DataFrame) -> DataFrame:
     return lacking.select("parent_asin", "review_count").orderBy("parent_asin")
 
 
+def matching_rows(demand: DataFrame, crawl: DataFrame) -> DataFrame:
+    """The crawled rows of reviewed keys. Store `demand` first, so that its size is known."""
+    keys = _wanted(demand).selectExpr("parent_asin AS product_key")
+    keyed = products.with_product_key(crawl)
+    return lookup_join(keyed, keys, ["product_key"], "left_semi", "source_row", stored=True)
+
+
 def kept_records(demand: DataFrame, crawl: DataFrame) -> DataFrame:
     """The first crawled record of every reviewed key, with the key as `product_key`."""
-    keys = _wanted(demand).selectExpr("parent_asin AS product_key")
-    return products.first_records(crawl).join(keys, "product_key")
+    return products.first_records(matching_rows(demand, crawl))
 
 
 def with_line(records: DataFrame) -> DataFrame:
     """Add `line`: the record's product fields as one canonical JSON object."""
-    return records.select("*", row_as_json(PRODUCT_RECORD))
+    return with_json_line(records, PRODUCT_RECORD)
 
 
-def coverage(demand: DataFrame, crawl: DataFrame) -> DataFrame:
+def coverage(demand: DataFrame, matching: DataFrame, scanned_rows: int) -> DataFrame:
     """One row that accounts for every review line and crawled row, with both coverage ratios."""
-    keys = demand.join(products.copy_audit(crawl), "parent_asin", "left")
+    keys = demand.join(products.copy_audit(matching), "parent_asin", "left")
     has_key, matched = F.isnotnull("parent_asin"), F.isnotnull("kept_source_row")
     counts = keys.agg(
         *named(
@@ -74,27 +81,22 @@ def coverage(demand: DataFrame, crawl: DataFrame) -> DataFrame:
     by_key = F.try_divide("matched_parent_asins", "unique_review_parent_asins")
     by_review = F.try_divide("reviews_matched_to_metadata", "reviews_with_parent_asin")
     review_side, crawl_side = counts.columns[:8], counts.columns[8:]
-    return side_by_side(counts, crawl.agg(F.count("*").alias("source_rows_scanned"))).select(
+    return counts.select(
         *review_side,
-        "source_rows_scanned",
+        F.lit(scanned_rows).cast("bigint").alias("source_rows_scanned"),
         *crawl_side,
         *named(parent_asin_coverage=or_zero(by_key), review_level_join_coverage=or_zero(by_review)),
     )
 
 
-def shard_yield(demand: DataFrame, crawl: DataFrame) -> DataFrame:
+def shard_yield(crawl: DataFrame, matching: DataFrame) -> DataFrame:
     """Per shard: the rows scanned, and those with a reviewed key."""
-    keys = crawl.groupBy("shard_name", strip("parent_asin").alias("parent_asin")).count()
-    return (
-        keys.join(_wanted(demand), "parent_asin", "left")
-        .groupBy("shard_name")
-        .agg(
-            *named(
-                source_rows=F.sum("count"),
-                matching_rows=total_if(F.isnotnull("review_count"), "count"),
-            )
-        )
+    rows = stack(
+        crawl.selectExpr("shard_name", "1 AS scanned"),
+        matching.selectExpr("shard_name", "1 AS matched"),
     )
+    counts = named(source_rows=F.count("scanned"), matching_rows=F.count("matched"))
+    return rows.groupBy("shard_name").agg(*counts)
 
 
 def value_counts(records: DataFrame) -> DataFrame:

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_lake.errors import SampleError
-from feedback_lake.jobs import metadata_subset, samples
+from feedback_lake.jobs import landing, metadata_subset, samples
+from feedback_lake.operators.frames import from_dicts
 from feedback_lake.operators.scratch import materialize, scratch_path
 from feedback_lake.plans import landed, products, sampling, subset
 from feedback_lake.queries import inputs
 from feedback_lake.schemas import RAW_REVIEWS
 from feedback_lake.sources.jsonl import parse_products, parse_reviews
-from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.tables import table_path
 
+_LANDING_COLUMNS = """
+    dataset_name string, saved_rows bigint, saved_bytes bigint, sha256 string,
+    duplicate_rows bigint, source_bytes bigint, requested_bytes bigint, unmatched_keys bigint,
+    unmatched_review_rows bigint
+"""
+
 
 def read_review_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed review line with its typed fields. Malformed lines stay visible."""
@@ -43,8 +49,7 @@ def read_product_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonl_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, checksum and defects of every file in the review landing folder."""
-    lines = read_lines(spark, table_path(data_dir, "review_lines"), data_only=False)
-    return landed.file_audit(lines)
+    return landed.file_audit(spark, table_path(data_dir, "review_lines"))
 
 
 def raw_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +113,8 @@ def unmatched_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows scanned and rows of reviewed products in each shard of the crawl."""
-    return subset.shard_yield(_demand(spark, data_dir), inputs.crawl(spark, data_dir))
+    demand, crawl = materialize(_demand(spark, data_dir)), inputs.crawl(spark, data_dir)
+    return subset.shard_yield(crawl, subset.matching_rows(demand, crawl))
 
 
 def product_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +134,31 @@ def metadata_subset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metadata_subset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the accounting of the subset: repeats, conflicts and coverage."""
-    demand = materialize(_demand(spark, data_dir))
+    demand, crawl = materialize(_demand(spark, data_dir)), inputs.crawl(spark, data_dir)
+    matching = materialize(subset.matching_rows(demand, crawl))
     output = scratch_path(spark, "metadata-coverage")
-    return metadata_subset.write_coverage(demand, inputs.crawl(spark, data_dir), output)
+    coverage, _ = metadata_subset.write_coverage(demand, crawl, matching, output)
+    return coverage
 
 
 def metadata_subset_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, price outcomes and categories among the reviewed products."""
-    records = subset.kept_records(_demand(spark, data_dir), inputs.crawl(spark, data_dir))
-    return subset.validation(records)
+    demand = materialize(_demand(spark, data_dir))
+    return subset.validation(subset.kept_records(demand, inputs.crawl(spark, data_dir)))
+
+
+def bronze_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land a review sample and its products, and summarise the two stored manifests."""
+    sources = [table_path(data_dir, name) for name in ("review_lines", "raw_products")]
+    manifests = landing.land_bronze(spark, *sources, scratch_path(spark, "bronze"))
+    reviews, metadata = manifests["reviews"], manifests["metadata"]
+    coverage = metadata["coverage"]
+    asking, matched = coverage["reviews_with_parent_asin"], coverage["reviews_matched_to_metadata"]
+    reviews |= {"dataset_name": "reviews", "duplicate_rows": reviews["repeated_rows"]}
+    metadata |= {
+        "dataset_name": "metadata",
+        "duplicate_rows": coverage["duplicate_metadata_rows"],
+        "unmatched_keys": coverage["unmatched_parent_asins_count"],
+        "unmatched_review_rows": asking - matched,
+    }
+    return from_dicts(spark, [reviews, metadata], _LANDING_COLUMNS)

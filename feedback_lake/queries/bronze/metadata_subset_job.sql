@@ -1,7 +1,2 @@
--- uses: reviewed_product_records
-SELECT product_key AS parent_asin, source_row,
-    json_normalize(to_json(struct_pack(
-        parent_asin := kept.parent_asin, main_category, title, average_rating, rating_number,
-        features, description, price, images, videos, store, categories, details, bought_together
-    )))::VARCHAR AS line
-FROM reviewed_product_records kept
+-- uses: canonical_product_lines, reviewed_product_keys
+SELECT * FROM canonical_product_lines SEMI JOIN reviewed_product_keys USING (parent_asin)

@@ -10,11 +10,15 @@ from feedback_lake.schemas import PRODUCT_RECORD, REVIEW_RECORD
 
 
 def with_record(lines: DataFrame) -> DataFrame:
-    """Add `record`, the parsed line, and `malformed`: the line is not exactly one JSON object."""
-    # A key given twice is still JSON. Its last value counts.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = lines.withColumn("_parsed", json_values.parse_sealed("line"))
-    record = F.when(json_values.is_one_object("line", "_parsed"), F.col("_parsed"))
+    """Add `record`, the parsed line, and `malformed`: the line is not exactly one JSON object.
+
+    A key given twice is still JSON. Its last value counts.
+    """
+    parsed = evaluate_once(lines, "_parsed", json_values.parse_sealed("line"))
+    record = F.coalesce(
+        json_values.parse_again(F.col("line"), F.col("_parsed")),
+        F.when(json_values.is_one_object("line", "_parsed"), F.col("_parsed")),
+    )
     records = evaluate_once(parsed, "record", record).drop("_parsed")
     return records.withColumn("malformed", F.isnull("record"))
 

@@ -1,5 +1,6 @@
 """Landed JSONL as rows of (line_no, file_name, line), and the landing of new JSONL."""
 
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from feedback_lake.functions.canonical import content_digest
 from feedback_lake.functions.numbers import total
-from feedback_lake.operators.frames import as_dict, from_dicts, named
+from feedback_lake.operators.frames import as_dict, named
 from feedback_lake.schemas import LINES
-from feedback_lake.sources.listing import file_offsets, literal_path
+from feedback_lake.sources.checksums import checksums
+from feedback_lake.sources.listing import file_offsets, stored_files
 from feedback_lake.sources.storage import Location
-from feedback_lake.sources.tables import spread_if_small
 from feedback_lake.sources.versions import Versions
 
 DATA_SUFFIX = ".jsonl"
@@ -46,47 +47,30 @@ def read_line_table(spark: SparkSession, path: str, data_only: bool = True) -> D
 def read_lines(spark: SparkSession, path: str, data_only: bool = True) -> DataFrame:
     """Read a JSONL file, a folder of them, or a `.parquet` table that lists such a folder's lines.
 
-    `line_no` orders the lines by file and position; it has gaps. Only `*.jsonl` files are read
+    `line_no` orders the lines by file and position. It has gaps, which for files depend on how a
+    scan is split, so numbers from two scans must not be compared. Only `*.jsonl` files are read
     unless `data_only` is false. A folder filled by `land_lines` is read at its latest version.
     """
     if is_line_table(path):
-        return spread_if_small(read_line_table(spark, path, data_only), "line_no")
+        return read_line_table(spark, path, data_only)
     pattern = _DATA_FILES if data_only else "*"
-    return _read_files(spark, [_current_landing(spark, path)], pattern).select(*LINES.names)
+    return _read_files(spark, [current_landing(spark, path)], pattern)
 
 
 def data_file_extents(spark: SparkSession, path: str) -> DataFrame:
     """Rows (file_path, extent, file_offset): where each data file lies in the source, in bytes."""
-    landing = [_current_landing(spark, path)]
+    landing = [current_landing(spark, path)]
     return file_offsets(spark, landing, _DATA_FILES, F.col("_metadata.file_size"))
 
 
-def read_some_files(extents: DataFrame) -> DataFrame:
-    """The lines of a few of those files, with the `skipped_bytes` of the unread ones before."""
-    spark = extents.sparkSession
-    files, bytes_read = [], 0
-    for file in sorted(extents.collect(), key=lambda file: file.file_offset):
-        files.append({"file_path": file.file_path, "skipped_bytes": file.file_offset - bytes_read})
-        bytes_read += file.extent
-    if not files:
-        return from_dicts(spark, [], LINES).withColumn("skipped_bytes", F.lit(0))
-    lines = _read_files(spark, [literal_path(file["file_path"]) for file in files], _DATA_FILES)
-    skipped = from_dicts(spark, files, "file_path string, skipped_bytes bigint")
-    return lines.join(skipped, "file_path")
-
-
-def _current_landing(spark: SparkSession, path: str) -> str:
+def current_landing(spark: SparkSession, path: str) -> str:
+    """The latest version of a folder filled by `land_lines`; any other path as it is."""
     landings = Versions(spark, path)
     latest = landings.latest()
     return str(landings.folder(latest)) if latest else path
 
 
 def _read_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    # Split sizes follow the number of live cores unless this is set. Pinning it keeps line
-    # numbers the same from one scan to the next while executors come and go.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-
     text = spark.read.text(paths, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     split = F.col("_metadata")
     is_last = split.file_block_start + split.file_block_length == split.file_size
@@ -105,13 +89,22 @@ def _read_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFram
     )
     first_pages = file_offsets(spark, paths, pattern, F.ceil(split.file_size / _PAGE_BYTES))
     line_no = F.shiftleft(F.col("file_offset") + F.col("page"), _ROW_BITS) + F.col("row")
-    return lines.join(first_pages, "file_path").select(
-        line_no.alias("line_no"), "file_name", "line", "file_path"
-    )
+    numbered = lines.join(first_pages, "file_path").withColumn("line_no", line_no)
+    return numbered.select(*LINES.names)
+
 
+def in_written_order(files: list[str]) -> list[str]:
+    """The files of one sorted write, by the number of the task that wrote each."""
+    return sorted(files, key=lambda path: (int(path.rpartition("/")[2].split("-")[1]), path))
 
-def write_lines(lines: DataFrame, order_by: str, landing: Location) -> dict[str, Any]:
-    """Write the `line` column in order as new `*.jsonl` files; return their size and digest."""
+
+def write_lines(
+    lines: DataFrame, order_by: str, landing: Location, with_sha256: bool
+) -> dict[str, Any]:
+    """Write the `line` column in order as new `*.jsonl` files; return their size and digest.
+
+    The digest is computed in parallel. A SHA-256 takes one task, so it suits samples only.
+    """
     folder = landing / "lines"
     lines.orderBy(order_by).select("line").write.text(str(folder), compression="none")
     for name in folder.names():
@@ -124,15 +117,19 @@ def write_lines(lines: DataFrame, order_by: str, landing: Location) -> dict[str,
         saved_bytes=total(line_bytes()),
         content_digest=content_digest("line"),
     )
-    return {"saved_path": str(folder), **as_dict(stored.agg(*measures))}
+    saved = {"saved_path": str(folder), **as_dict(stored.agg(*measures))}
+    if with_sha256:
+        files = in_written_order(stored_files(lines.sparkSession, str(folder)))
+        saved["sha256"] = checksums(lines.sparkSession, {"lines": files}).first()["sha256"]
+    return saved | {"created_at": datetime.now(timezone.utc).isoformat()}
 
 
 def land_lines(
     lines: DataFrame, order_by: str, output: str, manifest: dict[str, Any]
 ) -> dict[str, Any]:
-    """Write lines as a new version of `output`, and return the manifest stored beside them."""
+    """Write a sample as a new version of `output`, and return the manifest stored beside it."""
     landings = Versions(lines.sparkSession, output)
     number = landings.next_number()
-    manifest = manifest | write_lines(lines, order_by, landings.folder(number))
+    manifest = manifest | write_lines(lines, order_by, landings.folder(number), with_sha256=True)
     landings.publish(number, manifest)
     return manifest

@@ -28,6 +28,16 @@ def file_offsets(spark: SparkSession, paths: list[str], pattern: str, extent: Co
     return F.broadcast(files) if listing.count() <= MAX_BROADCAST_FILES else files
 
 
+def decoded_path(uri: Column | str) -> Column:
+    """A listed file's URI without its percent-encoding."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def stored_files(spark: SparkSession, path: str) -> list[str]:
+    """The qualified paths of the visible files at or below a path, empty ones included."""
+    return sorted(map(unquote, list_files(spark, [path]).inputFiles()))
+
+
 def literal_path(uri: str) -> str:
     """Turn a listed file's URI into a path that a reader takes as is, and not as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedback_lake import schemas
-from feedback_lake.operators.frames import estimated_bytes
 
 SCHEMAS = {
     "raw_reviews": schemas.RAW_REVIEWS,
@@ -16,10 +15,6 @@ SCHEMAS = {
     "past_model_terms": schemas.MODEL_TERMS,
 }
 
-# Spark does not cut files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -33,13 +28,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read typed but uncleaned reviews from Parquet."""
-    reviews = spark.read.schema(schemas.RAW_REVIEWS).parquet(path)
-    return spread_if_small(reviews, "source_row")
-
-
-def spread_if_small(table: DataFrame, key: str) -> DataFrame:
-    """Share a text-heavy table out among the cores if its files are too small to do that."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < estimated_bytes(table) < cores * _SMALLEST_SPLIT_BYTES // 2:
-        return table.repartition(cores, key)
-    return table
+    return spark.read.schema(schemas.RAW_REVIEWS).parquet(path)

@@ -1,18 +1,26 @@
 """Landing samples and the metadata subset from real files."""
 
 import hashlib
+import io
 import json
+import re
+from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedback_lake import schemas
 from feedback_lake.errors import SampleError
+from feedback_lake.jobs.landing import audit_files, land_bronze
 from feedback_lake.jobs.metadata_subset import land_subset, metadata_subset
 from feedback_lake.jobs.samples import head_sample, segment_sample
 from feedback_lake.plans.landed import file_audit
 from feedback_lake.plans.sampling import ByteSource
+from feedback_lake.sources import byte_ranges
 from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.versions import Versions
 from tests import brute_force
@@ -34,6 +42,10 @@ LINES = [
 CONTENT = "".join(f"{line}\n" for line in LINES).encode()
 
 
+def sha256(content):
+    return hashlib.sha256(content).hexdigest()
+
+
 @pytest.fixture
 def source(tmp_path):
     write_jsonl(tmp_path / "source" / "1.jsonl", LINES[:250])
@@ -46,6 +58,8 @@ def test_the_head_sample_is_the_start_of_the_source_up_to_a_line_end(spark, sour
     assert read_text(manifest["saved_path"], "*.jsonl").encode() == expected
     assert (manifest["requested_bytes"], manifest["saved_bytes"]) == (9000, len(expected))
     assert manifest["saved_rows"] == expected.count(b"\n")
+    assert (manifest["source_path"], manifest["sha256"]) == (source, sha256(expected))
+    assert datetime.fromisoformat(manifest["created_at"]) <= datetime.now(timezone.utc)
     assert manifest["malformed_rows"] == expected.count(b"{cut")
     assert Versions(spark, str(tmp_path / "out")).manifest() == manifest
 
@@ -106,7 +120,7 @@ def test_a_window_drops_the_line_at_its_start_and_keeps_the_one_at_its_end(spark
     assert values_of(source.caught([3], 9), "byte_start") == [6, 9]
 
 
-def test_only_the_files_under_a_window_are_opened(spark, tmp_path):
+def test_windows_reach_across_files(spark, tmp_path):
     for number in range(10):
         write_jsonl(tmp_path / f"part [{number}].jsonl", [f'{{"n":{number}{n}}}' for n in "12"])
     caught = ByteSource(spark, str(tmp_path)).caught([20, 130], 26)
@@ -116,16 +130,77 @@ def test_only_the_files_under_a_window_are_opened(spark, tmp_path):
         (135, '{"n":72}'),
         (144, '{"n":81}'),
     ]
-    assert sum(name.endswith(".jsonl") for name in caught.inputFiles()) == 4
+
+
+@given(st.lists(st.sampled_from([b"\n", b"x", b"yy"])), st.integers(1, 9), st.data())
+def test_pieces_of_a_range_hold_each_of_its_whole_lines_once(parts, piece, data):
+    content = b"".join(parts)
+    first, end = sorted(data.draw(st.integers(0, len(content))) for _ in range(2))
+    lines = [(*line.span(), line[0].rstrip(b"\n")) for line in re.finditer(b".*\n|.+", content)]
+    found = [
+        line
+        for at in range(first, end, piece)
+        for line in byte_ranges.whole_lines(pa.BufferReader(content), at, min(at + piece, end), end)
+    ]
+    assert found == [line for line in lines if first <= line[0] and line[1] <= end]
+
+
+def test_samples_of_a_large_file_read_about_the_bytes_asked_for(spark, tmp_path, monkeypatch):
+    (tmp_path / "large.jsonl").write_bytes(CONTENT * 2000)
+    bytes_read = spark.sparkContext.accumulator(0)
+
+    class CountedFile(io.FileIO):
+        def read(self, size):
+            bytes_read.add(size)
+            return io.FileIO.read(self, size)
+
+    def open_counted(uri):
+        return pa.PythonFile(CountedFile(uri.removeprefix("file:")), "r")
+
+    monkeypatch.setattr(byte_ranges, "open_for_reading", open_counted)
+    source = ByteSource(spark, str(tmp_path / "large.jsonl"))
+    for lines in (source.head(80_000), source.caught(source.window_starts(8, 10_000, 1), 10_000)):
+        bytes_read.value = 0
+        assert 79_000 < lines.selectExpr("sum(byte_end - byte_start)").first()[0] <= 80_000
+        assert 80_000 <= bytes_read.value <= 80_008
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_the_audit_gives_the_checksum_of_the_file_on_disk(spark, tmp_path):
-    folder = write_jsonl(tmp_path / "a.jsonl", LINES)
-    audit = file_audit(read_lines(spark, folder, data_only=False))
-    assert values_of(audit, "byte_count", "sha256") == [
-        (len(CONTENT), hashlib.sha256(CONTENT).hexdigest())
+def test_the_audit_measures_same_named_cut_and_empty_files_as_stored(spark, tmp_path):
+    # Each file's content, lines and malformed lines. The cut one is made up for the test.
+    files = {
+        "category=A/part.jsonl": (CONTENT, len(LINES), LINES.count("{cut")),
+        "category=B + C%/part.jsonl": (b"{}\n", 1, 0),
+        "cut.jsonl": (b'{}\n{"rating"', 2, 1),
+        "empty.jsonl": (b"", 0, 0),
+        "notes.txt": (b"\xff\r\n", 1, None),
+    }
+    folder = tmp_path / "landed files"
+    for name, (content, *_) in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    columns = ("file_name", "byte_count", "sha256", "line_count", "malformed_lines")
+    assert values_of(file_audit(spark, str(folder)), *columns) == [
+        (name, len(content), sha256(content), *counts) for name, (content, *counts) in files.items()
     ]
+    report = audit_files(spark, str(folder / "cut.jsonl"), str(tmp_path / "audit"))
+    assert (report["files"], report["byte_count"], report["malformed_lines"]) == (1, 12, 1)
+
+
+def test_bronze_is_landed_by_category_with_traceable_manifests(spark, tmp_path):
+    lines = [review_line(parent_asin="AZ"[n % 2], timestamp_ms=n) for n in range(300)]
+    write_jsonl(source := tmp_path / "reviews.jsonl", lines)
+    crawl = [product("A"), product("B")]
+    write_rows(tmp_path / "shards" / "0.parquet", crawl, schemas.PRODUCT_RECORD)
+    paths = str(source), str(tmp_path / "shards"), str(tmp_path / "bronze")
+    manifests = land_bronze(spark, *paths, "Books", segments=4, window_bytes=2000)
+    for (name, manifest), origin in zip(manifests.items(), paths):
+        content = read_text(tmp_path / "bronze" / name, "category=Books/*/lines/*.jsonl").encode()
+        assert (manifest["source_path"], manifest["sha256"]) == (origin, sha256(content))
+    reviews, metadata = manifests.values()
+    assert (reviews["source_bytes"], reviews["requested_bytes"]) == (source.stat().st_size, 8000)
+    assert (metadata["reviews_path"], metadata["saved_rows"]) == (reviews["saved_path"], 1)
+    assert metadata["shards"] == [{"shard_name": "0.parquet", "source_rows": 2, "matching_rows": 1}]
 
 
 def test_the_subset_is_sorted_accounted_for_and_replaced_only_when_complete(spark, tmp_path):

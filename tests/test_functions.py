@@ -1,6 +1,7 @@
 """Column expressions, one awkward value at a time."""
 
 import hashlib
+import json
 import math
 from collections import Counter
 
@@ -118,10 +119,23 @@ def test_canonical_json(spark):
 def test_values_that_json_cannot_hold_are_replaced_at_any_depth(spark):
     row = {"z": [math.nan, math.inf, 1.0], "m": [("k", {"x": -math.inf, "raw": b"ok\xff"})]}
     frame = from_dicts(spark, [row], "z array<double>, m map<string,struct<x:float,raw:binary>>")
-    (line,) = frame.select(canonical.row_as_json(frame.schema)).first()
+    (line,) = canonical.with_json_line(frame, frame.schema).select("line").first()
     assert line == '{"m":{"k":{"raw":"ok\ufffd","x":null}},"z":[null,null,1.0]}'
 
 
+def test_lines_written_by_spark_equal_the_canonical_form(spark):
+    texts = [chr(code) for code in (*range(0x100), 0x2028, 0x1F44D)] + ["\\u001F", "1E5,", None]
+    numbers = [4.0, 0.1 + 0.2, 1e7, 1e-3, 1e-4, 1e16, 2e23, -0.0, 123456.789, None]
+    rows = [
+        {"z": text, "é": [None, {"b": numbers[at % len(numbers)], "a": [text]}], "B": None}
+        for at, text in enumerate(texts)
+    ]
+    frame = from_dicts(spark, rows, "z string, `é` array<struct<b:double,a:array<string>>>, B int")
+    spelling = {"ensure_ascii": False, "sort_keys": True, "separators": (",", ":")}
+    written = [row.line for row in canonical.with_json_line(frame, frame.schema).collect()]
+    assert written == [json.dumps(row, **spelling) for row in rows]
+
+
 def test_content_digest_ignores_order_but_not_repeats(spark):
     digest = canonical.content_digest(VALUE)
     assert evaluate(spark, digest, "abc") == evaluate(spark, digest, "cab")

@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 from feedback_lake import schemas
 from feedback_lake.errors import MissingColumnsError, OutputExistsError
 from feedback_lake.operators.frames import from_dicts
+from feedback_lake.plans.subset import key_demand
+from feedback_lake.queries import gold
 from feedback_lake.session import temporary_settings
 from feedback_lake.sources.catalog import Namespace
 from feedback_lake.sources.jsonl import parse_products, parse_reviews, with_record
@@ -55,6 +57,24 @@ def test_an_unreadable_value_spoils_only_its_own_field(spark, field, readings):
     assert {row["user_id"] for row in parsed} == {"USER1"}
 
 
+def test_integers_are_read_as_written_and_size_does_not_make_a_line_malformed(spark):
+    numbers = ["-0", "1234567890" * 4 + "12", "1234567890" * 4 + "13", "9" * 1100]
+    lines = [f'{{"user_id": {number}, "parent_asin": {number}, "rating": 4}}' for number in numbers]
+    lines.append(f'{{"user_id": "a", "rating": 4, "x": {"[" * 1100}{"]" * 1100}}}')
+    lines.append('{"user_id": "first", "rating": 4, "parent_asin": "P", "user_id": "last"}')
+    parsed = rows_of(parse_reviews(lines_frame(spark, lines)).drop("record"), "line_no")
+    assert [row["user_id"] for row in parsed] == [*numbers, "a", "last"]
+    assert {(row["malformed"], row["rating"]) for row in parsed} == {(False, 4.0)}
+    assert values_of(key_demand(lines_frame(spark, lines)), "parent_asin") == [None, "P"]
+
+
+def test_reading_leaves_the_session_as_it_was(spark, tmp_path, small_dir):
+    before = spark.conf.getAll, spark.catalog.listDatabases()
+    parse_reviews(read_lines(spark, write_jsonl(tmp_path / "a.jsonl", [review_line()]))).count()
+    assert gold.gold_model_training(spark, small_dir).count() > 0
+    assert (spark.conf.getAll, spark.catalog.listDatabases()) == before
+
+
 def test_nested_product_fields_keep_their_types(spark):
     line = product_line(images=[{"thumb": "t", "extra": 1}], features=["a", None], details={"k": 1})
     (row,) = rows_of(parse_products(lines_frame(spark, [line])).drop("record"))
