@@ -2,72 +2,82 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedback_lake.operators.frames import from_dicts, stack
+from feedback_lake.operators.frames import from_dicts, named, stack
 from feedback_lake.operators.joins import lookup_join
-from feedback_lake.operators.scratch import cached
+from feedback_lake.operators.scratch import materialize
 from feedback_lake.plans import products, reviews
-from feedback_lake.schemas import BIGINT, STRING, TIMESTAMP, struct
-from feedback_lake.sources.sinks import read_parquet, write_parquet
-from feedback_lake.sources.versions import Versions
+from feedback_lake.schemas import STRING, TIMESTAMP, struct
+from feedback_lake.session import run_together
 from feedback_lake.streaming.job import StreamJob, append_batch, first_arrivals, read_appended
 
+# Held reviews are filed by a hash of their product, in this many folders.
+BUCKETS = 32
+
 _REVIEW = struct(review_id=STRING, parent_asin=STRING, review_ts=TIMESTAMP)
-_DECISION = T.StructType([*_REVIEW, *struct(version=BIGINT, gate_status=STRING)])
 
 
 def arrivals(raw_reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Both streams as the one that the gate reads. A product is a row without a `review_id`."""
+    """Both streams as the one that the gate reads."""
     return stack(
-        reviews.clean(raw_reviews).select(*_REVIEW.names),
-        products.crawled_keys(raw_products),
+        reviews.clean(raw_reviews).select(*_REVIEW.names, F.lit("review").alias("kind")),
+        products.crawled_keys(raw_products).withColumn("kind", F.lit("product")),
     )
 
 
 class CoverageGate(StreamJob):
     """Release each review once, in the batch by which both it and its product have arrived.
 
-    A join of the two streams would keep every review as state under its product's key, released
-    or not. Here each batch stores its decisions, and only the waiting reviews are carried over.
+    A join of the two streams would keep every review as state under its product's key. Here the
+    state only says whether a product has arrived and whether it has been reviewed, and a batch is
+    told that for the products it mentions. Waits and releases are appended. Earlier waits are read
+    only when a reviewed product first arrives, and then only those in its bucket.
     """
 
-    @property
-    def _decisions(self) -> Versions:
-        return Versions(self.spark, str(self.root / "decisions"))
+    output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         identity = F.coalesce("review_id", F.concat(F.lit("product:"), "parent_asin"))
-        return first_arrivals(stream.withColumn("identity", identity), "identity").drop("identity")
+        firsts = first_arrivals(stream.withColumn("identity", identity), "identity")
+        flags = named(known=F.expr("any(kind = 'product')"), asked=F.expr("any(kind = 'review')"))
+        statuses = stream.groupBy("parent_asin").agg(*flags).withColumn("kind", F.lit("status"))
+        return stack(firsts.drop("identity"), statuses)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        keys, version = self.root / "product_keys", batch_id + 1
-        with cached(batch):
-            append_batch(batch.where("review_id IS NULL").select("parent_asin"), keys, batch_id)
-            if self._decisions.is_published(version):
-                return
-            candidates = batch.where("review_id IS NOT NULL")
-            if batch_id:
-                candidates = stack(candidates, self._waiting_after(version - 1))
-            known = read_appended(keys, struct(parent_asin=STRING))
-            known = known.withColumn("gate_status", F.lit("released"))
-            decided = lookup_join(candidates, known, ["parent_asin"], "left", stored=True)
-            decided = decided.fillna({"gate_status": "waiting"})
-            folder = str(self._decisions.folder(version))
-            write_parquet(decided, folder, ["gate_status"], mode="overwrite")
-            self._decisions.publish(version, {"batch_id": batch_id})
+        bucket = F.pmod(F.xxhash64("parent_asin"), F.lit(BUCKETS))
+        batch = materialize(batch.withColumn("bucket", bucket))
+        known = materialize(batch.where("known").select("parent_asin", "asked"))
+        new_products = batch.where("kind = 'product'").select("parent_asin", "bucket")
+        new_reviews = batch.where("kind = 'review'").select(*_REVIEW.names, "bucket")
+        decided = lookup_join(new_reviews, known, ["parent_asin"], "left", stored=True)
+        held = decided.where("asked IS NULL").drop("asked")
+        awaited = materialize(new_products.join(known.where("asked"), "parent_asin", "left_semi"))
+        released = stack(decided.where("asked"), self._held_for(awaited)).select(*_REVIEW.names)
+        run_together(
+            batch.sparkSession,
+            lambda: append_batch(released, self.root / "released", batch_id),
+            lambda: append_batch(new_products.drop("bucket"), self.root / "product_keys", batch_id),
+        )
+        append_batch(held, self.root / "held", batch_id, ["bucket"], order_by=["parent_asin"])
 
-    def _waiting_after(self, version: int) -> DataFrame:
-        return read_appended(self._decisions.folder(version) / "gate_status=waiting", _REVIEW)
+    def _held_for(self, awaited: DataFrame) -> DataFrame:
+        spark, held = awaited.sparkSession, self.root / "held"
+        wanted = {f"bucket={row.bucket}" for row in awaited.select("bucket").distinct().collect()}
+        if not (folders := [str(held / name) for name in held.names() if name in wanted]):
+            return from_dicts(spark, [], _REVIEW)
+        earlier = spark.read.schema(_REVIEW).option("basePath", str(held)).parquet(*folders)
+        return lookup_join(earlier, awaited, ["parent_asin"], "left_semi", stored=True)
 
     def waiting(self) -> DataFrame:
         """The reviews whose product has not arrived yet."""
-        return self._waiting_after(self._decisions.latest() or 0)
+        held = read_appended(self.root / "held", _REVIEW)
+        known = read_appended(self.root / "product_keys", struct(parent_asin=STRING))
+        lacking = lookup_join(held, known, ["parent_asin"], "left_anti", stored=True)
+        return lacking.select(*_REVIEW.names)
 
     def result(self) -> DataFrame:
-        latest = self._decisions.latest()
-        if not latest:
-            return from_dicts(self.spark, [], _DECISION).drop("version")
-        decisions = read_parquet(self.spark, str(self._decisions.root), _DECISION)
-        current = f"version = {latest} OR (version < {latest} AND gate_status = 'released')"
-        return decisions.where(current).drop("version")
+        released = read_appended(self.root / "released", _REVIEW)
+        return stack(
+            released.withColumn("gate_status", F.lit("released")),
+            self.waiting().withColumn("gate_status", F.lit("waiting")),
+        )

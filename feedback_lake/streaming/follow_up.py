@@ -22,22 +22,30 @@ _FOLLOW_UP = struct(
 class FollowUp(StreamJob):
     """Pass each review that the model flags to human follow-up, once, with its product's details.
 
-    `products` is read in every batch, so it should be a stored table.
+    Copies of a review have equal scores, so reviews are scored where they are read, and only the
+    flagged ones are shuffled and remembered, without their text. A model too large to broadcast
+    needs joins that a stream cannot do, and is applied to each batch instead. `products` is read
+    in every batch, so it should be a stored table.
     """
 
     def __init__(self, spark: SparkSession, root: str, model: TextModel, products: DataFrame):
         super().__init__(spark, root)
         self.model = model
         self.products = products
+        self._scores_in_batch = isinstance(model.terms, DataFrame)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         columns = ("review_id", "parent_asin", "review_ts", "review_text")
         cleaned = reviews.clean(stream).select(*columns)
-        return first_arrivals(cleaned, "review_id")
+        candidates = cleaned if self._scores_in_batch else self._flagged(cleaned)
+        return first_arrivals(candidates, "review_id")
+
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        scored = low_rating.score(rows, self.model)
+        return scored.where("predicted_low_rating = 1").drop("review_text")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        flagged = low_rating.score(batch, self.model).where("predicted_low_rating = 1")
-        with cached(flagged.drop("review_text")) as flagged:
+        with cached(self._flagged(batch) if self._scores_in_batch else batch) as flagged:
             detailed = risk.with_product_details(flagged, self.products, stored=True)
             append_batch(detailed.select(*_FOLLOW_UP.names), self.root / "follow_up", batch_id)
 

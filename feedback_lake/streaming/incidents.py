@@ -19,14 +19,15 @@ class ProductAlerts(StreamJob):
     """Alert on a product's week if it has enough low reviews, and they are at least half of all.
 
     A review is low if any of its copies is. Each copy therefore reports up to two events, 'seen'
-    and 'low', and the first of each counts. Late reviews can raise an alert or withdraw it.
+    and 'low', and the first of each counts. Late reviews can raise an alert or withdraw it. Alerts
+    are filed by year, and a batch reads and replaces only the years of its own weeks.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, min_low_reviews: int = MIN_LOW_REVIEWS):
         super().__init__(spark, root)
-        self.alerts = VersionedTable(spark, str(self.root / "alerts"))
+        self.alerts = VersionedTable(spark, str(self.root / "alerts"), ["review_year"])
         self.min_low_reviews = min_low_reviews
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -47,16 +48,17 @@ class ProductAlerts(StreamJob):
         return first_arrivals(events, "event").groupBy("parent_asin", "week_start").agg(*counts)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = stack(self.alerts.read_or_empty(batch.schema), batch)
         # Both counts only ever grow, so the highest are the newest.
         newest = [F.desc("review_count"), F.desc("low_rating_count")]
-        alerts = first_per_key(weeks, ["parent_asin", "week_start"], *newest).where(
-            f"low_rating_count >= {self.min_low_reviews} AND 2 * low_rating_count >= review_count"
-        )
-        commit_batch(alerts, self.alerts, batch_id)
+        is_alert = f"low_rating_count >= greatest({self.min_low_reviews}, review_count / 2)"
+        with cached(batch.withColumn("review_year", utc_year("week_start"))) as changed:
+            years = changed.select("review_year").distinct().collect()
+            weeks = stack(self.alerts.read_or_empty(changed.schema, only=years), changed)
+            alerts = first_per_key(weeks, ["parent_asin", "week_start"], *newest).where(is_alert)
+            commit_batch(alerts, self.alerts, batch_id, only=years)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("review_year")
 
 
 class LowRatingBursts(StreamJob):

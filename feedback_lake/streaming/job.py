@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedback_lake.operators.frames import from_dicts
+from feedback_lake.operators.scratch import own_scratch
 from feedback_lake.session import shuffle_partitions, temporary_settings
 from feedback_lake.sources.sinks import read_parquet
 from feedback_lake.sources.storage import Location
@@ -86,7 +87,7 @@ class StreamJob(ABC):
         """Spark turns adaptive planning off for a stateful stream. The batch work can have it."""
         names = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
         usual = {name: self.spark.conf.get(name) for name in names}
-        with temporary_settings(batch.sparkSession, usual):
+        with temporary_settings(batch.sparkSession, usual), own_scratch(self.spark, "batch"):
             self.write_batch(batch, batch_id)
 
 

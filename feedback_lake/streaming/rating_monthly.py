@@ -5,71 +5,51 @@ from pyspark.sql import functions as F
 
 from feedback_lake.operators.dedup import first_per_key
 from feedback_lake.operators.frames import stack
-from feedback_lake.operators.scratch import cached
 from feedback_lake.plans import gold, reviews
-from feedback_lake.schemas import BIGINT, BOOLEAN, INT, SMALLINT, STRING, TINYINT, struct
-from feedback_lake.sources.versions import VersionedTable
-from feedback_lake.streaming.job import StreamJob, append_batch, commit_batch, read_appended
+from feedback_lake.sources.upserts import stage_upsert
+from feedback_lake.sources.versions import Lake, VersionedTable
+from feedback_lake.streaming.job import StreamJob
 
-_COPY = struct(
-    source_row=BIGINT,
-    review_month=STRING,
-    review_year=SMALLINT,
-    rating=TINYINT,
-    helpful_vote=BIGINT,
-    verified_purchase=BOOLEAN,
-)
-_ENTRY = struct(review_id=STRING, copy=_COPY, weight=INT, batch_id=BIGINT)
-_MONTH = ("review_month", "review_year")
+# A month's part of the ledger is rewritten as one once this many batches have added to it.
+MAX_LEDGER_VERSIONS = 16
+
+_FIGURES = "agg_rating_monthly"
+_MONTH = ("review_year", "review_month")
+_COPY = ("source_row", *_MONTH, "rating", "helpful_vote", "verified_purchase")
 
 
 class RatingMonthly(StreamJob):
     """Count every review once, with the values of its lowest `source_row`.
 
     That copy may arrive after another was counted, and Spark's streaming aggregates cannot take a
-    row back. So a narrow ledger records each counted copy with weight 1 and each displaced one
-    with weight -1, and a batch adds just its own entries to the stored monthly tallies.
+    row back. So a narrow ledger holds each counted copy, filed by month. A batch looks only at its
+    own months, adds its new copies to the stored tallies and takes the displaced ones off. Ledger
+    and tallies are published together.
     """
 
-    @property
-    def _months(self) -> VersionedTable:
-        return VersionedTable(self.spark, str(self.root / "agg_rating_monthly"))
-
     def transform(self, stream: DataFrame) -> DataFrame:
         facts = reviews.as_facts(reviews.clean(stream), reviews.DEFAULT_CATEGORY, "source_row")
-        return facts.select("review_id", F.struct(*_COPY.names).alias("copy"))
+        return facts.select("review_id", *_COPY)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self.root / "ledger"
-        with cached(first_per_key(batch, ["review_id"], "copy.source_row")) as offered:
-            earlier = read_appended(ledger, _ENTRY).where(F.col("batch_id") < batch_id)
-            entries = _entries(offered, earlier)
-            append_batch(entries, ledger, batch_id, order_by=["copy.review_month"])
-
-        entries = read_appended(ledger, _ENTRY).where(F.col("batch_id") == batch_id)
-        change = gold.tallies(entries.select("copy.*", "weight"), *_MONTH, weight=F.col("weight"))
+        lake = Lake(batch.sparkSession, str(self.root))
+        if lake.states.manifest().get("batch_id", -1) >= batch_id:
+            return
+        ledger, figures = lake.member("ledger", _MONTH), lake.member(_FIGURES)
+        offered = first_per_key(batch, ["review_id"], "source_row")
+        displaces = "new.source_row < old.source_row"
+        counted = stage_upsert(ledger, offered, ["review_id"], changes_if=displaces)
+        entries = stack(
+            counted.touched.selectExpr(*_COPY, "1 AS weight"),
+            counted.changes.selectExpr("old.*", "-1 AS weight"),
+        )
+        change = gold.tallies(entries, *_MONTH, weight=F.col("weight"))
         sums = [F.sum(name).alias(name) for name in change.drop(*_MONTH).columns]
-        months = stack(self._months.read_or_empty(change.schema), change).groupBy(*_MONTH)
-        commit_batch(months.agg(*sums).withColumns(gold.rating_figures(4)), self._months, batch_id)
+        months = stack(figures.read_or_empty(change.schema), change).groupBy(*_MONTH).agg(*sums)
+        restated = figures.stage(months.withColumns(gold.rating_figures(4)))
+        lake.publish({ledger.name: counted.version, figures.name: restated}, batch_id=batch_id)
+        ledger.compact(MAX_LEDGER_VERSIONS)
 
     def result(self) -> DataFrame:
-        return self._months.read().select(*gold.RATING_MONTHLY_COLUMNS)
-
-
-def _entries(offered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger entries that follow from one offered copy per review.
-
-    All copies of a review share its month, and ledger files are sorted by month, so the lookup
-    skips whatever lies outside the batch's months.
-    """
-    months = [row[0] for row in offered.select("copy.review_month").distinct().collect()]
-    in_months = F.expr(f"copy.review_month IN ({', '.join(map(repr, months)) or 'NULL'})")
-    known = ledger.where(in_months).join(offered, "review_id", "left_semi")
-    counted = first_per_key(known, ["review_id"], "copy.source_row")
-    return (
-        offered.join(counted.selectExpr("review_id", "copy AS counted"), "review_id", "left")
-        .where("counted IS NULL OR copy.source_row < counted.source_row")
-        .selectExpr("review_id", "explode(map(1, copy, -1, counted)) AS (weight, entry)")
-        .where("entry IS NOT NULL")
-        .withColumnRenamed("entry", "copy")
-    )
+        figures = VersionedTable(self.spark, str(self.root / _FIGURES))
+        return figures.read().select(*gold.RATING_MONTHLY_COLUMNS)

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the batch cuts, and after a crash."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -167,6 +169,56 @@ def test_bursts_cross_new_year_and_distant_years_are_not_rewritten(spark, tmp_pa
     assert len(list(tmp_path.glob("bursts/runs/*/review_year=2017"))) == 1
 
 
+@contextmanager
+def unreadable(files):
+    """For a while, put made-up rubbish in the place of some files, so that any scan fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"rubbish")
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == b"rubbish"
+        path.write_bytes(content)
+
+
+@pytest.mark.parametrize(
+    ("start", "job", "history", "rows"),
+    [
+        (entry_points.stream_monthly, RatingMonthly, "ledger/**/*.parquet", 2),
+        (entry_points.stream_alerts, ProductAlerts, "alerts/**/*.parquet", 1),
+    ],
+)
+def test_a_one_row_batch_leaves_other_times_alone(spark, tmp_path, start, job, history, rows):
+    root = tmp_path / "job"
+    start(spark, land(tmp_path / "in", on_days(-700, -699, -698)), str(root))
+    with unreadable(root.glob(history)):
+        start(spark, land(tmp_path / "in", on_days(0)), str(root))
+    assert job(spark, str(root)).result().count() == rows
+
+
+def test_the_gate_reads_no_history_for_new_reviews_and_unreviewed_products(spark, tmp_path):
+    def run(reviewed, crawled, user):
+        rows = [review(parent_asin=key, user_id=user) for key in reviewed]
+        crawl = land(tmp_path / "crawl", [product(crawled)], schemas.PRODUCT_RECORD)
+        entry_points.stream_gate(spark, land(tmp_path / "in", rows), crawl, str(tmp_path / "gate"))
+
+    run("AB", "A", "first")
+    with unreadable(tmp_path.glob("gate/**/*.parquet")):
+        run("AB", "C", "second")
+    result = CoverageGate(spark, str(tmp_path / "gate")).result()
+    expected = [("A", "released")] * 2 + [("B", "waiting")] * 2
+    assert values_of(result, "parent_asin", "gate_status") == expected
+
+
+def test_only_flagged_reviews_reach_the_state_and_without_their_text(spark, small_dir, tmp_path):
+    model, products = inputs.saved_model(spark, small_dir), inputs.products(spark, small_dir)
+    job = FollowUp(spark, str(tmp_path), model, products)
+    remembered = job.transform(inputs.raw_reviews(spark, small_dir))
+    assert "review_text" not in remembered.columns
+    assert set(values_of(remembered, "predicted_low_rating")) == {1}
+
+
 def test_an_earlier_copy_displaces_the_one_that_was_counted(spark, tmp_path):
     root = str(tmp_path / "monthly")
     for source_row, rating, counted in ((5, 5.0, 5.0), (3, 1.0, 1.0), (4, 2.0, 1.0)):
