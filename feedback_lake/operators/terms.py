@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedback_lake.functions.terms import count_terms, unpack
-from feedback_lake.schemas import BIGINT, INT, STRING, struct
+from feedback_lake.functions.terms import count_terms, distinct_words, unpack
+from feedback_lake.schemas import BIGINT, INT, STRING, STRINGS, struct
 
 _TERM_ROW = struct(term=STRING, word_count=INT, term_count=BIGINT)
 _TERM_TOTAL = struct(term=STRING, document_count=BIGINT, corpus_count=BIGINT)
@@ -85,14 +85,7 @@ def frequent_term_floors(reviews: DataFrame, resolution: int) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
 
 
-@F.arrow_udf(INT)
-def first_mentioned(texts: pa.Array, choices: pa.Array) -> pa.Array:
-    """Per row, the position of the first term in its list that its text holds; null if none."""
-    counts = count_terms(texts)
-    owner = pc.list_parent_indices(choices).to_numpy()
-    term = pc.index_in(choices.flatten(), counts.terms).fill_null(-1).to_numpy()
-    held = np.flatnonzero(np.isin(owner << 32 | term, counts.row << 32 | counts.term))
-    rows, first = np.unique(owner[held], return_index=True)
-    position = np.full(len(texts), -1, np.int32)
-    position[rows] = held[first] - np.searchsorted(owner, rows)
-    return pa.array(position, mask=position < 0)
+@F.arrow_udf(STRINGS)
+def words_in_order(texts: pa.Array) -> pa.Array:
+    """Per row, the distinct words of its text in the order of their first appearance."""
+    return distinct_words(texts)

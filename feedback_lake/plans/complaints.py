@@ -5,20 +5,26 @@ from pyspark.sql import functions as F
 
 from feedback_lake.functions.labels import is_low_rating
 from feedback_lake.functions.numbers import total
-from feedback_lake.operators.dedup import top_per_key
+from feedback_lake.operators.associations import associated_groups
+from feedback_lake.operators.dedup import first_per_key, top_per_key
 from feedback_lake.operators.frames import named
 from feedback_lake.operators.joins import lookup_join
 from feedback_lake.operators.scratch import materialize
-from feedback_lake.operators.terms import first_mentioned, term_totals
+from feedback_lake.operators.terms import term_totals, words_in_order
 
 MIN_LOW_REVIEWS = 5
 
 # A chi-squared value that chance exceeds about once in ten thousand tries.
 THEME_SIGNIFICANCE = 15.0
 
+# Subjects are related if they turn up near each other this many times as often as by chance.
+RELATED_LIFT = 1.2
+NEARBY_SUBJECTS = 8
+
+NAMING_WORDS = 3
 NO_THEME = "(other)"
 
-# English words that name no subject. A term that holds one is never a theme.
+# English words that name no subject. They are never part of a theme.
 FUNCTION_WORDS = """
     after all an and are as at be but by for from had has have in is it its my no not of on or our
     so than that the then they this to too very was were when with
@@ -66,41 +72,44 @@ def complaint_terms(
 def complaint_themes(
     facts: DataFrame,
     products: DataFrame,
-    max_themes: int = 20,
     min_theme_reviews: int = 3,
     min_low_reviews: int = MIN_LOW_REVIEWS,
 ) -> DataFrame:
-    """Group the low reviews of each product that has enough of them by what they complain about.
+    """Group the low reviews of each product by what they complain about.
+
+    Subjects are the words that set some product's low reviews apart. Subjects that reviewers use
+    together form a topic, such as 'battery', 'charger' and 'plug'. Every review joins the topic
+    that it has the most words of, or on a tie the one that it brings up first. A topic that gathers
+    `min_theme_reviews` of a product is a theme, named after its commonest words there.
 
-    Every review joins the most distinctive of its product's subjects that it mentions, so 'help'
-    dissolves into 'help line' and no review counts twice. A subject that gathers
-    `min_theme_reviews` is a theme. The remaining reviews form a last group, so a product's rows add
-    up to its low reviews. Each row has its time span and its review with the most helpful votes.
+    The remaining reviews form a last group, so a product's rows add up to its low reviews. Each
+    row has its time span, its review with the most helpful votes, and its `lift` over the topic's
+    share of all low reviews. Products with fewer than `min_low_reviews` are left out.
     """
-    low = materialize(
-        facts.where(is_low_rating()).select(
-            "review_id", "parent_asin", "review_ts", "helpful_vote", "review_text"
-        )
-    )
-    subjects = _distinctive_subjects(low, max_themes, min_theme_reviews, min_low_reviews)
+    columns = ("review_id", "parent_asin", "review_ts", "helpful_vote", "review_text")
+    low = materialize(facts.where(is_low_rating()).select(*columns))
+    mentions = _mentions(low, _subjects(low, min_theme_reviews, min_low_reviews))
+    assigned = materialize(_main_topics(mentions))
+
     most_helpful = F.struct(F.bitwise_not("helpful_vote"), "review_id", "review_text")
-    reviews = lookup_join(low, materialize(subjects), ["parent_asin"], "left", stored=True).select(
+    reviews = low.join(assigned.select("review_id", "topic"), "review_id", "left").select(
         "parent_asin",
+        "topic",
         *named(
-            subject=F.get("subjects", first_mentioned("review_text", "subjects.term")),
             review_count=F.lit(1),
             first_review_ts=F.col("review_ts"),
             last_review_ts=F.col("review_ts"),
             example=most_helpful,
         ),
     )
-    recurring = F.when(F.col("review_count") >= min_theme_reviews, F.col("subject"))
-    themes = _pooled(_pooled(reviews).withColumn("subject", recurring))
+    recurring = F.when(F.col("review_count") >= min_theme_reviews, F.col("topic"))
+    themes = _pooled(_pooled(reviews).withColumn("topic", recurring))
 
     product = Window.partitionBy("parent_asin")
-    largest = product.orderBy(F.isnull("subject"), F.desc("review_count"), "subject.priority")
+    largest = product.orderBy(F.isnull("topic"), F.desc("review_count"), "topic")
     return (
-        themes.withColumn("theme_rank", F.row_number().over(largest))
+        themes.join(_descriptions(assigned, low.count()), ["parent_asin", "topic"], "left")
+        .withColumn("theme_rank", F.row_number().over(largest))
         .withColumn("low", F.sum("review_count").over(product))
         .where(F.col("low") >= min_low_reviews)
         .join(products, "parent_asin", "left")
@@ -108,10 +117,10 @@ def complaint_themes(
             "parent_asin",
             "product_title",
             "theme_rank",
-            f"coalesce(subject.term, '{NO_THEME}') AS theme",
+            f"coalesce(theme, '{NO_THEME}') AS theme",
             "review_count",
             "review_count / low AS share_of_low_reviews",
-            "subject.lift",
+            "review_count / low / usual_share AS lift",
             "first_review_ts",
             "last_review_ts",
             "example.review_id AS example_review_id",
@@ -120,32 +129,55 @@ def complaint_themes(
     )
 
 
-def _distinctive_subjects(
-    low: DataFrame, limit: int, min_mentions: int, min_low_reviews: int
-) -> DataFrame:
-    """Per product, a list of the terms that its low reviews use more than low reviews in general.
+def _subjects(low: DataFrame, min_mentions: int, min_low_reviews: int) -> DataFrame:
+    """The words that some product's low reviews use more than low reviews in general do.
 
-    They are ordered by the statistic of the binomial likelihood-ratio test.
+    The excess must pass the binomial likelihood-ratio test.
     """
     hits, misses = F.col("product_reviews"), F.expr("product_size - product_reviews")
     here, usual = F.expr("product_reviews / product_size"), F.expr("all_reviews / corpus_size")
     from_misses = F.when(misses > 0, misses * (F.log1p(-here) - F.log1p(-usual))).otherwise(0)
     strength = F.round(2 * (hits * F.ln(here / usual) + from_misses), 6)
-    candidates = (
-        _term_usage(low, min_low_reviews, min_mentions)
-        .where(~F.arrays_overlap(F.split("term", " "), F.lit(FUNCTION_WORDS)))
-        .select("parent_asin", "term", *named(lift=here / usual, strength=strength))
-        .where(f"lift > 1 AND strength >= {THEME_SIGNIFICANCE}")
-    )
-    return (
-        top_per_key(candidates, ["parent_asin"], [F.desc("strength"), "term"], limit, "priority")
-        .groupBy("parent_asin")
-        .agg(F.sort_array(F.collect_list(F.struct("priority", "term", "lift"))).alias("subjects"))
-    )
+    is_word = ~F.col("term").contains(" ") & ~F.col("term").isin(FUNCTION_WORDS)
+    distinctive = is_word & (here > usual) & (strength >= THEME_SIGNIFICANCE)
+    usage = _term_usage(low, min_low_reviews, min_mentions)
+    return materialize(usage.where(distinctive).selectExpr("term AS word").distinct())
+
+
+def _mentions(low: DataFrame, subjects: DataFrame) -> DataFrame:
+    """One row per review and subject in it, with the subject's `position` and its `topic`."""
+    placed = F.posexplode(words_in_order("review_text")).alias("position", "word")
+    words = low.select("review_id", "parent_asin", placed)
+    mentions = materialize(lookup_join(words, subjects, ["word"]))
+    following = Window.partitionBy("review_id").orderBy("position").rowsBetween(1, NEARBY_SUBJECTS)
+    nearby = mentions.select("word", F.collect_list("word").over(following).alias("others"))
+    sightings = nearby.selectExpr("word AS one", "explode(others) AS other")
+    topics = associated_groups(sightings, RELATED_LIFT, THEME_SIGNIFICANCE)
+    topics = topics.selectExpr("item AS word", "group AS topic")
+    grouped = lookup_join(mentions, topics, ["word"], "left", stored=True)
+    return grouped.withColumn("topic", F.coalesce("topic", "word"))
+
+
+def _main_topics(mentions: DataFrame) -> DataFrame:
+    """Per review that mentions a subject: its main topic, and the `words` of it that it uses."""
+    raised = mentions.groupBy("review_id", "parent_asin", "topic")
+    raised = raised.agg(*named(words=F.collect_list("word"), position=F.min("position")))
+    return first_per_key(raised, ["review_id"], F.size("words").desc(), "position")
+
+
+def _descriptions(assigned: DataFrame, low_reviews: int) -> DataFrame:
+    """Per product and topic: its name there, and the topic's share of all low reviews."""
+    keys = ["parent_asin", "topic"]
+    usage = assigned.select(*keys, F.explode("words").alias("word")).groupBy(*keys, "word").count()
+    commonest = top_per_key(usage, keys, [F.desc("count"), "word"], NAMING_WORDS, "place")
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word"))).word, ", ")
+    shares = assigned.groupBy("topic").agg((F.count("*") / low_reviews).alias("usual_share"))
+    names = commonest.groupBy(*keys).agg(name.alias("theme"))
+    return lookup_join(names, shares, ["topic"], spread_by="parent_asin")
 
 
 def _pooled(groups: DataFrame) -> DataFrame:
-    return groups.groupBy("parent_asin", "subject").agg(
+    return groups.groupBy("parent_asin", "topic").agg(
         *named(
             review_count=F.sum("review_count"),
             first_review_ts=F.min("first_review_ts"),
