@@ -7,6 +7,7 @@ from feedback_lake.functions.labels import is_low_rating
 from feedback_lake.functions.numbers import percent, rounded_ratio, total_if
 from feedback_lake.operators.frames import named, stack
 from feedback_lake.operators.joins import lookup_join
+from feedback_lake.operators.scratch import materialize
 from feedback_lake.plans.gold import rating_figures, tallies
 
 
@@ -101,20 +102,29 @@ def dataset_profile(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def category_store_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Low ratings for the whole portfolio, each category, and each store within a category."""
-    reviews = lookup_join(
-        facts.select("review_id", "parent_asin", "user_id", "rating"),
-        products.select("parent_asin", "main_category", "store"),
-        ["parent_asin"],
-    )
-    grain = F.lit(["store", "category", None, "total"])[F.grouping_id()]
-    figures = named(
-        grain=grain,
-        review_count=F.count("*"),
-        product_count=F.count_distinct("parent_asin"),
-        reviewer_count=F.count_distinct("user_id"),
-        low_rating_count=F.count_if(is_low_rating()),
-        average_rating=F.avg("rating"),
+    """Low ratings for the whole portfolio, each category, and each store within a category.
+
+    Figures that add up are rolled up from one row per product. Reviewers do not add up, and are
+    counted from one row per store and reviewer.
+    """
+    levels = ("main_category", "store")
+    grain = F.lit(["store", "category", None, "total"])[F.grouping_id()].alias("grain")
+    reviews = materialize(facts.select("parent_asin", "user_id", "rating"))
+    places = materialize(products.select("parent_asin", *levels))
+    sums = named(reviews=F.count("*"), low=F.count_if(is_low_rating()), stars=F.sum("rating"))
+    by_product = reviews.groupBy("parent_asin").agg(*sums).join(places, "parent_asin")
+    figures = by_product.rollup(*levels).agg(
+        grain,
+        *named(
+            review_count=F.sum("reviews"),
+            product_count=F.count("*"),
+            low_rating_count=F.sum("low"),
+            average_rating=F.sum("stars") / F.sum("reviews"),
+        ),
     )
-    levels = reviews.rollup("main_category", "store").agg(*figures)
-    return levels.select("grain", *levels.drop("grain").columns)
+    visits = lookup_join(reviews, places, ["parent_asin"], spread_by="user_id", stored=True)
+    reach = visits.select(*levels, "user_id").distinct().rollup(*levels)
+    reach = reach.agg(grain, F.count_distinct("user_id").alias("reviewer_count"))
+    counts = ("review_count", "product_count", "reviewer_count", "low_rating_count")
+    both = stack(figures, reach).groupBy("grain", *levels)
+    return both.agg(*[F.max(name).alias(name) for name in (*counts, "average_rating")])

@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide whether they hold up on large data."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
-from feedback_lake.queries import evaluation, gold, scoring, silver, sketches, training
+from feedback_lake.queries import bronze, evaluation, gold, scoring, silver, sketches, training
 from feedback_lake.session import temporary_settings
 
 
@@ -52,6 +53,19 @@ def test_a_dimension_that_is_too_large_is_joined_with_salt(plan_of):
     assert shuffle_keys(plan).count("parent_asin, _slice") == 2
 
 
+def test_the_rollup_expands_only_rows_that_are_already_aggregated(plan_of):
+    nodes = re.findall(r"- (?:\*\(\d+\) )?(\w+)", plan_of(gold.category_store_rollup))
+    steps = [node for node in nodes if node in ("Expand", "HashAggregate", "FileScan")]
+    assert [below for node, below in pairwise(steps) if node == "Expand"] == ["HashAggregate"] * 2
+    assert all(branch.count("Expand") <= 1 for branch in " ".join(steps).split("FileScan"))
+
+
+def test_the_crawl_is_filtered_before_its_records_are_shuffled(plan_of):
+    plan = plan_of(bronze.metadata_subset_validation)
+    assert plan.index("hashpartitioning(product_key") < plan.index("LeftSemi")
+    assert plan.index("LeftSemi") < plan.index("raw_products")
+
+
 def test_distinct_estimates_never_shuffle_reviews(plan_of):
     assert "review_id" not in plan_of(sketches.approx_reviewer_reach)
 
