@@ -16,8 +16,10 @@ from feedback_lake.jobs import (
     checkpoint_run,
     gold,
     incremental,
+    landing,
     metadata_subset,
     raw_to_risk,
+    releases,
     reports,
     samples,
     scoring,
@@ -34,6 +36,8 @@ JOBS = (
     samples.head_sample,
     samples.segment_sample,
     metadata_subset.metadata_subset,
+    landing.land_bronze,
+    landing.audit_files,
     silver.bronze_to_silver,
     silver.register_silver,
     silver.check_silver,
@@ -44,6 +48,8 @@ JOBS = (
     training.check_splits,
     training.train_low_rating,
     training.train_star_rating,
+    releases.release_model,
+    releases.roll_back_model,
     scoring.score_reviews,
     reports.export_product_risk,
     checkpoint_run.checkpoint_run,
@@ -52,6 +58,8 @@ JOBS = (
     incremental.merge_reviews,
     incremental.merge_products,
     incremental.refresh_product_monthly,
+    incremental.refresh_lake,
+    incremental.compact_table,
     training_sets.version_training_set,
     training_sets.restore_training_set,
     streams.stream_ingest,

@@ -20,6 +20,12 @@ def batch_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_scores(facts, model, scratch_path(spark, "scoring"))
 
 
+def flagged_review_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words and phrases that did most to make the saved model flag each review."""
+    facts, model = inputs.facts(spark, data_dir), inputs.saved_model(spark, data_dir)
+    return low_rating.flag_reasons(facts, model)
+
+
 def follow_up_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's monthly reading list: the ten reviews most likely to be low rated."""
     return risk.follow_up_queue(_scored_facts(spark, data_dir), inputs.products(spark, data_dir))

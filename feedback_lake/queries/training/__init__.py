@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from feedback_lake.errors import CoverageError, ReconciliationError, TrainingInputError
-from feedback_lake.jobs import checkpoint_run, raw_to_risk, training
+from feedback_lake.jobs import checkpoint_run, raw_to_risk, releases, training
 from feedback_lake.models import features, low_rating, star_rating
 from feedback_lake.models.low_rating import in_split
 from feedback_lake.models.text_model import TextModel
@@ -27,6 +27,11 @@ _METRIC_COLUMNS = """
     f1 double, roc_auc double, baseline_accuracy double, true_negative bigint,
     false_positive bigint, false_negative bigint, true_positive bigint
 """
+_RELEASE_COLUMNS = """
+    version_no int, vocabulary_size bigint, threshold double, scored_rows bigint,
+    flagged_rows bigint, test_rows bigint, actual_low_rows bigint, true_positive bigint,
+    false_positive bigint, recall double, f1 double, roc_auc double, released boolean
+"""
 _CHECKPOINT_COLUMNS = """
     silver_rows bigint, distinct_review_ids bigint, missing_parent_asin bigint,
     empty_review_text bigint, model_accuracy double, model_macro_f1 double
@@ -84,6 +89,15 @@ def low_rating_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_dicts(spark, [report], _METRIC_COLUMNS)
 
 
+def model_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model beside a retrained one, on the same test reviews, and which is released."""
+    root = scratch_path(spark, "release")
+    table, live = f"{root}/model_training", table_path(data_dir, "past_model_terms")
+    _training(spark, data_dir).write.partitionBy("split_name").parquet(table)
+    report = releases.release_model(spark, table, table, f"{root}/model", f"{root}/scores", live)
+    return from_dicts(spark, report["versions"], _RELEASE_COLUMNS)
+
+
 def low_rating_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier, and export its probability and call for every held-out review."""
     rows = _stored(_training(spark, data_dir))
@@ -133,7 +147,8 @@ def raw_to_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole lake and return the risk dashboard, which is empty if a check stops the run."""
     paths = [table_path(data_dir, name) for name in ("review_lines", "product_lines")]
     try:
-        return raw_to_risk.LakeRun(spark, scratch_path(spark, "lake"), "risk").dashboard(*paths)
+        with inputs.scratch_namespace(spark) as (namespace, root):
+            return raw_to_risk.LakeRun(spark, root, "risk", namespace.name).dashboard(*paths)
     except (CoverageError, ReconciliationError, TrainingInputError) as refusal:
         logger.warning("the run stopped at a check: %s", refusal)
         nothing = [from_dicts(spark, [], schema) for schema in (PREDICTIONS, DIM_PRODUCT)]

@@ -7,8 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedback_lake.errors import TrainingInputError
-from feedback_lake.jobs import scoring, training
+from feedback_lake.errors import ConvergenceError, TrainingInputError
+from feedback_lake.jobs import releases, scoring, training
 from feedback_lake.models import features, linear, low_rating, star_rating
 from feedback_lake.models.text_model import TextModel
 from feedback_lake.operators.frames import as_dict, from_dicts
@@ -16,9 +16,11 @@ from feedback_lake.operators.scratch import materialize
 from feedback_lake.plans import gold
 from feedback_lake.queries import inputs
 from feedback_lake.queries import training as queries
+from feedback_lake.schemas import MODEL_TERMS
 from feedback_lake.sources.predictions import read_predictions
 from feedback_lake.sources.splits import TRAINING_INPUT, read_split
 from feedback_lake.sources.tables import read_table, table_path
+from feedback_lake.sources.versions import VersionedTable
 from tests import brute_force
 from tests.brute_force import Features, low_labels
 from tests.builders import numbered, read_rows, read_text, telling_reviews, write_rows
@@ -159,6 +161,61 @@ def test_the_star_model_minimises_the_weighted_squared_hinge(spark, made_up_fact
         assert np.linalg.norm(gradient) < 0.1 * np.linalg.norm(fit)
 
 
+def test_every_star_fit_runs_until_it_converges(spark, data_dir, tmp_path):
+    reviews = materialize(gold.model_features(inputs.facts(spark, data_dir)))
+    training.publish_star_model(reviews, str(tmp_path))
+    saved = json.loads((tmp_path / "metrics.json").read_text())
+    assert saved["converged"] and len(saved["iterations"]) == 5
+    assert max(saved["iterations"]) > 40
+
+
+def test_a_fit_that_reaches_the_safety_limit_fails(spark, made_up_facts, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 3)
+    rating_rows = Counter(fact["rating"] for fact in made_up_facts)
+    with pytest.raises(ConvergenceError):
+        star_rating.fit(from_dicts(spark, made_up_facts, TRAINING_INPUT), rating_rows)
+
+
+@pytest.mark.parametrize(
+    ("found", "false_alarms", "wins"), [(8, 3, True), (9, 4, True), (8, 4, False), (7, 0, False)]
+)
+def test_a_release_needs_a_higher_f1_and_no_lower_recall(found, false_alarms, wins):
+    live = {"true_positive": 8, "false_positive": 4, "actual_low_rows": 10}
+    new = live | {"true_positive": found, "false_positive": false_alarms}
+    assert releases.beats(new, live) == wins
+
+
+def test_a_better_model_is_released_an_equal_one_is_not_and_both_can_be_undone(
+    spark, made_up_facts, tmp_path
+):
+    columns = f"{TRAINING_INPUT.toDDL()}, split_name string"
+    table, models, output = (str(tmp_path / name) for name in ("training", "models", "scores"))
+    from_dicts(spark, made_up_facts, columns).write.parquet(table)
+    terms = [{"term": "superb", "idf": 1.0, "coefficient": 9.0}]
+    poor = write_rows(tmp_path / "poor.parquet", terms, MODEL_TERMS)
+    first = releases.release_model(spark, table, table, models, output, poor)
+    second = releases.release_model(spark, table, table, models, output, poor)
+    assert [(v["version_no"], v["released"]) for v in first["versions"]] == [(1, False), (2, True)]
+    assert [(v["version_no"], v["released"]) for v in second["versions"]] == [(2, True), (3, False)]
+    assert first["versions"][0]["flagged_rows"] == sum(
+        "superb" in fact["review_text"].lower() for fact in made_up_facts
+    )
+    assert TextModel.load(spark, models).settings["training_path"] == table
+
+    released = rows_of(VersionedTable(spark, output).read(), "review_id")
+    assert {row["version_no"] for row in released} == {2} and len(released) == len(made_up_facts)
+    releases.roll_back_model(spark, models, 1, table, output)
+    assert len(TextModel.load(spark, models).terms) == 1
+    releases.roll_back_model(spark, models, 2, table, output)
+    assert rows_of(VersionedTable(spark, output).read(), "review_id") == released
+
+
+def test_reasons_are_the_same_for_a_model_too_large_to_broadcast(spark, small_dir):
+    model, facts = inputs.saved_model(spark, small_dir), inputs.facts(spark, small_dir)
+    joined = TextModel(model.term_frame(spark), model.intercepts, model.settings)
+    assert_same_rows(*[rows_of(low_rating.flag_reasons(facts, each)) for each in (joined, model)])
+
+
 def write_splits(folder, splits):
     for name, rows in splits.items():
         write_rows(folder / name / "part-0", rows, TRAINING_INPUT)

@@ -27,17 +27,20 @@ ORDERED = ["rating_distribution", "monthly_trend", "product_summary", "product_r
 
 WITH_FIXED_ROWS = [
     "binary_metrics",
+    "bronze_landing_job",
     "bronze_to_silver_job",
     "dataset_profile",
     "fact_integrity",
     "gold_reconciliation",
     "join_coverage",
+    "lake_refresh_job",
     "metadata_subset_manifest",
     "metadata_subset_validation",
     "predictions_reconciliation",
     "product_integrity",
     "sample_bias_report",
     "silver_catalog_job",
+    "silver_category_publish_job",
     "star_class_report",
     "training_input_checks",
     "training_set_versions",
