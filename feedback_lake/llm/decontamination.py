@@ -209,7 +209,7 @@ def _align_passages(
 ) -> DataFrame:
     """Join distinct passages to the items that share a seed, and keep the copies."""
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def keep_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             copies = []
             for pair in each_row([batch]):
@@ -226,5 +226,5 @@ def _align_passages(
     wordings = items.select("item", "item_words").dropDuplicates(["item"])
     pairs = lookup_join(pairs, wordings, ["item"], spread_by="passage")
     schema = "passage long, item long, score double, points long, start long, end long"
-    copies, ids = map_batches(pairs, judge, schema), items.select("item", "item_id")
+    copies, ids = map_batches(pairs, keep_copies, schema), items.select("item", "item_id")
     return materialize(lookup_join(copies, ids, ["item"], spread_by="passage"))

@@ -1,4 +1,4 @@
-"""Quality rules that judge lines first, and a document by how much of it they remove.
+"""Quality rules that test lines first, and a document by how much of it they remove.
 
 Everything is a built-in expression over one row, so there is no shuffle and no Python.
 """
@@ -199,17 +199,17 @@ def _without_copies(lines: Column) -> Column:
 
 
 def _line_cleaning(text: Column, rules: QualityRules) -> Column:
-    def judge(line: Column) -> Column:
+    def with_fault(line: Column) -> Column:
         faults = [F.when(fails(line, rules), name) for name, fails in _LINE_RULES.items()]
         return F.struct(*named(line=line, fault=F.when(line.rlike(WORD), F.coalesce(*faults))))
 
-    def report(judged: Column) -> Column:
+    def report(tested: Column) -> Column:
         def failing(rule: str) -> Column:
-            return F.size(F.filter(judged, lambda entry: entry.fault == rule))
+            return F.size(F.filter(tested, lambda entry: entry.fault == rule))
 
-        counts = {"n_dup_lines": F.size(judged) - F.size(_without_copies(judged.line))}
+        counts = {"n_dup_lines": F.size(tested) - F.size(_without_copies(tested.line))}
         counts |= {f"n_{rule}_lines": failing(rule) for rule in _LINE_RULES}
-        passed = F.filter(judged, lambda entry: entry.fault.isNull()).line
+        passed = F.filter(tested, lambda entry: entry.fault.isNull()).line
         return _given(
             F.array_join(_without_copies(passed), "\n"),
             lambda clean: F.struct(
@@ -218,7 +218,7 @@ def _line_cleaning(text: Column, rules: QualityRules) -> Column:
             ),
         )
 
-    return _given(F.transform(F.split(text, "\n"), judge), report)
+    return _given(F.transform(F.split(text, "\n"), with_fault), report)
 
 
 def _lost_share(text: Column, clean: Column) -> Column:
