@@ -15,9 +15,9 @@ from feedback_lake.errors import LakeError, ReconciliationError
 from feedback_lake.functions.labels import is_low_rating
 from feedback_lake.functions.numbers import total
 from feedback_lake.jobs import Report
-from feedback_lake.jobs.gold import MODEL_TRAINING, PRODUCT_MONTHLY, RATING_MONTHLY
+from feedback_lake.jobs.gold import MODEL_TRAINING, PRODUCT_MONTHLY, RATING_MONTHLY, gold_rows
 from feedback_lake.jobs.silver import FACTS, PRODUCTS
-from feedback_lake.operators.frames import as_dict, named, require_columns, stack
+from feedback_lake.operators.frames import as_dict, named, stack
 from feedback_lake.operators.joins import lookup_join
 from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import gold, products, quality, reviews
@@ -28,7 +28,7 @@ from feedback_lake.sources.catalog import Namespace, is_among
 from feedback_lake.sources.jsonl import parse_products, well_formed
 from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.tables import read_raw_reviews
-from feedback_lake.sources.upserts import Upsert, stage_upsert
+from feedback_lake.sources.upserts import Upsert, stage_upsert, stage_whole
 from feedback_lake.sources.versions import Lake, VersionedTable, Versions, read_current
 
 _ARRIVALS = ("first_ingested_at", "last_ingested_at")
@@ -47,7 +47,8 @@ class FactStore:
     """A fact table that absorbs loads in any order.
 
     Of a review's copies the one that arrived last wins, so that re-sent stars and votes take
-    effect. With `keep_first` the lowest `source_row` wins instead, as in a full rebuild.
+    effect. With `keep_first` the lowest `source_row` wins instead, as in a full rebuild. Facts
+    that were published rather than merged have no arrival on record, and yield to any copy.
     """
 
     def __init__(
@@ -69,11 +70,10 @@ class FactStore:
 
     def stage(self, load: DataFrame) -> Upsert:
         """Write the merged table as a version that is yet to be committed."""
-        if self.table.latest():
-            require_columns(self.table.read(only=[]), ["source_row", *_ARRIVALS])
         arrived = reviews.clean(load).withColumns(dict.fromkeys(_ARRIVALS, F.col("ingested_at")))
         changes_if = (
             f"{self._preference('new.')} > {self._preference('old.')}"
+            " OR old.source_row IS NULL"
             " OR new.first_ingested_at < old.first_ingested_at"
             " OR new.last_ingested_at > old.last_ingested_at"
         )
@@ -106,7 +106,8 @@ class IncrementalLake:
     """The facts and products of one category, with Gold tables that always agree with them.
 
     Gold rows are recomputed from deduplicated facts and never added to, so neither a re-sent
-    review nor a repeated load is counted twice.
+    review nor a repeated load is counted twice. Gold is built in full the first time, and again
+    if another job has changed Silver since the last refresh.
     """
 
     def __init__(
@@ -137,17 +138,30 @@ class IncrementalLake:
             PRODUCT_MONTHLY: partial(self._restate_product_months, facts, updates),
             MODEL_TRAINING: partial(self._restate_training, facts),
         }
+        if not self._gold_is_in_step():
+            steps = {name: partial(self._build, name, facts, updates) for name in steps}
         restated = run_together(spark, *[steps[name] for name in self._gold_tables])
         staged = {FACTS: facts, PRODUCTS: updates, **dict(zip(self._gold_tables, restated))}
         report = self._reconcile(staged)
-        self.lake.publish({name: upsert.version for name, upsert in staged.items()}, report=report)
+        versions = {name: upsert.version for name, upsert in staged.items()}
+        self.lake.publish(versions, refreshed=versions, report=report)
         return report
 
+    def _gold_is_in_step(self) -> bool:
+        """Whether every table holds the rows that the last refresh left in it."""
+        refreshed = self.lake.states.manifest().get("refreshed", {})
+        changes = {name: table.last_change() for name, table in self.tables.items()}
+        return all(name in refreshed and changes[name] <= refreshed[name] for name in changes)
+
     def _staged_facts(self, facts: Upsert, years: Sequence[int] | None = None) -> DataFrame:
         category = self._facts.category
         only = None if years is None else [(category, year) for year in years]
         return reviews.in_category(self.tables[FACTS].read(facts.version, only), category)
 
+    def _build(self, name: str, facts: Upsert, updates: Upsert) -> Upsert:
+        rows = gold_rows(self._staged_facts(facts), self.tables[PRODUCTS].read(updates.version))
+        return stage_whole(self.tables[name], rows[name])
+
     def _restate_months(self, facts: Upsert) -> Upsert:
         months = dict(facts.touched.select("review_month", "review_year").distinct().collect())
         rows = self._staged_facts(facts, [*months.values()]).where(is_among("review_month", months))
@@ -201,7 +215,7 @@ def _account(name: str, rows: DataFrame, upsert: Upsert) -> Report:
         held = F.lit(None), F.lit(None)
     size, review_total, low_total = rows.agg(F.count("*"), *held).first()
     # A copy of a fact may only widen its span of arrivals, which is no change to the review.
-    is_visible = "old.values_hash <> new.values_hash" if name == FACTS else "true"
+    is_visible = "old.values_hash IS DISTINCT FROM new.values_hash" if name == FACTS else "true"
     changed, updated = upsert.changes.selectExpr("count(*)", f"count_if({is_visible})").first()
     inserted = upsert.touched.count() - changed
     return {

@@ -29,6 +29,14 @@ class Upsert:
     changes: DataFrame
 
 
+def stage_whole(table: VersionedTable, rows: DataFrame) -> Upsert:
+    """Stage `rows` as the whole table, all of them counting as new."""
+    version = table.stage(rows)
+    written = table.read(version)
+    no_changes = written.selectExpr("*", "struct(*) AS old", "struct(*) AS new").limit(0)
+    return Upsert(version, written, no_changes)
+
+
 def stage_upsert(
     table: VersionedTable,
     offered: DataFrame,
@@ -41,19 +49,18 @@ def stage_upsert(
 
     A key never moves to another partition. `combine` may reduce the stored and the offered row of
     each changing key to one; by default the offered row wins. If nothing is new or changes, no
-    version is written.
+    version is written. Columns that the stored rows lack count as null in them.
     """
     keys = list(keys)
     values = F.struct(*(compared or offered.drop(*keys).columns))
     if not (latest := table.latest()):
-        version = table.stage(offered)
-        written = table.read(version)
-        no_changes = written.select(*keys, values.alias("old"), values.alias("new")).limit(0)
-        return Upsert(version, written, no_changes)
+        return stage_whole(table, offered)
 
     offered = materialize(offered)
     sizes = offered.groupBy(*table.partition_by).count().collect()
     stored = table.read_with_files(latest, only=[size[:-1] for size in sizes])
+    added = [field for field in offered.schema if field.name not in stored.columns]
+    stored = stored.withColumns({field.name: F.lit(None).cast(field.dataType) for field in added})
     known = materialize(
         stored.select(*keys, FILE, values.alias("old"))
         .join(offered.select(*keys, values.alias("new")), keys)

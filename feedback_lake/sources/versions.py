@@ -151,11 +151,14 @@ class VersionedTable(Versions):
         write_parquet(rows, str(self.folder(number)), self.partition_by)
         for path in self._written_partitions(number):
             partitions.setdefault(path, []).append(number)
+        schema = rows.schema.jsonValue()
+        earlier_fields = earlier.get("schema", schema)["fields"]
+        schema["fields"] += [field for field in earlier_fields if field["name"] not in rows.columns]
         layout = {
             "partition_by": self.partition_by,
             "partitions": partitions,
             "retired": [*retired, *sorted(retire)],
-            "schema": rows.schema.jsonValue(),
+            "schema": schema,
         }
         self.publish(number, notes | layout)
         return number
@@ -175,9 +178,13 @@ class VersionedTable(Versions):
         partitions = self.manifest()["partitions"].items()
         scattered = [_values(path) for path, numbers in partitions if len(numbers) > max_versions]
         if scattered:
-            self.replace(self.read(only=scattered), scattered)
+            self.replace(self.read(only=scattered), scattered, same_rows_as=self.last_change())
         return len(scattered)
 
+    def last_change(self) -> int | None:
+        """The latest version that did more than compact."""
+        return self.manifest().get("same_rows_as") or self.latest()
+
     def register(self, tables: Namespace, number: int | None = None) -> None:
         """Name a version for SQL users, as a view that selects its files from all that exist."""
         manifest = self.manifest(number)
@@ -251,12 +258,12 @@ class Lake:
         self.states.publish(self.states.next_number(), state)
         for namespace in state.get("namespaces", []):
             if Namespace.exists(self.spark, namespace):
-                self._show(Namespace(self.spark, namespace, str(self.root)), state["tables"])
+                self._show(Namespace(self.spark, namespace, str(self.root)), versions)
 
     def register(self, tables: Namespace) -> None:
         """Name the published tables for SQL users, and keep those names current from now on."""
         namespaces = {*self.states.manifest().get("namespaces", []), tables.name}
-        self.publish({}, namespaces=sorted(namespaces))
+        self.publish(self.versions(), namespaces=sorted(namespaces))
 
     def read(self, schemas: Mapping[str, T.StructType]) -> list[DataFrame]:
         """Some tables as of one and the same state. They may also be plain Parquet folders."""
@@ -268,8 +275,8 @@ class Lake:
 
     def _show(self, tables: Namespace, versions: Mapping[str, int | None]) -> None:
         """Views change one by one, in the order in which their tables became members."""
-        for name, number in versions.items():
-            if number:
+        for name in self.versions():
+            if number := versions.get(name):
                 VersionedTable(self.spark, str(self.root / name)).register(tables, number)
 
 

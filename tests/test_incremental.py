@@ -158,6 +158,20 @@ def test_gold_equals_a_rebuild_after_a_late_and_a_repriced_product(spark, tmp_pa
     assert Lake(spark, root).versions() == versions
 
 
+def test_published_facts_can_be_merged_into_and_gold_catches_up(spark, tmp_path):
+    root, products = str(tmp_path), dim_product(raw_products(spark, [product()]))
+    silver.publish_silver(fact_review(raw_reviews(spark, EARLY)), products, root)
+    lake = IncrementalLake(spark, root, gold_tables=[gold_job.RATING_MONTHLY])
+    lake.refresh(raw_reviews(spark, []), products)
+    FactStore(spark, f"{root}/fact_review").merge(raw_reviews(spark, LATE))
+    silver.publish_silver(fact_review(raw_reviews(spark, LATE)), products, root, "Books")
+    lake.refresh(raw_reviews(spark, EARLY[:1]), products)
+
+    facts, _ = silver.read_silver(spark, root)
+    assert values_of(facts, "rating") == [2, 3, 5, 5]
+    assert values_of(lake.tables[gold_job.RATING_MONTHLY].read(), "average_rating") == [3, 5, 5]
+
+
 def test_an_upsert_replaces_whole_rows_and_is_idempotent(spark, tmp_path):
     root = str(tmp_path / "products")
     first = write_jsonl(tmp_path / "first" / "a.jsonl", [product_line("A"), product_line("B")])

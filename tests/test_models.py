@@ -161,8 +161,8 @@ def test_the_star_model_minimises_the_weighted_squared_hinge(spark, made_up_fact
         assert np.linalg.norm(gradient) < 0.1 * np.linalg.norm(fit)
 
 
-def test_every_star_fit_runs_until_it_converges(spark, data_dir, tmp_path):
-    reviews = materialize(gold.model_features(inputs.facts(spark, data_dir)))
+def test_every_star_fit_runs_until_it_converges(spark, large_dir, tmp_path):
+    reviews = materialize(gold.model_features(inputs.facts(spark, large_dir)))
     training.publish_star_model(reviews, str(tmp_path))
     saved = json.loads((tmp_path / "metrics.json").read_text())
     assert saved["converged"] and len(saved["iterations"]) == 5
