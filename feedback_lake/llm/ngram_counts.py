@@ -24,7 +24,7 @@ from feedback_lake.llm.planes import compress_planes, restore_planes
 from feedback_lake.llm.words import Ragged, bounds_of, extend_hashes, hash_words, split_words
 from feedback_lake.operators.frames import stack
 from feedback_lake.operators.scratch import materialize
-from feedback_lake.session import temporary_settings
+from feedback_lake.session import shuffle_partitions, temporary_settings
 
 SHARD_TOKENS = 2**20
 
@@ -32,12 +32,13 @@ SHARD_TOKENS = 2**20
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
 _BLOCKS = (
-    "tuning boolean, doc_ids array<long>, training array<boolean>, lengths array<long>, "
+    "sequence int, tuning boolean, "
+    "doc_ids array<long>, training array<boolean>, lengths array<long>, "
     "word_hashes binary, word_planes array<binary>, "
     "all_tokens long, train_tokens long, train_documents long"
 )
-_REQUESTS = "block long, shard long, keys array<long>, counts array<int>"
-_REPLIES = "block long, shard long, totals array<long>, shard_ngrams long"
+_REQUESTS = "block int, tuning boolean, shard long, keys array<long>, counts array<int>"
+_REPLIES = "block int, tuning boolean, shard long, totals array<long>, shard_ngrams long"
 
 # Lets the shuffle files of one n-gram length go before those of the next are written.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -64,6 +65,7 @@ class CountedCorpus:
     blocks: DataFrame
     replies: DataFrame
     order: int
+    block_count: int
     train_tokens: int
     train_documents: int
     vocabulary_size: int
@@ -77,9 +79,14 @@ class CountedCorpus:
         def run(block: pa.Table, replies: pa.Table) -> pa.Table:
             return pa.Table.from_pydict(work(_with_counts(block, replies, order)), arrow_schema)
 
-        wanted = F.col("block") % 2 == 1 if tuning_only else F.lit(True)
-        blocks, replies = self.blocks.where(wanted), self.replies.where(wanted)
-        return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(run, schema)
+        # Blocks are few and large, so they are dealt out in turn. A hash would bunch them up.
+        tasks = max(1, min(self.block_count, shuffle_partitions(self.blocks.sparkSession)))
+        wanted = F.col("tuning") if tuning_only else F.lit(True)
+        blocks, replies = (
+            rows.where(wanted).repartitionById(tasks, "block").groupBy("block", "tuning")
+            for rows in (self.blocks, self.replies)
+        )
+        return blocks.cogroup(replies).applyInArrow(run, schema)
 
 
 def count_ngrams(
@@ -87,14 +94,19 @@ def count_ngrams(
 ) -> CountedCorpus:
     """Count the n-grams of the `training` rows, up to `order` words, for the tokens of all rows.
 
-    Training rows that are marked for `tuning` get blocks of their own, which have odd numbers.
+    Training rows that are marked for `tuning` are kept apart from the rest of their block.
     """
     training = F.coalesce(training, F.lit(False))
     rows = texts(docs, training.alias("training"), (training & tuning).alias("tuning"))
-    number = 2 * F.monotonically_increasing_id() + F.col("tuning").cast("long")
-    blocks = materialize(map_batches(rows, _encode_blocks, _BLOCKS).withColumn("block", number))
-    sizes = blocks.groupBy().sum("all_tokens", "train_tokens", "train_documents").first()
-    all_tokens, train_tokens, train_documents = (size or 0 for size in sizes)
+    encoded = map_batches(rows, _encode_blocks, _BLOCKS)
+    blocks = materialize(encoded.withColumn("task", F.spark_partition_id()))
+    sizes = blocks.agg(
+        F.max("task") + 1,
+        F.count_distinct("task", "sequence"),
+        *map(F.sum, ("all_tokens", "train_tokens", "train_documents")),
+    )
+    tasks, block_count, all_tokens, *training_size = (size or 0 for size in sizes.first())
+    blocks = blocks.withColumn("block", F.col("sequence") * tasks + F.col("task"))
 
     replies = {}
     with temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
@@ -106,7 +118,7 @@ def count_ngrams(
     per_shard = replies[1].groupBy("shard").agg(F.max("shard_ngrams").alias("words"))
     (words,) = per_shard.agg(F.sum("words")).first()
     return CountedCorpus(
-        blocks, stack(*replies.values()), order, train_tokens, train_documents, words or 0
+        blocks, stack(*replies.values()), order, block_count, *training_size, words or 0
     )
 
 
@@ -118,9 +130,10 @@ def at_previous_token(values: np.ndarray, lengths: np.ndarray, at_start: Any) ->
 
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for rows in in_blocks(batches):
+    for sequence, rows in enumerate(in_blocks(batches)):
         for tuning in pc.unique(rows["tuning"]).to_pylist():
-            block = _encode(rows.filter(pc.equal(rows["tuning"], tuning))) | {"tuning": tuning}
+            block = _encode(rows.filter(pc.equal(rows["tuning"], tuning)))
+            block |= {"sequence": sequence, "tuning": tuning}
             yield {name: [value] for name, value in block.items()}
 
 
@@ -163,6 +176,7 @@ def _requests(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> It
         bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
         yield {
             "block": np.full(len(bounds) - 1, block["block"]),
+            "tuning": np.full(len(bounds) - 1, block["tuning"]),
             "shard": owners[bounds[:-1]],
             "keys": Ragged(keys.view(np.int64), bounds).to_arrow(),
             "counts": Ragged(counts.astype(np.int32), bounds).to_arrow(),
@@ -176,8 +190,7 @@ def _reply(requests: pa.Table) -> pa.Table:
     bounds = bounds_of(pc.list_value_length(requests["keys"]).to_numpy())
     return pa.table(
         {
-            "block": requests["block"],
-            "shard": requests["shard"],
+            **{name: requests[name] for name in ("block", "tuning", "shard")},
             "totals": Ragged(totals[ngrams], bounds).to_arrow(),
             "shard_ngrams": np.full(len(requests), np.count_nonzero(totals)),
         }
