@@ -24,10 +24,11 @@ NEARBY_SUBJECTS = 8
 NAMING_WORDS = 3
 NO_THEME = "(other)"
 
-# English words that name no subject. They are never part of a theme.
+# English words that name no subject, and what '<br>' leaves. They are never part of a theme.
 FUNCTION_WORDS = """
-    after all an and are as at be but by for from had has have in is it its my no not of on or our
-    so than that the then they this to too very was were when with
+    after all an and are as at be br but by can cannot every few for from had has have in is it its
+    my no not of off on or our so than that the then they this to too up very was were when will
+    with would
 """.split()
 
 
