@@ -38,7 +38,8 @@ def text_hash() -> Column:
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each row packed into `document`, where no name can clash, beside a `row_key` to join on."""
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+    # With the exact type of a stored key, a join needs no cast and can reuse a partitioning.
+    identity = F.struct("doc_id", text_hash()).cast("struct<doc_id: long, text_hash: long>")
     return docs.select(F.struct("*").alias("document"), identity.alias("row_key"))
 
 

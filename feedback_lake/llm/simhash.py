@@ -112,7 +112,8 @@ def drop_near_duplicates(
     firsts = row_keys(group_near_duplicates(docs, shingle_words, radius).where("is_first"))
     other_columns = F.to_json(F.col("document").dropFields("text"))
     rows = first_per_key(keyed_rows(docs), ["row_key"], other_columns)
-    return rows.join(materialize(firsts.distinct()), "row_key", "left_semi").select("document.*")
+    # A semi-join would be moved ahead of the step that thins repeated rows.
+    return rows.join(materialize(firsts.distinct()), "row_key").select("document.*")
 
 
 def tile_pairs(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:

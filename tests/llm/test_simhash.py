@@ -6,7 +6,12 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from feedback_lake.llm.simhash import group_near_duplicates, link_fingerprints, tile_pairs
+from feedback_lake.llm.simhash import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    link_fingerprints,
+    tile_pairs,
+)
 from feedback_lake.operators.frames import from_dicts
 from tests.comparison import assert_same_rows, rows_of, values_of
 from tests.llm.documents import ascii_lower, document, frame, odd_rows, prose, words_of
@@ -70,6 +75,14 @@ def test_small_tiles_lose_no_link(spark, radius, tile_size):
     assert values_of(found, "fingerprint", "root") == sorted(expected)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_dropping_copies_shuffles_the_texts_once_and_thins_repeats_first(spark, capsys):
+    drop_near_duplicates(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")).explain()
+    texts_side, _ = capsys.readouterr().out.split("Range (0, 9")
+    assert texts_side.count("Exchange") == 1
+    assert texts_side.index("Exchange") < texts_side.index("row_number(), 1, Partial")
+
+
 def test_tiles_are_paired_only_if_their_population_counts_are_close(spark):
     values, stored = wandering_fingerprints(spark)
     pairs = rows_of(tile_pairs(stored, 3, 4))
