@@ -18,17 +18,24 @@ from feedback_lake.operators.frames import named
 from feedback_lake.operators.joins import lookup_join
 from feedback_lake.operators.scratch import materialize
 
-# About a million links at Spark's default batch size.
+LINKS_PER_TASK = 1_000_000
+
+# About as many links at Spark's default batch size.
 _BATCHES_PER_CHUNK = 100
 
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Rows (node, root), where root is the least node of the component. Roots have no row."""
-    links = edges.select(
-        *named(node=F.greatest(one_end, other_end), root=F.least(one_end, other_end))
-    ).where("node <> root")
+def connected_components(
+    edges: DataFrame, one_end: str, other_end: str, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """Rows (node, root), where root is the least node of the component. Roots have no row.
+
+    Tasks are sized by the number of links, since thinly filled ones find few shortcuts.
+    """
+    ends = named(node=F.greatest(one_end, other_end), root=F.least(one_end, other_end))
+    links = materialize(edges.select(*ends).where("node <> root"))
+    tasks = links.count() // links_per_task + 1
     while True:
-        links = links.distinct().sortWithinPartitions("root")
+        links = links.distinct().coalesce(tasks).sortWithinPartitions("root")
         links = materialize(links.mapInArrow(_shortcut_locally, links.schema))
         if _is_forest_of_stars(links):
             return links

@@ -101,7 +101,8 @@ def roots_by_flooding(edges):
     return sorted((node, least) for node, least in root.items() if node != least)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
+@pytest.mark.parametrize("links_per_task", [100, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, links_per_task):
     draw = random.Random(0)
     names = [f"n{number}" for number in draw.sample(range(10**5), 1200)]
     chain = list(zip(names[:600], names[1:600]))
@@ -109,7 +110,7 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     tangle = [tuple(draw.choices(names[900:], k=2)) for _ in range(200)]
     edges = [*chain, *hub, *tangle, *chain[:5], ("é", "é"), ("👍", "\uffff")]
     frame = from_dicts(spark, [{"a": a, "b": b} for a, b in edges], "a string, b string")
-    roots = connected_components(frame, "a", "b")
+    roots = connected_components(frame, "a", "b", links_per_task)
     assert values_of(roots, "node", "root") == roots_by_flooding(edges)
 
 
