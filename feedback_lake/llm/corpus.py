@@ -113,6 +113,7 @@ def in_blocks(
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], block_bytes
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

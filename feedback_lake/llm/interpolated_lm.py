@@ -26,10 +26,10 @@ from feedback_lake.llm.ngram_counts import (
     CountedBlock,
     at_previous_token,
     count_ngrams,
+    store_and_free_shuffle,
 )
 from feedback_lake.llm.planes import compress_planes, restore_planes
 from feedback_lake.llm.words import bounds_of
-from feedback_lake.operators.scratch import materialize
 
 BUCKETS = 64
 BASE_PSEUDOCOUNT = 0.1
@@ -82,7 +82,7 @@ def score_documents(
     corpus = count_ngrams(docs, training, tuning, order, shard_tokens)
     size = _TrainingSize(corpus.train_tokens, corpus.train_documents, corpus.vocabulary_size)
     schema = "lengths array<long>, count_planes array<binary>"
-    held_out = materialize(corpus.map(_delete_own_counts, schema, tuning_only=True))
+    held_out = store_and_free_shuffle(corpus.map(_delete_own_counts, schema, tuning_only=True))
 
     weights: list[np.ndarray] = []
     for _ in range(order):

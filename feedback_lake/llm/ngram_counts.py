@@ -9,6 +9,7 @@ A frequent n-gram therefore costs one entry per block, and the shards are evenly
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -28,6 +29,9 @@ from feedback_lake.session import shuffle_partitions, temporary_settings
 
 SHARD_TOKENS = 2**20
 
+_BLOCK_BYTES = 4 * 2**20
+_TOKENS_AT_ONCE = 2**17
+
 # Stand-ins for word hashes: what comes before a document, and the token that ends it.
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
@@ -40,7 +44,6 @@ _BLOCKS = (
 _REQUESTS = "block int, tuning boolean, shard long, keys array<long>, counts array<int>"
 _REPLIES = "block int, tuning boolean, shard long, totals array<long>, shard_ngrams long"
 
-# Lets the shuffle files of one n-gram length go before those of the next are written.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -77,7 +80,8 @@ class CountedCorpus:
         order, arrow_schema = self.order, to_arrow_schema(T.StructType.fromDDL(schema))
 
         def run(block: pa.Table, replies: pa.Table) -> pa.Table:
-            return pa.Table.from_pydict(work(_with_counts(block, replies, order)), arrow_schema)
+            parts = map(work, _with_counts(block, replies, order))
+            return pa.concat_tables(pa.Table.from_pydict(part, arrow_schema) for part in parts)
 
         # Blocks are few and large, so they are dealt out in turn. A hash would bunch them up.
         tasks = max(1, min(self.block_count, shuffle_partitions(self.blocks.sparkSession)))
@@ -109,12 +113,11 @@ def count_ngrams(
     blocks = blocks.withColumn("block", F.col("sequence") * tasks + F.col("task"))
 
     replies = {}
-    with temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        for length in range(order, 0, -1):
-            ask = partial(_requests, length=length, shards=all_tokens // shard_tokens + 1)
-            requests = map_batches(blocks.drop("doc_ids"), ask, _REQUESTS)
-            answered = requests.groupBy("shard").applyInArrow(_reply, _REPLIES)
-            replies[length] = materialize(answered).withColumn("length", F.lit(length))
+    for length in range(order, 0, -1):
+        ask = partial(_requests, length=length, shards=all_tokens // shard_tokens + 1)
+        requests = map_batches(blocks.drop("doc_ids"), ask, _REQUESTS)
+        answered = requests.groupBy("shard").applyInArrow(_reply, _REPLIES)
+        replies[length] = store_and_free_shuffle(answered).withColumn("length", F.lit(length))
     per_shard = replies[1].groupBy("shard").agg(F.max("shard_ngrams").alias("words"))
     (words,) = per_shard.agg(F.sum("words")).first()
     return CountedCorpus(
@@ -122,6 +125,12 @@ def count_ngrams(
     )
 
 
+def store_and_free_shuffle(rows: DataFrame) -> DataFrame:
+    """Materialize a frame, and let its shuffle files go before the next step writes its own."""
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return materialize(rows)
+
+
 def at_previous_token(values: np.ndarray, lengths: np.ndarray, at_start: Any) -> np.ndarray:
     """For each token the value of the one before it, and `at_start` for a document's first."""
     moved = np.roll(values, 1)
@@ -130,7 +139,7 @@ def at_previous_token(values: np.ndarray, lengths: np.ndarray, at_start: Any) ->
 
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for sequence, rows in enumerate(in_blocks(batches)):
+    for sequence, rows in enumerate(in_blocks(batches, _BLOCK_BYTES)):
         for tuning in pc.unique(rows["tuning"]).to_pylist():
             block = _encode(rows.filter(pc.equal(rows["tuning"], tuning)))
             block |= {"sequence": sequence, "tuning": tuning}
@@ -197,12 +206,22 @@ def _reply(requests: pa.Table) -> pa.Table:
     )
 
 
-def _with_counts(stored: pa.Table, replies: pa.Table, order: int) -> CountedBlock:
+def _with_counts(stored: pa.Table, replies: pa.Table, order: int) -> Iterator[CountedBlock]:
+    """A block and its counts, a few whole documents at a time."""
     (block,) = each_row(stored.drop_columns("doc_ids").to_batches())
-    ngrams, counts = [], []
+    numbers, totals = [], []
     for length, hashes in enumerate(_ngram_hashes(block, order), 1):
         answers = replies.filter(pc.equal(replies["length"], length)).sort_by("shard")
-        ngrams.append(np.unique(hashes, return_inverse=True)[1])
-        counts.append(pc.list_flatten(answers["totals"]).to_numpy()[ngrams[-1]])
-    doc_ids = stored["doc_ids"][0].values
-    return CountedBlock(doc_ids, block["training"], block["lengths"], ngrams, counts)
+        numbers.append(np.unique(hashes, return_inverse=True)[1].astype(np.int32))
+        totals.append(pc.list_flatten(answers["totals"]).to_numpy())
+    bounds = bounds_of(block["lengths"])
+    _, firsts = np.unique(bounds[:-1] // _TOKENS_AT_ONCE, return_index=True)
+    for first, end in pairwise([*firsts, len(bounds) - 1]):
+        ngrams = [each[bounds[first] : bounds[end]] for each in numbers]
+        yield CountedBlock(
+            stored["doc_ids"][0].values[first:end],
+            block["training"][first:end],
+            block["lengths"][first:end],
+            ngrams,
+            [counts[each] for counts, each in zip(totals, ngrams)],
+        )
