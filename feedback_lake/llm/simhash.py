@@ -6,18 +6,20 @@ and bit counts, unless their population counts differ by more than the radius, i
 fingerprints must too.
 
 That test alone only halves a quadratic job, so tiles are also kept apart by a rule that loses
-nothing: fingerprints within the radius agree on one of `radius + 1` bands of bits. Each band sorts
-the fingerprints into groups by as few of its bits as keep a group to a handful of tiles.
+nothing: fingerprints within the radius agree on k of `radius + k` bands of bits (Manku et al.,
+2007). Each choice of k bands sorts the fingerprints into groups by as few of its bits as keep a
+group to a handful of tiles. One band is enough for billions of fingerprints, and k rises beyond.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedback_lake.llm.corpus import (
@@ -122,13 +124,7 @@ def tile_pairs(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
     A cell is the part of a group with one population count. A crowded cell is hashed into several
     tiles, and pairs are keyed by tile, so a large cluster of near copies is shared among tasks.
     """
-    band_bits = 64 // (radius + 1)
-    used_bits = min(band_bits, (distinct.count() // (_TILES_PER_GROUP * tile_size)).bit_length())
-    groups = [
-        F.shiftrightunsigned("fingerprint", band * band_bits).bitwiseAND(2**used_bits - 1)
-        + (band << used_bits)
-        for band in range(radius + 1)
-    ]
+    groups = band_groups(radius, (distinct.count() // (_TILES_PER_GROUP * tile_size)).bit_length())
     cell = F.shiftleft("group", _COUNT_BITS) + F.bit_count("fingerprint")
     placed = distinct.withColumn("group", F.explode(F.array(*groups))).withColumn("cell", cell)
     cells = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
@@ -148,6 +144,30 @@ def tile_pairs(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
     )
 
 
+def band_groups(radius: int, wanted_bits: int) -> list[Column]:
+    """The groups of a `fingerprint`. Any other within the radius is in at least one of them.
+
+    More agreeing bands supply more of the `wanted_bits`, but put a fingerprint into more groups.
+    Each bit that is lacking doubles a group, and the layout with the fewest comparisons is taken.
+    """
+
+    def comparisons(agreeing: int) -> int:
+        lacking = max(0, wanted_bits - agreeing * (64 // (radius + agreeing)))
+        return comb(radius + agreeing, agreeing) << lacking
+
+    agreeing = min(range(1, 65 - radius), key=comparisons)
+    band_bits = 64 // (radius + agreeing)
+    used_bits = min(band_bits, ceil(wanted_bits / agreeing))
+    groups = []
+    for number, bands in enumerate(combinations(range(radius + agreeing), agreeing)):
+        group = F.lit(number).cast("long")
+        for band in bands:
+            bits = F.shiftrightunsigned("fingerprint", band * band_bits)
+            group = F.shiftleft(group, used_bits) + bits.bitwiseAND(2**used_bits - 1)
+        groups.append(group)
+    return groups
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     runs = zip(*[words[offset:] for offset in range(min(shingle_words, len(words)))])

@@ -5,8 +5,11 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from feedback_lake.llm import simhash
 from feedback_lake.llm.simhash import (
+    band_groups,
     drop_near_duplicates,
     group_near_duplicates,
     link_fingerprints,
@@ -91,3 +94,27 @@ def test_tiles_are_paired_only_if_their_population_counts_are_close(spark):
         assert 0 <= heavier - lighter <= 3
     comparisons = sum(len(pair["lighter"]) * len(pair["heavier"]) for pair in pairs)
     assert comparisons < len(values) ** 2 / 10
+
+
+@pytest.mark.parametrize(("wanted_bits", "group_count"), [(0, 4), (16, 4), (21, 10), (30, 20)])
+def test_groups_keep_shrinking_and_no_three_bits_part_two_fingerprints(
+    spark, wanted_bits, group_count
+):
+    origin = random.Random(0).getrandbits(64)
+    flips = [bits for count in range(4) for bits in combinations(range(64), count)]
+    values = {bits: signed(origin ^ sum(1 << bit for bit in bits)) for bits in flips}
+    stored = from_dicts(spark, [{"fingerprint": v} for v in values.values()], "fingerprint long")
+    groups = dict(stored.select("fingerprint", F.array(*band_groups(3, wanted_bits))).collect())
+    own = set(groups[values[()]])
+    assert len(own) == group_count
+    assert all(own.intersection(others) for others in groups.values())
+    for group in own:
+        assert sum(group not in groups[values[bit,]] for bit in range(64)) >= wanted_bits
+
+
+def test_the_layout_for_a_hundred_billion_fingerprints_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "band_groups", lambda radius, _: band_groups(radius, 22))
+    values, stored = wandering_fingerprints(spark)
+    roots = {value: min(group) for value, group in components(values, 3).items()}
+    expected = [(value, root) for value, root in roots.items() if value != root]
+    assert values_of(link_fingerprints(stored), "fingerprint", "root") == sorted(expected)
