@@ -40,7 +40,7 @@ _TOLERANCE = 1e-9
 
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-    "base_score double, score double, perplexity double"
+    "base_score double, score double, perplexity double, deleted_perplexity double"
 )
 
 
@@ -71,6 +71,8 @@ def score_documents(
     in `tuning_folds`, chosen by hash, also tunes the weights. `score` is the log10 probability of
     the text. `base_score` is that of an add-0.1 unigram model, and `n_known` counts the tokens
     seen in training. Training rows score higher than `held_out` ones, as they were counted.
+    `deleted_perplexity` leaves a row's own n-grams out of the counts, so it is the figure by which
+    all rows can be ranked together. For a held-out row it equals `perplexity`.
 
     Null and empty texts consist of the end token. Repeated rows are counted and scored once each.
     A row whose `training` is null is held out. Without tuning rows the weights are one half, and
@@ -114,7 +116,10 @@ def fit_weights(buckets: np.ndarray, ratios: np.ndarray, events: np.ndarray) ->
 
 
 def _estimates(
-    counts: Sequence[np.ndarray], lengths: np.ndarray, tokens: np.ndarray, documents: int
+    counts: Sequence[np.ndarray],
+    lengths: np.ndarray,
+    tokens: np.ndarray,
+    documents: np.ndarray | int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length, every token's maximum-likelihood estimate and context bucket.
 
@@ -139,14 +144,19 @@ def _interpolate(
     return probability
 
 
-def _delete_own_counts(block: CountedBlock) -> Columns:
+def _counts_elsewhere(block: CountedBlock) -> list[np.ndarray]:
+    """For each n-gram length, the training counts less those of each token's own document."""
     documents = np.repeat(np.arange(len(block.lengths)), block.lengths)
     elsewhere = []
     for ngrams, counts in zip(block.ngrams, block.counts):
         pairs = documents * len(documents) + ngrams
         _, pair, own = np.unique(pairs, return_inverse=True, return_counts=True)
-        elsewhere.append(counts - own[pair])
-    planes = compress_planes(np.concatenate(elsewhere))
+        elsewhere.append(counts - own[pair] * block.training[documents])
+    return elsewhere
+
+
+def _delete_own_counts(block: CountedBlock) -> Columns:
+    planes = compress_planes(np.concatenate(_counts_elsewhere(block)))
     return {"lengths": [block.lengths], "count_planes": [planes]}
 
 
@@ -175,10 +185,14 @@ def _score(block: CountedBlock, size: _TrainingSize, weights: Sequence[np.ndarra
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds_of(block.lengths)[:-1])
 
+    def log_probability(counts: Sequence[np.ndarray], deleted: np.ndarray) -> np.ndarray:
+        tokens = np.repeat(size.tokens - deleted * block.lengths, block.lengths)
+        estimates = _estimates(counts, block.lengths, tokens, size.documents - deleted)
+        return per_document(np.log10(_interpolate(weights, estimates, size.vocabulary)))
+
     words = block.counts[0]
-    all_tokens = np.full(len(words), size.tokens)
-    estimates = _estimates(block.counts, block.lengths, all_tokens, size.documents)
-    score = per_document(np.log10(_interpolate(weights, estimates, size.vocabulary)))
+    score = log_probability(block.counts, np.zeros_like(block.lengths))
+    deleted_score = log_probability(_counts_elsewhere(block), block.training.astype(np.int64))
     smoothed = (words + BASE_PSEUDOCOUNT) / (size.tokens + BASE_PSEUDOCOUNT * (size.vocabulary + 1))
     return {
         "doc_id": block.doc_ids,
@@ -189,4 +203,5 @@ def _score(block: CountedBlock, size: _TrainingSize, weights: Sequence[np.ndarra
         "base_score": per_document(np.log10(smoothed)),
         "score": score,
         "perplexity": 10 ** (-score / block.lengths),
+        "deleted_perplexity": 10 ** (-deleted_score / block.lengths),
     }

@@ -91,6 +91,28 @@ def test_weights_equal_plain_deleted_estimation_and_ignore_held_out_rows(spark):
     assert len(evidence) > 10
 
 
+def test_deleted_perplexity_exposes_jumbled_text_that_the_model_was_trained_on(spark):
+    # Made up for the test: known and unknown words in random order.
+    jumble = [*" ".join(PHRASES).split(), *[f"junk{n}" for n in range(30)]]
+    random.Random(1).shuffle(jumble)
+    rows = [*patterned_rows(), document(1, " ".join(jumble)), document(2, None)]
+    scored = score_documents(frame(spark, rows), F.col("doc_id") < 170, tuning_folds=1)
+    ngrams, contexts = count(row["text"] for row in rows if row["doc_id"] < 170)
+    vocabulary = sum(len(ngram) == 1 for ngram in ngrams)
+
+    def expected(row):
+        own_ngrams, own_contexts = count([row["text"]] if row["doc_id"] < 170 else [])
+        model = ngrams - own_ngrams, contexts - own_contexts, vocabulary, scored.weights
+        logs = [math.log10(probability(event, *model)) for event in events(row["text"])]
+        return 10 ** (-sum(logs) / len(logs))
+
+    found = dict(values_of(scored.scores, "doc_id", "deleted_perplexity"))
+    assert found == pytest.approx({row["doc_id"]: expected(row) for row in rows})
+    flattered = dict(values_of(scored.scores, "doc_id", "perplexity"))
+    assert max(found, key=found.get) == 1
+    assert max(flattered, key=flattered.get) != 1
+
+
 def test_without_training_rows_nothing_is_known(spark):
     scores = score_documents(frame(spark, patterned_rows()), F.lit(False), order=2).scores
     assert set(values_of(scores, "n_known", "base_score", "score")) == {(0, 0.0, 0.0)}
