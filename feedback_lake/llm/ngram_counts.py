@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedback_lake.llm.corpus import Columns, each_row, in_blocks, map_batches, texts
+from feedback_lake.llm.packing import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from feedback_lake.llm.planes import compress_planes, restore_planes
 from feedback_lake.llm.words import Ragged, bounds_of, extend_hashes, hash_words, split_words
 from feedback_lake.operators.frames import stack
@@ -41,10 +42,14 @@ _BLOCKS = (
     "word_hashes binary, word_planes array<binary>, "
     "all_tokens long, train_tokens long, train_documents long"
 )
-_REQUESTS = "block int, tuning boolean, shard long, keys array<long>, counts array<int>"
-_REPLIES = "block int, tuning boolean, shard long, totals array<long>, shard_ngrams long"
+_REQUESTS = "block int, tuning boolean, shard long, keys binary, counts binary"
+_REPLIES = "block int, tuning boolean, shard long, totals binary, shard_ngrams long"
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The JVM keeps the off-heap buffers through which it has sent a batch, so batches are kept small.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES // 2),
+}
 
 
 @dataclass(frozen=True)
@@ -103,7 +108,7 @@ def count_ngrams(
     training = F.coalesce(training, F.lit(False))
     rows = texts(docs, training.alias("training"), (training & tuning).alias("tuning"))
     encoded = map_batches(rows, _encode_blocks, _BLOCKS)
-    blocks = materialize(encoded.withColumn("task", F.spark_partition_id()))
+    blocks = store_and_free_shuffle(encoded.withColumn("task", F.spark_partition_id()))
     sizes = blocks.agg(
         F.max("task") + 1,
         F.count_distinct("task", "sequence"),
@@ -127,7 +132,7 @@ def count_ngrams(
 
 def store_and_free_shuffle(rows: DataFrame) -> DataFrame:
     """Materialize a frame, and let its shuffle files go before the next step writes its own."""
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
@@ -187,20 +192,19 @@ def _requests(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> It
             "block": np.full(len(bounds) - 1, block["block"]),
             "tuning": np.full(len(bounds) - 1, block["tuning"]),
             "shard": owners[bounds[:-1]],
-            "keys": Ragged(keys.view(np.int64), bounds).to_arrow(),
-            "counts": Ragged(counts.astype(np.int32), bounds).to_arrow(),
+            "keys": pack_hashes(Ragged(keys, bounds)),
+            "counts": pack_counts(Ragged(counts, bounds)),
         }
 
 
 def _reply(requests: pa.Table) -> pa.Table:
-    keys, counts = (pc.list_flatten(requests[name]).to_numpy() for name in ("keys", "counts"))
+    keys, bounds = unpack_hashes(requests["keys"])
     _, ngrams = np.unique(keys, return_inverse=True)
-    totals = np.bincount(ngrams, counts).astype(np.int64)
-    bounds = bounds_of(pc.list_value_length(requests["keys"]).to_numpy())
+    totals = np.bincount(ngrams, unpack_counts(requests["counts"])).astype(np.int64)
     return pa.table(
         {
             **{name: requests[name] for name in ("block", "tuning", "shard")},
-            "totals": Ragged(totals[ngrams], bounds).to_arrow(),
+            "totals": pack_counts(Ragged(totals[ngrams], bounds)),
             "shard_ngrams": np.full(len(requests), np.count_nonzero(totals)),
         }
     )
@@ -213,7 +217,7 @@ def _with_counts(stored: pa.Table, replies: pa.Table, order: int) -> Iterator[Co
     for length, hashes in enumerate(_ngram_hashes(block, order), 1):
         answers = replies.filter(pc.equal(replies["length"], length)).sort_by("shard")
         numbers.append(np.unique(hashes, return_inverse=True)[1].astype(np.int32))
-        totals.append(pc.list_flatten(answers["totals"]).to_numpy())
+        totals.append(unpack_counts(answers["totals"]))
     bounds = bounds_of(block["lengths"])
     _, firsts = np.unique(bounds[:-1] // _TOKENS_AT_ONCE, return_index=True)
     for first, end in pairwise([*firsts, len(bounds) - 1]):
