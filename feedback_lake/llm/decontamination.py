@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedback_lake.llm.alignment import MATCH, align
@@ -54,7 +54,8 @@ class OverlapRules:
     A seed is rare if the product of its words' corpus frequencies is at most `max_chance` and at
     most `max_sharing` items have it. Each item also keeps the rarer half of its seeds, so neither
     plain wording nor being copied often can hide it. A copy has `min_score` of the points of a
-    verbatim one, or as many points as `long_match` verbatim words.
+    verbatim one, or as many points as `long_match` verbatim words. Every excerpt of that length
+    holds a seed, unless too many items share its wording.
     """
 
     seed_words: int = 3
@@ -171,15 +172,28 @@ def _rare_seeds(items: DataFrame, corpus: DataFrame, rules: OverlapRules) -> Dat
     rated = lookup_join(positions, _word_rarity(items, corpus), ["word"], spread_by="item")
     ngram = Window.partitionBy("item").orderBy("pos").rangeBetween(0, rules.seed_words - 1)
     figures = named(known=F.count("*").over(ngram), log_chance=F.sum("log_frequency").over(ngram))
-    possible = rated.select("item", "seed", *figures).where(F.col("known") == rules.seed_words)
-    possible = materialize(possible.distinct())
+    complete = rated.select("*", *figures).where(F.col("known") == rules.seed_words)
+    possible = materialize(
+        complete.withColumn("rarest_nearby", _is_rarest_nearby(rules))
+        .groupBy("item", "seed", "log_chance")
+        .agg(F.bool_or("rarest_nearby").alias("rarest_nearby"))
+    )
     sharing = possible.groupBy("seed").agg(F.count("*").alias("sharing"))
     rank = F.percent_rank().over(Window.partitionBy("item").orderBy("sharing", "log_chance"))
-    rare = (F.exp("log_chance") <= rules.max_chance) & (F.col("sharing") <= rules.max_sharing)
+    unlikely = (F.exp("log_chance") <= rules.max_chance) | F.col("rarest_nearby")
+    rare = unlikely & (F.col("sharing") <= rules.max_sharing)
     ranked = lookup_join(possible, sharing, ["seed"], spread_by="item", stored=True)
     return ranked.withColumn("chosen", rare | (rank <= 0.5)).where("chosen").select("seed", "item")
 
 
+def _is_rarest_nearby(rules: OverlapRules) -> Column:
+    """Whether an n-gram is the rarest of its section. Any long match covers one section whole."""
+    width = max(1, (rules.long_match - rules.seed_words + 2) // 2)
+    section = Window.partitionBy("item", F.floor(F.col("pos") / width))
+    is_whole = F.count("*").over(section) == width
+    return is_whole & (F.col("log_chance") == F.min("log_chance").over(section))
+
+
 def _seeded_passages(
     batches: Iterator[pa.RecordBatch], seeds: Broadcast, seed_words: int, reach: int
 ) -> Iterator[Columns]:

@@ -14,6 +14,9 @@ from tests.llm.documents import frame, numbered, prose
 
 SEQUENCES = st.lists(st.integers(0, 4), max_size=25)
 
+# No n-gram is rare in its own right, as in a huge corpus of very few different words.
+ONLY_OWN_SEEDS = OverlapRules(max_chance=0)
+
 
 def plain_points(item, passage):
     cells = np.zeros((len(item) + 1, len(passage) + 1), int)
@@ -66,9 +69,26 @@ def test_neither_common_seeds_nor_an_overfull_filter_change_the_result(spark, mo
     monkeypatch.setattr(key_filter, "MAX_SLOTS", 1)
     item = prose("leaked everywhere", 30)
     docs = frame(spark, numbered([item] * 200 + [prose(n) for n in range(100)]))
-    found = find_contamination(docs, benchmark(spark, [item]), OverlapRules(max_chance=0))
+    found = find_contamination(docs, benchmark(spark, [item]), ONLY_OWN_SEEDS)
     assert values_of(found, "doc_id") == list(range(200))
 
 
+def test_every_long_excerpt_is_found_even_in_the_plainest_part_of_an_item(spark):
+    plain, rare = prose("plain", 60).split(), [f"rare{n}" for n in range(100)]
+    excerpts = [plain[start : start + 25] for start in range(36)]
+    unrelated = [rare[::-1], *[plain[::-1]] * 20]
+    docs = frame(spark, numbered(" ".join(words) for words in excerpts + unrelated))
+    found = find_contamination(docs, benchmark(spark, [" ".join(plain + rare)]), ONLY_OWN_SEEDS)
+    assert values_of(found, "doc_id") == list(range(len(excerpts)))
+
+
+def test_instructions_that_many_items_share_are_no_seed(spark):
+    instructions = prose("instructions", 30)
+    questions = [[f"word{n}of{item}" for n in range(80)] for item in range(20)]
+    texts = [instructions, *[" ".join(reversed(words)) for words in questions]]
+    items = benchmark(spark, [" ".join([instructions, *words]) for words in questions])
+    assert find_contamination(frame(spark, numbered(texts)), items).isEmpty()
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert find_contamination(frame(spark, numbered([prose(1)])), benchmark(spark, [])).isEmpty()
