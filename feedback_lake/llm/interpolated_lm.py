@@ -149,7 +149,7 @@ def _counts_elsewhere(block: CountedBlock) -> list[np.ndarray]:
     documents = np.repeat(np.arange(len(block.lengths)), block.lengths)
     elsewhere = []
     for ngrams, counts in zip(block.ngrams, block.counts):
-        pairs = documents * len(documents) + ngrams
+        pairs = ngrams.astype(np.int64) * len(block.lengths) + documents
         _, pair, own = np.unique(pairs, return_inverse=True, return_counts=True)
         elsewhere.append(counts - own[pair] * block.training[documents])
     return elsewhere

@@ -122,3 +122,8 @@ def test_the_model_beats_unigrams_on_held_out_documents(spark, data_dir):
     held_out = queries.language_model_scores(spark, data_dir).where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
     assert base_score < score < 0
+
+
+def test_deleted_perplexity_is_a_number_in_blocks_that_are_scored_in_parts(spark, data_dir):
+    found = values_of(queries.language_model_scores(spark, data_dir), "deleted_perplexity")
+    assert all(1 <= perplexity < math.inf for perplexity in found)
