@@ -20,7 +20,9 @@ from feedback_lake.operators.frames import named
 from feedback_lake.operators.joins import lookup_join
 from feedback_lake.operators.running_totals import running_totals
 from feedback_lake.operators.scratch import materialize
+from feedback_lake.session import shuffle_partitions
 
+_COPIES_PER_RUN = 2**14
 _HALVINGS_PER_PASS = 6
 _PASSES = 4
 _TOLERANCE = 1e-12
@@ -78,7 +80,8 @@ def temperature_mix(
 
     `tokens` defaults to the words of a text plus one for its end. Every row counts at least 1, so
     null and empty texts are drawn too. Null is a source of its own, and repeated rows are separate
-    documents. An empty table has exponent 1 and no draws.
+    documents, shared among blocks if they would overfill one. An empty table has exponent 1 and
+    no draws.
     """
     if tokens is None:
         tokens = F.regexp_count(whole_text(), F.lit(WORD)) + 1
@@ -92,6 +95,10 @@ def temperature_mix(
         )
     )
     sizes = materialize(rows.drop("document"))
+    crowded = _crowded_lots(sizes, target.block_tokens)
+    if not crowded.isEmpty():
+        rows = _deal_out(rows, materialize(crowded))
+        sizes = materialize(rows.drop("document"))
     totals = sizes.groupBy("source_key", "source").agg(F.sum("n_tokens").alias("source_tokens"))
     exponent, sources = _weigh(materialize(totals), target)
 
@@ -120,6 +127,37 @@ def mix_documents(docs: DataFrame, target: MixTarget = MixTarget()) -> DataFrame
     return temperature_mix(docs, target).draws.select("document.*")
 
 
+def _crowded_lots(sizes: DataFrame, block_tokens: int) -> DataFrame:
+    """The lots of rows that repeat an id and a text so often that they would overfill a block."""
+    repeated = F.sum("n_tokens") - F.max("n_tokens")
+    lots = sizes.groupBy("source_key", "lot").agg(repeated.alias("repeated"))
+    return lots.where(F.col("repeated") > block_tokens).drop("repeated")
+
+
+def _deal_out(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The same rows, with a lot of its own for each one whose lot is crowded.
+
+    No hash tells equal rows apart. So they are counted before the shuffle, and made anew after it
+    in numbered runs, which many tasks share.
+    """
+    # JSON keeps the fields apart but rounds times, and a cast does the reverse.
+    content = F.xxhash64("lot", F.to_json("document"), F.col("document").cast("string"))
+    counted = (
+        rows.join(crowded, crowded.columns, "left_semi")
+        .groupBy("source", "source_key", "n_tokens", content.alias("lot"))
+        .agg(*named(document=F.first("document"), copies=F.count("*")))
+    )
+    run_starts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN))
+    run = F.sequence("run_start", F.least(F.col("run_start") + _COPIES_PER_RUN - 1, "copies"))
+    dealt = (
+        counted.withColumn("run_start", F.explode(run_starts))
+        .repartition(shuffle_partitions(rows.sparkSession), "lot", "run_start")
+        .withColumn("copy", F.explode(run))
+        .withColumn("lot", F.xxhash64("lot", "copy"))
+    )
+    return rows.join(crowded, crowded.columns, "left_anti").unionByName(dealt.select(rows.columns))
+
+
 def _weigh(totals: DataFrame, target: MixTarget) -> tuple[float, DataFrame]:
     count, corpus_tokens = totals.agg(F.count("*"), F.sum("source_tokens")).first()
     budget = (corpus_tokens or 0) if target.budget is None else target.budget

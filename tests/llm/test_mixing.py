@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from feedback_lake.llm import mixing
 from feedback_lake.llm.mixing import BudgetError, MixTarget, temperature_mix
 from tests.comparison import rows_of
 from tests.llm.documents import document, frame
@@ -65,6 +66,21 @@ def test_draws_follow_the_seed_and_not_the_partitioning(spark):
     assert abs(sum(draw["n_tokens"] for draw in first) - 2000) <= 40
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_crowd_of_repeated_rows_is_shared_among_blocks_and_kept_whole(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_PER_RUN", 100)
+    repeated = document(None, "word " * 9, source="hot")
+    rows = ROWS + [repeated] * 301 + [repeated | {"lang": "other"}] * 100
+    target = MixTarget(entropy=0, block_tokens=200)
+    draws = rows_of(temperature_mix(frame(spark, rows, 3), target).draws, "source_offset")
+    drawn = Counter(frozenset(draw["document"].items()) for draw in draws)
+    assert drawn == Counter(frozenset(row.items()) for row in rows)
+    hot = [draw for draw in draws if draw["document"]["source"] == "hot"]
+    ends = [draw["source_offset"] + draw["n_tokens"] for draw in hot]
+    assert [draw["source_offset"] for draw in hot] == [0, *ends[:-1]]
+    assert max(Counter(draw["block"] for draw in hot).values()) < 50
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused(spark):
     with pytest.raises(BudgetError):
         mixed(spark, budget=2 * BUDGET + 1, max_epochs=2)
