@@ -91,7 +91,9 @@ def write_tokens(
                 "chunks": [_write_shard(f"{shard_folder}/{name}", ids.values, stored_as)],
             }
 
-    ordered = texts(docs, text_hash()).orderBy("doc_id", "text_hash")
+    # Equal rows may stand in any order, so the partition they come from can split a crowd of them.
+    rows = texts(docs, text_hash(), F.spark_partition_id().alias("origin"))
+    ordered = rows.orderBy("doc_id", "text_hash", "origin")
     written = map_batches(ordered, write, _SHARDS)
     placed = materialize(written.withColumn("place", F.monotonically_increasing_id()))
     shards = running_totals(placed, ["place"], {"end": "n_ids"})

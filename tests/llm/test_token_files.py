@@ -26,7 +26,7 @@ from feedback_lake.llm.token_files import (
 )
 from feedback_lake.llm.tokenizing import block_encoder, encodes_word_by_word
 from tests.comparison import rows_of
-from tests.llm.documents import frame, numbered, odd_rows, prose
+from tests.llm.documents import document, frame, numbered, odd_rows, prose
 
 WORD_LEVEL, BYTE_LEVEL = (
     Path(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -83,6 +83,16 @@ def test_files_hold_every_document_in_order(spark, tmp_path, path, layout):
     assert manifest["shards"] > 5
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_crowd_of_repeated_rows_is_shared_among_tasks(spark, tmp_path, encoders):
+    tokenizer, _ = encoders
+    docs, folder = frame(spark, [document(7, prose(7))] * 200, 4), str(tmp_path / "tokens")
+    assert write_tokens(docs, folder, str(WORD_LEVEL), 2)["shards"] > 1
+    ids = [*tokenizer.encode(prose(7), add_special_tokens=False).ids, 2]
+    stored = [(row["start"], row["ids"]) for row in rows_of(read_tokens(spark, folder), "start")]
+    assert stored == [(copy * len(ids), ids) for copy in range(200)]
+
+
 def test_a_chunk_is_read_on_its_own_and_damage_is_noticed(spark, tmp_path):
     docs, folder = frame(spark, numbered([prose(1, 500)])), tmp_path / "tokens"
     write_tokens(docs, str(folder), str(WORD_LEVEL), 2, TokenFormat(chunk_ids=100))
