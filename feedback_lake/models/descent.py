@@ -21,6 +21,8 @@ class Solution(NamedTuple):
 
 Evaluation = tuple[float, np.ndarray]
 Search = Generator[np.ndarray, Evaluation, Solution]
+# Multiplies a gradient by an estimate of the inverse curvature.
+Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 # A search ends once it is this close to the optimum, as a share of the coefficients' length.
 TOLERANCE = 0.02
@@ -32,15 +34,15 @@ _MAX_HALVINGS = 20
 _RESOLUTION = 1e-5
 
 
-def descend(curvature: np.ndarray, max_iterations: int) -> Search:
-    """Minimise a convex loss plus half the squared coefficients, given each one's curvature."""
-    point = np.zeros_like(curvature)
+def descend(size: int, precondition: Preconditioner, max_iterations: int) -> Search:
+    """Minimise a convex loss plus half the squares of its `size` coefficients."""
+    point = np.zeros(size)
     objective, gradient = yield point
     history = deque(maxlen=_MEMORY)
     for iteration in range(max_iterations):
         if _is_close(point, gradient, history):
             return Solution(point, iteration, True)
-        step = -_inverse_curvature_times(gradient, history, curvature)
+        step = -_inverse_curvature_times(gradient, history, precondition)
         step *= min(1, -objective / _dot(gradient, step))
         expected_gain = -_dot(gradient, step)
         for _ in range(_MAX_HALVINGS):
@@ -72,17 +74,17 @@ def _is_close(point: np.ndarray, gradient: np.ndarray, history: deque) -> bool:
 
 
 def _inverse_curvature_times(
-    gradient: np.ndarray, history: deque, curvature: np.ndarray
+    gradient: np.ndarray, history: deque, precondition: Preconditioner
 ) -> np.ndarray:
     """The two-loop recursion of Nocedal and Wright, Numerical Optimization, algorithm 7.4."""
     direction, shares = gradient.copy(), []
     for step, change, overlap in reversed(history):
         shares.append(_dot(step, direction) / overlap)
         direction -= shares[-1] * change
-    direction /= curvature
+    direction = precondition(direction)
     if history:
         _, change, overlap = history[-1]
-        direction *= overlap / _dot(change, change / curvature)
+        direction *= overlap / _dot(change, precondition(change))
     for step, change, overlap in history:
         direction += (shares.pop() - _dot(change, direction) / overlap) * step
     return direction

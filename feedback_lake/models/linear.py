@@ -7,7 +7,7 @@ partitioning. One pass over the data also serves all classes at once.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,26 +16,34 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 
 from feedback_lake.errors import ConvergenceError
-from feedback_lake.functions.terms import tfidf
-from feedback_lake.models.descent import Evaluation, Solution, descend, minimize_together
-from feedback_lake.models.features import broadcast_vocabulary
+from feedback_lake.models.blocks import Block, exact_sum, example_blocks, on_grid, unpacked
+from feedback_lake.models.conditioning import measured_preconditioner
+from feedback_lake.models.descent import (
+    Evaluation,
+    Preconditioner,
+    Solution,
+    descend,
+    minimize_together,
+)
 
 # Only a guard against an endless search. A fit that reaches it fails.
 MAX_ITERATIONS = 5000
 
-# Feature values and loss slopes are whole multiples of one over this.
-_GRID = 2**15
-
 # Every pass returns one dense gradient per task, which a smaller task does not repay.
 _MIN_ROWS_PER_TASK = 10_000
-_GRADIENTS_PER_MERGE = 64
+# With fewer rows, measuring the curvature costs more than the passes that it saves.
+_MIN_ROWS_TO_MEASURE = 100_000
 
 
 class Loss(NamedTuple):
-    """A loss and its slope as a function of the margin, and its typical curvature after fitting."""
+    """A loss and its slope as a function of the margin, and its typical curvature after fitting.
+
+    `bulk_curvature` holds where rows far outnumber terms, so that many stay near the boundary.
+    """
 
     evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     curvature: float
+    bulk_curvature: float
 
 
 def _log_loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +56,8 @@ def _squared_hinge(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shortfall * shortfall, -2 * shortfall
 
 
-LOG_LOSS = Loss(_log_loss, curvature=0.002)
-SQUARED_HINGE = Loss(_squared_hinge, curvature=0.1)
+LOG_LOSS = Loss(_log_loss, curvature=0.002, bulk_curvature=0.05)
+SQUARED_HINGE = Loss(_squared_hinge, curvature=0.1, bulk_curvature=1.0)
 
 
 def fit_against_rest(
@@ -67,15 +75,13 @@ def fit_against_rest(
     """
     rows = sum(class_rows)
     class_weights = rows / (len(class_rows) * np.maximum(class_rows, 1))
-    # A term's share of all squared feature values, estimated from the vocabulary alone.
-    mass = vocabulary["document_count"].to_numpy() * vocabulary["idf"].to_numpy() ** 2
-    curvature = 1 + loss.curvature * rows * np.append(mass / mass.sum(), 1)
-
-    blocks = _blocks(reviews, vocabulary, label).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = example_blocks(reviews, vocabulary, label).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         blocks.count()
         tasks = blocks.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
-        searches = {target: descend(curvature, MAX_ITERATIONS) for target in targets}
+        size = len(vocabulary) + 1
+        precondition = _preconditioner(reviews, tasks, rows, vocabulary, loss)
+        searches = {target: descend(size, precondition, MAX_ITERATIONS) for target in targets}
         fits = minimize_together(searches, lambda at: _one_pass(tasks, at, class_weights, loss))
     finally:
         blocks.unpersist()
@@ -92,62 +98,38 @@ def convergence(fits: Sequence[Solution]) -> dict:
     }
 
 
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    return np.rint(values * _GRID) / _GRID
-
-
-def _blocks(reviews: DataFrame, vocabulary: pa.Table, label: Column) -> RDD:
-    """Batches of examples as sparse matrices: arrays of labels, row lengths, terms and values.
-
-    Every row ends with a constant feature, whose coefficient is the intercept.
-    """
-    shared = broadcast_vocabulary(reviews.sparkSession, vocabulary)
-    constant = len(vocabulary)
-    kinds = [np.int8, np.int32, np.min_scalar_type(constant), np.uint16]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, term, value = tfidf(batch["review_text"], *shared.value)
-            length = np.bincount(row, minlength=len(batch))
-            ends = np.cumsum(length)
-            arrays = [
-                batch["label"].to_numpy(),
-                length + 1,
-                np.insert(term, ends, constant),
-                np.rint(np.insert(value, ends, 1) * _GRID),
-            ]
-            packed = [array.astype(kind).tobytes() for array, kind in zip(arrays, kinds)]
-            yield pa.record_batch({"block": [packed]})
-
-    labelled = reviews.select(label.alias("label"), "review_text")
-    blocks = labelled.mapInArrow(pack, "block array<binary>").rdd
-    return blocks.map(lambda row: tuple(map(np.frombuffer, row.block, kinds)))
+def _preconditioner(
+    reviews: DataFrame, blocks: RDD, rows: int, vocabulary: pa.Table, loss: Loss
+) -> Preconditioner:
+    if rows >= _MIN_ROWS_TO_MEASURE and len(vocabulary):
+        return measured_preconditioner(reviews, blocks, rows, vocabulary, loss.bulk_curvature)
+    # A term's share of all squared feature values, estimated from the vocabulary alone.
+    mass = vocabulary["document_count"].to_numpy() * vocabulary["idf"].to_numpy() ** 2
+    curvature = 1 + loss.curvature * rows * np.append(mass / mass.sum(), 1)
+    return lambda gradient: gradient / curvature
 
 
 def _one_pass(
     blocks: RDD, points: dict[int, np.ndarray], class_weights: np.ndarray, loss: Loss
 ) -> list[Evaluation]:
     """The summed loss and its gradient at each target class's trial coefficients."""
-    shared = blocks.context.broadcast(points)
-    evaluate = loss.evaluate
-
-    def sum_block(block: tuple[np.ndarray, ...]) -> np.ndarray:
-        label, length, term, value = block
-        term, value, starts = term.astype(np.intp), value / _GRID, np.cumsum(length) - length
-        sums = []
-        for target, point in shared.value.items():
-            sign, weight = np.where(label == target, 1.0, -1.0), class_weights[label]
-            losses, slopes = evaluate(sign * np.add.reduceat(point[term] * value, starts))
-            pulls = np.repeat(_on_grid(weight * sign * slopes), length) * value
-            gradient = np.bincount(term, pulls, len(point))
-            sums.append(np.append(_on_grid(weight * losses).sum(), gradient))
-        return np.array(sums)
-
-    def sum_task(task: Iterable[tuple]) -> Iterator[np.ndarray]:
-        # Whole and fractional parts are added apart, so that neither outgrows a double's digits.
-        yield sum(np.array(np.modf(sum_block(block))) for block in task)
-
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _GRADIENTS_PER_MERGE)))
-    fractions, wholes = blocks.mapPartitions(sum_task).treeReduce(np.add, depth)
+    shared = blocks.context.broadcast(np.array(list(points.values())))
+    targets, evaluate = list(points), loss.evaluate
+
+    def sum_block(block: Block) -> np.ndarray:
+        sums = np.zeros((len(targets), 1 + shared.value.shape[1]))
+        for label, length, term, value in unpacked(block):
+            starts, weight = np.cumsum(length) - length, class_weights[label]
+            for target, point, total in zip(targets, shared.value, sums):
+                sign, parts = np.where(label == target, 1.0, -1.0), point.take(term)
+                parts *= value
+                losses, slopes = evaluate(sign * np.add.reduceat(parts, starts))
+                pulls = np.repeat(on_grid(weight * sign * slopes), length)
+                pulls *= value
+                total[0] += on_grid(weight * losses).sum()
+                total[1:] += np.bincount(term, pulls, len(point))
+        return sums
+
+    totals = exact_sum(blocks, sum_block)
     shared.destroy()
-    return [(sums[0], sums[1:]) for sums in fractions + wholes]
+    return [(sums[0], sums[1:]) for sums in totals]
