@@ -79,3 +79,17 @@ def test_star_fits_on_many_reviews_take_few_steps(wordings, many):
         fit, sign = np.append(model.terms[name], intercept), np.where(ratings == stars, 1, -1)
         optimum = newton_optimum(wordings, model.terms, sign, weight, hinge_derivatives)
         assert np.linalg.norm(fit - optimum) <= 0.02 * np.linalg.norm(optimum)
+
+
+def test_a_parameter_search_on_many_reviews_takes_few_passes(many, monkeypatch):
+    passes, one_pass = Counter(), linear._one_pass
+
+    def counted(blocks, points, *settings):
+        passes[len(points[1]) - 1] += 1
+        return one_pass(blocks, points, *settings)
+
+    monkeypatch.setattr(linear, "_one_pass", counted)
+    validation = many.where("user_id = '1'").withColumn("split_name", F.lit("validation"))
+    trials = low_rating.parameter_search(many.union(validation), (100, 5000), (2,)).collect()
+    assert {trial.vocabulary_size for trial in trials} == set(passes) and len(passes) == 2
+    assert max(passes.values()) <= 40
