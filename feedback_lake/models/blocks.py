@@ -77,6 +77,9 @@ def exact_sum(blocks: RDD, sum_block: Callable[[Block], np.ndarray]) -> np.ndarr
 
 
 def added_up(sums: RDD, finish: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
-    """Add up one array per task, and finish the total."""
-    depth = max(1, math.ceil(math.log(sums.getNumPartitions(), _SUMS_PER_MERGE)))
-    return finish(sums.treeReduce(np.add, depth))
+    """Add up one array per task on the executors. The driver receives only the finished total."""
+    while (tasks := sums.getNumPartitions()) > 1:
+        merges = math.ceil(tasks / _SUMS_PER_MERGE)
+        sums = sums.repartition(merges).mapPartitions(lambda parts: [sum(parts)])
+    (total,) = sums.map(finish).collect()
+    return total
