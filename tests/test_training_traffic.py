@@ -35,6 +35,7 @@ def tables(tmp_path_factory):
     "query",
     [
         queries.low_rating_test_predictions,
+        queries.low_rating_term_weights,
     ],
 )
 def test_a_pass_collects_one_gradient(spark, tables, query, monkeypatch):
