@@ -36,6 +36,7 @@ def tables(tmp_path_factory):
     [
         queries.low_rating_test_predictions,
         queries.low_rating_term_weights,
+        queries.low_rating_temporal_holdout,
     ],
 )
 def test_a_pass_collects_one_gradient(spark, tables, query, monkeypatch):
