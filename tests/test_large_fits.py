@@ -93,3 +93,22 @@ def test_a_parameter_search_on_many_reviews_takes_few_passes(many, monkeypatch):
     trials = low_rating.parameter_search(many.union(validation), (100, 5000), (2,)).collect()
     assert {trial.vocabulary_size for trial in trials} == set(passes) and len(passes) == 2
     assert max(passes.values()) <= 40
+
+
+def test_a_low_rating_fit_on_many_reviews_is_short_optimal_and_repeats(wordings, many, monkeypatch):
+    low = brute_force.low_labels(wordings)
+    size = low_rating.SplitSize(COPIES * len(low), COPIES * int(low.sum()))
+    vocabulary = features.collect_vocabulary(features.fit_vocabulary(many))
+    model = low_rating.fit(many, size, vocabulary)
+    assert model.settings["iterations"][0] <= 40
+
+    weight = COPIES * np.where(low, 0.5 / low.mean(), 0.5 / (1 - low.mean()))
+    optimum = newton_optimum(wordings, vocabulary, np.where(low, 1, -1), weight, log_derivatives)
+
+    # With less room, the rarer brands are handled as the tail of a large vocabulary is.
+    monkeypatch.setattr(conditioning, "_JOINT_DIRECTIONS", 200)
+    with_tail = low_rating.fit(many, size, vocabulary)
+    assert low_rating.fit(many.repartition(3, "user_id"), size, vocabulary) == with_tail
+    for each in (model, with_tail):
+        fit = np.append(each.terms["coefficient"], each.intercepts["coefficient"])
+        assert np.linalg.norm(fit - optimum) <= 0.02 * np.linalg.norm(optimum)
