@@ -37,6 +37,7 @@ def tables(tmp_path_factory):
         queries.low_rating_test_predictions,
         queries.low_rating_term_weights,
         queries.low_rating_temporal_holdout,
+        queries.model_release_job,
     ],
 )
 def test_a_pass_collects_one_gradient(spark, tables, query, monkeypatch):
