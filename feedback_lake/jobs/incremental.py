@@ -18,7 +18,7 @@ from feedback_lake.jobs import Report
 from feedback_lake.jobs.gold import MODEL_TRAINING, PRODUCT_MONTHLY, RATING_MONTHLY, gold_rows
 from feedback_lake.jobs.silver import FACTS, PRODUCTS
 from feedback_lake.operators.frames import as_dict, named, stack
-from feedback_lake.operators.joins import lookup_join
+from feedback_lake.operators.joins import HotKeys, lookup_join
 from feedback_lake.operators.scratch import frees_its_scratch, materialize
 from feedback_lake.plans import gold, products, quality, reviews
 from feedback_lake.plans.reviews import DEFAULT_CATEGORY
@@ -70,7 +70,6 @@ class FactStore:
 
     def stage(self, load: DataFrame) -> Upsert:
         """Write the merged table as a version that is yet to be committed."""
-        arrived = reviews.clean(load).withColumns(dict.fromkeys(_ARRIVALS, F.col("ingested_at")))
         changes_if = (
             f"{self._preference('new.')} > {self._preference('old.')}"
             " OR old.source_row IS NULL"
@@ -78,19 +77,40 @@ class FactStore:
             " OR new.last_ingested_at > old.last_ingested_at"
         )
         compared = ["source_row", "values_hash", *_ARRIVALS]
-        offered = self._winners(self._as_stored(arrived))
-        return stage_upsert(self.table, offered, ["review_id"], compared, changes_if, self._winners)
+        offered = self._winners_by_time(load)
+        return stage_upsert(
+            self.table, offered, ["review_id"], compared, changes_if, self._winners, grouped=True
+        )
+
+    def _winners_by_time(self, load: DataFrame) -> DataFrame:
+        """One row per review of a load, with a span of time in each task.
+
+        Copies share their time of writing, so the one shuffle both brings them together and lays
+        out the files. Two kinds are merged beforehand: those of an instant that would overfill a
+        task, and those with the id's separator in a field, which may share an id across times.
+        """
+
+        def copies(raw: DataFrame) -> DataFrame:
+            arrivals = dict.fromkeys(_ARRIVALS, F.col("ingested_at"))
+            return self._as_stored(reviews.clean(raw).withColumns(arrivals))
+
+        crowded = F.col("timestamp_ms").isin(list(HotKeys.of(load, "timestamp_ms").slices))
+        ambiguous = F.concat_ws("", "user_id", "parent_asin", "title", "text").contains("|")
+        beforehand = crowded | ambiguous
+        rows = stack(copies(load.where(~beforehand)), self._winners(copies(load.where(beforehand))))
+        order = ["review_year", "review_ts", "review_id"]
+        return self._winners(rows.repartitionByRange(*order), order)
 
-    def _winners(self, copies: DataFrame) -> DataFrame:
-        values = F.struct(*copies.drop("review_id", *_ARRIVALS, *_DERIVED).columns)
-        merged = copies.groupBy("review_id").agg(
+    def _winners(self, copies: DataFrame, keys: Sequence[str] = ("review_id",)) -> DataFrame:
+        values = F.struct(*copies.drop(*keys, *_ARRIVALS, *_DERIVED).columns)
+        merged = copies.groupBy(*keys).agg(
             *named(
                 winner=F.max_by(values, F.expr(self._preference())),
                 first_ingested_at=F.min("first_ingested_at"),
                 last_ingested_at=F.max("last_ingested_at"),
             )
         )
-        return self._as_stored(merged.select("review_id", "winner.*", *_ARRIVALS))
+        return self._as_stored(merged.select(*keys, "winner.*", *_ARRIVALS))
 
     def _preference(self, of: str = "") -> str:
         if self.keep_first:
@@ -160,7 +180,8 @@ class IncrementalLake:
 
     def _build(self, name: str, facts: Upsert, updates: Upsert) -> Upsert:
         rows = gold_rows(self._staged_facts(facts), self.tables[PRODUCTS].read(updates.version))
-        return stage_whole(self.tables[name], rows[name])
+        # Training rows come straight from the files of the facts, which hold one year each.
+        return stage_whole(self.tables[name], rows[name], grouped=name == MODEL_TRAINING)
 
     def _restate_months(self, facts: Upsert) -> Upsert:
         months = dict(facts.touched.select("review_month", "review_year").distinct().collect())

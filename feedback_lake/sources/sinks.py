@@ -39,23 +39,29 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
     mode: str = "errorifexists",
+    grouped: bool = False,
 ) -> None:
     """Write Snappy Parquet, in order if asked to.
 
-    Output by year is regrouped first, or every task would leave a small file in every year. The
-    few large partitions of other layouts are not worth that shuffle.
+    Rows are `regrouped` first, unless they are `grouped` already: few partitions in each task.
     """
     if order_by:
         layout = [*partition_by, *order_by]
         rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    elif "review_year" in partition_by:
-        rows = _regrouped(rows, partition_by)
+    elif not grouped:
+        rows = regrouped(rows, partition_by)
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 
-def _regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition into a few slices. Spark splits any slice that is still too large."""
+def regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition into a few slices. Spark splits any slice that is still too large.
+
+    Output by year needs this, or every task would leave a small file in every year. The few large
+    partitions of other layouts are not worth the shuffle.
+    """
+    if "review_year" not in partition_by:
+        return rows
     slices = min(input_bytes(rows) // _BYTES_PER_SLICE + 1, _MAX_SLICES)
     sliced = rows.withColumn("_slice", F.spark_partition_id() % slices)
     return sliced.hint("rebalance", *partition_by, "_slice").drop("_slice")

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedback_lake.operators.frames import stack
+from feedback_lake.operators.joins import fits_broadcast
 from feedback_lake.operators.scratch import materialize
 from feedback_lake.sources.catalog import is_among
+from feedback_lake.sources.sinks import regrouped
 from feedback_lake.sources.versions import FILE, VersionedTable
 
 
@@ -29,9 +31,9 @@ class Upsert:
     changes: DataFrame
 
 
-def stage_whole(table: VersionedTable, rows: DataFrame) -> Upsert:
+def stage_whole(table: VersionedTable, rows: DataFrame, grouped: bool = False) -> Upsert:
     """Stage `rows` as the whole table, all of them counting as new."""
-    version = table.stage(rows)
+    version = table.stage(rows, grouped=grouped)
     written = table.read(version)
     no_changes = written.selectExpr("*", "struct(*) AS old", "struct(*) AS new").limit(0)
     return Upsert(version, written, no_changes)
@@ -44,17 +46,19 @@ def stage_upsert(
     compared: Sequence[str] | None = None,
     changes_if: str = "old <> new",
     combine: Callable[[DataFrame], DataFrame] | None = None,
+    grouped: bool = False,
 ) -> Upsert:
     """Stage a table with `offered` rows, one per key, inserted or put in the place of stored ones.
 
     A key never moves to another partition. `combine` may reduce the stored and the offered row of
     each changing key to one; by default the offered row wins. If nothing is new or changes, no
-    version is written. Columns that the stored rows lack count as null in them.
+    version is written. Columns that the stored rows lack count as null in them. A first load
+    that is `grouped` by partition already is written as it is.
     """
     keys = list(keys)
     values = F.struct(*(compared or offered.drop(*keys).columns))
     if not (latest := table.latest()):
-        return stage_whole(table, offered)
+        return stage_whole(table, offered, grouped)
 
     offered = materialize(offered)
     sizes = offered.groupBy(*table.partition_by).count().collect()
@@ -74,12 +78,18 @@ def stage_upsert(
         return Upsert(latest, touched.limit(0), changes)
 
     reopened = stored.where(is_among(FILE, files)).drop(FILE)
+    changed_keys = changes.select(*keys)
+    if few_changes := fits_broadcast(changed_keys):
+        changed_keys = F.broadcast(changed_keys)
     current = touched
     if combine:
-        combined = combine(stack(reopened, offered).join(changes, keys, "left_semi"))
+        combined = combine(stack(reopened, offered).join(changed_keys, keys, "left_semi"))
         current = stack(offered.join(known, keys, "left_anti"), combined)
-    rows = stack(current, reopened.join(changes, keys, "left_anti")).select(*offered.columns)
-    version = table.stage(rows, only=[], retire=files)
+    if few_changes:
+        # The rows that merely share a file with a change then go straight from file to file.
+        current = regrouped(current, table.partition_by)
+    rows = stack(current, reopened.join(changed_keys, keys, "left_anti")).select(*offered.columns)
+    version = table.stage(rows, only=[], retire=files, grouped=few_changes)
     if combine:
         written = table.read_written(version).select(*keys, values.alias("new"))
         changes = changes.drop("new").join(written, keys)

@@ -133,12 +133,14 @@ class VersionedTable(Versions):
         rows: DataFrame,
         only: Iterable[Sequence] | None = None,
         retire: Sequence[str] = (),
+        grouped: bool = False,
         **notes: Any,
     ) -> int:
         """Write a version in which `rows` are the whole table, with `notes` in its manifest.
 
         If `only` lists partitions, the rows take the place of just those and of the files to
         `retire`, and are added to the rest. Inside a lake, readers do not see the version yet.
+        Rows that are `grouped` by partition already are written without a shuffle.
         """
         if any(not name.startswith(("version=", "_", ".")) for name in self.root.names()):
             raise OutputExistsError(f"{self.root} holds files that are not part of a version")
@@ -148,7 +150,7 @@ class VersionedTable(Versions):
             partitions.pop(path, None)
         retired = [file for file in earlier.get("retired", []) if _folder_of(file) in partitions]
         number = self.next_number()
-        write_parquet(rows, str(self.folder(number)), self.partition_by)
+        write_parquet(rows, str(self.folder(number)), self.partition_by, grouped=grouped)
         for path in self._written_partitions(number):
             partitions.setdefault(path, []).append(number)
         schema = rows.schema.jsonValue()

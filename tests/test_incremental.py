@@ -1,6 +1,7 @@
 """Loads may be repeated, reordered and interrupted without changing the outcome."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedback_lake import schemas
 from feedback_lake.errors import LakeError
@@ -90,6 +91,39 @@ def test_new_ids_rewrite_nothing_and_a_resent_one_only_its_own_file(spark, tmp_p
     assert store.table.manifest()["retired"] == []
 
 
+def test_a_refresh_does_not_shuffle_texts_that_are_laid_out(spark, tmp_path, monkeypatch, capsys):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explained(writer, path, **options):
+        if path.split("/")[-2] in (silver.FACTS, gold_job.MODEL_TRAINING):
+            writer._df.explain()
+            plans["/".join(path.split("/")[-2:])] = capsys.readouterr().out
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    lake = IncrementalLake(spark, str(tmp_path), gold_tables=[gold_job.MODEL_TRAINING])
+    for load in (EARLY, LATE):
+        lake.refresh(raw_reviews(spark, load), dim_product(raw_products(spark, [product()])))
+    assert "REBALANCE" not in plans["fact_review/version=1"]
+    assert "Exchange" not in plans["model_training/version=1"]
+    for name in (silver.FACTS, gold_job.MODEL_TRAINING):
+        assert "Exchange" not in plans[f"{name}/version=2"].partition("Union")[0]
+        assert values_of(lake.tables[name].read(), "rating") == [3, 5, 5]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_load_merges_a_crowd_of_copies_and_an_id_shared_across_times(spark, tmp_path):
+    # Made up for the test: both of these rows spell the identity "USER1|P|1|2|x".
+    shared_id = [
+        review(parent_asin="P|1", timestamp_ms=2, title=None, text="x"),
+        review(parent_asin="P", timestamp_ms=1, title=None, text="2|x"),
+    ]
+    rows = [*shared_id, *[review()] * 100, *telling_reviews(100) * 2]
+    store = FactStore(spark, str(tmp_path))
+    store.merge(raw_reviews(spark, rows))
+    assert values_of(store.table.read(), "source_row") == [2, 102, *range(203, 303)]
+
+
 def test_checks_and_exports_count_merged_rows_once(spark, tmp_path):
     root, first = str(tmp_path / "silver"), numbered(telling_reviews(150))
     resent = [{**row, "helpful_vote": 99, "ingested_at": utc(2030, 1, 1)} for row in first[:100]]
