@@ -38,6 +38,7 @@ def tables(tmp_path_factory):
         queries.low_rating_term_weights,
         queries.low_rating_temporal_holdout,
         queries.model_release_job,
+        queries.raw_to_risk_job,
     ],
 )
 def test_a_pass_collects_one_gradient(spark, tables, query, monkeypatch):
