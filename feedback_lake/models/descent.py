@@ -51,6 +51,10 @@ def descend(size: int, precondition: Preconditioner, max_iterations: int) -> Sea
             reached = loss + _dot(trial, trial) / 2
             if reached < objective + 1e-4 * _dot(gradient, step):
                 break
+            # Rounding can hide a small gain in the loss. The mean slope along the step shows it.
+            mean_slope = _dot(gradient + loss_gradient + trial, step) / 2
+            if reached <= objective * (1 + _RESOLUTION) and mean_slope < 0.1 * _dot(gradient, step):
+                break
             step /= 2
         else:
             return Solution(point, iteration, bool(expected_gain <= _RESOLUTION * objective))
