@@ -4,12 +4,14 @@ Terms overlap: a word occurs about as often as all pairs that start with it, or
 and the words of a set phrase occur together. Shifting weight among such terms hardly changes the
 loss, while its curvature in other directions grows with the rows. Scaling each coefficient by
 itself cannot bridge that gap, so the curvature is measured along these combinations as well.
+The more rows there are, the rarer the terms whose overlap matters, so the more of them are covered.
 
 This decides only the way to the optimum. The loss, its gradient and the test for the end of the
 search come from every row.
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -21,21 +23,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedback_lake.functions.terms import unpack
-from feedback_lake.models.blocks import (
-    Block,
-    added_up,
-    exact_sum,
-    example_blocks,
-    on_grid,
-    unpacked,
-)
+from feedback_lake.models.blocks import Block, exact_sum, example_blocks, on_grid, unpacked
 from feedback_lake.models.descent import Preconditioner
 
-# The curvature between this many directions is held as a full matrix, of 32 MB.
+# The curvature between this many directions is held as the lower triangle of a matrix, of 17 MB.
 _JOINT_DIRECTIONS = 2048
 # That matrix concerns common terms only, so about this many reviews suffice to estimate it.
 _PROBE_ROWS = 32_768
 _PROBE_TASKS = 4
+# Beyond this many rows the matrix widens with their cube root, so that the work of factoring it
+# keeps in step with that of a pass. At its widest it takes 105 MB.
+_ROWS_TO_WIDEN = 600_000
+_MAX_WIDENING = 2.5
+# The triangle is sent and factored in bands of this many rows, which fit the processor's cache.
+_BAND = 32
 # The squared feature value allowed, in every direction, for wording that none of those shows.
 _UNSEEN_SQUARE = 0.003
 
@@ -69,11 +70,20 @@ class Overlaps(NamedTuple):
     trades: list[Directions]
 
 
+class FactorBand(NamedTuple):
+    """Some `rows` of a Cholesky factor: the `inverse` of their square and all `left` of it."""
+
+    rows: slice
+    left: np.ndarray
+    inverse: np.ndarray
+
+
 def measured_preconditioner(
     reviews: DataFrame, blocks: RDD, rows: int, vocabulary: pa.Table, curvature: float
 ) -> Preconditioner:
     """Approximate the inverse curvature of a fit whose loss has this `curvature` in every row."""
-    overlaps = common, width, joint, trades = _overlaps(vocabulary)
+    widening = min(max(math.cbrt(rows / _ROWS_TO_WIDEN), 1), _MAX_WIDENING)
+    overlaps = common, width, joint, trades = _overlaps(vocabulary, widening * _JOINT_DIRECTIONS)
     size = len(common)
     alone, *traded = curvature * exact_sum(blocks, lambda block: _squares(block, trades))
     own_scale = ~common / (1 + alone)
@@ -81,11 +91,11 @@ def measured_preconditioner(
         1 / (np.maximum(trade.gather(trade.share, size), 1) + squares)
         for trade, squares in zip(trades, traded)
     ]
-    root = _inverse_root(_joint_curvature(reviews, rows, vocabulary, overlaps, curvature))
+    probe = _probe(reviews, vocabulary, one_in=math.ceil(rows / (widening**2 * _PROBE_ROWS)))
+    factor = _factor(_joint_curvature(probe, overlaps, curvature * rows))
 
     def precondition(gradient: np.ndarray) -> np.ndarray:
-        pulls = sum(part.gather(gradient, width) for part in joint)
-        amounts = np.einsum("ij,i->j", root, np.einsum("ij,j->i", root, pulls))
+        amounts = _solve(factor, sum(part.gather(gradient, width) for part in joint))
         step = own_scale * gradient + sum(part.spread(amounts) for part in joint)
         for trade, scale in zip(trades, trade_scales):
             step += trade.spread(scale * trade.gather(gradient, size))
@@ -94,7 +104,7 @@ def measured_preconditioner(
     return precondition
 
 
-def _overlaps(vocabulary: pa.Table) -> Overlaps:
+def _overlaps(vocabulary: pa.Table, room: float) -> Overlaps:
     terms, idf = vocabulary["term"].combine_chunks(), np.append(vocabulary["idf"], 1)
     words = pc.split_pattern(terms, " ")
     offsets, intercept = words.offsets.to_numpy(), len(terms)
@@ -102,7 +112,7 @@ def _overlaps(vocabulary: pa.Table) -> Overlaps:
     is_word = np.append(np.diff(offsets) == 1, False)
 
     commonest = np.argsort(-vocabulary["document_count"].to_numpy(), kind="stable")
-    fitting = np.cumsum(np.where(is_word[commonest], 3, 1)) < _JOINT_DIRECTIONS
+    fitting = np.cumsum(np.where(is_word[commonest], 3, 1)) < room
     common = np.isin(np.arange(len(idf)), [*commonest[fitting], intercept])
     common_word = common & is_word
 
@@ -134,49 +144,102 @@ def _squares(block: Block, trades: list[Directions]) -> np.ndarray:
     return sums
 
 
-def _joint_curvature(
-    reviews: DataFrame, rows: int, vocabulary: pa.Table, overlaps: Overlaps, curvature: float
-) -> np.ndarray:
-    """The lower triangle of the curvature between the joint directions, penalty included."""
-    _, width, joint, _ = overlaps
-
-    def sum_products(task: Iterable[Block]) -> Iterator[np.ndarray]:
-        products = np.zeros((width, width))
-        for block in task:
-            for _, length, term, value in unpacked(block):
-                starts = np.repeat(np.arange(len(length)) * width, length)
-                cells = np.concatenate([starts + part.number[term] for part in joint])
-                values = np.concatenate([on_grid(part.share[term] * value) for part in joint])
-                along = np.bincount(cells, values, len(length) * width).reshape(-1, width)
-                products += along.T @ along
-        yield products[np.tri(width, dtype=bool)]
-
+def _probe(reviews: DataFrame, vocabulary: pa.Table, one_in: int) -> RDD:
+    """The blocks of a share of the reviews that does not depend on their partitioning."""
     identity = [name for name in ("review_id", "review_text") if name in reviews.columns]
-    is_probed = F.pmod(F.xxhash64(*identity), math.ceil(rows / _PROBE_ROWS)) == 0
+    is_probed = F.pmod(F.xxhash64(*identity), one_in) == 0
     probe = reviews.select(*identity).where(is_probed).distinct().repartition(_PROBE_TASKS)
-    products = added_up(example_blocks(probe, vocabulary, F.lit(0)).mapPartitions(sum_products))
+    return example_blocks(probe, vocabulary, F.lit(0))
+
+
+def _products(
+    blocks: Iterable[Block], width: int, joint: list[Directions]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The summed products of every two directions in a row: each band's first row and cells."""
+    row_starts = np.cumsum(np.arange(width + 1))
+    triangle = np.zeros(row_starts[-1])
+    for block in blocks:
+        for _, length, term, value in unpacked(block):
+            row = np.repeat(np.arange(len(length)), length)
+            keys = np.concatenate([row << 32 | part.number[term] for part in joint])
+            parts = np.concatenate([on_grid(part.share[term] * value) for part in joint])
+            cells, cell = np.unique(keys[parts != 0], return_inverse=True)
+            (row, direction), along = unpack(cells), np.bincount(cell, parts[parts != 0])
+            later = np.arange(len(cells))
+            place = later - np.searchsorted(row, row)
+            for gap in range(place.max() + 1):
+                later = later[place[later] >= gap]
+                pairs = row_starts[direction[later]] + direction[later - gap]
+                np.add.at(triangle, pairs, along[later] * along[later - gap])
+    for first in range(0, width, _BAND):
+        yield first, triangle[row_starts[first] : row_starts[min(first + _BAND, width)]]
+
+
+def _joint_curvature(probe: RDD, overlaps: Overlaps, total_curvature: float) -> list[np.ndarray]:
+    """The curvature between the joint directions, penalty included, as bands of its triangle."""
+    _, width, joint, _ = overlaps
+    products = probe.mapPartitions(lambda blocks: _products(blocks, width, joint))
+    totals = products.reduceByKey(np.add, _PROBE_TASKS, lambda first: first // _BAND)
+    # Most pairs of terms never meet, so the bands pack well.
+    packed = sorted(totals.mapValues(lambda cells: zlib.compress(cells, 1)).collect())
+
+    bands = []
+    for first, cells in packed:
+        end = min(first + _BAND, width)
+        bands.append(np.zeros((end - first, end)))
+        bands[-1][np.tri(end - first, end, first, bool)] = np.frombuffer(zlib.decompress(cells))
 
     # The last direction is the intercept, whose square counts the reviews.
-    per_review = curvature * rows / max(products[-1], 1)
-    matrix = np.zeros((width, width))
-    matrix[np.tri(width, dtype=bool)] = per_review * products
+    per_review = total_curvature / max(bands[-1][-1, -1], 1)
     floor = 1 + per_review * _UNSEEN_SQUARE
-    for left in joint:
-        for right in joint:
-            np.add.at(matrix, (left.number, right.number), floor * left.share * right.share)
-    return matrix
+    for number, band in enumerate(bands):
+        band *= per_review
+        for left in joint:
+            inside = np.flatnonzero(left.number // _BAND == number)
+            for right in joint:
+                term = inside[right.number[inside] <= left.number[inside]]
+                penalty = floor * left.share[term] * right.share[term]
+                np.add.at(band, (left.number[term] % _BAND, right.number[term]), penalty)
+    return bands
 
 
-def _inverse_root(matrix: np.ndarray) -> np.ndarray:
-    """Turn a lower triangle into the inverse of its Cholesky factor, in place.
+def _factor(bands: list[np.ndarray]) -> list[FactorBand]:
+    """The Cholesky factor of a lower triangle, which is overwritten.
 
     Unlike LAPACK, this does not depend on the number of threads.
     """
-    for n, row in enumerate(matrix):
+    factor = []
+    for band in bands:
+        rows = slice(band.shape[1] - len(band), band.shape[1])
+        left, square = band[:, : rows.start], band[:, rows]
+        for above in factor:
+            shared = np.einsum("ik,jk->ij", left[:, : above.rows.start], above.left)
+            own = left[:, above.rows] - shared
+            left[:, above.rows] = np.einsum("ik,jk->ij", own, above.inverse)
         # Directions may be empty or follow from others, which would leave nothing to divide by.
-        least = 1e-3 + 1e-9 * row[n]
+        least = 1e-3 + 1e-9 * square.diagonal()
+        inverse = _inverse_root(square - np.einsum("ik,jk->ij", left, left), least)
+        factor.append(FactorBand(rows, left, inverse))
+    return factor
+
+
+def _inverse_root(matrix: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Turn a lower triangle into the inverse of its Cholesky factor, in place."""
+    for n, row in enumerate(matrix):
         shared = np.einsum("ij,j->i", matrix[:n, :n], row[:n])
-        own = math.sqrt(max(row[n] - np.einsum("i,i", shared, shared), 0) + least)
+        own = math.sqrt(max(row[n] - np.einsum("i,i", shared, shared), 0) + least[n])
         row[:n] = np.einsum("ij,i->j", matrix[:n, :n], shared) / -own
         row[n], row[n + 1 :] = 1 / own, 0
     return matrix
+
+
+def _solve(factor: list[FactorBand], pulls: np.ndarray) -> np.ndarray:
+    """Multiply by the inverse of a factored matrix."""
+    amounts = pulls.copy()
+    for rows, left, inverse in factor:
+        own = amounts[rows] - np.einsum("ij,j->i", left, amounts[: rows.start])
+        amounts[rows] = np.einsum("ij,j->i", inverse, own)
+    for rows, left, inverse in reversed(factor):
+        amounts[rows] = np.einsum("ij,i->j", inverse, amounts[rows])
+        amounts[: rows.start] -= np.einsum("ij,i->j", left, amounts[rows])
+    return amounts

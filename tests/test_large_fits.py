@@ -112,3 +112,21 @@ def test_a_low_rating_fit_on_many_reviews_is_short_optimal_and_repeats(wordings,
     for each in (model, with_tail):
         fit = np.append(each.terms["coefficient"], each.intercepts["coefficient"])
         assert np.linalg.norm(fit - optimum) <= 0.02 * np.linalg.norm(optimum)
+
+
+def test_a_parameter_search_covers_rarer_phrases_when_the_rows_repay_it(many, monkeypatch):
+    passes, one_pass = [], linear._one_pass
+
+    def counted(*arguments):
+        passes[-1] += 1
+        return one_pass(*arguments)
+
+    # The same rows count first as few and then as many, for a vocabulary that outgrows the room.
+    monkeypatch.setattr(linear, "_one_pass", counted)
+    monkeypatch.setattr(conditioning, "_JOINT_DIRECTIONS", 100)
+    validation = many.where("user_id = '1'").withColumn("split_name", F.lit("validation"))
+    for rows_to_widen in (120_000, 5000):
+        monkeypatch.setattr(conditioning, "_ROWS_TO_WIDEN", rows_to_widen)
+        passes.append(0)
+        low_rating.parameter_search(many.union(validation), (5000,), (2,))
+    assert passes[1] <= 0.75 * passes[0]
