@@ -12,14 +12,15 @@ search come from every row.
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedback_lake.functions.terms import unpack
@@ -39,6 +40,11 @@ _MAX_WIDENING = 2.5
 _BAND = 32
 # The squared feature value allowed, in every direction, for wording that none of those shows.
 _UNSEEN_SQUARE = 0.003
+# A row where the loss is flat keeps this much curvature, since a later step may move it out again.
+_LEAST_CURVATURE = 0.02
+
+# The curvature of the loss in each row of an unpacked block.
+RowCurvature = Callable[[Block], np.ndarray]
 
 
 class Directions(NamedTuple):
@@ -79,10 +85,20 @@ class FactorBand(NamedTuple):
 
 
 def measured_preconditioner(
-    reviews: DataFrame, blocks: RDD, rows: int, vocabulary: pa.Table, curvature: float
-) -> Preconditioner:
-    """Approximate the inverse curvature of a fit whose loss has this `curvature` in every row."""
-    widening = min(max(math.cbrt(rows / _ROWS_TO_WIDEN), 1), _MAX_WIDENING)
+    reviews: DataFrame,
+    label: Column,
+    blocks: RDD,
+    rows: int,
+    vocabulary: pa.Table,
+    curvature: float,
+    fits: int,
+) -> tuple[Preconditioner, Callable[[RowCurvature], Preconditioner]]:
+    """Approximate the inverse curvature of a fit whose loss has this `curvature` in every row.
+
+    Also returns a way to measure again with each row's own curvature. As every one of the `fits`
+    may do so, they share the room of one wide matrix.
+    """
+    widening = max(min(math.cbrt(rows / _ROWS_TO_WIDEN), _MAX_WIDENING) / math.sqrt(fits), 1)
     overlaps = common, width, joint, trades = _overlaps(vocabulary, widening * _JOINT_DIRECTIONS)
     size = len(common)
     alone, *traded = curvature * exact_sum(blocks, lambda block: _squares(block, trades))
@@ -91,17 +107,25 @@ def measured_preconditioner(
         1 / (np.maximum(trade.gather(trade.share, size), 1) + squares)
         for trade, squares in zip(trades, traded)
     ]
-    probe = _probe(reviews, vocabulary, one_in=math.ceil(rows / (widening**2 * _PROBE_ROWS)))
-    factor = _factor(_joint_curvature(probe, overlaps, curvature * rows))
+    probe = _probe(reviews, label, vocabulary, math.ceil(rows / (widening**2 * _PROBE_ROWS)))
+    products = _joint_products(probe, overlaps, lambda run: np.ones(len(run[0])))
+    # The last direction is the intercept, whose square counts the reviews.
+    rows_per_review = rows / max(products[-1][-1, -1], 1)
 
-    def precondition(gradient: np.ndarray) -> np.ndarray:
+    def precondition(factor: list[FactorBand], gradient: np.ndarray) -> np.ndarray:
         amounts = _solve(factor, sum(part.gather(gradient, width) for part in joint))
         step = own_scale * gradient + sum(part.spread(amounts) for part in joint)
         for trade, scale in zip(trades, trade_scales):
             step += trade.spread(scale * trade.gather(gradient, size))
         return step
 
-    return precondition
+    def from_products(bands: list[np.ndarray], per_review: float) -> Preconditioner:
+        return partial(precondition, _factor(_joint_curvature(bands, joint, per_review)))
+
+    def measure_again(row_curvature: RowCurvature) -> Preconditioner:
+        return from_products(_joint_products(probe, overlaps, row_curvature), rows_per_review)
+
+    return from_products(products, curvature * rows_per_review), measure_again
 
 
 def _overlaps(vocabulary: pa.Table, room: float) -> Overlaps:
@@ -144,23 +168,25 @@ def _squares(block: Block, trades: list[Directions]) -> np.ndarray:
     return sums
 
 
-def _probe(reviews: DataFrame, vocabulary: pa.Table, one_in: int) -> RDD:
+def _probe(reviews: DataFrame, label: Column, vocabulary: pa.Table, one_in: int) -> RDD:
     """The blocks of a share of the reviews that does not depend on their partitioning."""
     identity = [name for name in ("review_id", "review_text") if name in reviews.columns]
     is_probed = F.pmod(F.xxhash64(*identity), one_in) == 0
-    probe = reviews.select(*identity).where(is_probed).distinct().repartition(_PROBE_TASKS)
-    return example_blocks(probe, vocabulary, F.lit(0))
+    probe = reviews.select(*identity, label.alias("label")).where(is_probed).distinct()
+    return example_blocks(probe.repartition(_PROBE_TASKS), vocabulary, F.col("label"))
 
 
 def _products(
-    blocks: Iterable[Block], width: int, joint: list[Directions]
+    blocks: Iterable[Block], width: int, joint: list[Directions], row_curvature: RowCurvature
 ) -> Iterator[tuple[int, np.ndarray]]:
     """The summed products of every two directions in a row: each band's first row and cells."""
     row_starts = np.cumsum(np.arange(width + 1))
     triangle = np.zeros(row_starts[-1])
     for block in blocks:
-        for _, length, term, value in unpacked(block):
+        for run in unpacked(block):
+            _, length, term, value = run
             row = np.repeat(np.arange(len(length)), length)
+            value = value * np.sqrt(np.maximum(row_curvature(run), _LEAST_CURVATURE))[row]
             keys = np.concatenate([row << 32 | part.number[term] for part in joint])
             parts = np.concatenate([on_grid(part.share[term] * value) for part in joint])
             cells, cell = np.unique(keys[parts != 0], return_inverse=True)
@@ -175,10 +201,10 @@ def _products(
         yield first, triangle[row_starts[first] : row_starts[min(first + _BAND, width)]]
 
 
-def _joint_curvature(probe: RDD, overlaps: Overlaps, total_curvature: float) -> list[np.ndarray]:
-    """The curvature between the joint directions, penalty included, as bands of its triangle."""
+def _joint_products(probe: RDD, overlaps: Overlaps, weights: RowCurvature) -> list[np.ndarray]:
+    """The products between the joint directions over all tasks, as bands of their triangle."""
     _, width, joint, _ = overlaps
-    products = probe.mapPartitions(lambda blocks: _products(blocks, width, joint))
+    products = probe.mapPartitions(lambda blocks: _products(blocks, width, joint, weights))
     totals = products.reduceByKey(np.add, _PROBE_TASKS, lambda first: first // _BAND)
     # Most pairs of terms never meet, so the bands pack well.
     packed = sorted(totals.mapValues(lambda cells: zlib.compress(cells, 1)).collect())
@@ -188,9 +214,13 @@ def _joint_curvature(probe: RDD, overlaps: Overlaps, total_curvature: float) ->
         end = min(first + _BAND, width)
         bands.append(np.zeros((end - first, end)))
         bands[-1][np.tri(end - first, end, first, bool)] = np.frombuffer(zlib.decompress(cells))
+    return bands
 
-    # The last direction is the intercept, whose square counts the reviews.
-    per_review = total_curvature / max(bands[-1][-1, -1], 1)
+
+def _joint_curvature(
+    bands: list[np.ndarray], joint: list[Directions], per_review: float
+) -> list[np.ndarray]:
+    """Scale the summed products up to the curvature of all rows and add the penalty, in place."""
     floor = 1 + per_review * _UNSEEN_SQUARE
     for number, band in enumerate(bands):
         band *= per_review

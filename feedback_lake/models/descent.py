@@ -30,18 +30,30 @@ TOLERANCE = 0.02
 _RECENT_STEPS = 10
 _MEMORY = 20
 _MAX_HALVINGS = 20
+# After this many steps, most rows lie on the side of the margin where they will end.
+_SETTLING_STEPS = 10
 # A gain below this share of the objective is lost in the rounding of the loss.
 _RESOLUTION = 1e-5
 
 
-def descend(size: int, precondition: Preconditioner, max_iterations: int) -> Search:
-    """Minimise a convex loss plus half the squares of its `size` coefficients."""
+def descend(
+    size: int,
+    precondition: Preconditioner,
+    max_iterations: int,
+    refine: Callable[[np.ndarray], Preconditioner] | None = None,
+) -> Search:
+    """Minimise a convex loss plus half the squares of its `size` coefficients.
+
+    `refine` is asked once, after the first steps, for a preconditioner that suits that point.
+    """
     point = np.zeros(size)
     objective, gradient = yield point
     history = deque(maxlen=_MEMORY)
     for iteration in range(max_iterations):
         if _is_close(point, gradient, history):
             return Solution(point, iteration, True)
+        if refine and iteration == _SETTLING_STEPS:
+            precondition = refine(point)
         step = -_inverse_curvature_times(gradient, history, precondition)
         step *= min(1, -objective / _dot(gradient, step))
         expected_gain = -_dot(gradient, step)

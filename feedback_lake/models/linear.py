@@ -8,6 +8,7 @@ partitioning. One pass over the data also serves all classes at once.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 
 from feedback_lake.errors import ConvergenceError
 from feedback_lake.models.blocks import Block, exact_sum, example_blocks, on_grid, unpacked
-from feedback_lake.models.conditioning import measured_preconditioner
+from feedback_lake.models.conditioning import RowCurvature, measured_preconditioner
 from feedback_lake.models.descent import (
     Evaluation,
     Preconditioner,
+    Search,
     Solution,
     descend,
     minimize_together,
@@ -39,11 +41,13 @@ class Loss(NamedTuple):
     """A loss and its slope as a function of the margin, and its typical curvature after fitting.
 
     `bulk_curvature` holds where rows far outnumber terms, so that many stay near the boundary.
+    A loss that is flat in part gives its `curvature_at` each margin, since no one value suits it.
     """
 
     evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     curvature: float
     bulk_curvature: float
+    curvature_at: Callable[[np.ndarray], np.ndarray] | None = None
 
 
 def _log_loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +61,9 @@ def _squared_hinge(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 LOG_LOSS = Loss(_log_loss, curvature=0.002, bulk_curvature=0.05)
-SQUARED_HINGE = Loss(_squared_hinge, curvature=0.1, bulk_curvature=1.0)
+SQUARED_HINGE = Loss(
+    _squared_hinge, curvature=0.1, bulk_curvature=1.0, curvature_at=lambda margin: 2 * (margin < 1)
+)
 
 
 def fit_against_rest(
@@ -79,9 +85,7 @@ def fit_against_rest(
     try:
         blocks.count()
         tasks = blocks.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
-        size = len(vocabulary) + 1
-        precondition = _preconditioner(reviews, tasks, rows, vocabulary, loss)
-        searches = {target: descend(size, precondition, MAX_ITERATIONS) for target in targets}
+        searches = _searches(reviews, label, tasks, rows, vocabulary, targets, loss)
         fits = minimize_together(searches, lambda at: _one_pass(tasks, at, class_weights, loss))
     finally:
         blocks.unpersist()
@@ -98,11 +102,41 @@ def convergence(fits: Sequence[Solution]) -> dict:
     }
 
 
-def _preconditioner(
-    reviews: DataFrame, blocks: RDD, rows: int, vocabulary: pa.Table, loss: Loss
-) -> Preconditioner:
+def _searches(
+    reviews: DataFrame,
+    label: Column,
+    blocks: RDD,
+    rows: int,
+    vocabulary: pa.Table,
+    targets: Sequence[int],
+    loss: Loss,
+) -> dict[int, Search]:
+    size, refiners = len(vocabulary) + 1, {}
     if rows >= _MIN_ROWS_TO_MEASURE and len(vocabulary):
-        return measured_preconditioner(reviews, blocks, rows, vocabulary, loss.bulk_curvature)
+        precondition, measure = measured_preconditioner(
+            reviews, label, blocks, rows, vocabulary, loss.bulk_curvature, len(targets)
+        )
+        if loss.curvature_at:
+            refiners = {target: partial(_refined, measure, loss, target) for target in targets}
+    else:
+        precondition = _scaling(rows, vocabulary, loss)
+    return {n: descend(size, precondition, MAX_ITERATIONS, refiners.get(n)) for n in targets}
+
+
+def _refined(
+    measure: Callable[[RowCurvature], Preconditioner], loss: Loss, target: int, point: np.ndarray
+) -> Preconditioner:
+    """A preconditioner for the curvature that each row has at a target class's coefficients."""
+
+    def row_curvature(run: Block) -> np.ndarray:
+        label, length, term, value = run
+        scores = np.add.reduceat(point.take(term) * value, np.cumsum(length) - length)
+        return loss.curvature_at(np.where(label == target, scores, -scores))
+
+    return measure(row_curvature)
+
+
+def _scaling(rows: int, vocabulary: pa.Table, loss: Loss) -> Preconditioner:
     # A term's share of all squared feature values, estimated from the vocabulary alone.
     mass = vocabulary["document_count"].to_numpy() * vocabulary["idf"].to_numpy() ** 2
     curvature = 1 + loss.curvature * rows * np.append(mass / mass.sum(), 1)
