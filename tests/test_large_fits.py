@@ -130,3 +130,19 @@ def test_a_parameter_search_covers_rarer_phrases_when_the_rows_repay_it(many, mo
         passes.append(0)
         low_rating.parameter_search(many.union(validation), (5000,), (2,))
     assert passes[1] <= 0.75 * passes[0]
+
+
+def test_a_fit_with_a_widened_matrix_is_short_optimal_and_repeats(wordings, many, monkeypatch):
+    monkeypatch.setattr(conditioning, "_JOINT_DIRECTIONS", 100)
+    monkeypatch.setattr(conditioning, "_ROWS_TO_WIDEN", 5000)
+    low = brute_force.low_labels(wordings)
+    size = low_rating.SplitSize(COPIES * len(low), COPIES * int(low.sum()))
+    vocabulary = features.collect_vocabulary(features.fit_vocabulary(many))
+    model = low_rating.fit(many, size, vocabulary)
+    assert model.settings["iterations"][0] <= 40
+    assert low_rating.fit(many.repartition(3, "user_id"), size, vocabulary) == model
+
+    weight = COPIES * np.where(low, 0.5 / low.mean(), 0.5 / (1 - low.mean()))
+    optimum = newton_optimum(wordings, vocabulary, np.where(low, 1, -1), weight, log_derivatives)
+    fit = np.append(model.terms["coefficient"], model.intercepts["coefficient"])
+    assert np.linalg.norm(fit - optimum) <= 0.02 * np.linalg.norm(optimum)
