@@ -40,7 +40,7 @@ def _code_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """
     runs = pc.ascii_split_whitespace(texts)
     coded_runs = runs.flatten().dictionary_encode()
-    run_words = [words(run) for run in coded_runs.dictionary.to_pylist()]
+    run_words = [words(run) for run in coded_runs.dictionary.to_numpy(zero_copy_only=False)]
     run_words = pa.array(run_words, pa.list_(pa.string()))
     coded_words = run_words.flatten().dictionary_encode()
     run_codes = pa.ListArray.from_arrays(run_words.offsets, coded_words.indices)

@@ -1,18 +1,22 @@
 """Training examples as blocks of a sparse matrix, and sums that are exact in any order."""
 
 import math
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
 from feedback_lake.functions.terms import tfidf
 from feedback_lake.models.features import broadcast_vocabulary
 
 # Arrays of labels, row lengths, terms and values.
-Block = tuple[np.ndarray, ...]
+Run = tuple[np.ndarray, ...]
+# Those `arrays` for a whole batch, as bytes, and the `kinds` of their numbers.
+Block = Row
 
 # Feature values and loss slopes are whole multiples of one over this.
 _GRID = 2**15
@@ -34,30 +38,44 @@ def example_blocks(reviews: DataFrame, vocabulary: pa.Table, label: Column) -> R
     """
     shared = broadcast_vocabulary(reviews.sparkSession, vocabulary)
     constant = len(vocabulary)
-    kinds = [np.int8, np.int32, np.min_scalar_type(constant), np.uint16]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, term, value = tfidf(batch["review_text"], *shared.value)
-            length = np.bincount(row, minlength=len(batch))
-            ends = np.cumsum(length)
-            arrays = [
-                batch["label"].to_numpy(),
-                length + 1,
-                np.insert(term, ends, constant),
-                np.rint(np.insert(value, ends, 1) * _GRID),
-            ]
-            packed = [array.astype(kind).tobytes() for array, kind in zip(arrays, kinds)]
-            yield pa.record_batch({"block": [packed]})
+    kinds = ["int8", "int32", np.min_scalar_type(constant).name, "uint16"]
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, term, value = tfidf(batch["review_text"], *shared.value)
+        length = np.bincount(row, minlength=len(batch))
+        ends = np.cumsum(length)
+        arrays = [
+            batch["label"].to_numpy(),
+            length + 1,
+            np.insert(term, ends, constant),
+            np.rint(np.insert(value, ends, 1) * _GRID),
+        ]
+        packed = [array.astype(kind).tobytes() for array, kind in zip(arrays, kinds)]
+        return pa.record_batch({"arrays": [packed], "kinds": [kinds]})
 
     labelled = reviews.select(label.alias("label"), "review_text")
-    blocks = labelled.mapInArrow(pack, "block array<binary>").rdd
-    return blocks.map(lambda row: tuple(map(np.frombuffer, row.block, kinds)))
+    schema = "arrays array<binary>, kinds array<string>"
+    return labelled.mapInArrow(lambda batches: _held_back(map(pack, batches)), schema).rdd
 
 
-def unpacked(block: Block) -> Iterator[Block]:
+def _held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep a task's batches in a temporary file until all of them are made.
+
+    A task can stall if it sends a large batch while much of its input still waits on the socket.
+    """
+    if (first := next(batches, None)) is None:
+        return
+    with tempfile.TemporaryFile() as held:
+        with pa.ipc.new_stream(held, first.schema) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        held.seek(0)
+        yield from pa.ipc.open_stream(held)
+
+
+def unpacked(block: Block) -> Iterator[Run]:
     """A block in short runs of rows, with terms and values in the types to compute with."""
-    label, length, term, value = block
+    label, length, term, value = map(np.frombuffer, block.arrays, block.kinds)
     end = 0
     for first in range(0, len(label), _ROWS_PER_RUN):
         run = slice(first, first + _ROWS_PER_RUN)

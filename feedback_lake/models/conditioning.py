@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedback_lake.functions.terms import unpack
-from feedback_lake.models.blocks import Block, exact_sum, example_blocks, on_grid, unpacked
+from feedback_lake.models.blocks import Block, Run, exact_sum, example_blocks, on_grid, unpacked
 from feedback_lake.models.descent import Preconditioner
 
 # The curvature between this many directions is held as the lower triangle of a matrix, of 17 MB.
@@ -44,7 +44,7 @@ _UNSEEN_SQUARE = 0.003
 _LEAST_CURVATURE = 0.02
 
 # The curvature of the loss in each row of an unpacked block.
-RowCurvature = Callable[[Block], np.ndarray]
+RowCurvature = Callable[[Run], np.ndarray]
 
 
 class Directions(NamedTuple):

@@ -17,7 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 
 from feedback_lake.errors import ConvergenceError
-from feedback_lake.models.blocks import Block, exact_sum, example_blocks, on_grid, unpacked
+from feedback_lake.models.blocks import Block, Run, exact_sum, example_blocks, on_grid, unpacked
 from feedback_lake.models.conditioning import RowCurvature, measured_preconditioner
 from feedback_lake.models.descent import (
     Evaluation,
@@ -128,7 +128,7 @@ def _refined(
 ) -> Preconditioner:
     """A preconditioner for the curvature that each row has at a target class's coefficients."""
 
-    def row_curvature(run: Block) -> np.ndarray:
+    def row_curvature(run: Run) -> np.ndarray:
         label, length, term, value = run
         scores = np.add.reduceat(point.take(term) * value, np.cumsum(length) - length)
         return loss.curvature_at(np.where(label == target, scores, -scores))
