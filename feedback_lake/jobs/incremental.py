silver_incremental_merge: drop the repeated passes of a merge

Symptom: A merge scanned its load five or six times, cleaned every text at least twice and read each file that it rewrote twice.
Evidence: On 700,000 reviews, 7,417,172 rows read in 33 scans and 51 stages; finding the first load's time ranges cleaned it in full (6 CPU s), and crowds, separators and re-sent reviews each had a pass of their own.
Fix: Shuffle raw rows by keys that all copies share and clean them afterwards, estimate crowded instants in one pass, and settle re-sent reviews from the columns already compared while their files are rewritten.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1171 -> 900 s, shuffle 2.95 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 5.45 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 352 -> 419 MB; at 6 GB of input CPU 4532 -> 3397 s, shuffle 17.72 -> 16.33 GB, spill 0.00 -> 0.00 GB, read 46.63 -> 32.71 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 422 -> 419 MB; with hot keys, at 1 GB of input CPU 1246 -> 1093 s, shuffle 2.92 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 7.66 -> 5.37 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 352 -> 419 MB.

@@ -28,7 +28,7 @@ from feedback_lake.sources.catalog import Namespace, is_among
 from feedback_lake.sources.jsonl import parse_products, well_formed
 from feedback_lake.sources.lines import read_lines
 from feedback_lake.sources.tables import read_raw_reviews
-from feedback_lake.sources.upserts import Upsert, stage_upsert, stage_whole
+from feedback_lake.sources.upserts import Combine, Upsert, stage_upsert, stage_whole
 from feedback_lake.sources.versions import Lake, VersionedTable, Versions, read_current
 
 _ARRIVALS = ("first_ingested_at", "last_ingested_at")
@@ -70,36 +70,47 @@ class FactStore:
 
     def stage(self, load: DataFrame) -> Upsert:
         """Write the merged table as a version that is yet to be committed."""
+        old, new = self._preference("old."), self._preference("new.")
         changes_if = (
-            f"{self._preference('new.')} > {self._preference('old.')}"
+            f"{new} > {old}"
             " OR old.source_row IS NULL"
             " OR new.first_ingested_at < old.first_ingested_at"
             " OR new.last_ingested_at > old.last_ingested_at"
         )
+        combine = Combine(
+            offered_wins=f"{new} >= {old} OR ({old}) IS NULL",
+            columns={
+                "first_ingested_at": "least(old.first_ingested_at, new.first_ingested_at)",
+                "last_ingested_at": "greatest(old.last_ingested_at, new.last_ingested_at)",
+            },
+        )
         compared = ["source_row", "values_hash", *_ARRIVALS]
         offered = self._winners_by_time(load)
         return stage_upsert(
-            self.table, offered, ["review_id"], compared, changes_if, self._winners, grouped=True
+            self.table, offered, ["review_id"], compared, changes_if, combine, grouped=True
         )
 
     def _winners_by_time(self, load: DataFrame) -> DataFrame:
         """One row per review of a load, with a span of time in each task.
 
         Copies share their time of writing, so the one shuffle both brings them together and lays
-        out the files. Two kinds are merged beforehand: those of an instant that would overfill a
-        task, and those with the id's separator in a field, which may share an id across times.
+        out the files. Texts are cleaned after it, since Spark computes all that precedes a range
+        shuffle once more to find the ranges. Only the copies of an instant that would overfill a
+        task are merged beforehand.
         """
 
-        def copies(raw: DataFrame) -> DataFrame:
+        def copies(raw: DataFrame, *extra: str) -> DataFrame:
             arrivals = dict.fromkeys(_ARRIVALS, F.col("ingested_at"))
-            return self._as_stored(reviews.clean(raw).withColumns(arrivals))
-
-        crowded = F.col("timestamp_ms").isin(list(HotKeys.of(load, "timestamp_ms").slices))
-        ambiguous = F.concat_ws("", "user_id", "parent_asin", "title", "text").contains("|")
-        beforehand = crowded | ambiguous
-        rows = stack(copies(load.where(~beforehand)), self._winners(copies(load.where(beforehand))))
-        order = ["review_year", "review_ts", "review_id"]
-        return self._winners(rows.repartitionByRange(*order), order)
+            return self._as_stored(reviews.clean(raw).withColumns(arrivals), *extra)
+
+        order = reviews.copy_keys()
+        load = load.withColumns(order)
+        crowded = F.col("_instant").isin(list(HotKeys.of(load, "_instant", exact=False).slices))
+        by_time = load.where(~crowded).repartitionByRange(*order)
+        return stack(
+            self._winners(copies(by_time, *order), [*order, "review_id"]),
+            self._winners(copies(load.where(crowded))).repartitionByRange("review_ts", "review_id"),
+        )
 
     def _winners(self, copies: DataFrame, keys: Sequence[str] = ("review_id",)) -> DataFrame:
         values = F.struct(*copies.drop(*keys, *_ARRIVALS, *_DERIVED).columns)
@@ -117,8 +128,8 @@ class FactStore:
             return f"~{of}source_row"
         return f"struct({of}last_ingested_at, {of}source_row)"
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        facts = reviews.as_facts(rows, self.category, "source_row", *_ARRIVALS)
+    def _as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+        facts = reviews.as_facts(rows, self.category, "source_row", *_ARRIVALS, *extra)
         return facts.withColumn("values_hash", F.xxhash64(*_MUTABLE, *map(F.isnull, _MUTABLE)))
 
 

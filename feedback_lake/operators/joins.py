@@ -39,13 +39,22 @@ class HotKeys:
     slices: Mapping[Any, int]
 
     @classmethod
-    def of(cls, frame: DataFrame, key: str) -> "HotKeys":
-        """Propose values with a sketch of fixed size, then count them to size their slices."""
+    def of(cls, frame: DataFrame, key: str, exact: bool = True) -> "HotKeys":
+        """Propose values with a sketch of fixed size, then count them to size their slices.
+
+        If the counts need not be `exact`, the sketch's upper estimates save the second pass.
+        """
         partitions = shuffle_partitions(frame.sparkSession)
-        share = 1 / min(2 * partitions, MAX_HOT_KEYS)
-        (proposed,) = frame.stat.freqItems([key], share).first()
-        counts = frame.groupBy(F.when(F.col(key).isin(proposed), F.col(key))).count().collect()
-        rows = sum(count for _, count in counts)
+        most = min(2 * partitions, MAX_HOT_KEYS)
+        share = 1 / most
+        if exact:
+            (proposed,) = frame.stat.freqItems([key], share).first()
+            counts = frame.groupBy(F.when(F.col(key).isin(proposed), F.col(key))).count().collect()
+            rows = sum(count for _, count in counts)
+        else:
+            # Tracking this many values keeps the error under half a share, so none is missed.
+            sketch = f"approx_top_k({key}, {most}, {6 * most})"
+            rows, counts = frame.selectExpr("count(*)", sketch).first()
         all_slices = min(8 * partitions, MAX_SLICES)
         slices = {
             value: math.ceil(all_slices * count / rows)

@@ -96,6 +96,22 @@ def clean(raw: DataFrame) -> DataFrame:
     )
 
 
+def copy_keys() -> dict[str, Column]:
+    """Values that all raw rows with one `review_id` share, known without cleaning their text.
+
+    They are the third field of the id's input, which is the time of writing, and a hash of the
+    first. A separator inside a key shifts the fields, so that rows of different times may share an
+    id; whatever stands third then counts as their instant.
+    """
+    fields = F.concat_ws("|", strip("user_id"), strip("parent_asin"), "timestamp_ms")
+    third = F.zeroifnull(F.split_part(fields, F.lit("|"), F.lit(3)).try_cast("bigint"))
+    shifted = F.col("user_id").contains("|") | F.col("parent_asin").contains("|")
+    return {
+        "_instant": F.when(shifted, third).otherwise(F.col("timestamp_ms")),
+        "_author": F.hash(F.substring_index(strip("user_id"), "|", 1)),
+    }
+
+
 def as_facts(reviews: DataFrame, category: str = DEFAULT_CATEGORY, *extra: str) -> DataFrame:
     """Give deduplicated rows the fact table's columns, followed by any `extra` ones.
 

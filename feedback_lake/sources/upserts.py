@@ -4,7 +4,7 @@ Only narrow columns of the stored rows are compared. New keys are appended, and
 written anew only if it holds a key that changes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,31 @@ class Upsert:
     changes: DataFrame
 
 
+@dataclass(frozen=True)
+class Combine:
+    """How the stored and the offered row of a changing key become one.
+
+    The offered row stays if `offered_wins`, else the stored one, and `columns` get new values in
+    whichever stays. All are SQL over the compared columns in the structs `old` and `new`.
+    """
+
+    offered_wins: str
+    columns: Mapping[str, str]
+
+    def outcomes(self, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For each key on both sides, whether its stored row is replaced, and its new values."""
+        return known.selectExpr(
+            *keys,
+            f"(changes AND ({self.offered_wins})) IS TRUE AS _replaced",
+            *[f"if(changes, {sql}, NULL) AS _new_{name}" for name, sql in self.columns.items()],
+        )
+
+    def applied(self, rows: DataFrame, outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows with their new values and `_replaced`, which is null for a key on one side."""
+        values = {name: F.coalesce(f"_new_{name}", name) for name in self.columns}
+        return rows.join(outcomes, list(keys), "left").withColumns(values)
+
+
 def stage_whole(table: VersionedTable, rows: DataFrame, grouped: bool = False) -> Upsert:
     """Stage `rows` as the whole table, all of them counting as new."""
     version = table.stage(rows, grouped=grouped)
@@ -45,7 +70,7 @@ def stage_upsert(
     keys: Sequence[str],
     compared: Sequence[str] | None = None,
     changes_if: str = "old <> new",
-    combine: Callable[[DataFrame], DataFrame] | None = None,
+    combine: Combine | None = None,
     grouped: bool = False,
 ) -> Upsert:
     """Stage a table with `offered` rows, one per key, inserted or put in the place of stored ones.
@@ -79,16 +104,19 @@ def stage_upsert(
 
     reopened = stored.where(is_among(FILE, files)).drop(FILE)
     changed_keys = changes.select(*keys)
-    if few_changes := fits_broadcast(changed_keys):
-        changed_keys = F.broadcast(changed_keys)
-    current = touched
+    few_changes = fits_broadcast(changed_keys)
+    lookup = combine.outcomes(known, keys) if combine else changed_keys
+    if few_changes:
+        lookup = F.broadcast(lookup)
     if combine:
-        combined = combine(stack(reopened, offered).join(changed_keys, keys, "left_semi"))
-        current = stack(offered.join(known, keys, "left_anti"), combined)
+        current = combine.applied(offered, lookup, keys).where("_replaced IS NOT FALSE")
+        kept = combine.applied(reopened, lookup, keys).where("_replaced IS NOT TRUE")
+    else:
+        current, kept = touched, reopened.join(lookup, keys, "left_anti")
     if few_changes:
         # The rows that merely share a file with a change then go straight from file to file.
         current = regrouped(current, table.partition_by)
-    rows = stack(current, reopened.join(changed_keys, keys, "left_anti")).select(*offered.columns)
+    rows = stack(current, kept).select(*offered.columns)
     version = table.stage(rows, only=[], retire=files, grouped=few_changes)
     if combine:
         written = table.read_written(version).select(*keys, values.alias("new"))
