@@ -224,12 +224,17 @@ class IncrementalLake:
 
     def _reconcile(self, staged: Mapping[str, Upsert]) -> Report:
         """Count every staged table's changes and reviews, and fail unless Gold matches Silver."""
+        spark = self.lake.spark
         rows = {name: self.tables[name].read(upsert.version) for name, upsert in staged.items()}
-        rows[FACTS] = reviews.in_category(rows[FACTS], self._facts.category)
-        coverage, *accounts = run_together(
-            self.lake.spark,
-            lambda: as_dict(quality.join_coverage(rows[FACTS], rows[PRODUCTS])),
-            *[partial(_account, name, rows[name], upsert) for name, upsert in staged.items()],
+        facts = reviews.in_category(rows.pop(FACTS), self._facts.category)
+        covered = quality.join_coverage(facts, rows[PRODUCTS], low_rows=is_low_rating())
+        coverage, *others = run_together(
+            spark, partial(as_dict, covered), *[partial(_totals, table) for table in rows.values()]
+        )
+        totals = dict(zip(rows, others))
+        totals[FACTS] = coverage["review_rows"], coverage["review_rows"], coverage["low_rows"]
+        accounts = run_together(
+            spark, *[partial(_account, name, staged[name], totals[name]) for name in staged]
         )
         expected = dict.fromkeys(staged, coverage["review_rows"])
         expected |= {PRODUCTS: None, PRODUCT_MONTHLY: coverage["matched_review_rows"]}
@@ -238,18 +243,24 @@ class IncrementalLake:
         return {"tables": accounts, "unmatched_review_rows": coverage["unmatched_review_rows"]}
 
 
-def _account(name: str, rows: DataFrame, upsert: Upsert) -> Report:
+def _totals(rows: DataFrame) -> Sequence[int | None]:
+    """A table's number of rows, and the reviews and low ratings that they account for."""
     if "rating" in rows.columns:
         held = F.count("*"), F.count_if(is_low_rating())
     elif "review_count" in rows.columns:
         held = total("review_count"), total("low_rating_count")
     else:
         held = F.lit(None), F.lit(None)
-    size, review_total, low_total = rows.agg(F.count("*"), *held).first()
-    # A copy of a fact may only widen its span of arrivals, which is no change to the review.
-    is_visible = "old.values_hash IS DISTINCT FROM new.values_hash" if name == FACTS else "true"
-    changed, updated = upsert.changes.selectExpr("count(*)", f"count_if({is_visible})").first()
-    inserted = upsert.touched.count() - changed
+    return rows.agg(F.count("*"), *held).first()
+
+
+def _account(name: str, upsert: Upsert, totals: Sequence[int | None]) -> Report:
+    size, review_total, low_total = totals
+    inserted = size if upsert.whole else upsert.touched.count() - upsert.changed_rows
+    updated = upsert.changed_rows
+    if updated and name == FACTS:
+        # A copy of a fact may only widen its span of arrivals, which is no change to the review.
+        updated = upsert.changes.where("old.values_hash IS DISTINCT FROM new.values_hash").count()
     return {
         "table_name": name,
         "inserted_rows": inserted,

@@ -67,10 +67,15 @@ def product_integrity(products: DataFrame) -> DataFrame:
     )
 
 
-def join_coverage(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: how many reviews find their product. Only counts per key meet in the join."""
+def join_coverage(facts: DataFrame, products: DataFrame, **conditions: Column) -> DataFrame:
+    """One row: how many reviews find their product. Only counts per key meet in the join.
+
+    The same pass counts the reviews that meet each of the named `conditions`.
+    """
     known = products.groupBy("parent_asin").agg(F.lit(True).alias("known"))
-    keys = facts.groupBy("parent_asin").count().join(known, "parent_asin", "left")
+    meeting = {name: F.count_if(condition) for name, condition in conditions.items()}
+    counts = facts.groupBy("parent_asin").agg(*named(count=F.count("*"), **meeting))
+    keys = counts.join(known, "parent_asin", "left")
     reviews, matched = total("count"), total_if(F.col("known"), "count")
     return keys.agg(
         *named(
@@ -78,6 +83,7 @@ def join_coverage(facts: DataFrame, products: DataFrame) -> DataFrame:
             matched_review_rows=matched,
             unmatched_review_rows=reviews - matched,
             metadata_join_coverage_pct=percent(matched, reviews, 2),
+            **{name: total(name) for name in conditions},
         )
     )
 

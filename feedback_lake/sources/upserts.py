@@ -23,12 +23,15 @@ class Upsert:
     """A staged version and how it came about.
 
     `touched` has the offered rows that were new or changed something. `changes` has the keys of
-    the latter, with their compared columns before and after in the structs `old` and `new`.
+    the latter, with their compared columns before and after in the structs `old` and `new`, and
+    `changed_rows` is their number. If the table was staged `whole`, `touched` is all of it.
     """
 
     version: int
     touched: DataFrame
     changes: DataFrame
+    changed_rows: int = 0
+    whole: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ def stage_whole(table: VersionedTable, rows: DataFrame, grouped: bool = False) -
     version = table.stage(rows, grouped=grouped)
     written = table.read(version)
     no_changes = written.selectExpr("*", "struct(*) AS old", "struct(*) AS new").limit(0)
-    return Upsert(version, written, no_changes)
+    return Upsert(version, written, no_changes, whole=True)
 
 
 def stage_upsert(
@@ -96,7 +99,8 @@ def stage_upsert(
         .withColumn("changes", F.expr(changes_if))
     )
     changed_files = F.collect_set(F.when(F.col("changes"), F.col(FILE)))
-    known_rows, files = known.agg(F.count("*"), changed_files).first()
+    summary = known.agg(F.count("*"), F.count_if("changes"), changed_files)
+    known_rows, changed_rows, files = summary.first()
     changes = known.where("changes").select(*keys, "old", "new")
     touched = offered.join(known.where("NOT changes"), keys, "left_anti").select(*offered.columns)
     if not files and known_rows == sum(size["count"] for size in sizes):
@@ -121,4 +125,4 @@ def stage_upsert(
     if combine:
         written = table.read_written(version).select(*keys, values.alias("new"))
         changes = changes.drop("new").join(written, keys)
-    return Upsert(version, touched, changes)
+    return Upsert(version, touched, changes, changed_rows)

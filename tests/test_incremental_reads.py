@@ -6,12 +6,18 @@ All reviews and products here are made up for the tests.
 import pytest
 
 from feedback_lake import schemas
-from feedback_lake.jobs.incremental import FactStore
+from feedback_lake.errors import ReconciliationError
+from feedback_lake.jobs.gold import PRODUCT_MONTHLY
+from feedback_lake.jobs.incremental import FactStore, IncrementalLake
 from feedback_lake.operators.joins import HotKeys
+from feedback_lake.plans import gold
+from feedback_lake.plans.products import dim_product
 from feedback_lake.sources.tables import read_raw_reviews
 from tests.builders import (
     epoch_ms,
     numbered,
+    product,
+    raw_products,
     raw_reviews,
     review,
     telling_reviews,
@@ -123,3 +129,36 @@ def test_the_winning_copy_gets_the_arrivals_of_both(spark, tmp_path, keep_first,
         ("C", middle, middle),
         ("D", None, None) if keep_first else ("D", late, late),
     ]
+
+
+def test_reconciling_reads_the_facts_once(spark, tmp_path, rows_read):
+    lake = IncrementalLake(spark, str(tmp_path), keep_first=True, gold_tables=[PRODUCT_MONTHLY])
+    products = dim_product(raw_products(spark, [product("P0")]))
+    # The load is in memory, so the facts are read to build Gold and to reconcile it.
+    assert rows_read(lambda: lake.refresh(raw_reviews(spark, REVIEWS), products)) < 2.5 * SIZE
+
+
+def test_a_report_counts_empty_repeated_and_unmatched_reviews(spark, tmp_path):
+    lake = IncrementalLake(spark, str(tmp_path), keep_first=True, gold_tables=[PRODUCT_MONTHLY])
+    products = dim_product(raw_products(spark, [product()]))
+
+    def refreshed(rows):
+        report = lake.refresh(raw_reviews(spark, rows), products)
+        facts, _, months = (tuple(entry.values())[1:] for entry in report["tables"])
+        return facts, months, report["unmatched_review_rows"]
+
+    orphan = review(parent_asin="UNKNOWN", rating=1.0)
+    first = [orphan, orphan, review(parent_asin=None), review(text=None), review()]
+    second = [review(rating=2.0), *resent([orphan], rating=5.0), review(user_id="NEW")]
+    assert refreshed([]) == ((0, 0, 0, 0, 0), (0, 0, 0, 0, 0), 0)
+    assert refreshed(first) == ((3, 0, 0, 3, 1), (1, 0, 0, 2, 0), 1)
+    assert refreshed(second) == ((1, 1, 2, 4, 2), (0, 1, 0, 3, 1), 1)
+
+
+def test_gold_that_misses_reviews_is_not_published(spark, tmp_path, monkeypatch):
+    monthly = gold.product_monthly
+    monkeypatch.setattr(gold, "product_monthly", lambda *tables: monthly(*tables).limit(0))
+    lake = IncrementalLake(spark, str(tmp_path), gold_tables=[PRODUCT_MONTHLY])
+    with pytest.raises(ReconciliationError):
+        lake.refresh(raw_reviews(spark, [review()]), dim_product(raw_products(spark, [product()])))
+    assert not any(lake.lake.versions().values())
