lake_refresh_job: stop rereading stored facts to restate Gold

Symptom: After a product changed, all facts were scanned to list its months and again to fetch them; training rows were picked out of every rewritten fact file by shuffling its texts.
Evidence: On 700,000 reviews these steps read 3,100,210 rows and shuffled 68 MB. The whole job began at 18,256,988 rows in 106 scans and 210 stages.
Fix: Aggregate the facts of changed products in the pass that finds them, read only the load's years for the other months, and build training rows from the reviews that the merge took in.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1562 -> 1320 s, shuffle 3.73 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 5.62 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 352 -> 419 MB; at 6 GB of input CPU 5694 -> 4514 s, shuffle 26.86 -> 20.88 GB, spill 0.00 -> 0.00 GB, read 46.80 -> 33.45 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 562 -> 411 MB; with hot keys, at 1 GB of input CPU 1590 -> 1311 s, shuffle 3.71 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 5.51 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 352 -> 419 MB.

@@ -204,23 +204,22 @@ class IncrementalLake:
         """The months of new and changed facts, and every month of a new or changed product."""
         keys = ["parent_asin", "review_month", "review_year"]
         changed = materialize(updates.touched.select("parent_asin"))
-        touched = facts.touched.select(*keys)
+        touched, reached = facts.touched.select(*keys).distinct(), []
         if not changed.isEmpty():
-            months = self._staged_facts(facts).select("review_id", *keys)
-            reached = lookup_join(months, changed, ["parent_asin"], "left_semi", stored=True)
-            touched = stack(touched, reached.drop("review_id"))
-        touched = materialize(touched.distinct())
+            history = self._staged_facts(facts)
+            reached.append(lookup_join(history, changed, ["parent_asin"], "left_semi", stored=True))
+            touched = touched.join(changed, "parent_asin", "left_anti")
+        # The months of the other products lie in the load's years, so only those are read again.
+        touched = materialize(touched)
         years = [row.review_year for row in touched.select("review_year").distinct().collect()]
         in_years = self._staged_facts(facts, years)
-        rows = lookup_join(in_years, touched, keys, "left_semi", stored=True)
+        rows = stack(*reached, lookup_join(in_years, touched, keys, "left_semi", stored=True))
         restated = gold.product_monthly(rows, self.tables[PRODUCTS].read(updates.version))
         return stage_upsert(self.tables[PRODUCT_MONTHLY], restated, keys)
 
     def _restate_training(self, facts: Upsert) -> Upsert:
-        rows = self.tables[FACTS].read_written(facts.version)
-        rows = rows.join(facts.touched.select("review_id"), "review_id", "left_semi")
-        table = self.tables[MODEL_TRAINING]
-        return stage_upsert(table, gold.model_training(rows), ["review_id"], compared=["rating"])
+        rows = gold.model_training(facts.taken)
+        return stage_upsert(self.tables[MODEL_TRAINING], rows, ["review_id"], compared=["rating"])
 
     def _reconcile(self, staged: Mapping[str, Upsert]) -> Report:
         """Count every staged table's changes and reviews, and fail unless Gold matches Silver."""

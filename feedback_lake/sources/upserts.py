@@ -24,12 +24,14 @@ class Upsert:
 
     `touched` has the offered rows that were new or changed something. `changes` has the keys of
     the latter, with their compared columns before and after in the structs `old` and `new`, and
-    `changed_rows` is their number. If the table was staged `whole`, `touched` is all of it.
+    `changed_rows` is their number. `taken` has the offered rows that went into the table, as they
+    were written. If the table was staged `whole`, they are all of it.
     """
 
     version: int
     touched: DataFrame
     changes: DataFrame
+    taken: DataFrame
     changed_rows: int = 0
     whole: bool = False
 
@@ -64,7 +66,7 @@ def stage_whole(table: VersionedTable, rows: DataFrame, grouped: bool = False) -
     version = table.stage(rows, grouped=grouped)
     written = table.read(version)
     no_changes = written.selectExpr("*", "struct(*) AS old", "struct(*) AS new").limit(0)
-    return Upsert(version, written, no_changes, whole=True)
+    return Upsert(version, written, no_changes, written, whole=True)
 
 
 def stage_upsert(
@@ -104,7 +106,7 @@ def stage_upsert(
     changes = known.where("changes").select(*keys, "old", "new")
     touched = offered.join(known.where("NOT changes"), keys, "left_anti").select(*offered.columns)
     if not files and known_rows == sum(size["count"] for size in sizes):
-        return Upsert(latest, touched.limit(0), changes)
+        return Upsert(latest, touched.limit(0), changes, offered.limit(0))
 
     reopened = stored.where(is_among(FILE, files)).drop(FILE)
     changed_keys = changes.select(*keys)
@@ -113,16 +115,15 @@ def stage_upsert(
     if few_changes:
         lookup = F.broadcast(lookup)
     if combine:
-        current = combine.applied(offered, lookup, keys).where("_replaced IS NOT FALSE")
+        taken = combine.applied(offered, lookup, keys).where("_replaced IS NOT FALSE")
         kept = combine.applied(reopened, lookup, keys).where("_replaced IS NOT TRUE")
     else:
-        current, kept = touched, reopened.join(lookup, keys, "left_anti")
-    if few_changes:
-        # The rows that merely share a file with a change then go straight from file to file.
-        current = regrouped(current, table.partition_by)
+        taken, kept = touched, reopened.join(lookup, keys, "left_anti")
+    # With few changes, the rows that merely share a file with one go straight from file to file.
+    current = regrouped(taken, table.partition_by) if few_changes else taken
     rows = stack(current, kept).select(*offered.columns)
     version = table.stage(rows, only=[], retire=files, grouped=few_changes)
     if combine:
         written = table.read_written(version).select(*keys, values.alias("new"))
         changes = changes.drop("new").join(written, keys)
-    return Upsert(version, touched, changes, changed_rows)
+    return Upsert(version, touched, changes, taken.select(*offered.columns), changed_rows)

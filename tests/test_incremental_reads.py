@@ -7,8 +7,9 @@ import pytest
 
 from feedback_lake import schemas
 from feedback_lake.errors import ReconciliationError
-from feedback_lake.jobs.gold import PRODUCT_MONTHLY
+from feedback_lake.jobs.gold import MODEL_TRAINING, PRODUCT_MONTHLY, gold_rows
 from feedback_lake.jobs.incremental import FactStore, IncrementalLake
+from feedback_lake.jobs.silver import read_silver
 from feedback_lake.operators.joins import HotKeys
 from feedback_lake.plans import gold
 from feedback_lake.plans.products import dim_product
@@ -24,7 +25,7 @@ from tests.builders import (
     utc,
     write_rows,
 )
-from tests.comparison import values_of
+from tests.comparison import assert_same_rows, rows_of, values_of
 
 SIZE = 1000
 REVIEWS = numbered(telling_reviews(SIZE))
@@ -162,3 +163,41 @@ def test_gold_that_misses_reviews_is_not_published(spark, tmp_path, monkeypatch)
     with pytest.raises(ReconciliationError):
         lake.refresh(raw_reviews(spark, [review()]), dim_product(raw_products(spark, [product()])))
     assert not any(lake.lake.versions().values())
+
+
+@pytest.mark.parametrize(
+    "table, step",
+    [(PRODUCT_MONTHLY, "_restate_product_months"), (MODEL_TRAINING, "_restate_training")],
+)
+def test_restating_passes_over_old_reviews_once(spark, tmp_path, rows_read, table, step):
+    lake = IncrementalLake(spark, str(tmp_path), gold_tables=[table])
+    rows = [review(user_id=f"U{n}", timestamp_ms=epoch_ms(2020 + n % 4, 1, 1)) for n in range(SIZE)]
+    lake.refresh(raw_reviews(spark, rows), dim_product(raw_products(spark, [product()])))
+    restate, results, reads = getattr(lake, step), [], []
+
+    def measured(*upserts):
+        reads.append(rows_read(lambda: results.append(restate(*upserts))))
+        return results[0]
+
+    setattr(lake, step, measured)
+    repriced = dim_product(raw_products(spark, [product(price="20")]))
+    lake.refresh(raw_reviews(spark, resent(rows[:20], helpful_vote=9)), repriced)
+    assert reads[0] < 1.5 * SIZE
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_month_reached_by_a_load_and_a_product_is_restated_once(spark, tmp_path):
+    old = [review(parent_asin=key, timestamp_ms=epoch_ms(2010, 1, 1)) for key in "ABCD"]
+    outdated = {**old[2], "rating": 2.0, "ingested_at": utc(2011, 1, 1)}
+    new = [review(parent_asin=key, title=None) for key in ("A", "A", "B", "UNKNOWN", None)]
+    lake = IncrementalLake(spark, str(tmp_path))
+    for rows, crawl in (
+        (old, [product(key) for key in "ABC"]),
+        ([*resent(old[:2], rating=1.0), outdated, *new], [product("A", price=None), product("D")]),
+    ):
+        products = dim_product(raw_products(spark, [*crawl, product(None)]))
+        report = lake.refresh(raw_reviews(spark, rows), products)
+    changes = [tuple(entry.values())[1:4] for entry in report["tables"]]
+    assert changes == [(3, 2, 2), (1, 1, 2), (1, 1, 0), (3, 2, 1), (3, 2, 2)]
+    for name, rebuilt in gold_rows(*read_silver(spark, str(tmp_path))).items():
+        assert_same_rows(rows_of(lake.tables[name].read()), rows_of(rebuilt))
