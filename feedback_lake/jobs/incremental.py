@@ -83,6 +83,7 @@ class FactStore:
                 "first_ingested_at": "least(old.first_ingested_at, new.first_ingested_at)",
                 "last_ingested_at": "greatest(old.last_ingested_at, new.last_ingested_at)",
             },
+            reduce=self._winners,
         )
         compared = ["source_row", "values_hash", *_ARRIVALS]
         offered = self._winners_by_time(load)

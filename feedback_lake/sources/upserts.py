@@ -4,7 +4,7 @@ Only narrow columns of the stored rows are compared. New keys are appended, and
 written anew only if it holds a key that changes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,11 +41,13 @@ class Combine:
     """How the stored and the offered row of a changing key become one.
 
     The offered row stays if `offered_wins`, else the stored one, and `columns` get new values in
-    whichever stays. All are SQL over the compared columns in the structs `old` and `new`.
+    whichever stays. Both are SQL over the compared columns in the structs `old` and `new`. If an
+    offered key is stored more than once, `reduce` makes one row of each changing key's rows.
     """
 
     offered_wins: str
     columns: Mapping[str, str]
+    reduce: Callable[[DataFrame], DataFrame]
 
     def outcomes(self, known: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For each key on both sides, whether its stored row is replaced, and its new values."""
@@ -101,8 +103,9 @@ def stage_upsert(
         .withColumn("changes", F.expr(changes_if))
     )
     changed_files = F.collect_set(F.when(F.col("changes"), F.col(FILE)))
-    summary = known.agg(F.count("*"), F.count_if("changes"), changed_files)
-    known_rows, changed_rows, files = summary.first()
+    any_repeat = F.count("*") > F.count_distinct(*keys) if combine else F.lit(False)
+    summary = known.agg(F.count("*"), F.count_if("changes"), changed_files, any_repeat)
+    known_rows, changed_rows, files, stored_twice = summary.first()
     changes = known.where("changes").select(*keys, "old", "new")
     touched = offered.join(known.where("NOT changes"), keys, "left_anti").select(*offered.columns)
     if not files and known_rows == sum(size["count"] for size in sizes):
@@ -111,10 +114,14 @@ def stage_upsert(
     reopened = stored.where(is_among(FILE, files)).drop(FILE)
     changed_keys = changes.select(*keys)
     few_changes = fits_broadcast(changed_keys)
-    lookup = combine.outcomes(known, keys) if combine else changed_keys
+    lookup = combine.outcomes(known, keys) if combine and not stored_twice else changed_keys
     if few_changes:
         lookup = F.broadcast(lookup)
-    if combine:
+    if stored_twice:
+        reduced = combine.reduce(stack(reopened, offered).join(lookup, keys, "left_semi"))
+        taken = stack(offered.join(known, keys, "left_anti"), reduced)
+        kept = reopened.join(lookup, keys, "left_anti")
+    elif combine:
         taken = combine.applied(offered, lookup, keys).where("_replaced IS NOT FALSE")
         kept = combine.applied(reopened, lookup, keys).where("_replaced IS NOT TRUE")
     else:

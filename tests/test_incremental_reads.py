@@ -132,6 +132,19 @@ def test_the_winning_copy_gets_the_arrivals_of_both(spark, tmp_path, keep_first,
     ]
 
 
+def test_an_id_stored_in_two_years_becomes_one_row_when_it_is_resent(spark, tmp_path):
+    later = epoch_ms(2020, 1, 1)
+    copies = [
+        review(source_row=1, parent_asin="P|1", timestamp_ms=later, title=None, text="x"),
+        review(source_row=2, parent_asin="P", timestamp_ms=1, title=None, text=f"{later}|x"),
+    ]
+    others = [review(source_row=3, timestamp_ms=later), review(source_row=4, timestamp_ms=1)]
+    store = FactStore(spark, str(tmp_path))
+    for load in (copies[:1], copies[1:], [*resent(copies), *others]):
+        store.merge(raw_reviews(spark, load))
+    assert values_of(store.table.read(), "source_row") == [2, 3, 4]
+
+
 def test_reconciling_reads_the_facts_once(spark, tmp_path, rows_read):
     lake = IncrementalLake(spark, str(tmp_path), keep_first=True, gold_tables=[PRODUCT_MONTHLY])
     products = dim_product(raw_products(spark, [product("P0")]))
